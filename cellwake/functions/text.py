@@ -1,5 +1,7 @@
 """Text as the feeds deliver it: delimited records and strictly written numbers."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
@@ -18,21 +20,24 @@ def split_fields(record: Column, separator: str) -> Column:
     """A record's fields, as an array that keeps empty and surplus ones.
 
     A field that starts with a double quote runs to its closing quote, and a doubled quote in it
-    means one. Other quotes and all backslashes are plain text.
+    means one. Other quotes and all backslashes are plain text. If the closing quote is missing,
+    the rest of the record is that field, and a null after it marks the record as cut off.
     """
-    mark = f"\\x{{{ord(separator):x}}}"
-    field = f'((?:"{_INSIDE_QUOTES}")?[^{mark}]*+){mark}'
+    mark = re.escape(separator)
+    field = f'(?s)("{_INSIDE_QUOTES}"[^{mark}]*+|".*|[^{mark}]*+){mark}'
     written = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, mark)
-    )
+    with_quotes = F.flatten(F.transform(written, _unquote))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, mark))
 
 
 def _unquote(field: Column) -> Column:
-    parts = f'(?s)\\A"({_INSIDE_QUOTES})"?(.*)'
+    parts = f'(?s)\\A"({_INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), F.array(field))
+        .when(field.rlike(parts), F.array(F.concat(inside, F.regexp_extract(field, parts, 2))))
+        .otherwise(F.array(field, F.lit(None)))
+    )
 
 
 def convert_field(field: Column, data_type: DataType) -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 86400
 
-_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Spark's cast checks the calendar but is lenient about form, so the form is checked separately.
+_TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def day_key(time: Column | str) -> Column:
@@ -19,22 +21,26 @@ def day_key(time: Column | str) -> Column:
     return F.substring(time, 1, 10)
 
 
-def is_valid_time(time: Column | str) -> Column:
+def is_valid_time(column: str) -> Column:
     """Whether text is exactly ``yyyy-MM-dd HH:mm:ss`` and names a real time. Never null."""
-    return day_key(time).try_cast("date").isNotNull() & F.rlike(time, F.lit(_TIME_SHAPE))
+    time = F.col(column)
+    return time.try_cast("timestamp_ntz").isNotNull() & time.rlike(_TIME_SHAPE)
 
 
-def to_moment(time: Column | str) -> Column:
-    """The moment of text that passes ``is_valid_time``."""
-    days = F.unix_date(day_key(time).try_cast("date")).cast("long")
-    hours, minutes, seconds = (F.substring(time, at, 2).try_cast("int") for at in (12, 15, 18))
-    return days * DAY + hours * HOUR + minutes * 60 + seconds
+def to_moment(column: str) -> Column:
+    """The moment of text that is known to pass ``is_valid_time``."""
+    elapsed = F.col(column).try_cast("timestamp_ntz") - F.expr(_ORIGIN)
+    return elapsed.cast("interval second").cast("long")
+
+
+def try_moment(column: str) -> Column:
+    """The moment of a valid time, and null for any other text."""
+    return F.when(F.col(column).rlike(_TIME_SHAPE), to_moment(column))
 
 
 def format_moment(moment: Column) -> Column:
     """A moment as ``yyyy-MM-dd HH:mm:ss``."""
-    origin = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (origin + F.expr("INTERVAL 1 SECOND") * moment).cast("string")
+    return (F.expr(_ORIGIN) + F.expr("INTERVAL 1 SECOND") * moment).cast("string")
 
 
 def floor_moment(moment: Column, seconds: int) -> Column:

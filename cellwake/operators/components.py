@@ -18,7 +18,7 @@ from cellwake.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the ``src``, ``dst`` edges, with one node that stands for its ``component``."""
+    """Each ``node`` of the ``src``, ``dst`` edges, and the node that names its ``component``."""
     contractions = []
     for seed in count():
         stars = materialize(_local_components(edges, seed))
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(chosen)
         ends = stars.join(chosen.toDF("node", "src"), "node")
         ends = lookup(ends, chosen.toDF("root", "dst"), ["root"], "inner")
-        edges = materialize(ends.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+        edges = materialize(ends.where("src != dst").select("src", "dst").distinct())
         if edges.isEmpty():
             break
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_components(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each task's edges by one edge from every node to the ``root`` of its component."""
 
-    # Nested and self-contained, so that it is shipped whole and workers need not import this package.
+    # Nested, so that it is shipped whole and workers need not import this package.
     def label(batches):
         import numpy as np
         import pyarrow as pa

@@ -1,7 +1,7 @@
 """Centrality, label spreading and communities on a table of ``src``, ``dst``, ``weight`` edges.
 
-Every step is a join and an aggregation. State goes through the shared scratch folder between
-steps, so lineage stays short and a lost executor costs one step at most.
+Every step is a join and an aggregation. State goes through the shared scratch folder every few
+steps, so lineage stays short and a lost executor costs little.
 """
 
 from itertools import count
@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import heaviest
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import fits_broadcast, lookup
 from cellwake.workspace import materialize
 
 _RANK_STEPS_PER_CHECK = 8
-_SWEEPS_PER_LEVEL = 3
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -32,21 +31,25 @@ def pagerank(
     Walks jump on from a node without outgoing edges exactly as they do at random, so the scores
     are proportional to the solution of ``mass = 1 + damping * inflow`` and no step needs a global
     sum. The greatest change of a mass in one step bounds the relative error of all of them.
-    Both inputs are read many times and should be stored tables.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(lookup(edges, outflow, ["src"], "inner").select("src", "dst", share))
-    jumps = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0.0).alias("change"))
+    # A weightless edge to itself keeps a node in the result even if nothing flows into it.
+    links = materialize(
+        lookup(edges, outflow, ["src"], "inner")
+        .select(F.col("src").alias("node"), "dst", share)
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+    links = F.broadcast(links) if fits_broadcast(links) else links
+    receiver = F.col("dst").alias("node")
+    inflow = F.expr("1 + sum(mass * share) AS mass"), F.expr("sum(change * share) AS change")
 
     def step(state: DataFrame) -> DataFrame:
-        sent = links.join(state.withColumnRenamed("node", "src"), "src")
-        inflow = sent.selectExpr("dst", "mass * share", "change * share")
-        totals = (F.sum(name).alias(name) for name in ("mass", "change"))
-        return jumps.union(inflow).groupBy("node").agg(*totals)
+        return state.join(links, "node").groupBy(receiver).agg(*inflow)
 
-    start = 1 / (1 - damping)
-    state = step(jumps.withColumn("mass", F.lit(start))).withColumn("change", F.col("mass") - start)
+    start = F.lit(1 / (1 - damping))
+    state = step(nodes.withColumns({"mass": start, "change": F.lit(0.0)}))
+    state = state.withColumn("change", F.col("mass") - start)
     while True:
         for _ in range(_RANK_STEPS_PER_CHECK):
             state = step(state)
@@ -83,72 +86,65 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def communities(edges: DataFrame, least_gain: float = 0.02) -> DataFrame:
     """Divide an undirected graph into groups of high modularity, the same ones in every run.
 
-    This is the Louvain method (Blondel et al., 2008) with simultaneous moves: nodes join the
-    neighbouring group that gains most, the groups become the nodes of the next level, and so on
-    until a level adds less than ``least_gain`` to the modularity. ``edges`` lists both
-    directions and has whole weights. Returns each ``node``'s ``community``.
+    This is greedy modularity clustering (Clauset, Newman and Moore, 2004) with all merges of a
+    level made at once. Every group picks the neighbour that it gains most by joining, and the
+    merged groups are the nodes of the next level, until one adds less than ``least_gain``.
+    ``edges`` is a stored table that lists both directions and has whole weights. Returns each
+    ``node``'s ``community``.
     """
     graph = edges
-    nodes, modularity, total_weight = _singletons(graph)
-    membership = nodes.select("node", "community")
-    for level in count() if total_weight else ():
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            nodes = materialize(_move_nodes(graph, nodes, total_weight, level, sweep))
-        moves = nodes.select("node", "community")
-        graph = materialize(_contract(graph, moves))
-        nodes, improved, _ = _singletons(graph)
+    modularity, total_weight = _modularity(graph)
+    membership = _strengths(graph).select("node", F.col("node").alias("community"))
+    gain = least_gain
+    while total_weight and gain >= least_gain:
+        merges = _best_merges(graph, total_weight)
+        graph = materialize(_contract(graph, merges))
+        improved, _ = _modularity(graph)
         gain, modularity = improved - modularity, improved
         if gain > 0:
-            merged = lookup(membership, moves.toDF("community", "merged"), ["community"], "inner")
+            merged = lookup(membership, merges.toDF("community", "merged"), ["community"], "inner")
             membership = merged.select("node", F.col("merged").alias("community"))
-        if gain < least_gain:
-            break
     return membership
 
 
-def _singletons(graph: DataFrame) -> tuple[DataFrame, float, int]:
-    """Every node in a group of its own, that division's modularity, and the total weight."""
-    inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
-    nodes = graph.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"), F.sum(inside).alias("inside")
+def _strengths(graph: DataFrame) -> DataFrame:
+    return graph.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
     )
-    squared = F.col("strength").cast("decimal(18)") * F.col("strength").cast("decimal(18)")
-    total, within, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(squared)).first()
-    modularity = within / total - int(squares) / total**2 if total else 0.0
-    return nodes.select("node", "strength", F.col("node").alias("community")), modularity, total
 
 
-def _move_nodes(
-    graph: DataFrame, nodes: DataFrame, total_weight: int, level: int, sweep: int
-) -> DataFrame:
-    """Let half of the nodes choose their best group. If all did, neighbours would swap for ever."""
-    may_move = F.pmod(F.xxhash64("src", F.lit(level)), F.lit(2)) == sweep % 2
-    neighbours = graph.where(may_move & (F.col("src") != F.col("dst"))).join(
-        nodes.selectExpr("node AS dst", "community AS option"), "dst"
-    )
-    options = (
-        nodes.selectExpr("node", "community AS option", "0 AS weight")
-        .union(neighbours.select("src", "option", "weight"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
-    stays = F.col("option") == F.col("community")
-    others = F.col("size") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others / total_weight)
-    return (
-        lookup(options, sizes, ["option"], "inner")
-        .join(nodes, "node")
-        .groupBy("node", "strength")
-        .agg(heaviest(F.col("option"), gain, stays.cast("int")).alias("community"))
+def _modularity(graph: DataFrame) -> tuple[float, int | None]:
+    """The modularity with every node in a group of its own, and the graph's total weight."""
+    exact_square = F.expr("CAST(strength AS DECIMAL(18)) * CAST(strength AS DECIMAL(18))")
+    sums = F.sum("strength"), F.sum("inside"), F.sum(exact_square)
+    total, inside, squares = _strengths(graph).agg(*sums).first()
+    return (inside / total - int(squares) / total**2 if total else 0.0), total
+
+
+def _best_merges(graph: DataFrame, total_weight: int) -> DataFrame:
+    """Each ``node``'s new ``group``: the lesser of its pick and its pick's pick.
+
+    So two nodes that pick each other end up together, along with all that pick either of them. A
+    node with nothing to gain picks itself.
+    """
+    strengths = _strengths(graph).drop("inside")
+    gain = F.col("weight") - F.col("own") * (F.col("other") / total_weight)
+    partner = F.when((F.col("src") != F.col("dst")) & (gain > 0), F.col("dst"))
+    picks = materialize(
+        graph.join(strengths.toDF("dst", "other"), "dst")
+        .join(strengths.toDF("src", "own"), "src")
+        .groupBy("src")
+        .agg(F.coalesce(heaviest(partner, gain), "src").alias("pick"))
     )
+    onward = lookup(picks, picks.toDF("pick", "onward"), ["pick"], "inner")
+    return materialize(onward.select("src", F.least("pick", "onward")).toDF("node", "group"))
 
 
-def _contract(graph: DataFrame, moves: DataFrame) -> DataFrame:
+def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
     """The graph of the groups. Weight inside a group becomes an edge to itself."""
     return (
-        graph.join(moves.toDF("src", "src_group"), "src")
-        .join(moves.toDF("dst", "dst_group"), "dst")
+        graph.join(merges.toDF("src", "src_group"), "src")
+        .join(merges.toDF("dst", "dst_group"), "dst")
         .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
         .agg(F.sum("weight").alias("weight"))
     )

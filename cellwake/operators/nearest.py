@@ -6,6 +6,9 @@ that begin no farther away than another one ends. In a dense city and in empty c
 ends up measuring the members of a few small cells.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +43,7 @@ def nearest_neighbours(seekers: DataFrame, targets: DataFrame) -> DataFrame:
         if not fits_broadcast(cells):
             frontier = materialize(frontier)
 
-    members = points.select(
-        _cell(depth).alias("cell"), F.col("id").alias("nearest_id"), F.col("position").alias("there")
-    )
+    members = points.select(_cell(depth), "id", "position").toDF("cell", "nearest_id", "there")
     metres = F.round(1000 * great_circle_km(F.col("position"), F.col("there"))).cast("long")
     return (
         lookup(frontier, members, ["cell"], "inner")
@@ -78,12 +79,15 @@ def _cells(points: DataFrame) -> DataFrame:
 
 def _descend(frontier: DataFrame, children: DataFrame) -> DataFrame:
     """Replace each seeker's cells by those of their children that are near enough to matter."""
-    gaps = [(F.col(f"{a}_low") - F.col(a), F.col(a) - F.col(f"{a}_high")) for a in _AXES]
-    begins = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
-    ends = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
+    begins = _length(f"greatest({axis}_low - {axis}, {axis} - {axis}_high, 0)" for axis in _AXES)
+    ends = _length(f"greatest({axis} - {axis}_low, {axis}_high - {axis})" for axis in _AXES)
     return (
         lookup(frontier, children, ["cell"], "inner")
         .withColumn("bound", F.min(ends).over(Window.partitionBy("id")))
         .where(begins <= F.col("bound") + _SLACK_KM)
         .select("id", "position", *_AXES, F.col("child").alias("cell"))
     )
+
+
+def _length(components: Iterable[str]) -> Column:
+    return reduce(F.hypot, map(F.expr, components))

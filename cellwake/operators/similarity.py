@@ -42,7 +42,8 @@ def similar_sets(items: DataFrame, count: int) -> DataFrame:
     numbered = lookup(owners, sets.drop("owner"), ["is_candidate", "content", "size"], "inner")
     # Of the candidates with one set, only the least few can ever be among the best.
     matches = top_per_key(numbered.where("is_candidate"), ["set"], ["owner"], count, "_rank")
-    scored = similarities.join(matches.selectExpr("set AS candidate", "owner AS match"), "candidate")
+    matches = matches.selectExpr("set AS candidate", "owner AS match")
+    scored = similarities.join(matches, "candidate")
     best = top_per_key(scored, ["seeker"], [F.desc("similarity"), "match"], count, "match_no")
     best = materialize(best.selectExpr("seeker AS set", "match", "match_no", "similarity"))
     return lookup(numbered.select("owner", "set"), best, ["set"], "inner").drop("set")
@@ -90,12 +91,11 @@ def _jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     smaller = F.when(seeker_is_smaller, seeker).otherwise(candidate)
     larger = F.when(seeker_is_smaller, candidate).otherwise(seeker)
     contents = members.select("set", "item")
-    shared = F.count("*")
     return (
         pairs.withColumn("set", smaller)
         .join(contents, "set")
         .withColumn("set", larger)
         .join(contents, ["set", "item"], "left_semi")
         .groupBy("seeker", "candidate", "seeker_size", "candidate_size")
-        .agg((shared / (F.col("seeker_size") + F.col("candidate_size") - shared)).alias("similarity"))
+        .agg(F.expr("count(*) / (seeker_size + candidate_size - count(*)) AS similarity"))
     )

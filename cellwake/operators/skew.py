@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_BYTES_SETTING = "spark.cellwake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 500
@@ -39,8 +41,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` is within ``spark.cellwake.broadcastBytes``.
+
+    The size is the optimizer's, which starts from the files read and assumes that no filter or
+    grouping removes a row.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import or_zero
 from cellwake.operators.skew import lookup
+from cellwake.workspace import materialize
 
 SLICE_SECONDS = 300
 
+_PART = "_part"
 _SLICE = "_slice"
 _UNSLICED = -(2**62)
 _COPIES_PER_TASK = 10_000
@@ -143,7 +145,7 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows with non-null ``keys`` and a ``moment`` column, ordered within each key."""
+    """Rows ordered by ``moment`` within each key. A row with a null key must have no moment."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -156,17 +158,18 @@ class Timeline:
     ) -> Self:
         """A timeline in which every row counts, and rows that tie on ``ties`` are identical.
 
-        Each row stands for ``copies`` events. A hot key's identical events become two rows, the
-        first copy and all the others, so the events of one row have the same predecessor.
+        Each row stands for ``copies`` events. A hot key's identical events become up to three
+        rows, for the first, the inner and the last copies, so that the events of one row have
+        equal neighbours and get equal results.
         """
 
         def fold(rows: DataFrame) -> DataFrame:
+            parts = F.posexplode(F.expr("array(1, count - 2, least(count - 1, 1))"))
             counted = rows.groupBy(*events.columns).count()
-            first_and_rest = F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0)
-            return counted.select(*events.columns, F.explode(first_and_rest).alias("copies"))
+            return counted.select(*events.columns, parts.alias(_PART, "copies")).where("copies > 0")
 
-        single = events.withColumn("copies", F.lit(1).cast("long"))
-        return cls._cut(single, keys, [*ties, "copies"], hot, fold)
+        single = events.withColumns({_PART: F.lit(0), "copies": F.lit(1).cast("long")})
+        return cls._cut(single, keys, [*ties, _PART], hot, fold)
 
     @classmethod
     def of_totals(
@@ -196,8 +199,10 @@ class Timeline:
     ) -> Self:
         if hot is not None:
             whole = rows.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
-            slice_no = F.floor(F.col("moment") / SLICE_SECONDS)
-            rows = whole.unionByName(fold(rows.where(hot)).withColumn(_SLICE, slice_no))
+            # Stored, because the window and the summaries of every running() call all read it.
+            folded = materialize(fold(rows.where(hot)))
+            slice_no = or_zero(F.floor(F.col("moment") / SLICE_SECONDS))
+            rows = whole.unionByName(folded.withColumn(_SLICE, slice_no))
         return cls(rows, tuple(keys), ("moment", *ties), is_sliced=hot is not None)
 
     def where(self, condition: Column) -> Self:
@@ -231,7 +236,9 @@ class Timeline:
             .withColumns({name: f.outside(F.col(name), slices) for name, f in functions.items()})
             .withColumnsRenamed(outside)
         )
-        whole = {name: f.combine(F.col(name), F.col(outside[name])) for name, f in functions.items()}
+        whole = {
+            name: f.combine(F.col(name), F.col(outside[name])) for name, f in functions.items()
+        }
         rows = rows.join(context, slice_key, "left").withColumns(whole).drop(*outside.values())
         return replace(self, rows=rows)
 
@@ -242,7 +249,7 @@ class Timeline:
         dealt out in blocks first, so that no one task writes them all.
         """
         if not self.is_sliced:
-            return self.rows.drop("copies")
+            return self.rows.drop("copies", _PART)
         last, copies = F.col(number), F.col("copies")
         skipped = F.col("_skipped")
         blocks = (
@@ -264,7 +271,7 @@ class Timeline:
             self.rows.where(copies <= _COPIES_PER_TASK)
             .unionByName(blocks.repartition(tasks, *self.keys, number))
             .withColumn(number, F.explode(F.sequence(last - copies + 1, last)))
-            .drop("copies", _SLICE)
+            .drop("copies", _PART, _SLICE)
         )
 
     def _hot_rows(self) -> DataFrame:

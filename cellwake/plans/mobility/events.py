@@ -57,10 +57,7 @@ def follow_events(
     station, not of sector. A ``prev_sec`` of 0 means no predecessor, so the event after one at
     exactly midnight has no dwell and is no move.
     """
-    sec, before = seconds_of_day(F.col("moment")), F.col("before")
-    gap = F.col("moment") - before["moment"]
-    same_date, has_predecessor = gap <= sec, gap < sec
-    changes_station = has_predecessor & (F.col("base_station") != before["base_station"])
+    moment = F.col("moment")
     return (
         Timeline.of_events(events, keys, ["base_station", "sector"], hot)
         .running(
@@ -69,12 +66,15 @@ def follow_events(
             **carried,
         )
         .with_columns(
-            date=date_of(F.col("moment")),
-            sec=sec,
-            prev_sec=F.when(same_date, sec - gap).otherwise(0),
-            prev_station=F.when(same_date, before["base_station"]),
-            dwell=F.when(has_predecessor, gap).otherwise(0),
-            is_move=F.coalesce(changes_station, F.lit(False)),
+            date=date_of(moment), sec=seconds_of_day(moment), gap=F.expr("moment - before.moment")
+        )
+        .with_columns(
+            prev_sec=F.expr("if(gap <= sec, sec - gap, 0)"),
+            prev_station=F.expr("if(gap <= sec, before.base_station, NULL)"),
+        )
+        .with_columns(
+            dwell=F.expr("if(prev_sec != 0, gap, 0)"),
+            is_move=F.expr("(prev_sec != 0 AND base_station != prev_station) IS TRUE"),
         )
     )
 

@@ -23,9 +23,10 @@ def build_profile_table(
     target: Target,
     bad_times: Target,
 ) -> None:
-    """Append one profile per subscriber to ``target``, and rows without a valid time to ``bad_times``.
+    """Append one profile per subscriber to ``target``.
 
-    Nothing is written if ``categories`` lists a category twice.
+    Rows without a valid time go to ``bad_times``. Nothing is written if ``categories`` lists a
+    category twice.
     """
     result = profiles(signals, stations, categories, calendar)
     bad_times.append(signals.where(~is_valid_time("start_time")))

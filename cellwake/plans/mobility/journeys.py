@@ -114,17 +114,18 @@ def hops(signals: DataFrame, station_geo: DataFrame) -> DataFrame:
 
 def travel_ranges(signals: DataFrame, station_geo: DataFrame) -> DataFrame:
     """How far each subscriber travels each day: in all, in one hop and from the day's start."""
-    days = (
+    return (
         hops(signals, station_geo)
         .groupBy("mdn", "date")
         .agg(
+            F.col("date").cast("string").alias("day_str"),
             F.count_distinct("base_station").alias("station_count"),
             or_zero(F.sum("hop_km")).alias("path_km"),
             or_zero(F.max("hop_km")).alias("longest_hop_km"),
             F.max("origin_km").alias("range_km"),
         )
+        .drop("date")
     )
-    return days.withColumn("date", F.col("date").cast("string")).withColumnRenamed("date", "day_str")
 
 
 def homes_and_workplaces(

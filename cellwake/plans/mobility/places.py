@@ -26,7 +26,7 @@ SECONDS_PER_DIGIT = 8640
 
 
 def carry_categories(
-    signals: DataFrame, stations: DataFrame, keys: Sequence[str] = SUBSCRIBER
+    events: DataFrame, stations: DataFrame, hot: Column | None, keys: Sequence[str] = SUBSCRIBER
 ) -> Timeline:
     """``follow_events``, with each event's ``match_kind`` and ``bs_cat_seq``.
 
@@ -34,17 +34,21 @@ def carry_categories(
     the one before, across days. ``is_defaulted`` marks the events that are given the unknown
     category outright: those listed without a category, and a first event that is not listed.
     """
-    other_keys = [key for key in keys if key not in SUBSCRIBER]
-    events = valid_events(signals, *other_keys, "base_station", "sector")
     events = match_stations(events, stations).withColumnRenamed("bs_cat_seq", "listed_category")
     is_listed = F.col("match_kind") != "none"
     latest = Latest(F.when(is_listed, default_category("listed_category")))
-    return follow_events(events, busy_subscribers(signals), keys, carried=latest).with_columns(
+    return follow_events(events, hot, keys, carried=latest).with_columns(
         bs_cat_seq=default_category("carried"),
-        is_defaulted=F.isnull("listed_category") & (is_listed | F.isnull("before")),
+        is_defaulted=F.isnull("listed_category") & (is_listed | F.isnull("before.moment")),
     )
 
 
+def place_signals(signals: DataFrame, stations: DataFrame) -> Timeline:
+    """``carry_categories`` for a signalling table."""
+    events = valid_events(signals, "base_station", "sector")
+    return carry_categories(events, stations, busy_subscribers(signals))
+
+
 def carry_weights(placed: Timeline, categories: DataFrame) -> Timeline:
     """Add ``bs_weight_mul``, the place value of each event's category in the signature.
 
@@ -57,7 +61,7 @@ def carry_weights(placed: Timeline, categories: DataFrame) -> Timeline:
     own_weight = F.when(F.col("is_defaulted"), no_weight).otherwise(F.col("listed_weight"))
     return (
         placed.looking_up(weights, ["bs_cat_seq"])
-        .running(weight=Latest(own_weight))
+        .running(weight=Latest(F.when(F.isnotnull("moment"), own_weight)))
         .with_columns(bs_weight_mul=F.col("weight.bs_weight_mul"))
     )
 
@@ -71,7 +75,7 @@ def require_unique_categories(categories: DataFrame) -> None:
 
 def event_places(signals: DataFrame, stations: DataFrame, categories: DataFrame) -> DataFrame:
     """One numbered row per event, with how its station matched, its category and its weight."""
-    events = carry_weights(carry_categories(signals, stations), categories)
+    events = carry_weights(place_signals(signals, stations), categories)
     return events.one_row_per_event("event_no").select(
         "mdn",
         "event_no",
@@ -94,7 +98,7 @@ def daily_dwell(
     signals: DataFrame, stations: DataFrame, categories: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The seconds that each subscriber spends in each kind of place on each day."""
-    events = carry_weights(carry_categories(signals, stations), categories).rows
+    events = carry_weights(place_signals(signals, stations), categories).rows
     days = events.groupBy("mdn", "date", "bs_cat_seq").agg(*dwell_aggregates())
     return days.select(
         "mdn",
@@ -118,7 +122,7 @@ def dwell_digit() -> Column:
 
 def dwell_digits(signals: DataFrame, stations: DataFrame, calendar: Calendar) -> DataFrame:
     """The place signature unpacked: one digit per subscriber, day type and category."""
-    events = carry_categories(signals, stations).rows
+    events = place_signals(signals, stations).rows
     days = (
         events.withColumn("day_type", calendar.day_type(F.col("date")))
         .where(F.col("day_type") != OTHER_DAY)

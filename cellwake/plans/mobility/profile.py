@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import guard_denominator, or_zero, round_ratio
-from cellwake.functions.times import day_key, week_start
+from cellwake.functions.times import date_of, try_moment, week_start
+from cellwake.operators.timeline import Timeline
 from cellwake.plans.mobility.calendar import (
     EVERY_WEEK,
     OTHER_DAY,
@@ -25,7 +26,12 @@ from cellwake.plans.mobility.calendar import (
     WORKDAY,
     Calendar,
 )
-from cellwake.plans.mobility.events import SUBSCRIBER, flag_counted_days, is_event
+from cellwake.plans.mobility.events import (
+    SUBSCRIBER,
+    busy_subscribers,
+    flag_counted_days,
+    valid_events,
+)
 from cellwake.plans.mobility.places import (
     carry_categories,
     carry_weights,
@@ -53,37 +59,50 @@ def profiles(
     Events on days of neither type cannot be filtered out beforehand: they pass their category on
     and decide which day is a subscriber's last.
     """
-    events = carry_weights(carry_categories(signals, stations, keys), categories).rows
-    set_aside = signals.where(~is_event()).select(*keys).distinct()
-    days = _category_days(events, calendar, keys).unionByName(set_aside, allowMissingColumns=True)
-    return _features(_category_totals(days, keys), keys)
+    # A row that is no event stays as a placeholder without a time or a station. It sorts first,
+    # passes nothing on and lies on no day, but it keeps its key in the result without another scan.
+    moment = F.when(F.isnotnull("mdn"), try_moment("start_time"))
+    events = signals.withColumn("moment", moment).select(
+        *keys, "moment", F.expr("if(moment IS NULL, NULL, base_station) AS base_station"), "sector"
+    )
+    placed = carry_categories(events, stations, busy_subscribers(signals), keys)
+    return _summarise(carry_weights(placed, categories), calendar)
 
 
 def weekly_profiles(
     signals: DataFrame, stations: DataFrame, categories: DataFrame, calendar: Calendar = EVERY_WEEK
 ) -> DataFrame:
     """One profile per subscriber and Monday-to-Sunday week, from that week's events alone."""
-    keys = ["mdn", "week_start"]
-    weekly = signals.withColumn("week_start", week_start(day_key("start_time").try_cast("date")))
-    events = carry_weights(carry_categories(weekly, stations, keys), categories).rows
-    features = _features(_category_totals(_category_days(events, calendar, keys), keys), keys)
-    return features.withColumn("week_start", F.col("week_start").cast("string"))
+    events = valid_events(signals, "base_station", "sector")
+    events = events.withColumn("week_start", week_start(date_of(F.col("moment"))))
+    placed = carry_categories(events, stations, busy_subscribers(signals), ["mdn", "week_start"])
+    weeks = _summarise(carry_weights(placed, categories), calendar)
+    return weeks.withColumn("week_start", F.col("week_start").cast("string"))
+
 
+def _summarise(events: Timeline, calendar: Calendar) -> DataFrame:
+    days = _category_days(events.rows, events.keys, calendar)
+    return _pivot_day_types(_category_totals(days, events.keys), events.keys)
 
-def _category_days(events: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
+
+def _category_days(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """One row per key, profiled date and category, and one for all of a key's other dates."""
-    day_type = calendar.day_type(F.col("date"))
     move_sec = F.when(F.col("is_move"), F.col("sec"))
-    return events.groupBy(
-        *keys,
-        day_type.alias("day_type"),
-        F.when(day_type != OTHER_DAY, F.col("date")).alias("profiled_date"),
-        F.when(day_type != OTHER_DAY, F.col("bs_cat_seq")).alias("category"),
-    ).agg(
-        F.max("date").alias("date"),
-        F.min(move_sec).alias("out_sec"),
-        F.max(move_sec).alias("in_sec"),
-        *dwell_aggregates(),
+    is_profiled = F.col("day_type") != OTHER_DAY
+    return (
+        events.withColumn("day_type", calendar.day_type(F.col("date")))
+        .groupBy(
+            *keys,
+            "day_type",
+            F.when(is_profiled, F.col("date")).alias("profiled_date"),
+            F.when(is_profiled, F.col("bs_cat_seq")).alias("category"),
+        )
+        .agg(
+            F.max("date").alias("date"),
+            F.min(move_sec).alias("out_sec"),
+            F.max(move_sec).alias("in_sec"),
+            *dwell_aggregates(),
+        )
     )
 
 
@@ -109,25 +128,27 @@ def _category_totals(category_days: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def _features(category_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _pivot_day_types(category_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread workdays and rest days into the profile's columns."""
+    return category_totals.groupBy(*keys).agg(
+        _mean_time("out_total", WORKDAY).alias("wday_out_time"),
+        _mean_time("in_total", WORKDAY).alias("wday_in_time"),
+        _mean_time("out_total", REST_DAY).alias("eday_out_time"),
+        _mean_time("in_total", REST_DAY).alias("eday_in_time"),
+        _signature(WORKDAY).alias("wd_move_loc"),
+        _signature(REST_DAY).alias("we_move_loc"),
+    )
 
-    def total(name: str, day_type: int) -> Column:
-        return or_zero(F.sum(F.when(F.col("day_type") == day_type, F.col(name))))
 
-    def mean_time(name: str, day_type: int) -> Column:
-        days = guard_denominator(total("counted_days", day_type))
-        return round_ratio(total(name, day_type), days)
+def _mean_time(total: str, day_type: int) -> Column:
+    days = guard_denominator(_sum_on("counted_days", day_type))
+    return round_ratio(_sum_on(total, day_type), days)
 
-    def signature(day_type: int) -> Column:
-        unweighted = F.count_if((F.col("day_type") == day_type) & F.isnull("signature_part"))
-        return F.when(unweighted == 0, total("signature_part", day_type))
 
-    return category_totals.groupBy(*keys).agg(
-        mean_time("out_total", WORKDAY).alias("wday_out_time"),
-        mean_time("in_total", WORKDAY).alias("wday_in_time"),
-        mean_time("out_total", REST_DAY).alias("eday_out_time"),
-        mean_time("in_total", REST_DAY).alias("eday_in_time"),
-        signature(WORKDAY).alias("wd_move_loc"),
-        signature(REST_DAY).alias("we_move_loc"),
-    )
+def _signature(day_type: int) -> Column:
+    is_complete = F.expr(f"count_if(day_type = {day_type} AND signature_part IS NULL) = 0")
+    return F.when(is_complete, _sum_on("signature_part", day_type))
+
+
+def _sum_on(column: str, day_type: int) -> Column:
+    return F.expr(f"coalesce(sum({column}) FILTER (WHERE day_type = {day_type}), 0)")

@@ -13,7 +13,9 @@ from cellwake.plans.sql import (
 )
 
 
-def ordered_events(table: str = "signals", keys: str = "mdn", day_type: str = STUDY_DAY_TYPE) -> str:
+def ordered_events(
+    table: str = "signals", keys: str = "mdn", day_type: str = STUDY_DAY_TYPE
+) -> str:
     """Numbered events with their day type, predecessor, dwell and move flag."""
     return f"""(
     SELECT *, CASE WHEN prev_sec = 0 THEN 0 ELSE sec - prev_sec END AS dwell,
@@ -40,7 +42,9 @@ def matched_stations(rows: str) -> str:
     LEFT JOIN {STATION_CATEGORIES} b ON b.base_station = e.base_station)"""
 
 
-def _placed_events(table: str = "signals", keys: str = "mdn", day_type: str = STUDY_DAY_TYPE) -> str:
+def _placed_events(
+    table: str = "signals", keys: str = "mdn", day_type: str = STUDY_DAY_TYPE
+) -> str:
     return f"""(
     SELECT e.*, (last_value(
         CASE WHEN listed IS NULL AND (match_kind <> 'none' OR event_no = 1) THEN [0::BIGINT]
@@ -164,7 +168,8 @@ HANDOVER_MATRIX_SQL = f"""
 SELECT {WEEK_DAY_TYPE} AS day_type, from_station, to_station, count(*) AS handovers,
     count(DISTINCT mdn) AS subscribers, avg(gap) AS mean_gap_sec,
     count(*) FILTER (is_bounce) AS bounces
-FROM (SELECT *, lead(to_station) OVER w = from_station AND lead(sec) OVER w <= sec + 300 AS is_bounce
+FROM (SELECT *, lead(to_station) OVER w = from_station
+          AND lead(sec) OVER w <= sec + 300 AS is_bounce
       FROM {HANDOVERS} WINDOW w AS (PARTITION BY mdn, day ORDER BY place))
 GROUP BY ALL"""
 

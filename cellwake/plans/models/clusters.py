@@ -20,7 +20,8 @@ def segment_subscribers(
     to ``summary_folder``.
     """
     events = signals.where(F.isnotnull("mdn")).select("mdn", "base_station")
-    counts = materialize(with_station_category(events, stations).groupBy("mdn", "bs_cat_seq").count())
+    events = with_station_category(events, stations)
+    counts = materialize(events.groupBy("mdn", "bs_cat_seq").count())
     wide = counts.groupBy("mdn").pivot("bs_cat_seq").sum("count").fillna(0)
     categories = wide.columns[1:]
     event_count = sum(map(F.col, categories))

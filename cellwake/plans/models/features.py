@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions.text import non_empty
-from cellwake.functions.times import date_of, hour_of_day, is_valid_time, to_moment
+from cellwake.functions.times import date_of, hour_of_day, try_moment
 from cellwake.operators.skew import lookup
 from cellwake.plans.mobility.calendar import EVERY_WEEK
 from cellwake.plans.stations.lookup import with_station_category
@@ -20,10 +20,7 @@ _MOST_REPEATS = 20
 def observations(rows: DataFrame, key: str, **families: Column) -> DataFrame:
     """One ``family``, ``slot`` row per row and non-null value. Values are hashed into slots."""
     slots = (
-        F.struct(
-            F.lit(name).alias("family"),
-            F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(_SLOTS_PER_FAMILY))).alias("slot"),
-        )
+        F.struct(F.lit(name).alias("family"), _slot(value).alias("slot"))
         for name, value in families.items()
     )
     return rows.select(key, F.inline(F.array(*slots))).where(F.isnotnull(key))
@@ -65,16 +62,16 @@ def station_tokens(
     Chinese has no spaces, and the words that name a kind of place are mostly two characters long.
     """
     pairs = F.regexp_extract_all("bs_addr", F.lit(r"(?=(\p{L}{2}))"), 1)
+    wording = station_addr.select("bs_seq", F.explode(pairs).alias("pair"))
+    slots = F.collect_set(_slot(F.col("pair"))).alias("slots")
     sites = station_geo.select(F.col("bsid").alias("bs_id"), "bs_seq").distinct()
-    wording = observations(
-        station_addr.distinct().withColumn("pair", F.explode(pairs)), "bs_seq", address=F.col("pair")
-    )
-    # A site's addresses become one bounded bag before they meet the site's stations.
-    at_sites = lookup(sites, token_bags(wording, "bs_seq"), ["bs_seq"], "inner")
+    # A pair counts in full once it occurs, however often and in however many addresses.
+    present = F.collect_set(F.concat(F.lit("address:"), "slot"))
     addresses = (
-        at_sites.select("bs_id", F.explode("tokens").alias("token"))
+        lookup(sites, wording.groupBy("bs_seq").agg(slots), ["bs_seq"], "inner")
+        .select("bs_id", F.explode("slots").alias("slot"))
         .groupBy("bs_id")
-        .agg(F.flatten(F.array_repeat(F.collect_set("token"), _MOST_REPEATS)).alias("tokens"))
+        .agg(F.flatten(F.array_repeat(present, _MOST_REPEATS)).alias("tokens"))
     )
     events = _with_clock(signals).withColumnRenamed("base_station", "bs_id")
     rhythms = token_bags(observations(events, "bs_id", hour=_on_day_type(F.col("hour"))), "bs_id")
@@ -90,11 +87,13 @@ def url_tokens(url: Column) -> Column:
     return F.array_union(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array(domain))
 
 
+def _slot(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(_SLOTS_PER_FAMILY)))
+
+
 def _with_clock(signals: DataFrame) -> DataFrame:
-    moment = F.when(is_valid_time("start_time"), to_moment("start_time"))
-    return signals.select("mdn", "base_station", moment.alias("moment")).withColumn(
-        "hour", hour_of_day(F.col("moment"))
-    )
+    timed = signals.select("mdn", "base_station", try_moment("start_time").alias("moment"))
+    return timed.withColumn("hour", hour_of_day(F.col("moment")))
 
 
 def _on_day_type(value: Column) -> Column:

@@ -4,7 +4,7 @@ Each job takes rows with ``tokens``, stores its model in a new ``folder`` and re
 guesses, which keep the ``truth`` where it is known.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -16,32 +16,31 @@ from pyspark.sql import functions as F
 from cellwake.functions.numbers import heaviest
 from cellwake.functions.text import non_empty
 from cellwake.plans.models.features import url_tokens
-from cellwake.plans.models.training import ModelFolder, split_name
+from cellwake.plans.models.training import ANSWER, ModelFolder, split_name
 from cellwake.plans.stations.lookup import station_categories
 from cellwake.plans.subscribers.labels import demographics
 
 MALE, FEMALE = "男", "女"
 YOUNGEST_BAND, OLDEST_BAND = 1, 7
 
+# All tokens are on one scale. Standardising them would let the rarest ones escape the penalty.
+_RIDGE = {"regParam": 0.5, "standardization": False, "maxIter": 30}
+
 
 def guess_gender(subscribers: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Each subscriber's ``p_female`` and ``predicted_gender``, by logistic regression."""
     gender = F.col("gender")
     is_female = F.when(gender.isin(MALE, FEMALE), (gender == FEMALE).cast("double"))
-    learner = LogisticRegression(
-        labelCol="truth", family="binomial", regParam=0.5, standardization=False, maxIter=30
-    )
-    model = ModelFolder(folder)
-    scored = model.fit_and_score(
-        Pipeline(stages=[_hashing(), learner]), _labelled(subscribers, labels, is_female)
-    )
+    pipeline = _on_hashed_tokens(LogisticRegression(labelCol=ANSWER, family="binomial", **_RIDGE))
+    stored = ModelFolder(folder)
+    scored = stored.fit_and_score(pipeline, _labelled(subscribers, labels, is_female))
+
     p_female = vector_to_array(F.col("probability"))[1]
     predicted = F.when(p_female >= 0.5, FEMALE).otherwise(MALE).alias("predicted_gender")
-    guesses = model.keep(
-        "guesses", scored.select("mdn", "split_name", p_female.alias("p_female"), predicted, "truth")
-    )
+    guesses = scored.select("mdn", "split_name", p_female.alias("p_female"), predicted, "truth")
+    guesses = stored.keep("guesses", guesses)
     ranking = BinaryClassificationEvaluator(rawPredictionCol="p_female", labelCol="truth")
-    model.report(
+    stored.report(
         guesses,
         area_under_roc=F.lit(ranking.evaluate(guesses.where(F.col("split_name") == "test"))),
         accuracy=_share(F.round("p_female") == F.col("truth")),
@@ -53,27 +52,35 @@ def guess_age_band(subscribers: DataFrame, labels: DataFrame, folder: str) -> Da
     """Each subscriber's ``predicted_band``. Bands are ordered, so this is a rounded regression."""
     band = F.col("age_band")
     known_band = F.when(band.between(YOUNGEST_BAND, OLDEST_BAND), band)
-    learner = LinearRegression(labelCol="truth", regParam=0.5, standardization=False, maxIter=30)
-    model = ModelFolder(folder)
-    scored = model.fit_and_score(
-        Pipeline(stages=[_hashing(), learner]), _labelled(subscribers, labels, known_band)
-    )
+    pipeline = _on_hashed_tokens(LinearRegression(labelCol=ANSWER, **_RIDGE))
+    stored = ModelFolder(folder)
+    scored = stored.fit_and_score(pipeline, _labelled(subscribers, labels, known_band))
+
     nearest = F.least(F.greatest(F.round("prediction"), F.lit(YOUNGEST_BAND)), F.lit(OLDEST_BAND))
     predicted = nearest.cast("int").alias("predicted_band")
-    guesses = model.keep("guesses", scored.select("mdn", "split_name", predicted, "truth"))
-    model.report(guesses, mean_absolute_error=F.avg(F.abs(F.col("predicted_band") - F.col("truth"))))
+    guesses = stored.keep("guesses", scored.select("mdn", "split_name", predicted, "truth"))
+    error = F.abs(F.col("predicted_band") - F.col("truth"))
+    stored.report(guesses, mean_absolute_error=F.avg(error))
     return guesses
 
 
 def guess_station_category(described: DataFrame, stations: DataFrame, folder: str) -> DataFrame:
-    """Each station's ``predicted_cat_seq``, learnt from the categories given by hand."""
+    """Each station's ``predicted_cat_seq``, learnt from the categories given by hand.
+
+    Most of an address is street and building names that say nothing, so this takes a penalised
+    regression, which learns to ignore them.
+    """
     examples = described.join(station_categories(stations).toDF("bs_id", "truth"), "bs_id", "left")
     examples = examples.withColumn("split_name", split_name(F.col("truth"), F.col("bs_id")))
-    return _guess_class(examples, "predicted_cat_seq", folder)
+    learner = LogisticRegression(family="multinomial", **_RIDGE)
+    return _guess_class(examples, learner, 2**12, "predicted_cat_seq", folder)
 
 
 def guess_url_type(flows: DataFrame, folder: str) -> DataFrame:
-    """Each distinct URL's ``predicted_type``, learnt from the type that most of its flows state."""
+    """Each distinct URL's ``predicted_type``, learnt from the type that most of its flows state.
+
+    There are nearly as many URLs as flows, so this takes naive Bayes, which needs no iterations.
+    """
     url = F.col("destinationurl")
     examples = (
         flows.where(url != "")
@@ -87,21 +94,21 @@ def guess_url_type(flows: DataFrame, folder: str) -> DataFrame:
         .withColumn("split_name", split_name(F.col("truth"), F.md5(url)))
         .withColumn("tokens", url_tokens(url))
     )
-    return _guess_class(examples, "predicted_type", folder)
+    return _guess_class(examples, NaiveBayes(smoothing=0.1), 2**15, "predicted_type", folder)
 
 
-def _guess_class(examples: DataFrame, predicted: str, folder: str) -> DataFrame:
-    """Naive Bayes, which learns any number of classes in one pass over the examples."""
-    indexer = StringIndexer(inputCol="truth", outputCol="label", handleInvalid="keep")
-    model = ModelFolder(folder)
-    scored = model.fit_and_score(
-        Pipeline(stages=[_hashing(), indexer, NaiveBayes(smoothing=0.1)]), examples
-    )
-    classes = F.lit(scored.schema["label"].metadata["ml_attr"]["vals"])
-    choice = classes[F.col("prediction").cast("int")].cast(examples.schema["truth"].dataType)
-    kept = scored.select(*examples.columns, choice.alias(predicted)).drop("tokens")
-    guesses = model.keep("guesses", kept)
-    model.report(guesses, accuracy=_share(F.col(predicted) == F.col("truth")))
+def _guess_class(
+    examples: DataFrame, learner: Estimator, features: int, predicted: str, folder: str
+) -> DataFrame:
+    indexer = StringIndexer(inputCol=ANSWER, outputCol="label")
+    stored = ModelFolder(folder)
+    scored = stored.fit_and_score(_on_hashed_tokens(indexer, learner, features=features), examples)
+
+    _, fitted_indexer, _ = stored.model.stages
+    name = F.lit(fitted_indexer.labels)[F.col("prediction").cast("int")]
+    choice = name.cast(examples.schema["truth"].dataType).alias(predicted)
+    guesses = stored.keep("guesses", scored.select(*examples.columns, choice).drop("tokens"))
+    stored.report(guesses, accuracy=_share(F.col(predicted) == F.col("truth")))
     return guesses
 
 
@@ -111,8 +118,9 @@ def _labelled(subscribers: DataFrame, labels: DataFrame, truth: Column) -> DataF
     )
 
 
-def _hashing() -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**15)
+def _on_hashed_tokens(*stages: Estimator, features: int = 2**15) -> Pipeline:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
+    return Pipeline(stages=[hashing, *stages])
 
 
 def _share(condition: Column) -> Column:

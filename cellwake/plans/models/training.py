@@ -1,6 +1,7 @@
 """The steps that all supervised models share: split, fit, store, score and evaluate."""
 
 import logging
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from cellwake.sources.targets import FolderTable
 from cellwake.workspace import materialize
 
+ANSWER = "answer"
+
 # Keys are hexadecimal, so these endings hold out a quarter of the labelled rows.
 _TEST_ENDINGS = ("0", "1", "2", "3")
 
@@ -27,18 +30,22 @@ class ModelFolder:
     def __init__(self, folder: str):
         self.folder = folder
 
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The stored model."""
+        return PipelineModel.load(f"{self.folder}/model")
+
     def fit_and_score(self, pipeline: Pipeline, examples: DataFrame) -> DataFrame:
-        """Fit on the examples whose ``split_name`` is ``train``, and score all with the stored model."""
+        """Fit on the ``train`` examples, then score all of them with the stored model.
+
+        The pipeline learns from ``ANSWER``, a copy of ``truth`` that only training rows get.
+        """
         examples = materialize(examples)
         training = examples.where(F.col("split_name") == "train")
         if training.isEmpty():
             raise ValueError("there are no labelled rows to learn from")
-        pipeline.fit(training).save(f"{self.folder}/model")
-        return self.score(examples)
-
-    def score(self, examples: DataFrame) -> DataFrame:
-        """Apply the stored model."""
-        return PipelineModel.load(f"{self.folder}/model").transform(examples)
+        pipeline.fit(training.withColumn(ANSWER, F.col("truth"))).save(f"{self.folder}/model")
+        return self.model.transform(examples)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table beside the model and read it back."""

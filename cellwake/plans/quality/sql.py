@@ -5,7 +5,8 @@ from cellwake.plans.sql import ALL_SIGNALS, MANIFEST, parsed_time
 MANIFEST_AUDIT_SQL = f"""
 SELECT line_no, datelabel, loadstamp,
     CASE WHEN line = '' THEN 'blank' WHEN NOT good THEN 'malformed'
-        WHEN row_number() OVER (PARTITION BY datelabel, loadstamp ORDER BY line_no) > 1 THEN 'repeat'
+        WHEN row_number() OVER (PARTITION BY datelabel, loadstamp ORDER BY line_no) > 1
+            THEN 'repeat'
         WHEN size IS NULL THEN 'no_data' ELSE 'ok' END AS status,
     CASE WHEN good THEN coalesce(size, 0) END AS flow_count
 FROM {MANIFEST}

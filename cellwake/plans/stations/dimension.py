@@ -63,8 +63,8 @@ def build_dimension(
         sectors = lookup(sectors, details, ["bs_seq"])
     target.replace(sectors.select(*SECTORS.names))
 
-    unmatched = _resolve_names(station_category, categories).where(F.isnull("bs_cat_seq"))
-    unknown_names.replace(unmatched.where(F.isnotnull("bs_cat_desc")).groupBy("bs_cat_desc").count())
+    named = _resolve_names(station_category, categories).where(F.isnotnull("bs_cat_desc"))
+    unknown_names.replace(named.where(F.isnull("bs_cat_seq")).groupBy("bs_cat_desc").count())
     if names := unknown_names.read().count():
         _log.warning("%d category names match no category", names)
 
@@ -112,12 +112,13 @@ def merge_categories(
 
 def nearest_categories(station_geo: DataFrame, stations: DataFrame) -> DataFrame:
     """For each station that has a position but no category, its nearest categorised neighbour."""
-    placed = station_positions(station_geo).join(station_categories(stations), "base_station", "left")
+    positions = station_positions(station_geo)
+    placed = positions.join(station_categories(stations), "base_station", "left")
     placed = materialize(placed.withColumnRenamed("base_station", "id"))
     seekers, known = placed.where(F.isnull("bs_cat_seq")), placed.where(F.isnotnull("bs_cat_seq"))
-    nearest = materialize(seekers.select("id").join(nearest_neighbours(seekers, known), "id", "left"))
+    nearest = seekers.select("id").join(nearest_neighbours(seekers, known), "id", "left")
     suggestions = known.select(F.col("id").alias("nearest_id"), "bs_cat_seq")
-    return lookup(nearest, suggestions, ["nearest_id"]).select(
+    return lookup(materialize(nearest), suggestions, ["nearest_id"]).select(
         F.col("id").alias("bs_id"), "nearest_id", "distance_m", "bs_cat_seq"
     )
 

@@ -45,14 +45,24 @@ def match_stations(events: DataFrame, stations: DataFrame, **measures: Column) -
     sector that is listed without a category stays without one.
     """
     found = F.struct(_deciding_category(), *(value.alias(name) for name, value in measures.items()))
-    keyed = stations.withColumns(
-        {"base_station": F.col("bs_id"), "sector": sector_suffix("bs_sector")}
+    keyed = stations.withColumnRenamed("bs_id", "base_station")
+    # One row per station holds both answers, so the events are joined once. Sectors are single
+    # characters here, which bounds the size of the map.
+    of_sector = F.when(F.isnotnull("sector"), F.struct("sector", "found"))
+    directory = (
+        keyed.withColumn("sector", sector_suffix("bs_sector"))
+        .groupingSets([["base_station", "sector"], ["base_station"]], "base_station", "sector")
+        .agg(found.alias("found"), F.grouping("sector").alias("is_whole_station"))
+        .groupBy("base_station")
+        .agg(
+            F.map_from_entries(F.collect_list(of_sector)).alias("_sectors"),
+            F.max_by("found", "is_whole_station").alias("_station"),
+        )
     )
-    matched = events
-    for name, key in {"_sector": ["base_station", "sector"], "_station": ["base_station"]}.items():
-        matched = lookup(matched, keyed.groupBy(*key).agg(found.alias(name)), key)
-    kind = F.when(F.isnotnull("_sector"), "sector").when(F.isnotnull("_station"), "station")
-    best = F.coalesce("_sector", "_station")
+    matched = lookup(events, directory, ["base_station"])
+    exact = F.try_element_at("_sectors", "sector")
+    kind = F.when(exact.isNotNull(), "sector").when(F.isnotnull("_station"), "station")
+    best = F.coalesce(exact, "_station")
     return matched.select(
         *events.columns,
         kind.otherwise("none").alias("match_kind"),

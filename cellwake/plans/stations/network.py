@@ -57,4 +57,4 @@ def zones(signals: DataFrame) -> DataFrame:
 
 
 def _seen_stations(signals: DataFrame) -> DataFrame:
-    return materialize(located_events(signals).select(F.col("base_station").alias("node")).distinct())
+    return materialize(located_events(signals).select("base_station").distinct().toDF("node"))

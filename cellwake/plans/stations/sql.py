@@ -14,7 +14,8 @@ _SITE_CATEGORIES = """(
 
 SECTORS_SQL = f"""
 SELECT bsid AS bs_id, sector, bs_seq, longitude, latitude,
-    (SELECT min(bs_addr) FROM station_addr a WHERE a.bs_seq = g.bs_seq AND bs_addr <> '') AS bs_addr,
+    (SELECT min(bs_addr) FROM station_addr a
+     WHERE a.bs_seq = g.bs_seq AND bs_addr <> '') AS bs_addr,
     (SELECT min(bs_cat_seq) FROM {_SITE_CATEGORIES} c WHERE c.bs_seq = g.bs_seq) AS bs_cat_seq
 FROM station_geo g WHERE bsid IS NOT NULL AND sector IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY bsid, sector
@@ -47,7 +48,8 @@ candidates AS (
     FROM seen LEFT JOIN stations ON bs_id = base_station
     QUALIFY closeness = min(closeness) OVER (PARTITION BY base_station, sector)),
 resolved AS (
-    SELECT base_station, sector, event_count, ['sector', 'station', 'none'][closeness] AS match_kind,
+    SELECT base_station, sector, event_count,
+        ['sector', 'station', 'none'][closeness] AS match_kind,
         count(dim_seq) AS candidate_count, count(DISTINCT bs_cat_seq) AS category_count,
         arg_min_null(bs_cat_seq, dim_seq) AS bs_cat_seq
     FROM candidates GROUP BY ALL)
@@ -67,7 +69,8 @@ FROM {HANDOVERS} GROUP BY ALL"""
 
 UNDIRECTED_LINKS_SQL = f"""
 SELECT src, dst, count(DISTINCT mdn) AS weight
-FROM (SELECT mdn, unnest([from_station, to_station]) AS src, unnest([to_station, from_station]) AS dst
+FROM (SELECT mdn, unnest([from_station, to_station]) AS src,
+          unnest([to_station, from_station]) AS dst
       FROM {HANDOVERS})
 GROUP BY ALL"""
 

@@ -16,7 +16,7 @@ def daily_summaries(signals: DataFrame) -> DataFrame:
 
 
 def rolling_visitors(summaries: DataFrame, days: int = 7) -> DataFrame:
-    """For each summary, the station's active dates and visitors in the ``days`` that end with it."""
+    """Each station's active dates and visitors in the ``days`` that end with each summary."""
     later = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     period_end = F.date_add("date", F.col("days_later")).cast("string")
     return (

@@ -1,4 +1,4 @@
-"""Gender, age band and handsets, from label rows that repeat and sometimes contradict each other."""
+"""Gender, age band and handsets, from label rows that repeat and sometimes disagree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import whole_quotient
 from cellwake.functions.text import non_empty
-from cellwake.functions.times import HOUR, day_key, is_valid_time
+from cellwake.functions.times import HOUR, date_of, format_moment, try_moment
 from cellwake.operators.ranking import number_rows
 from cellwake.operators.similarity import similar_sets
 from cellwake.operators.skew import lookup
@@ -21,15 +21,14 @@ SIGNATURE_DIGITS = 13
 
 def roster(signals: DataFrame) -> DataFrame:
     """Every distinct subscriber key, null included, numbered in key order, with its activity."""
-    time = F.when(is_valid_time("start_time"), F.col("start_time"))
     subscribers = (
-        signals.select("mdn", time.alias("time"))
+        signals.select("mdn", try_moment("start_time").alias("moment"))
         .groupBy("mdn")
         .agg(
             F.count("*").alias("event_count"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.count_distinct(day_key("time")).alias("active_days"),
+            format_moment(F.min("moment")).alias("first_time"),
+            format_moment(F.max("moment")).alias("last_time"),
+            F.count_distinct(date_of(F.col("moment"))).alias("active_days"),
         )
     )
     numbered = number_rows(subscribers, ["mdn"], "subscriber_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellwake.functions.times import is_valid_time, to_moment
+from cellwake.functions.times import is_valid_time, to_moment, try_moment
 
 
 def flow_bytes() -> Column:
@@ -23,5 +23,4 @@ def has_site() -> Column:
 
 def end_moment() -> Column:
     """When a flow with a valid start ends: at that start, if its end is invalid or earlier."""
-    stated_end = F.when(is_valid_time("endtime"), to_moment("endtime"))
-    return F.greatest(to_moment("starttime"), stated_end)
+    return F.greatest(to_moment("starttime"), try_moment("endtime"))

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -13,7 +19,7 @@ def build_session(
     No result depends on this session: the jobs give the same rows in any time zone and with any
     number of shuffle partitions.
     """
-    builder = SparkSession.builder.appName("cellwake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cellwake")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -133,7 +133,8 @@ def rejected_rows(records: DataFrame, layout: Layout) -> DataFrame:
     """The bad records, each with its file, its leading fields and its first fault.
 
     ``reason`` is ``too_many_fields``, ``bad_number``, or ``bad_value`` for another type that
-    does not convert. ``fields`` keeps the whole record, so that it can be repaired.
+    does not convert. ``unclosed_quote`` usually means that the file needs a ``multiline`` layout.
+    ``fields`` keeps the whole record, so that it can be repaired.
     """
     fault = _first_fault(layout)
     return records.where(fault.isNotNull()).select(
@@ -159,6 +160,7 @@ def export_rows(rows: DataFrame, folder: str, layout: Layout) -> Layout:
         folder,
         sep=layout.separator,
         escape='"',
+        quoteAll=True,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -194,11 +196,13 @@ def _field(layout: Layout, index: int) -> Column:
 
 
 def _first_fault(layout: Layout) -> Column:
-    def fault(reason: str, field_no: int) -> Column:
+    def fault(reason: str, field_no: Column | int) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(field_no).alias("field_no"))
 
     width = len(layout.schema)
-    first = F.when(F.size("fields") > width, fault("too_many_fields", width + 1))
+    is_cut_off = F.element_at("fields", -1).isNull()
+    first = F.when(is_cut_off, fault("unclosed_quote", F.size("fields") - 1))
+    first = first.when(F.size("fields") > width, fault("too_many_fields", width + 1))
     for index, field in enumerate(layout.schema):
         if not isinstance(field.dataType, StringType):
             text = _field(layout, index)

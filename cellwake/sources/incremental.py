@@ -5,8 +5,7 @@ Applying it again, or after a stop half-way, gives the same table as applying it
 are ordinary partitioned Parquet folders that any reader can use. Each takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -48,15 +47,6 @@ def by_bucket(key: str, buckets: int = 8) -> Partitioning:
     return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null being a value like any other."""
     same = [F.col(f"ours.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]
@@ -126,6 +116,7 @@ class MergeTable:
         self.schema = schema
         self.keys = list(keys)
         self.partitioning = partitioning
+        self._values = [name for name in schema.names if name not in keys]
         self._table = FolderTable(spark, path, partitioning.added_to(schema), [partitioning.name])
         self._staged = FolderTable(spark, f"{self._table.path}/_merge/staged", schema)
         self._pending = f"{self._table.path}/_merge/pending"
@@ -150,15 +141,9 @@ class MergeTable:
     def upsert(
         self, delivery: str, changes: DataFrame, touched: Collection[Partition] | None = None
     ) -> None:
-        """Replace the rows that have the keys of ``changes``, and insert the others.
-
-        A caller that knows the ``touched`` partitions saves the pass that would find them.
-        """
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return without_keys(stored, new, self.keys).unionByName(new)
-
-        self._merge(delivery, changes.select(*self.schema.names), overlay, touched)
+        """Replace the rows that have the keys of ``changes``, and insert the others."""
+        newest = {name: F.max_by(name, F.isnotnull("_is_new")) for name in self._values}
+        self.accumulate(delivery, changes.withColumn("_is_new", F.lit(True)), newest, touched)
 
     def accumulate(
         self,
@@ -169,16 +154,17 @@ class MergeTable:
     ) -> None:
         """Combine each key's stored row with any number of ``changes``.
 
-        Columns are summed, unless ``aggregates`` has another way, such as a maximum, that can
-        also be applied to its own results.
+        Columns are summed, unless ``aggregates`` has another way for them, such as a maximum. A
+        caller that knows the ``touched`` partitions saves the pass that finds them.
         """
-        sums = {name: F.sum(name) for name in self.schema.names if name not in self.keys}
-        totals = [total.alias(name) for name, total in {**sums, **(aggregates or {})}.items()]
-
-        def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(*self.keys).agg(*totals)
-
-        self._merge(delivery, changes.groupBy(*self.keys).agg(*totals), add_up, touched)
+        if not self.needs(delivery):
+            return
+        if touched is None:
+            touched = self.partitioning.touched_by(changes)
+        totals = {**{name: F.sum(name) for name in self._values}, **(aggregates or {})}
+        both = changes.unionByName(self.read(touched), allowMissingColumns=True)
+        merged = both.groupBy(*self.keys).agg(*(totals[name].alias(name) for name in self._values))
+        self.rewrite(delivery, touched, merged)
 
     def rewrite(self, delivery: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Apply a delivery that the table ``needs`` by making ``rows`` the content of partitions.
@@ -191,18 +177,6 @@ class MergeTable:
         self._files.write_text(f"{self._pending}/{marker}", listing)
         self._publish(marker)
 
-    def _merge(
-        self,
-        delivery: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        touched: Collection[Partition] | None,
-    ) -> None:
-        if self.needs(delivery):
-            with cached(changes):
-                touched = self.partitioning.touched_by(changes) if touched is None else touched
-                self.rewrite(delivery, touched, combine(self.read(touched), changes))
-
     def _publish(self, marker: str) -> None:
         listing = self._files.read_text(f"{self._pending}/{marker}")
         rows = self._staged.read().withColumn(*self.partitioning)

@@ -9,10 +9,10 @@ from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cellwake.sources.files import Files, literal_path
 from cellwake.workspace import scratch_folder
@@ -29,16 +29,17 @@ def conform_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     Columns that only the table has become null. A column that it lacks is an error, because
     its data would be lost.
     """
-    given = {name.lower(): name for name in rows.columns}
-    unknown = given.keys() - {name.lower() for name in schema.names}
-    if unknown:
+    given = {field.name.lower(): field for field in rows.schema}
+    if unknown := given.keys() - {name.lower() for name in schema.names}:
         raise ValueError(f"the target has no column for {sorted(unknown)}")
-    bound = (
-        rows[given[name.lower()]] if name.lower() in given else F.lit(None) for name in schema.names
-    )
-    return rows.select(
-        *(value.cast(field.dataType).alias(field.name) for value, field in zip(bound, schema))
-    )
+
+    def bound(field: StructField) -> Column:
+        source = given.get(field.name.lower())
+        value = F.lit(None) if source is None else rows[source.name]
+        has_type = source is not None and source.dataType == field.dataType
+        return value if has_type else value.cast(field.dataType)
+
+    return rows.select(*map(bound, schema)).toDF(*schema.names)
 
 
 def conform_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -102,8 +103,12 @@ class FolderTable(Target):
         """A new, empty table in the session's shared scratch folder."""
         return cls(spark, scratch_folder(spark, name), schema, partition_by)
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self._files.exists(self.path)
+
     def read(self) -> DataFrame:
-        return self._scan([self.path] if self._files.exists(self.path) else [])
+        return self._scan([self.path] if self.exists() else [])
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions, without listing the files of any other.

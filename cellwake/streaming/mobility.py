@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwake.functions.times import date_of, day_key, format_moment
+from cellwake.functions.times import date_of, format_moment
 from cellwake.operators.sessions import assign_sessions
 from cellwake.operators.skew import lookup
 from cellwake.plans.mobility.events import (
@@ -40,14 +40,13 @@ class DailyMoves:
             return
         self._events.add(delivery, signals.where(is_event()).select(*TRACK.names))
         days = self._events.partitions_of(delivery)
-        new, earlier = (
-            events.withColumn("day_str", day_key("start_time"))
-            for events in (self._events.rows_of(delivery), self._events.read(days, without=delivery))
-        )
+        new = self._events.rows_of(delivery).withColumn(*self._events.partitioning)
+        earlier = self._events.read(days, without=delivery).withColumn(*self._events.partitioning)
         key = self._DAY.names
         affected = lookup(earlier, new.select(*key).distinct(), key, "left_semi")
         revised = daily_moves(affected.unionByName(new))
-        self._days.upsert(delivery, revised.withColumn("day_str", F.col("date").cast("string")), days)
+        revised = revised.withColumn("day_str", F.col("date").cast("string"))
+        self._days.upsert(delivery, revised, touched=days)
 
     def read(self) -> DataFrame:
         """One row per subscriber and day seen so far."""

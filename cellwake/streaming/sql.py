@@ -16,7 +16,8 @@ FROM {TIMED_FLOWS} JOIN cohort ON dev_no = mdn GROUP BY ALL"""
 HOURLY_ACTIVITY_SQL = f"""
 SELECT mdn, hour_start, coalesce(events, 0) AS event_count, coalesce(flows, 0) AS flow_count,
     coalesce(bytes, 0) AS total_bytes,
-    CASE WHEN flows IS NULL THEN 'signals' WHEN events IS NULL THEN 'flows' ELSE 'both' END AS seen_in
+    CASE WHEN flows IS NULL THEN 'signals' WHEN events IS NULL THEN 'flows'
+        ELSE 'both' END AS seen_in
 FROM (SELECT mdn, {_HOUR_START}, count(*) AS events FROM {events()} GROUP BY ALL)
 FULL JOIN (SELECT mdn, {_HOUR_START}, count(*) AS flows, sum(bytes)::BIGINT AS bytes
            FROM {TIMED_FLOWS} WHERE mdn IS NOT NULL GROUP BY ALL) USING (mdn, hour_start)"""

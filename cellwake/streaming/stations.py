@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.functions.times import HOUR, floor_moment, format_moment
+from cellwake.functions.times import floor_moment, format_moment
 from cellwake.plans.mobility.events import is_event, located_events
 from cellwake.plans.stations.lookup import default_category, match_stations
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, by_day, cached
+from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, by_day
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 
 
 class StationLoad:
-    """Events and exact distinct subscribers per station in sliding windows.
+    """Events and exact distinct subscribers per station in sliding windows, given in seconds.
 
     Distinct counts cannot be added up, so a log remembers who was counted in which window. A
     batch adds its events, and those of its visitors that the log does not have yet.
@@ -19,17 +19,16 @@ class StationLoad:
 
     _WINDOW = columns(window_start=TEXT, base_station=TEXT)
 
-    def __init__(self, spark: SparkSession, folder: str, length: int = HOUR, slide: int = HOUR // 2):
+    def __init__(self, spark: SparkSession, folder: str, length: int = 3600, slide: int = 1800):
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
         self.folder = folder
         self._length, self._slide = length, slide
         day = by_day("window_start")
-        self._visitors = DeliveryLog(
-            spark, f"{folder}/visitors", columns(self._WINDOW, mdn=TEXT), day
-        )
-        schema = columns(self._WINDOW, event_count=BIGINT, subscribers=BIGINT)
-        self._windows = MergeTable(spark, f"{folder}/windows", schema, self._WINDOW.names, day)
+        visits = columns(self._WINDOW, mdn=TEXT, event_count=BIGINT, subscribers=BIGINT)
+        self._visits = DeliveryLog(spark, f"{folder}/visits", visits, day)
+        totals = columns(self._WINDOW, event_count=BIGINT, subscribers=BIGINT)
+        self._windows = MergeTable(spark, f"{folder}/windows", totals, self._WINDOW.names, day)
 
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Count a batch of signalling rows in every window that holds them."""
@@ -37,20 +36,24 @@ class StationLoad:
             return
         offsets = F.explode(F.lit(list(range(0, self._length, self._slide))))
         start = floor_moment(F.col("moment"), self._slide) - F.col("offset")
-        visits = (
+        sightings = (
             located_events(signals)
             .withColumn("offset", offsets)
-            .groupBy(format_moment(start).alias("window_start"), "base_station", "mdn")
-            .agg(F.count("*").alias("event_count"))
+            .select(format_moment(start).alias("window_start"), "base_station", "mdn")
+        )
+        days = self._visits.partitioning.touched_by(sightings)
+        earlier = self._visits.read(days, without=delivery).select(*sightings.columns, F.lit(False))
+        visits = (
+            sightings.withColumn("is_new", F.lit(True))
+            .union(earlier)
+            .groupBy(*sightings.columns)
+            .agg(
+                F.count_if("is_new").alias("event_count"),
+                F.bool_and("is_new").cast("long").alias("subscribers"),
+            )
         )
-        visitor = self._visitors.schema.names
-        with cached(visits):
-            days = self._visitors.partitioning.touched_by(visits)
-            counted = self._visitors.read(days, without=delivery)
-            self._visitors.add(delivery, visits.join(counted, visitor, "left_anti").select(*visitor))
-            first_visits = self._visitors.rows_of(delivery).withColumn("subscribers", F.lit(1))
-            changes = visits.unionByName(first_visits, allowMissingColumns=True)
-            self._windows.accumulate(delivery, changes, touched=days)
+        self._visits.add(delivery, visits.where(F.col("event_count") > 0))
+        self._windows.accumulate(delivery, self._visits.rows_of(delivery), touched=days)
 
     def read(self) -> DataFrame:
         """The windows so far."""
