@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 86400
 
-# Spark's cast checks the calendar but is lenient about form, so the form is checked separately.
-_TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# Spark's cast knows the lengths of the months, but is lenient about form and slow to refuse a
+# value. This pattern comes first and leaves it only the likes of February 30th.
+_TIME_SHAPE = r"\A\d{4}-(?:0[1-9]|1[0-2])-[0-3]\d [0-2]\d:[0-5]\d:[0-5]\d\z"
 _ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -24,7 +25,7 @@ def day_key(time: Column | str) -> Column:
 def is_valid_time(column: str) -> Column:
     """Whether text is exactly ``yyyy-MM-dd HH:mm:ss`` and names a real time. Never null."""
     time = F.col(column)
-    return time.try_cast("timestamp_ntz").isNotNull() & time.rlike(_TIME_SHAPE)
+    return time.rlike(_TIME_SHAPE) & time.try_cast("timestamp_ntz").isNotNull()
 
 
 def to_moment(column: str) -> Column:

@@ -1,7 +1,8 @@
 """Centrality, label spreading and communities on a table of ``src``, ``dst``, ``weight`` edges.
 
 Every step is a join and an aggregation. State goes through the shared scratch folder every few
-steps, so lineage stays short and a lost executor costs little.
+steps, so lineage stays short and a lost executor costs little. Edges are distinct pairs, so the
+number of nodes bounds the rows that even a hub brings to a join.
 """
 
 from itertools import count
@@ -103,7 +104,7 @@ def communities(edges: DataFrame, least_gain: float = 0.02) -> DataFrame:
         gain, modularity = improved - modularity, improved
         if gain > 0:
             merged = lookup(membership, merges.toDF("community", "merged"), ["community"], "inner")
-            membership = merged.select("node", F.col("merged").alias("community"))
+            membership = materialize(merged.select("node", F.col("merged").alias("community")))
     return membership
 
 

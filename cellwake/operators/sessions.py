@@ -14,7 +14,7 @@ def assign_sessions(
     totals: Sequence[str],
     max_gap: int,
     hot: Column | None,
-) -> DataFrame:
+) -> Timeline:
     """Add ``session``, the moment at which each interval's session starts.
 
     Intervals run from ``moment`` to ``end_moment``. One opens a session if it starts more than
@@ -27,5 +27,4 @@ def assign_sessions(
         Timeline.of_totals(intervals, keys, [], totals, hot)
         .running(_reach=GreatestBefore(F.col("end_moment")))
         .running(session=Latest(F.when(opens, moment)))
-        .rows.select(*intervals.columns, "session")
     )

@@ -57,7 +57,8 @@ def lookup(
 
     A dimension that passes the size check is broadcast. A larger one is shuffled, except for
     the rows of the facts' hot keys: those few are broadcast, so the hot facts stay where they
-    are. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    are. That reads ``facts`` up to three times, so they should be a scan or a stored table.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     on = list(on)
     if fits_broadcast(dimension):
@@ -78,3 +79,17 @@ def thin_out(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     if fits_broadcast(wanted):
         return facts.join(F.broadcast(wanted), list(on), "left_semi")
     return facts
+
+
+def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``copies``, the number of identical rows that each row stands for.
+
+    Only the rows of hot keys are counted together. That bounds a later window on ``keys`` without
+    an extra shuffle of all the rows that have hardly any copies.
+    """
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return single
+    counted = rows.where(hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.where(~hot).unionByName(counted)

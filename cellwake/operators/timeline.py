@@ -10,7 +10,7 @@ by the calendar, however many rows the key has. Results equal those of the plain
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -21,12 +21,13 @@ from cellwake.functions.numbers import or_zero
 from cellwake.operators.skew import lookup
 from cellwake.workspace import materialize
 
+Transform = Callable[[DataFrame], DataFrame]
+
 SLICE_SECONDS = 300
 
 _PART = "_part"
 _SLICE = "_slice"
-_UNSLICED = -(2**62)
-_COPIES_PER_TASK = 10_000
+_COPIES_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -145,12 +146,15 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows ordered by ``moment`` within each key. A row with a null key must have no moment."""
+    """Rows ordered by ``moment`` within each key. A row with a null key must have no moment.
+
+    ``whole`` holds the ordinary keys, and ``sliced`` the hot ones if there are any.
+    """
 
-    rows: DataFrame
+    whole: DataFrame
+    sliced: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
 
     @classmethod
     def of_events(
@@ -195,86 +199,92 @@ class Timeline:
         keys: Sequence[str],
         ties: Sequence[str],
         hot: Column | None,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Transform,
     ) -> Self:
-        if hot is not None:
-            whole = rows.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
-            # Stored, because the window and the summaries of every running() call all read it.
-            folded = materialize(fold(rows.where(hot)))
-            slice_no = or_zero(F.floor(F.col("moment") / SLICE_SECONDS))
-            rows = whole.unionByName(folded.withColumn(_SLICE, slice_no))
-        return cls(rows, tuple(keys), ("moment", *ties), is_sliced=hot is not None)
+        order = ("moment", *ties)
+        if hot is None:
+            return cls(rows, None, tuple(keys), order)
+        # Stored, because the window and the summaries of every running() call all read it.
+        folded = materialize(fold(rows.where(hot)))
+        slice_no = or_zero(F.floor(F.col("moment") / SLICE_SECONDS))
+        return cls(rows.where(~hot), folded.withColumn(_SLICE, slice_no), tuple(keys), order)
 
     def where(self, condition: Column) -> Self:
         """The timeline of the rows that meet ``condition``."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._each(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
         """Add columns that depend on the current row alone."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._each(lambda rows: rows.withColumns(columns))
 
     def looking_up(self, dimension: DataFrame, on: Sequence[str]) -> Self:
         """Add the columns of a dimension that has at most one row per key."""
-        return replace(self, rows=lookup(self.rows, dimension, on))
+        return self._each(lambda rows: lookup(rows, dimension, on))
 
     def running(self, **functions: Running) -> Self:
         """Add one column per window function. Successive calls share one shuffle."""
-        slice_key = [*self.keys, _SLICE]
-        in_slice = Window.partitionBy(*(slice_key if self.is_sliced else self.keys))
-        in_order = in_slice.orderBy(*self.order)
-        rows = self.rows.withColumns({name: f.inside(in_order) for name, f in functions.items()})
-        if not self.is_sliced:
-            return replace(self, rows=rows)
-
-        position = F.struct(*self.order)
+        whole = self._inside(self.whole, self.keys, functions)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+
+        slice_key, position = [*self.keys, _SLICE], F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         outside = {name: f"_outside_{name}" for name in functions}
         context = (
-            self._hot_rows()
-            .groupBy(*slice_key)
+            self.sliced.groupBy(*slice_key)
             .agg(*(f.summary(position).alias(name) for name, f in functions.items()))
             .withColumns({name: f.outside(F.col(name), slices) for name, f in functions.items()})
             .withColumnsRenamed(outside)
         )
-        whole = {
-            name: f.combine(F.col(name), F.col(outside[name])) for name, f in functions.items()
-        }
-        rows = rows.join(context, slice_key, "left").withColumns(whole).drop(*outside.values())
-        return replace(self, rows=rows)
+        sliced = (
+            self._inside(self.sliced, slice_key, functions)
+            .join(context, slice_key, "left")
+            .withColumns({n: f.combine(F.col(n), F.col(outside[n])) for n, f in functions.items()})
+            .drop(*outside.values())
+        )
+        return replace(self, whole=whole, sliced=sliced)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, in no particular order."""
+        return self.per_key(lambda rows: rows)
+
+    def per_key(self, transform: Transform) -> DataFrame:
+        """The result of a ``transform`` that never combines rows of different keys.
+
+        Ordinary keys are already together, so their groups and windows need no further shuffle.
+        """
+        result = transform(self.whole)
+        if self.sliced is None:
+            return result
+        return result.unionByName(transform(self.sliced.drop(_SLICE)))
 
     def one_row_per_event(self, number: str) -> DataFrame:
         """Undo the folding of ``of_events``, given a ``Total`` of ``copies`` named ``number``.
 
-        That column becomes each event's position, from 1. An event with very many copies is
-        dealt out in blocks first, so that no one task writes them all.
+        That column becomes each event's position, from 1. Hot events are dealt out in blocks of
+        copies first, so that no one task writes all copies of one.
         """
-        if not self.is_sliced:
-            return self.rows.drop("copies", _PART)
-        last, copies = F.col(number), F.col("copies")
-        skipped = F.col("_skipped")
-        blocks = (
-            self._hot_rows()
-            .where(copies > _COPIES_PER_TASK)
-            .withColumn(
-                "_skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK)))
-            )
-            .withColumns(
-                {
-                    number: last - skipped,
-                    "copies": F.least(copies - skipped, F.lit(_COPIES_PER_TASK)),
-                }
-            )
-            .drop("_skipped")
-        )
-        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            self.rows.where(copies <= _COPIES_PER_TASK)
-            .unionByName(blocks.repartition(tasks, *self.keys, number))
+        if self.sliced is None:
+            return self.whole.drop("copies", _PART)
+        last, copies, skipped = F.col(number), F.col("copies"), F.col("_skipped")
+        block = F.lit(_COPIES_PER_BLOCK)
+        tasks = int(self.whole.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        unfolded = (
+            self.sliced.withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, block)))
+            .withColumns({number: last - skipped, "copies": F.least(copies - skipped, block)})
+            .repartition(tasks, *self.keys, number)
             .withColumn(number, F.explode(F.sequence(last - copies + 1, last)))
-            .drop("copies", _PART, _SLICE)
+            .drop("_skipped")
         )
+        return replace(self, sliced=unfolded).rows.drop("copies", _PART)
+
+    def _each(self, transform: Transform) -> Self:
+        sliced = None if self.sliced is None else transform(self.sliced)
+        return replace(self, whole=transform(self.whole), sliced=sliced)
 
-    def _hot_rows(self) -> DataFrame:
-        # The filter is on a window key and contradicts a literal, so Catalyst pushes it below
-        # earlier windows and removes the branch of the ordinary keys altogether.
-        return self.rows.where(F.col(_SLICE) != _UNSLICED)
+    def _inside(
+        self, rows: DataFrame, group: Sequence[str], functions: Mapping[str, Running]
+    ) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(*self.order)
+        return rows.withColumns({name: f.inside(in_order) for name, f in functions.items()})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.functions.numbers import or_zero
+from cellwake.functions.numbers import guard_denominator, or_zero, round_ratio
 from cellwake.functions.times import (
     date_of,
     format_moment,
@@ -19,7 +19,7 @@ from cellwake.functions.times import (
 )
 from cellwake.operators.skew import hot_keys
 from cellwake.operators.timeline import Previous, Running, Timeline, Total
-from cellwake.plans.mobility.calendar import Calendar
+from cellwake.plans.mobility.calendar import OTHER_DAY, Calendar
 from cellwake.sources.schemas import TEXT, columns
 
 SUBSCRIBER = ("mdn",)
@@ -103,21 +103,17 @@ def trajectories(signals: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def daily_moves(signals: DataFrame) -> DataFrame:
-    """Per subscriber and ``date``: events, moves, and the seconds of the first and last move.
+def daily_moves(events: DataFrame) -> DataFrame:
+    """Reduce followed events to each subscriber's events and moves per ``date``.
 
-    ``out_sec`` and ``in_sec`` are both 0 on a day without a move.
+    ``out_sec`` and ``in_sec`` are the seconds of the day's first and last move, or both 0.
     """
     move_sec = F.when(F.col("is_move"), F.col("sec"))
-    return (
-        follow_signals(signals)
-        .rows.groupBy("mdn", "date")
-        .agg(
-            F.sum("copies").alias("event_count"),
-            F.count(move_sec).alias("move_count"),
-            or_zero(F.min(move_sec)).alias("out_sec"),
-            or_zero(F.max(move_sec)).alias("in_sec"),
-        )
+    return events.groupBy("mdn", "date").agg(
+        F.sum("copies").alias("event_count"),
+        F.count(move_sec).alias("move_count"),
+        or_zero(F.min(move_sec)).alias("out_sec"),
+        or_zero(F.max(move_sec)).alias("in_sec"),
     )
 
 
@@ -133,8 +129,34 @@ def flag_counted_days(days: DataFrame, keys: Sequence[str], has_move: Column) ->
 
 def move_bounds(signals: DataFrame, calendar: Calendar) -> DataFrame:
     """Each subscriber's first and last move of every day, and whether the day counts."""
-    days = flag_counted_days(daily_moves(signals), SUBSCRIBER, F.col("move_count") > 0)
-    return days.select(
+    return follow_signals(signals).per_key(lambda events: _typed_days(events, calendar))
+
+
+def move_means(signals: DataFrame, calendar: Calendar) -> DataFrame:
+    """The profile's mean move times per day type, with the days and totals behind them.
+
+    Where ``counted_days`` exceeds ``moving_days``, a last day without a move has pulled the means
+    towards midnight.
+    """
+
+    def means(events: DataFrame) -> DataFrame:
+        days = _typed_days(events, calendar).where(F.col("day_type") != OTHER_DAY)
+        counted = F.count_if("is_counted")
+        return days.groupBy("mdn", "day_type").agg(
+            F.count("*").alias("active_days"),
+            F.count_if(F.col("move_count") > 0).alias("moving_days"),
+            counted.alias("counted_days"),
+            F.sum("out_sec").alias("out_total"),
+            F.sum("in_sec").alias("in_total"),
+            round_ratio(F.sum("out_sec"), guard_denominator(counted)).alias("out_time"),
+            round_ratio(F.sum("in_sec"), guard_denominator(counted)).alias("in_time"),
+        )
+
+    return follow_signals(signals).per_key(means)
+
+
+def _typed_days(events: DataFrame, calendar: Calendar) -> DataFrame:
+    return flag_counted_days(daily_moves(events), SUBSCRIBER, F.col("move_count") > 0).select(
         "mdn",
         F.col("date").cast("string").alias("day_str"),
         calendar.day_type(F.col("date")).alias("day_type"),

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import is_valid_time
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import thin_out
 from cellwake.plans.ingest.loads import load_files
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
 from cellwake.plans.mobility.events import TRACK
 from cellwake.plans.mobility.profile import FEATURES, PROFILES, profiles
 from cellwake.sources import delimited
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket
+from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, with_keys
 from cellwake.sources.schemas import TEXT, columns
 from cellwake.sources.targets import Target
+from cellwake.workspace import materialize
 
 
 def build_profile_table(
@@ -55,8 +56,8 @@ class ProfileStore:
     """A profile table that follows new and late signalling, with the events behind it.
 
     A late event can change every move, gap and carried category after it, so a delivery's
-    subscribers are profiled again from their whole history. Other subscribers' events are not
-    shuffled and their rows stay as they are.
+    subscribers are profiled again from their whole history. Other subscribers' rows stay as they
+    are, and after a small delivery their events are not even shuffled.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class ProfileStore:
     ):
         self.folder = folder
         self._dimensions = stations, categories, calendar
-        self._events = DeliveryLog(spark, f"{folder}/events", TRACK, by_bucket("mdn"))
+        self._events = DeliveryLog(spark, f"{folder}/events", TRACK)
         stored = columns(PROFILES, inserted_by=TEXT, changed_by=TEXT)
         self._table = MergeTable(spark, f"{folder}/profiles", stored, ["mdn"], by_bucket("mdn"))
 
@@ -78,12 +79,12 @@ class ProfileStore:
         if not self._table.needs(delivery):
             return
         self._events.add(delivery, signals.select(*TRACK.names))
-        buckets = self._events.partitions_of(delivery)
-        new, earlier = self._events.rows_of(delivery), self._events.read(buckets, without=delivery)
-        touched = lookup(earlier, new.select("mdn").distinct(), ["mdn"], "left_semi")
-        fresh = profiles(touched.unionByName(new), *self._dimensions)
-        merged = _overlay(self._table.read(buckets), fresh, delivery)
-        self._table.rewrite(delivery, buckets, merged)
+        new = self._events.rows_of(delivery)
+        touched = materialize(new.select("mdn").distinct())
+        earlier = thin_out(self._events.read(without=delivery), touched, ["mdn"])
+        fresh = with_keys(profiles(earlier.unionByName(new), *self._dimensions), touched, ["mdn"])
+        buckets = self._table.partitioning.touched_by(touched)
+        self._table.rewrite(delivery, buckets, _overlay(self._table.read(buckets), fresh, delivery))
 
     def read(self) -> DataFrame:
         """The current profiles."""

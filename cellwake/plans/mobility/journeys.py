@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cellwake.functions.geo import great_circle_km
 from cellwake.functions.numbers import heaviest, or_zero
 from cellwake.functions.times import date_of, format_moment, hour_of_day
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import fits_broadcast, lookup
 from cellwake.operators.timeline import First, Following, Latest, Previous, Timeline, Total
 from cellwake.plans.mobility.calendar import EVERY_WEEK, WORKDAY, Calendar
 from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers, located_events
 from cellwake.plans.stations.lookup import station_positions
+from cellwake.workspace import materialize
 
 HOME_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 WORK_HOURS = (9, 10, 11, 12, 13, 14, 15, 16)
@@ -91,7 +92,7 @@ def handover_matrix(
     )
 
 
-def hops(signals: DataFrame, station_geo: DataFrame) -> DataFrame:
+def hops(signals: DataFrame, station_geo: DataFrame) -> Timeline:
     """The events at stations with a position, measured against earlier ones of their ``date``.
 
     ``hop_km`` and ``hop_seconds`` lead from the event before and are null for a day's first.
@@ -108,24 +109,20 @@ def hops(signals: DataFrame, station_geo: DataFrame) -> DataFrame:
             hop_seconds=F.col("moment") - before["moment"],
             origin_km=great_circle_km(F.col("origin"), position),
         )
-        .rows
     )
 
 
 def travel_ranges(signals: DataFrame, station_geo: DataFrame) -> DataFrame:
     """How far each subscriber travels each day: in all, in one hop and from the day's start."""
-    return (
-        hops(signals, station_geo)
-        .groupBy("mdn", "date")
-        .agg(
-            F.col("date").cast("string").alias("day_str"),
-            F.count_distinct("base_station").alias("station_count"),
-            or_zero(F.sum("hop_km")).alias("path_km"),
-            or_zero(F.max("hop_km")).alias("longest_hop_km"),
-            F.max("origin_km").alias("range_km"),
-        )
-        .drop("date")
-    )
+    measures = [
+        F.col("date").cast("string").alias("day_str"),
+        F.count_distinct("base_station").alias("station_count"),
+        or_zero(F.sum("hop_km")).alias("path_km"),
+        or_zero(F.max("hop_km")).alias("longest_hop_km"),
+        F.max("origin_km").alias("range_km"),
+    ]
+    measured = hops(signals, station_geo)
+    return measured.per_key(lambda rows: rows.groupBy("mdn", "date").agg(*measures)).drop("date")
 
 
 def homes_and_workplaces(
@@ -157,7 +154,7 @@ def homes_and_workplaces(
         return [best.alias(f"{name}_station"), most_days.alias(f"{name}_days")]
 
     anchors = visits.groupBy("mdn").agg(*favourite("home"), *favourite("work"))
-    placed = anchors
+    placed = anchors if fits_broadcast(station_geo) else materialize(anchors)
     for name in ("home", "work"):
         positions = station_positions(station_geo).toDF(f"{name}_station", name)
         placed = lookup(placed, positions, [f"{name}_station"])

@@ -98,8 +98,10 @@ def daily_dwell(
     signals: DataFrame, stations: DataFrame, categories: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The seconds that each subscriber spends in each kind of place on each day."""
-    events = carry_weights(place_signals(signals, stations), categories).rows
-    days = events.groupBy("mdn", "date", "bs_cat_seq").agg(*dwell_aggregates())
+    events = carry_weights(place_signals(signals, stations), categories)
+    days = events.per_key(
+        lambda rows: rows.groupBy("mdn", "date", "bs_cat_seq").agg(*dwell_aggregates())
+    )
     return days.select(
         "mdn",
         F.col("date").cast("string").alias("day_str"),
@@ -122,7 +124,10 @@ def dwell_digit() -> Column:
 
 def dwell_digits(signals: DataFrame, stations: DataFrame, calendar: Calendar) -> DataFrame:
     """The place signature unpacked: one digit per subscriber, day type and category."""
-    events = place_signals(signals, stations).rows
+    return place_signals(signals, stations).per_key(lambda events: _digits(events, calendar))
+
+
+def _digits(events: DataFrame, calendar: Calendar) -> DataFrame:
     days = (
         events.withColumn("day_type", calendar.day_type(F.col("date")))
         .where(F.col("day_type") != OTHER_DAY)

@@ -81,8 +81,11 @@ def weekly_profiles(
 
 
 def _summarise(events: Timeline, calendar: Calendar) -> DataFrame:
-    days = _category_days(events.rows, events.keys, calendar)
-    return _pivot_day_types(_category_totals(days, events.keys), events.keys)
+    return events.per_key(
+        lambda rows: rows.transform(_category_days, events.keys, calendar)
+        .transform(_category_totals, events.keys)
+        .transform(_pivot_day_types, events.keys)
+    )
 
 
 def _category_days(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:

@@ -78,6 +78,11 @@ def daily_move_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.move_bounds(read_table(spark, data_dir, "signals"), STUDY_DAYS)
 
 
+def daytype_move_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the profile's mean move times by the days and totals behind them."""
+    return events.move_means(read_table(spark, data_dir, "signals"), STUDY_DAYS)
+
+
 def signal_place_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every event its place category and weight, carried over unknown stations."""
     return places.event_places(*read_tables(spark, data_dir, "signals", "stations", "categories"))

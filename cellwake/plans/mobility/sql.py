@@ -133,6 +133,14 @@ FROM {ordered_events()}"""
 
 MOVE_BOUNDS_SQL = move_bounds()
 
+MOVE_MEANS_SQL = f"""
+SELECT mdn, day_type, count(*) AS active_days, count(*) FILTER (move_count > 0) AS moving_days,
+    count(*) FILTER (is_counted) AS counted_days,
+    sum(out_sec)::BIGINT AS out_total, sum(in_sec)::BIGINT AS in_total,
+    coalesce(round(avg(out_sec) FILTER (is_counted)), 0)::BIGINT AS out_time,
+    coalesce(round(avg(in_sec) FILTER (is_counted)), 0)::BIGINT AS in_time
+FROM ({MOVE_BOUNDS_SQL}) WHERE day_type < 2 GROUP BY ALL"""
+
 EVENT_PLACES_SQL = f"""
 SELECT mdn, event_no, start_time, base_station, sector, match_kind, bs_cat_seq, bs_weight_mul
 FROM {_placed_events()}"""

@@ -24,6 +24,8 @@ def segment_subscribers(
     counts = materialize(events.groupBy("mdn", "bs_cat_seq").count())
     wide = counts.groupBy("mdn").pivot("bs_cat_seq").sum("count").fillna(0)
     categories = wide.columns[1:]
+    if not categories:
+        raise ValueError("there are no subscribers to cluster")
     event_count = sum(map(F.col, categories))
     shares = F.array(*(F.col(category) / F.col("event_count") for category in categories))
     vectors = materialize(

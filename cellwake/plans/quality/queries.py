@@ -25,7 +25,17 @@ def date_spine_coverage(
 
 def signal_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each signalling load's missing keys, bad times, late rows and repeats."""
-    return reports.load_quality(read_table(spark, data_dir, "signals"))
+    return reports.signal_load_quality(read_table(spark, data_dir, "signals"))
+
+
+def flow_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each traffic load's missing fields, bad times, bad byte counts and late rows."""
+    return reports.flow_load_quality(read_table(spark, data_dir, "flows"))
+
+
+def station_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events rest on missing, swapped or conflicting station coordinates."""
+    return reports.position_audit(*read_tables(spark, data_dir, "station_geo", "signals"))
 
 
 def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Checks of loads, manifests and cohorts, to run before trusting a result built on them."""
+"""Checks of loads, manifests, positions and cohorts, to run before trusting the results."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwake.functions.geo import great_circle_km, is_on_globe
 from cellwake.functions.text import non_empty
-from cellwake.functions.times import is_valid_time
-from cellwake.operators.skew import thin_out
+from cellwake.functions.times import is_valid_time, try_moment
+from cellwake.operators.skew import fold_hot_copies, lookup, thin_out
+from cellwake.plans.stations.lookup import station_positions
 from cellwake.sources.partitions import date_spine, parse_manifest
 from cellwake.sources.schemas import EVENT, LOAD
 
@@ -52,36 +54,92 @@ def daily_coverage(
     return days.fillna(0)
 
 
-def load_quality(signals: DataFrame) -> DataFrame:
+def signal_load_quality(signals: DataFrame) -> DataFrame:
     """For each signalling load, its missing keys, bad times, late rows and repeats.
 
     ``repeated`` counts surplus copies within the load, and ``resent`` the distinct events that an
-    earlier load brought too. Copies are counted before the shuffle, so the window that finds an
-    event's first load sees one row per load.
+    earlier load brought too. Both come from one shuffle, which lines up each event's copies.
     """
-    copies, is_valid = F.col("copies"), is_valid_time("start_time")
-    event_hour = F.translate(F.substring("start_time", 1, 13), "- ", "")
+    copies = F.col("copies")
     faults = {
         "no_key": non_empty("mdn").isNull(),
         "no_station": non_empty("base_station").isNull(),
-        "bad_time": ~is_valid,
-        "late": is_valid & (event_hour < F.concat(*LOAD.names)),
+        "bad_time": ~is_valid_time("start_time"),
+        "late": _is_late("start_time"),
     }
-    delivery_no = F.row_number().over(Window.partitionBy(*EVENT.names).orderBy(*LOAD.names))
+    in_load_order = Window.partitionBy(*EVENT.names).orderBy(*LOAD.names)
+    place, rank = F.row_number().over(in_load_order), F.rank().over(in_load_order)
     return (
-        signals.groupBy(*EVENT.names, *LOAD.names)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("delivery_no", delivery_no)
+        fold_hot_copies(signals, EVENT.names)
+        .withColumns({"is_first_in_load": place == rank, "was_delivered": rank > 1})
         .groupBy(*LOAD.names)
         .agg(
             F.sum(copies).alias("row_count"),
             *(F.sum(F.when(has, copies).otherwise(0)).alias(name) for name, has in faults.items()),
-            F.sum(copies - 1).alias("repeated"),
-            F.count_if(F.col("delivery_no") > 1).alias("resent"),
+            (F.sum(copies) - F.count_if("is_first_in_load")).alias("repeated"),
+            F.count_if(F.col("is_first_in_load") & F.col("was_delivered")).alias("resent"),
         )
     )
 
 
+def flow_load_quality(flows: DataFrame) -> DataFrame:
+    """For each traffic load, the rows that the traffic jobs skip or have to repair."""
+    faults = {
+        "no_key": non_empty("mdn").isNull(),
+        "no_site": non_empty("site").isNull(),
+        "no_type": non_empty("url_type").isNull(),
+        "bad_start": F.isnull("start"),
+        "bad_end": F.isnull("end") | (F.col("end") < F.col("start")),
+        "bad_bytes": F.expr("(download_bytes >= 0 AND upload_bytes >= 0) IS NOT TRUE"),
+        "late": _is_late("starttime"),
+    }
+    counts = (F.count_if(has).alias(name) for name, has in faults.items())
+    timed = flows.withColumns({"start": try_moment("starttime"), "end": try_moment("endtime")})
+    return timed.groupBy(*LOAD.names).agg(F.count("*").alias("row_count"), *counts)
+
+
+def _is_late(time: str) -> Column:
+    """Whether a valid time lies before the hour at which the row's load begins."""
+    parts = (F.substring(time, at, length) for at, length in ((1, 4), (6, 2), (9, 2), (12, 2)))
+    return (F.concat(*parts) < F.concat(*LOAD.names)) & is_valid_time(time)
+
+
+def position_audit(station_geo: DataFrame, signals: DataFrame, max_km: float = 0.5) -> DataFrame:
+    """For each station in the feed, whether its position can be trusted and the events at stake.
+
+    ``status`` is the first that applies: ``unmeasured``, ``swapped`` if its coordinates are usable
+    only the other way around, ``unusable``, ``conflicting`` if a usable measurement lies more than
+    ``max_km`` from the one in use, and ``ok``. Distances and commutes rest on these positions.
+    """
+    longitude, latitude = F.col("longitude"), F.col("latitude")
+    measured = F.when(is_on_globe(longitude, latitude), F.struct(longitude, latitude))
+    geo = station_geo.withColumnRenamed("bsid", "base_station")
+    measurements = (
+        lookup(geo, station_positions(station_geo), ["base_station"])
+        .groupBy("base_station")
+        .agg(
+            F.bool_or(is_on_globe(latitude, longitude)).alias("fits_swapped"),
+            F.count("*").alias("measurements"),
+            F.max(great_circle_km(F.col("position"), measured)).alias("spread_km"),
+        )
+    )
+    status = (
+        F.when(F.col("measurements") == 0, "unmeasured")
+        .when(F.isnull("spread_km") & F.col("fits_swapped"), "swapped")
+        .when(F.isnull("spread_km"), "unusable")
+        .when(F.col("spread_km") > max_km, "conflicting")
+        .otherwise("ok")
+    )
+    return (
+        signals.where(F.isnotnull("base_station"))
+        .groupBy("base_station")
+        .agg(F.count("*").alias("event_count"))
+        .join(measurements, "base_station", "left")
+        .fillna({"measurements": 0})
+        .select("base_station", "event_count", "measurements", "spread_km", status.alias("status"))
+    )
+
+
 def cohort_keys(
     cohort: DataFrame, flows: DataFrame, signals: DataFrame, labels: DataFrame
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the quality reports return, in DuckDB SQL."""
 
-from cellwake.plans.sql import ALL_SIGNALS, MANIFEST, parsed_time
+from cellwake.plans.sql import ALL_SIGNALS, MANIFEST, STATION_POSITIONS, distance_km, parsed_time
 
 MANIFEST_AUDIT_SQL = f"""
 SELECT line_no, datelabel, loadstamp,
@@ -26,7 +26,7 @@ SELECT *,
     (SELECT count(DISTINCT loadstamp) FROM signals WHERE datelabel = days.datelabel) AS signal_loads
 FROM days"""
 
-LOAD_QUALITY_SQL = f"""
+SIGNAL_LOAD_QUALITY_SQL = f"""
 WITH marked AS (
     SELECT *, {parsed_time("start_time")} AS ts,
         [mdn, start_time, base_station, sector, power_flag] AS event,
@@ -42,6 +42,33 @@ SELECT datelabel, loadstamp, count(*) AS row_count,
     count(DISTINCT event) FILTER (seen_before) AS resent
 FROM marked GROUP BY ALL"""
 
+FLOW_LOAD_QUALITY_SQL = f"""
+SELECT datelabel, loadstamp, count(*) AS row_count,
+    count(*) - count(nullif(mdn, '')) AS no_key,
+    count(*) - count(nullif(site, '')) AS no_site,
+    count(*) - count(nullif(url_type, '')) AS no_type,
+    count(*) - count(ts) AS bad_start,
+    count(*) FILTER (end_ts IS NULL OR end_ts < ts) AS bad_end,
+    count(*) - count(*) FILTER (download_bytes >= 0 AND upload_bytes >= 0) AS bad_bytes,
+    count(*) FILTER (strftime(ts, '%Y%m%d%H') < datelabel || loadstamp) AS late
+FROM (SELECT *, {parsed_time("starttime")} AS ts, {parsed_time("endtime")} AS end_ts FROM flows)
+GROUP BY ALL"""
+
+POSITION_AUDIT_SQL = f"""
+WITH measured AS (
+    SELECT bsid AS base_station, {{lon: longitude, lat: latitude}} AS here,
+        abs(longitude) <= 180 AND abs(latitude) <= 90 AND here <> (0, 0) AS is_usable,
+        abs(longitude) <= 90 AND abs(latitude) <= 180 AND here <> (0, 0) AS fits_swapped
+    FROM station_geo)
+SELECT base_station, event_count, count(here) AS measurements,
+    max(CASE WHEN is_usable THEN {distance_km("spot", "here")} END) AS spread_km,
+    CASE WHEN measurements = 0 THEN 'unmeasured' WHEN spread_km <= 0.5 THEN 'ok'
+        WHEN spread_km > 0.5 THEN 'conflicting' WHEN bool_or(fits_swapped) THEN 'swapped'
+        ELSE 'unusable' END AS status
+FROM (SELECT base_station, count(*) AS event_count FROM signals GROUP BY ALL)
+LEFT JOIN measured USING (base_station) LEFT JOIN {STATION_POSITIONS} USING (base_station)
+WHERE base_station IS NOT NULL GROUP BY base_station, event_count"""
+
 COHORT_KEYS_SQL = f"""
 SELECT dev_no, listings, coalesce(flows, 0) AS flow_count, coalesce(bytes, 0) AS download_bytes,
     coalesce(bytes, 0) * (listings - 1) AS excess_bytes,

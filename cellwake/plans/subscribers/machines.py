@@ -50,7 +50,7 @@ def classify_keys(
     is_jump = (hop_km > limits.jump_km) & (hop_km * HOUR > F.col("hop_seconds") * limits.jump_kmh)
     travel = (
         hops(signals, station_geo)
-        .groupBy("mdn")
+        .rows.groupBy("mdn")
         .agg(
             F.count(hop_km).alias("hop_count"),
             F.avg((hop_km > limits.travel_km).cast("int")).alias("travel_share"),

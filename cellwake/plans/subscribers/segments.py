@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwake.operators.skew import lookup
 from cellwake.plans.mobility.calendar import EVERY_WEEK, Calendar
-from cellwake.plans.mobility.events import daily_moves
+from cellwake.plans.mobility.events import daily_moves, follow_signals
 from cellwake.plans.subscribers.labels import TRAITS, demographics
 from cellwake.plans.traffic.flows import has_site
 from cellwake.workspace import materialize
@@ -13,14 +13,17 @@ from cellwake.workspace import materialize
 
 def move_times(signals: DataFrame, labels: DataFrame, calendar: Calendar = EVERY_WEEK) -> DataFrame:
     """When each gender and age band sets out and comes back, over the days with a move."""
-    subscribers = (
-        daily_moves(signals)
-        .where(F.col("move_count") > 0)
-        .groupBy("mdn", calendar.day_type(F.col("date")).alias("day_type"))
-        .agg(F.count("*").alias("days"), F.sum("out_sec").alias("out"), F.sum("in_sec").alias("in"))
-    )
+
+    def totals(events: DataFrame) -> DataFrame:
+        days = daily_moves(events).where(F.col("move_count") > 0)
+        return days.groupBy("mdn", calendar.day_type(F.col("date")).alias("day_type")).agg(
+            F.count("*").alias("days"), F.sum("out_sec").alias("out"), F.sum("in_sec").alias("in")
+        )
+
     return (
-        subscribers.join(demographics(labels), "mdn", "left")
+        follow_signals(signals)
+        .per_key(totals)
+        .join(demographics(labels), "mdn", "left")
         .groupBy(*TRAITS, "day_type")
         .agg(
             F.count("*").alias("subscribers"),

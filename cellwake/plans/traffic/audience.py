@@ -47,8 +47,9 @@ def frequent_urls(flows: DataFrame, share: float = 0.001) -> DataFrame:
         .select("destinationurl", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("flows"))
+        # A global aggregate would also run on partitions without a sketch, and fail there.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("flows").alias("total_flows"))
-        .where(F.col("total_flows") > 0)
         .select(F.inline(leaders), "total_flows")
         .toDF("destinationurl", "flow_count", "total_flows")
         .where(F.col("flow_count") >= 0.75 * share * F.col("total_flows"))

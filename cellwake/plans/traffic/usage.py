@@ -68,17 +68,16 @@ def sessions(flows: DataFrame, max_gap: int = 1800) -> DataFrame:
         F.lit(1).alias("flows"),
         flow_bytes().alias("bytes"),
     )
-    hot = busy_subscribers(flows)
+    measures = [
+        format_moment(F.col("session")).alias("session_start"),
+        format_moment(F.max("end_moment")).alias("session_end"),
+        F.sum("flows").alias("flow_count"),
+        F.count_distinct("site").alias("site_count"),
+        F.sum("bytes").alias("total_bytes"),
+    ]
     return (
-        assign_sessions(intervals, SUBSCRIBER, ["flows", "bytes"], max_gap, hot)
-        .groupBy("mdn", "session")
-        .agg(
-            format_moment(F.col("session")).alias("session_start"),
-            format_moment(F.max("end_moment")).alias("session_end"),
-            F.sum("flows").alias("flow_count"),
-            F.count_distinct("site").alias("site_count"),
-            F.sum("bytes").alias("total_bytes"),
-        )
+        assign_sessions(intervals, SUBSCRIBER, ["flows", "bytes"], max_gap, busy_subscribers(flows))
+        .per_key(lambda rows: rows.groupBy("mdn", "session").agg(*measures))
         .drop("session")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellwake.functions.times import day_key
+from cellwake.functions.times import date_of, day_key
 from cellwake.sources.files import Files
 from cellwake.sources.schemas import TEXT, columns
 from cellwake.sources.targets import FolderTable, Partition
@@ -37,20 +37,34 @@ class Partitioning(NamedTuple):
         return schema if self.name in schema.names else columns(schema, **{self.name: TEXT})
 
 
-def by_day(time: Column | str) -> Partitioning:
+def by_day(time: str) -> Partitioning:
     """Partition by the date of a valid time or date given as text."""
     return Partitioning("day_str", day_key(time))
 
 
+def by_date_of(moment: str) -> Partitioning:
+    """Partition like ``by_day``, by a column of moments."""
+    return Partitioning("day_str", date_of(F.col(moment)).cast("string"))
+
+
 def by_bucket(key: str, buckets: int = 8) -> Partitioning:
     """Partition by a hash of ``key``. A large bucket is still written by many tasks."""
     return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, null being a value like any other."""
+    return _match_keys(rows, others, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null being a value like any other."""
-    same = [F.col(f"ours.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]
-    return rows.alias("ours").join(others.alias("theirs"), same, "left_anti")
+    """The rows that ``with_keys`` leaves out."""
+    return _match_keys(rows, others, keys, "left_anti")
+
+
+def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = F.expr(" AND ".join(f"ours.`{key}` <=> theirs.`{key}`" for key in keys))
+    return rows.alias("ours").join(others.alias("theirs"), same, how)
 
 
 class DeliveryLog:

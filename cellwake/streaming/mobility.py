@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.times import date_of, format_moment
 from cellwake.operators.sessions import assign_sessions
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import thin_out
 from cellwake.plans.mobility.events import (
     SUBSCRIBER,
     TRACK,
     busy_subscribers,
     daily_moves,
+    follow_signals,
     is_event,
     valid_events,
 )
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_day
+from cellwake.sources.incremental import DeliveryLog, MergeTable, by_date_of, by_day
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 
 
@@ -22,7 +23,8 @@ class DailyMoves:
     """Each subscriber's moves per day.
 
     A late event can add, shift or remove moves, but only on its own day. The events are kept by
-    day, and just the subscriber days that a batch mentions are put in order again.
+    day, and just the days that a batch mentions are put in order again; after a small batch, only
+    for the subscribers in it.
     """
 
     _DAY = columns(mdn=TEXT, day_str=TEXT)
@@ -43,8 +45,8 @@ class DailyMoves:
         new = self._events.rows_of(delivery).withColumn(*self._events.partitioning)
         earlier = self._events.read(days, without=delivery).withColumn(*self._events.partitioning)
         key = self._DAY.names
-        affected = lookup(earlier, new.select(*key).distinct(), key, "left_semi")
-        revised = daily_moves(affected.unionByName(new))
+        affected = thin_out(earlier, new.select(*key).distinct(), key)
+        revised = follow_signals(affected.unionByName(new)).per_key(daily_moves)
         revised = revised.withColumn("day_str", F.col("date").cast("string"))
         self._days.upsert(delivery, revised, touched=days)
 
@@ -69,12 +71,9 @@ class PresenceSessions:
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 7200):
         self.folder = folder
         self._max_gap = max_gap
+        visit_key = ["mdn", "moment", "base_station"]
         self._visits = MergeTable(
-            spark,
-            f"{folder}/visits",
-            self._VISITS,
-            ["mdn", "moment", "base_station"],
-            by_day(date_of(F.col("end_moment")).cast("string")),
+            spark, f"{folder}/visits", self._VISITS, visit_key, by_date_of("end_moment")
         )
         self._sessions = MergeTable(
             spark, f"{folder}/sessions", self._SESSIONS, ["mdn", "first_time"], by_day("last_time")
@@ -90,28 +89,28 @@ class PresenceSessions:
             days = [day for day in self._visits.partitions() if day >= (first_day,)]
             instants = events.withColumns({"end_moment": F.col("moment"), "events": F.lit(1)})
             intervals = self._visits.read(days).unionByName(instants)
-            self._visits.rewrite(delivery, days, self._merged(intervals))
+            hot = busy_subscribers(intervals)
+            merged = assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
+            self._visits.rewrite(delivery, days, merged.per_key(self._per_station))
         if self._sessions.needs(delivery):
             days = [day for day in self._visits.partitions() if day >= (first_day,)]
-            self._sessions.rewrite(delivery, days, self._summarised(self._visits.read(days)))
+            self._sessions.rewrite(delivery, days, self._per_session(self._visits.read(days)))
 
     def read(self) -> DataFrame:
         """All sessions so far, including those still open."""
         return self._sessions.read()
 
-    def _merged(self, intervals: DataFrame) -> DataFrame:
+    @staticmethod
+    def _per_station(intervals: DataFrame) -> DataFrame:
         """One row per session and station, each with the bounds of the whole session."""
-        hot = busy_subscribers(intervals)
-        visits = (
-            assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
-            .groupBy("mdn", F.col("session").alias("moment"), "base_station")
-            .agg(F.max("end_moment").alias("end_moment"), F.sum("events").alias("events"))
+        visits = intervals.groupBy("mdn", F.col("session").alias("moment"), "base_station").agg(
+            F.max("end_moment").alias("end_moment"), F.sum("events").alias("events")
         )
         session_end = F.max("end_moment").over(Window.partitionBy("mdn", "moment"))
         return visits.withColumn("end_moment", session_end)
 
     @staticmethod
-    def _summarised(visits: DataFrame) -> DataFrame:
+    def _per_session(visits: DataFrame) -> DataFrame:
         return visits.groupBy("mdn", "moment", "end_moment").agg(
             format_moment(F.col("moment")).alias("first_time"),
             format_moment(F.col("end_moment")).alias("last_time"),

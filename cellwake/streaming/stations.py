@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellwake.functions.times import floor_moment, format_moment
 from cellwake.plans.mobility.events import is_event, located_events
 from cellwake.plans.stations.lookup import default_category, match_stations
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, by_day
+from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, by_date_of, by_day
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 
 
@@ -17,18 +17,20 @@ class StationLoad:
     batch adds its events, and those of its visitors that the log does not have yet.
     """
 
-    _WINDOW = columns(window_start=TEXT, base_station=TEXT)
-
     def __init__(self, spark: SparkSession, folder: str, length: int = 3600, slide: int = 1800):
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
         self.folder = folder
         self._length, self._slide = length, slide
-        day = by_day("window_start")
-        visits = columns(self._WINDOW, mdn=TEXT, event_count=BIGINT, subscribers=BIGINT)
-        self._visits = DeliveryLog(spark, f"{folder}/visits", visits, day)
-        totals = columns(self._WINDOW, event_count=BIGINT, subscribers=BIGINT)
-        self._windows = MergeTable(spark, f"{folder}/windows", totals, self._WINDOW.names, day)
+        visits = columns(
+            moment=BIGINT, base_station=TEXT, mdn=TEXT, event_count=BIGINT, subscribers=BIGINT
+        )
+        self._visits = DeliveryLog(spark, f"{folder}/visits", visits, by_date_of("moment"))
+        key = columns(window_start=TEXT, base_station=TEXT)
+        totals = columns(key, event_count=BIGINT, subscribers=BIGINT)
+        self._windows = MergeTable(
+            spark, f"{folder}/windows", totals, key.names, by_day("window_start")
+        )
 
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Count a batch of signalling rows in every window that holds them."""
@@ -39,13 +41,13 @@ class StationLoad:
         sightings = (
             located_events(signals)
             .withColumn("offset", offsets)
-            .select(format_moment(start).alias("window_start"), "base_station", "mdn")
+            .select(start.alias("moment"), "base_station", "mdn")
         )
         days = self._visits.partitioning.touched_by(sightings)
-        earlier = self._visits.read(days, without=delivery).select(*sightings.columns, F.lit(False))
+        counted = self._visits.read(days, without=delivery).where(F.col("subscribers") == 1)
         visits = (
             sightings.withColumn("is_new", F.lit(True))
-            .union(earlier)
+            .union(counted.select(*sightings.columns, F.lit(False)))
             .groupBy(*sightings.columns)
             .agg(
                 F.count_if("is_new").alias("event_count"),
@@ -53,7 +55,9 @@ class StationLoad:
             )
         )
         self._visits.add(delivery, visits.where(F.col("event_count") > 0))
-        self._windows.accumulate(delivery, self._visits.rows_of(delivery), touched=days)
+        window_start = format_moment(F.col("moment"))
+        changes = self._visits.rows_of(delivery).withColumn("window_start", window_start)
+        self._windows.accumulate(delivery, changes, touched=days)
 
     def read(self) -> DataFrame:
         """The windows so far."""

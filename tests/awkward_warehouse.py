@@ -2,7 +2,7 @@
 
 Everything here is made up for the tests, the damaged records included. Values come from short
 lists, so that ties, repeats, nulls and exact limits occur all the time, and one subscriber key
-holds over a third of the rows.
+holds over a third of the rows. In the large tables, a quarter of the rows are copies of one.
 """
 
 import random
@@ -87,7 +87,7 @@ def write_awkward_warehouse(folder: Path, seed: int = 1) -> None:
 
 class _Draw(random.Random):
     def with_repeats(self, rows: list) -> list:
-        return rows + self.choices(rows, k=len(rows) // 4)
+        return rows + self.choices(rows, k=len(rows) // 4) + rows[:1] * (len(rows) // 2)
 
     def moment(self) -> datetime:
         return datetime(2016, 7, 24) + timedelta(self.randrange(9), self.choice(SECONDS))

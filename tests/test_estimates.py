@@ -65,6 +65,12 @@ def test_frequent_urls_at_the_threshold_among_rare_ones_in_many_tasks(spark):
     assert_frequent(frequent_urls(flows), dict(zip(*counts.values())))
 
 
+def test_frequent_urls_when_tasks_or_the_whole_table_are_empty(scattered):
+    flows = table(scattered, "destinationurl string", [("a",), ("",), (None,)])
+    assert bag(frequent_urls(flows)) == bag([("a", 1, 1)])
+    assert frequent_urls(flows.where("destinationurl = ''")).isEmpty()
+
+
 def test_lookalikes_are_exact_ranked_and_nearly_the_best(spark, folder):
     visited = "SELECT mdn, list(site) FROM flows WHERE mdn IS NOT NULL AND site <> '' GROUP BY mdn"
     sites = {mdn: set(own) for mdn, own in sql_rows(visited, folder)}

@@ -93,7 +93,7 @@ def test_a_long_interval_holds_a_session_open_across_slices(spark, hot):
     rows = table(spark, "moment long, end_moment long", intervals)
     rows = rows.withColumns({"key": F.lit(1), "rows": F.lit(1)})
     sessions = assign_sessions(rows, ["key"], ["rows"], 100, hot and F.expr(hot))
-    assert Counter(row.session for row in sessions.collect()) == {0: 4, 5201: 2}
+    assert Counter(row.session for row in sessions.rows.collect()) == {0: 4, 5201: 2}
 
 
 def test_rows_are_numbered_in_order_across_ranges(scattered):
