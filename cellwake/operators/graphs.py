@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import heaviest
-from cellwake.operators.skew import fits_broadcast, lookup
+from cellwake.operators.skew import fits_broadcast, lookup, size_in_bytes
 from cellwake.workspace import materialize
 
 _RANK_STEPS_PER_CHECK = 8
+_LINK_BYTES_PER_TASK = 2**20
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -41,12 +42,14 @@ def pagerank(
         .select(F.col("src").alias("node"), "dst", share)
         .union(nodes.select("node", "node", F.lit(0.0)))
     )
+    # Dozens of steps follow, so a small graph must not pay for the whole cluster's shuffle width.
+    tasks = size_in_bytes(links) // _LINK_BYTES_PER_TASK + 1
     links = F.broadcast(links) if fits_broadcast(links) else links
     receiver = F.col("dst").alias("node")
     inflow = F.expr("1 + sum(mass * share) AS mass"), F.expr("sum(change * share) AS change")
 
     def step(state: DataFrame) -> DataFrame:
-        return state.join(links, "node").groupBy(receiver).agg(*inflow)
+        return state.coalesce(tasks).join(links, "node").groupBy(receiver).agg(*inflow)
 
     start = F.lit(1 / (1 - damping))
     state = step(nodes.withColumns({"mass": start, "change": F.lit(0.0)}))

@@ -12,15 +12,16 @@ DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 500
+_LEAST_SAMPLED_ROWS = 20
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that picks out the hot ones, or ``None`` if there are none.
 
-    A key is hot if it alone would fill half a shuffle partition and has at least
-    ``spark.cellwake.hotKeyRows`` rows. Counts are estimated from a sample, and at most 4096
-    hashes leave the cluster. The answer only steers how work is divided: a key that is
-    misjudged either way gives the same result.
+    A key is hot if it holds a fifth of all rows, or if it alone would fill half a shuffle
+    partition and has at least ``spark.cellwake.hotKeyRows`` rows. Counts are estimated from a
+    sample, and at most 4096 hashes leave the cluster. The answer only steers how work is divided:
+    a key that is misjudged either way gives the same result.
     """
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -31,23 +32,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .count()
-        .where(F.col("count") >= least_rows * fraction)
+        .where(F.col("count") >= _LEAST_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS + 1)
     )
-    partition_rows = counts.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
-    hot = [value for value, count in counts.items() if count >= partition_rows / 2]
+    total = counts.pop(None, 0)
+    half_partition = total / int(settings.get("spark.sql.shuffle.partitions")) / 2
+    threshold = min(total / 5, max(half_partition, least_rows * fraction))
+    hot = [value for value, count in counts.items() if count >= threshold]
     return key_hash.isin(hot) if hot else None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.cellwake.broadcastBytes``.
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``.
 
-    The size is the optimizer's, which starts from the files read and assumes that no filter or
-    grouping removes a row.
+    It starts from the files read, and assumes that no filter or grouping removes a row.
     """
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.cellwake.broadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return size_in_bytes(rows) <= limit
 
 
 def lookup(

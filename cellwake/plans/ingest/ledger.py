@@ -1,11 +1,12 @@
 """A folder load that can stop at any point and still lands every file once."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwake.plans.ingest.loads import LoadError
 from cellwake.sources.delimited import (
     REJECTS,
     Layout,
@@ -32,8 +33,9 @@ class ResumableLoad:
         self.spark = spark
         self.layout = layout
         with_file = columns(layout.schema, file_name=TEXT)
-        self.rows = FolderTable(spark, f"{folder}/rows", with_file, ["file_name"])
-        self.rejects = FolderTable(spark, f"{folder}/rejects", REJECTS, ["file_name"])
+        by_file = {"partition_by": ["file_name"], "arrives_grouped": True}
+        self.rows = FolderTable(spark, f"{folder}/rows", with_file, **by_file)
+        self.rejects = FolderTable(spark, f"{folder}/rejects", REJECTS, **by_file)
         self.ledger = FolderTable(spark, f"{folder}/ledger", LEDGER)
 
     def run(self, source: str, max_files: int | None = None, files_per_step: int = 1000) -> int:
@@ -43,13 +45,11 @@ class ResumableLoad:
         With ``max_files``, the others are left for a later run.
         """
         paths = list_files(self.spark, source)
-        unfinished = self._named(paths).join(self.ledger.read(), "file_name", "left_anti")
+        listed = local_rows(self.spark, zip(paths), columns(file_name=TEXT))
+        unfinished = listed.join(self.ledger.read(), "file_name", "left_anti")
         names = sorted(row.file_name for row in unfinished.collect())[:max_files]
         for step in batched(names, files_per_step):
-            records = read_records(self.spark, [paths[name] for name in step], self.layout)
-            self.rejects.replace_partitions(rejected_rows(records, self.layout))
-            self.rows.replace_partitions(accepted_rows(records, self.layout))
-            self.ledger.append(_with_counts(self._named(step), records, "records"))
+            self._load({name: paths[name] for name in step})
         return len(names)
 
     def account(self) -> DataFrame:
@@ -57,8 +57,16 @@ class ResumableLoad:
         loaded = _with_counts(self.ledger.read(), self.rows.read(), "loaded")
         return _with_counts(loaded, self.rejects.read(), "rejected")
 
-    def _named(self, names: Iterable[str]) -> DataFrame:
-        return local_rows(self.spark, ((name,) for name in names), columns(file_name=TEXT))
+    def _load(self, paths: Mapping[str, str]) -> None:
+        records = read_records(self.spark, list(paths.values()), self.layout)
+        sizes = dict(records.groupBy("file_name").count().take(len(paths) + 1))
+        # Files in different subfolders can share a name, and would replace each other's rows.
+        if nested := sizes.keys() - paths.keys():
+            raise LoadError(f"{min(nested)} lies in a subfolder, which the ledger cannot track")
+        self.rejects.replace_partitions(rejected_rows(records, self.layout))
+        self.rows.replace_partitions(accepted_rows(records, self.layout))
+        finished = ((name, sizes.get(name, 0)) for name in paths)
+        self.ledger.append(local_rows(self.spark, finished, LEDGER).coalesce(1))
 
 
 def _with_counts(files: DataFrame, rows: DataFrame, name: str) -> DataFrame:

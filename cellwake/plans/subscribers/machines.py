@@ -24,7 +24,7 @@ class Limits:
     jump_kmh: float = 300.0
     jump_share: float = 0.05
     """A number is shared if this share of its hops is longer and faster than the two above."""
-    busy_hours: float = 16.0
+    busy_hours: float = 18.0
     night_share: float = 0.18
     """A key never sleeps if it is active in that many hours a day, with this share of its rows
     before 06:00. Perfectly even activity would give 0.25."""

@@ -8,6 +8,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache holds, so each would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -16,8 +18,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs.
 
-    No result depends on this session: the jobs give the same rows in any time zone and with any
-    number of shuffle partitions.
+    The settings only save time; the jobs work in any session.
     """
     builder = SparkSession.builder.appName("cellwake")
     if master:

@@ -81,7 +81,9 @@ class DeliveryLog:
         self.partitioning = partitioning
         self._derived = dict([partitioning] if partitioning else [])
         stored = columns(partitioning.added_to(schema) if partitioning else schema, delivery=TEXT)
-        self._table = FolderTable(spark, path, stored, [*self._derived, "delivery"])
+        self._table = FolderTable(
+            spark, path, stored, [*self._derived, "delivery"], arrives_grouped=partitioning is None
+        )
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Store a delivery's rows, in place of any that an earlier attempt left."""

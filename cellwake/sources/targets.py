@@ -19,6 +19,8 @@ from cellwake.workspace import scratch_folder
 
 Partition = tuple[str, ...]
 
+SCRATCH_DATABASE = "cellwake_scratch"
+
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -81,7 +83,12 @@ class Target(ABC):
 
 
 class FolderTable(Target):
-    """A Parquet folder. With a declared schema it need not exist yet, and is then empty."""
+    """A Parquet folder. With a declared schema it need not exist yet, and is then empty.
+
+    Rows are rebalanced by partition before a write, which gives a small partition one file and
+    shares a large one among many tasks. ``arrives_grouped`` saves that shuffle where each task
+    holds rows of only a few partitions anyway.
+    """
 
     def __init__(
         self,
@@ -89,11 +96,13 @@ class FolderTable(Target):
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        arrives_grouped: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = spark.read.parquet(path).schema if schema is None else schema
         self.partition_by = tuple(partition_by)
+        self._rebalance = bool(partition_by) and not arrives_grouped
         self._files = Files(spark)
 
     @classmethod
@@ -151,10 +160,9 @@ class FolderTable(Target):
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode=mode)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.partition_by:
-            return rows.write
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if self._rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -181,12 +189,13 @@ class CatalogTable(Target):
 
     @classmethod
     def scratch(cls, spark: SparkSession, table: str, schema: StructType) -> Self:
-        """A new, empty table in a new database in the session's shared scratch folder."""
-        database = f"cellwake_{uuid.uuid4().hex}"
-        location = scratch_folder(spark, "database")
-        spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
-        spark.catalog.createTable(f"{database}.{table}", source="parquet", schema=schema)
-        return cls(spark, f"{database}.{table}")
+        """A new, empty table of the scratch database, stored in the shared scratch folder."""
+        name = f"{SCRATCH_DATABASE}.{table}_{uuid.uuid4().hex}"
+        create = f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION {{location}}"
+        spark.sql(create, location=scratch_folder(spark, "database"))
+        empty = local_rows(spark, [], schema)
+        empty.write.saveAsTable(name, format="parquet", path=scratch_folder(spark, table))
+        return cls(spark, name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

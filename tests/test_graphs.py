@@ -45,9 +45,10 @@ def test_components_of_long_chains_and_a_hub_scattered_over_tasks(scattered):
     assert connected_components(rows.limit(0)).isEmpty()
 
 
-def test_pagerank_with_a_trap_a_dead_end_and_an_isolated_node(spark):
+def test_shuffled_pagerank_with_a_trap_a_dead_end_and_an_isolated_node(strained, monkeypatch):
+    monkeypatch.setattr("cellwake.operators.graphs._LINK_BYTES_PER_TASK", 100)
     edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 9), ("c", "d", 1), ("e", "c", 2)]
-    scores = pagerank(table(spark, "node string", "abcdef"), table(spark, EDGES, edges))
+    scores = pagerank(table(strained, "node string", "abcdef"), table(strained, EDGES, edges))
     assert dict(scores.collect()) == pytest.approx(exact_pagerank("abcdef", edges), rel=0.001)
 
 

@@ -110,6 +110,15 @@ def test_a_stopped_folder_load_lands_every_file_once(spark, tmp_path, monkeypatc
     )
 
 
+def test_files_in_subfolders_are_refused_before_they_can_replace_each_other(spark, tmp_path):
+    (tmp_path / "in/monday").mkdir(parents=True)
+    (tmp_path / "in/monday/part-0").write_text("1\tx")
+    resumable = ResumableLoad(spark, f"{tmp_path}/state", PAIRS)
+    with pytest.raises(LoadError, match="part-0 lies in a subfolder"):
+        resumable.run(f"{tmp_path}/in")
+    assert not resumable.rows.exists()
+
+
 def test_a_missing_source_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ResumableLoad(spark, f"{tmp_path}/state", PAIRS).run(f"{tmp_path}/absent")

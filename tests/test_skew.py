@@ -17,19 +17,24 @@ def rows_per_task(rows) -> list[int]:
     return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def skewed(session, size=30_000):
-    """A third of the rows under one key, over about three days."""
+def skewed(session, size=30_000, one_in=3):
+    """Rows nine seconds apart, a part of which lie under one key."""
     ids = session.range(size)
-    return ids.selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * 9 AS moment")
+    return ids.selectExpr(f"if(id % {one_in} = 0, -1, id % 5000) AS key", "id * 9 AS moment")
 
 
-def test_only_dominant_keys_are_hot(spark, scattered):
+def test_only_dominant_keys_are_hot(scattered):
     rows = skewed(scattered)
     assert bag(rows.where(hot_keys(rows, ["key"])).select("key").distinct()) == bag([(-1,)])
     assert hot_keys(rows.where("key >= 0"), ["key"]) is None
     assert hot_keys(rows.limit(0), ["key"]) is None
-    assert hot_keys(skewed(spark), ["key"]) is None
-    assert hot_keys(skewed(spark, 300_000), ["key"]) is not None
+
+
+@pytest.mark.parametrize(
+    "size, one_in, is_hot", [(30_000, 3, True), (30_000, 10, False), (900_000, 10, True)]
+)
+def test_by_default_a_key_needs_a_large_share_or_many_rows(spark, size, one_in, is_hot):
+    assert (hot_keys(skewed(spark, size, one_in), ["key"]) is not None) == is_hot
 
 
 def test_large_tables_are_not_broadcast(spark):

@@ -39,6 +39,8 @@ def test_a_database_table_keeps_values_and_earlier_rows(spark):
         target.append(table(spark, SIGNALS, rows))
     target.append(table(spark, "mdn string", [("alone",)]))
     assert bag(target.read().select(*SIGNALS.names)) == bag([*rows, *rows, ("alone", *[None] * 6)])
+    target.replace(table(spark, SIGNALS, [("x",) * 7]))
+    assert bag(target.read()) == bag([("x",) * 7])
 
 
 def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
