@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-BROADCAST_BYTES_SETTING = "spark.cellwake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 500
@@ -52,9 +50,9 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.cellwake.broadcastBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return size_in_bytes(rows) <= limit
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size_in_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -62,15 +60,13 @@ def lookup(
 ) -> DataFrame:
     """Join facts with any skew to a dimension that has a bounded number of rows per key.
 
-    A dimension that passes the size check is broadcast. A larger one is shuffled, except for
+    Spark broadcasts a dimension within its threshold. A larger one is shuffled, except for
     the rows of the facts' hot keys: those few are broadcast, so the hot facts stay where they
     are. That reads ``facts`` up to three times, so they should be a scan or a stored table.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     on = list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    hot = hot_keys(facts, on)
+    hot = None if fits_broadcast(dimension) else hot_keys(facts, on)
     if hot is None:
         return facts.join(dimension, on, how)
     shuffled = facts.where(~hot).join(dimension, on, how)
@@ -83,9 +79,7 @@ def thin_out(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
     This only saves work ahead of an aggregation; a later join must still pick the wanted keys.
     """
-    if fits_broadcast(wanted):
-        return facts.join(F.broadcast(wanted), list(on), "left_semi")
-    return facts
+    return facts.join(wanted, list(on), "left_semi") if fits_broadcast(wanted) else facts
 
 
 def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

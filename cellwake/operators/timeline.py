@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import or_zero
-from cellwake.operators.skew import lookup
 from cellwake.workspace import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -217,9 +216,9 @@ class Timeline:
         """Add columns that depend on the current row alone."""
         return self._each(lambda rows: rows.withColumns(columns))
 
-    def looking_up(self, dimension: DataFrame, on: Sequence[str]) -> Self:
+    def left_join(self, dimension: DataFrame, on: str) -> Self:
         """Add the columns of a dimension that has at most one row per key."""
-        return self._each(lambda rows: lookup(rows, dimension, on))
+        return self._each(lambda rows: rows.join(dimension, on, "left"))
 
     def running(self, **functions: Running) -> Self:
         """Add one column per window function. Successive calls share one shuffle."""

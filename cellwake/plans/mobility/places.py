@@ -24,6 +24,8 @@ from cellwake.plans.stations.lookup import (
 # One step of a signature digit: a tenth of a day, in seconds.
 SECONDS_PER_DIGIT = 8640
 
+_MOST_BROADCAST_WEIGHTS = 100_000
+
 
 def carry_categories(
     events: DataFrame, stations: DataFrame, hot: Column | None, keys: Sequence[str] = SUBSCRIBER
@@ -55,22 +57,26 @@ def carry_weights(placed: Timeline, categories: DataFrame) -> Timeline:
     It is 0 for a defaulted event. A category without a row in ``categories`` keeps the weight
     of the event before, which is null at first. A weight stored as null is carried like any other.
     """
-    require_unique_categories(categories)
-    weights = categories.select("bs_cat_seq", F.struct("bs_weight_mul").alias("listed_weight"))
     no_weight = F.struct(F.lit(0).cast("long").alias("bs_weight_mul"))
     own_weight = F.when(F.col("is_defaulted"), no_weight).otherwise(F.col("listed_weight"))
     return (
-        placed.looking_up(weights, ["bs_cat_seq"])
+        placed.left_join(category_weights(categories), "bs_cat_seq")
         .running(weight=Latest(F.when(F.isnotnull("moment"), own_weight)))
         .with_columns(bs_weight_mul=F.col("weight.bs_weight_mul"))
     )
 
 
-def require_unique_categories(categories: DataFrame) -> None:
-    """Refuse a category table in which a category could have two weights."""
-    keys = categories.where(F.isnotnull("bs_cat_seq")).groupBy("bs_cat_seq").count()
-    if repeated := keys.where(F.col("count") > 1).first():
-        raise ValueError(f"category {repeated.bs_cat_seq} is listed more than once")
+def category_weights(categories: DataFrame) -> DataFrame:
+    """Each category's ``listed_weight``, marked for broadcast if a count shows that they are few.
+
+    A table in which a category could have two weights is refused.
+    """
+    keys = F.count("bs_cat_seq"), F.count_distinct("bs_cat_seq"), F.mode("bs_cat_seq")
+    rows, distinct, commonest = categories.agg(*keys).first()
+    if rows > distinct:
+        raise ValueError(f"category {commonest} is listed more than once")
+    weights = categories.select("bs_cat_seq", F.struct("bs_weight_mul").alias("listed_weight"))
+    return F.broadcast(weights) if rows <= _MOST_BROADCAST_WEIGHTS else weights
 
 
 def event_places(signals: DataFrame, stations: DataFrame, categories: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from cellwake.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from cellwake.operators.skew import HOT_KEY_ROWS_SETTING
 from cellwake.session import build_session
 from tests.awkward_warehouse import write_awkward_warehouse
 
@@ -28,10 +28,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats small tables as huge: keys are hot early and nothing is broadcast."""
+    """A session that treats small tables as huge: keys are hot early and lookups shuffle."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "20")
-    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
