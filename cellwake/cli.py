@@ -32,6 +32,7 @@ from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.plans.traffic.rollup import Backfill, roll_up_load
 from cellwake.session import build_session
 from cellwake.sources import delimited, schemas
+from cellwake.sources.files import Files
 from cellwake.sources.targets import CatalogTable, DatabaseTable, FolderTable, Target
 from cellwake.streaming import queries as stream_queries
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
@@ -158,9 +159,11 @@ class Commands:
             options = json.loads(file.read_text()) if file else {}
             names = DATABASE_COLUMNS if schema == schemas.SIGNALS else {}
             return DatabaseTable(self.spark, url, table, options, names)
-        if "/" in address:
-            return FolderTable(self.spark, address, schema)
-        return CatalogTable(self.spark, address)
+        if "/" not in address:
+            return CatalogTable(self.spark, address)
+        if Files(self.spark).names(address):
+            return FolderTable.existing(self.spark, address)
+        return FolderTable(self.spark, address, schema)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
@@ -21,26 +21,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample, and at most 4096 hashes leave the cluster. The answer only steers how work is divided:
     a key that is misjudged either way gives the same result.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
-    counts = dict(
-        rows.sample(fraction, seed=0)
-        .select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS + 1)
+    counts = rows.sample(fraction, seed=0).groupBy(key_hash).count()
+    total = counts.agg(F.sum("count")).scalar()
+    is_hot = F.expr(
+        f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
+        OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
     )
-    total = counts.pop(None, 0)
-    half_partition = total / int(settings.get("spark.sql.shuffle.partitions")) / 2
-    threshold = min(total / 5, max(half_partition, least_rows * fraction))
-    hot = [value for value, count in counts.items() if count >= threshold]
+    shares = counts.withColumn("share", F.col("count") / total)
+    hot = [row[0] for row in shares.where(is_hot).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
     return key_hash.isin(hot) if hot else None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The optimizer's size for ``rows``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import or_zero
+from cellwake.operators.skew import shuffle_partitions
 from cellwake.workspace import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -268,7 +269,7 @@ class Timeline:
             return self.whole.drop("copies", _PART)
         last, copies, skipped = F.col(number), F.col("copies"), F.col("_skipped")
         block = F.lit(_COPIES_PER_BLOCK)
-        tasks = int(self.whole.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.whole.sparkSession)
         unfolded = (
             self.sliced.withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, block)))
             .withColumns({number: last - skipped, "copies": F.least(copies - skipped, block)})

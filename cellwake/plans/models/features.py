@@ -18,7 +18,7 @@ _MOST_REPEATS = 20
 
 
 def observations(rows: DataFrame, key: str, **families: Column) -> DataFrame:
-    """One ``family``, ``slot`` row per row and non-null value. Values are hashed into slots."""
+    """One ``family``, ``slot`` row per row and family. Non-null values are hashed into slots."""
     slots = (
         F.struct(F.lit(name).alias("family"), _slot(value).alias("slot"))
         for name, value in families.items()

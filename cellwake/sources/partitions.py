@@ -48,10 +48,17 @@ def in_partitions(partitions: Collection[tuple[str, str]]) -> Column:
     return listed
 
 
-def split_at_load(feed: DataFrame, datelabel: str) -> tuple[DataFrame, DataFrame]:
-    """The rows loaded before a date, and all others, those without a load date included."""
-    is_earlier = F.col("datelabel") < datelabel
-    return feed.where(is_earlier), feed.where(~is_earlier | F.isnull("datelabel"))
+def split_at_load(feed: DataFrame, *datelabels: str) -> list[DataFrame]:
+    """A feed in consecutive parts, a new one from each of some load dates on.
+
+    Every row is in exactly one part; those without a load date are in the last.
+    """
+    parts, rest = [], feed
+    for datelabel in sorted(datelabels):
+        is_earlier = F.col("datelabel") < datelabel
+        parts.append(rest.where(is_earlier))
+        rest = feed.where(~is_earlier | F.isnull("datelabel"))
+    return [*parts, rest]
 
 
 def date_spine(spark: SparkSession, ranges: Sequence[tuple[str, str]]) -> DataFrame:

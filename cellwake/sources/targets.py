@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from cellwake.sources.files import Files, literal_path
+from cellwake.sources.schemas import TEXT, columns
 from cellwake.workspace import scratch_folder
 
 Partition = tuple[str, ...]
@@ -83,7 +84,7 @@ class Target(ABC):
 
 
 class FolderTable(Target):
-    """A Parquet folder. With a declared schema it need not exist yet, and is then empty.
+    """A Parquet folder. It need not exist yet, and is then empty.
 
     Rows are rebalanced by partition before a write, which gives a small partition one file and
     shares a large one among many tasks. ``arrives_grouped`` saves that shuffle where each task
@@ -94,17 +95,29 @@ class FolderTable(Target):
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | None = None,
+        schema: StructType,
         partition_by: Sequence[str] = (),
         arrives_grouped: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = spark.read.parquet(path).schema if schema is None else schema
+        self.schema = schema
         self.partition_by = tuple(partition_by)
         self._rebalance = bool(partition_by) and not arrives_grouped
         self._files = Files(spark)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Self:
+        """A table with the columns and partitioning that its folder already has."""
+        files, folder, partition_by = Files(spark), path, []
+        while subfolders := [name for name in files.names(folder) if "=" in name]:
+            partition_by.append(subfolders[0].split("=")[0])
+            folder = f"{folder}/{subfolders[0]}"
+        # Partition values are taken as text, or a load stamped 06 would be written as 6.
+        in_files = spark.read.parquet(literal_path(folder)).schema
+        schema = columns(in_files, **dict.fromkeys(partition_by, TEXT))
+        return cls(spark, path, schema, partition_by)
+
     @classmethod
     def scratch(
         cls, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()

@@ -17,6 +17,7 @@ from cellwake.plans.mobility.events import (
 )
 from cellwake.sources.incremental import DeliveryLog, MergeTable, by_date_of, by_day
 from cellwake.sources.schemas import BIGINT, TEXT, columns
+from cellwake.sources.targets import FolderTable, Partition
 
 
 class DailyMoves:
@@ -75,9 +76,8 @@ class PresenceSessions:
         self._visits = MergeTable(
             spark, f"{folder}/visits", self._VISITS, visit_key, by_date_of("end_moment")
         )
-        self._sessions = MergeTable(
-            spark, f"{folder}/sessions", self._SESSIONS, ["mdn", "first_time"], by_day("last_time")
-        )
+        stored = columns(self._SESSIONS, day_str=TEXT)
+        self._sessions = FolderTable(spark, f"{folder}/sessions", stored, ["day_str"])
 
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Open, extend and join sessions with a batch of signalling rows."""
@@ -86,19 +86,23 @@ class PresenceSessions:
         if first_day is None:
             return
         if self._visits.needs(delivery):
-            days = [day for day in self._visits.partitions() if day >= (first_day,)]
+            days = self._days_from(first_day)
             instants = events.withColumns({"end_moment": F.col("moment"), "events": F.lit(1)})
             intervals = self._visits.read(days).unionByName(instants)
             hot = busy_subscribers(intervals)
             merged = assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
             self._visits.rewrite(delivery, days, merged.per_key(self._per_station))
-        if self._sessions.needs(delivery):
-            days = [day for day in self._visits.partitions() if day >= (first_day,)]
-            self._sessions.rewrite(delivery, days, self._per_session(self._visits.read(days)))
+        # Sessions follow from the visits alone, so writing them again after a stop does no harm.
+        days = self._days_from(first_day)
+        sessions = self._per_session(self._visits.read(days)).withColumn(*by_day("last_time"))
+        self._sessions.replace_partitions(sessions, listed=days)
 
     def read(self) -> DataFrame:
         """All sessions so far, including those still open."""
-        return self._sessions.read()
+        return self._sessions.read().drop("day_str")
+
+    def _days_from(self, first_day: str) -> list[Partition]:
+        return [day for day in self._visits.partitions() if day >= (first_day,)]
 
     @staticmethod
     def _per_station(intervals: DataFrame) -> DataFrame:
@@ -111,9 +115,10 @@ class PresenceSessions:
 
     @staticmethod
     def _per_session(visits: DataFrame) -> DataFrame:
-        return visits.groupBy("mdn", "moment", "end_moment").agg(
+        sessions = visits.groupBy("mdn", "moment", "end_moment").agg(
             format_moment(F.col("moment")).alias("first_time"),
             format_moment(F.col("end_moment")).alias("last_time"),
             F.sum("events").alias("event_count"),
             F.count("base_station").alias("station_count"),
         )
+        return sessions.drop("moment", "end_moment")

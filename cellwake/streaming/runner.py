@@ -1,7 +1,6 @@
 """Connecting a stream to a maintained table, and replaying stored history through one."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cellwake.sources.partitions import split_at_load
+
 
 class MaintainedTable(Protocol):
     """A stored result that takes named deliveries of rows, each of which counts once."""
@@ -62,13 +63,14 @@ def replay(
     The feeds land in ``waves`` of consecutive load dates, as they did originally, and the query
     restarts from its checkpoint for each. ``combine`` makes one stream out of several feeds.
     """
-    load_date = F.coalesce(F.col("datelabel").try_cast("int"), F.lit(0))
-    dates = feeds[0].select(load_date.alias("date")).distinct()
-    cuts = dates.approxQuantile("date", [wave / waves for wave in range(1, waves)], 0.01)
-    landings = {f"{table.folder}/landing-{number}": feed for number, feed in enumerate(feeds)}
-    for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
-        for folder, feed in landings.items():
-            feed.where((load_date > after) & (load_date <= until)).write.parquet(folder, "append")
-        streams = [watch(feed.sparkSession, path, feed.schema) for path, feed in landings.items()]
+    dates = feeds[0].select(F.col("datelabel").try_cast("int").alias("date")).distinct()
+    quantiles = dates.approxQuantile("date", [wave / waves for wave in range(1, waves)], 0.01)
+    cuts = [str(int(date) + 1) for date in quantiles]
+    folders = [f"{table.folder}/landing-{number}" for number in range(len(feeds))]
+    for wave in zip(*(split_at_load(feed, *cuts) for feed in feeds)):
+        streams = []
+        for rows, folder in zip(wave, folders):
+            rows.write.parquet(folder, mode="append")
+            streams.append(watch(rows.sparkSession, folder, rows.schema))
         catch_up(combine(*streams), table)
     return table.read()

@@ -5,11 +5,11 @@ from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.quality.sql import MANIFEST_AUDIT_SQL
 from cellwake.plans.traffic.sql import LOAD_TOTALS_SQL
-from cellwake.sources.schemas import FLOW_TOTALS, LOAD, read_table
+from cellwake.sources.schemas import FLOW_TOTALS, LOAD, SIGNALS, read_table
 from cellwake.sources.targets import CatalogTable
 from cellwake.streaming.sql import HOURLY_ACTIVITY_SQL
 from cellwake.streaming.traffic import HourlyActivity
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, table
 
 
 def run(*words, **options):
@@ -65,6 +65,15 @@ def test_files_load_into_a_database(spark, tmp_path):
     assert bag(database.read().select("mdn", "start_time")) == bag([("two\nlines", "noon")])
 
 
+def test_a_load_keeps_the_partitioning_of_an_existing_folder(spark, tmp_path):
+    stored = table(spark, SIGNALS, [dict(mdn="a", datelabel="20160726", loadstamp="12")])
+    stored.write.partitionBy(*LOAD.names).parquet(f"{tmp_path}/signals.parquet")
+    (tmp_path / "new.tsv").write_text("b\t\t\t\t\t20160727\t06")
+    run("load", layout="signals", source=tmp_path / "new.tsv", target=tmp_path / "signals.parquet")
+    loaded = read_table(spark, str(tmp_path), "signals").select("mdn", *LOAD.names)
+    assert bag(loaded) == bag([("a", "20160726", "12"), ("b", "20160727", "06")])
+
+
 @pytest.mark.parametrize("command", ["load-once", "stream-files"])
 def test_a_repeated_folder_load_adds_nothing(spark, tmp_path, command):
     (tmp_path / "in").mkdir()

@@ -137,7 +137,7 @@ def test_a_date_cannot_have_both_types():
 def test_the_job_appends_by_name_and_quarantines_bad_times(spark, tmp_path):
     earlier = table(spark, PROFILES, [("earlier", 1, 2, 3, 4, 5, 6)])
     earlier.select(*reversed(PROFILES.names)).write.parquet(f"{tmp_path}/profiles")
-    target = FolderTable(spark, f"{tmp_path}/profiles")
+    target = FolderTable.existing(spark, f"{tmp_path}/profiles")
     bad_times = FolderTable(spark, f"{tmp_path}/bad", SIGNALS)
     signals = table(spark, SIGNALS, all_rows())
 
