@@ -76,7 +76,9 @@ class Backfill:
             loads = [tuple(row) for row in pending.orderBy(*LOAD.names).take(loads_per_step)]
             if loads:
                 totals = cohort_totals(flows.where(in_partitions(loads)), cohort, LOAD.names)
-                self.totals.replace_partitions(totals, listed=loads)
+                # Ranges give a small load one file and share a large one among many tasks.
+                ranges = totals.repartitionByRange(*LOAD.names, F.xxhash64(*FLOW_KEY))
+                self.totals.replace_partitions(ranges, listed=loads)
                 self.finished.append(local_rows(self.spark, loads, LOAD).coalesce(1))
             if len(loads) < loads_per_step:
                 return

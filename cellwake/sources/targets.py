@@ -9,7 +9,7 @@ from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -86,9 +86,9 @@ class Target(ABC):
 class FolderTable(Target):
     """A Parquet folder. It need not exist yet, and is then empty.
 
-    Rows are rebalanced by partition before a write, which gives a small partition one file and
-    shares a large one among many tasks. ``arrives_grouped`` saves that shuffle where each task
-    holds rows of only a few partitions anyway.
+    Writing shuffles nothing, so a large partition is written by as many tasks as hold its rows.
+    Each task writes one file per partition that it has rows for; rows that are scattered over many
+    partitions should be brought together first.
     """
 
     def __init__(
@@ -97,13 +97,11 @@ class FolderTable(Target):
         path: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        arrives_grouped: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._rebalance = bool(partition_by) and not arrives_grouped
         self._files = Files(spark)
 
     @classmethod
@@ -162,20 +160,15 @@ class FolderTable(Target):
         A ``listed`` partition that gets no rows is emptied. All others stay as they are.
         """
         files_before = {path: self._files.names(path) for path in self.folders(listed).values()}
-        writer = self._writer(conform_by_name(rows, self.schema))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        self._write(conform_by_name(rows, self.schema), "overwrite", overwrite="dynamic")
         for folder, names in files_before.items():
             if self._files.names(folder) == names:
                 nothing = local_rows(self.spark, [], self.schema).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode=mode)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self._rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode=mode)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -7,9 +7,9 @@ from cellwake.plans.mobility.jobs import ProfileStore
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.sources import delimited
-from cellwake.sources.incremental import MergeTable
 from cellwake.sources.partitions import split_at_load
 from cellwake.sources.schemas import FLOWS, SIGNALS, read_table, read_tables
+from cellwake.sources.targets import FolderTable
 from cellwake.streaming import sql
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
 from cellwake.streaming.mobility import DailyMoves, PresenceSessions
@@ -34,20 +34,20 @@ def die_before_the_commit(stream, maintained, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "kind, feed, standing, merges, statement",
+    "kind, feed, standing, last_write, statement",
     [
-        (DistinctEvents, "signals", [], 0, sql.DISTINCT_EVENTS_SQL),
-        (DailyMoves, "signals", [], 1, sql.DAILY_MOVES_SQL),
+        (DistinctEvents, "signals", [], 2, sql.DISTINCT_EVENTS_SQL),
+        (DailyMoves, "signals", [], 2, sql.DAILY_MOVES_SQL),
         (PresenceSessions, "signals", [], 2, sql.PRESENCE_SESSIONS_SQL),
-        (StationLoad, "signals", [], 1, sql.STATION_LOAD_SQL),
+        (StationLoad, "signals", [], 2, sql.STATION_LOAD_SQL),
         (LastKnownStation, "signals", ["stations"], 1, sql.LAST_KNOWN_STATION_SQL),
-        (ProfileStore, "signals", ["stations", "categories"], 1, PROFILES_SQL),
+        (ProfileStore, "signals", ["stations", "categories"], 2, PROFILES_SQL),
         (CohortTraffic, "flows", ["cohort"], 1, sql.COHORT_TRAFFIC_SQL),
     ],
     ids=["dedup", "moves", "presence", "load", "last known", "profiles", "cohort"],
 )
 def test_restarts_and_reversed_loads_change_nothing(
-    spark, awkward_warehouse, tmp_path, monkeypatch, kind, feed, standing, merges, statement
+    spark, awkward_warehouse, tmp_path, monkeypatch, kind, feed, standing, last_write, statement
 ):
     rows, landing = read_table(spark, awkward_warehouse, feed), f"{tmp_path}/landing"
     maintained = kind(spark, f"{tmp_path}/state", *read_tables(spark, awkward_warehouse, *standing))
@@ -57,10 +57,9 @@ def test_restarts_and_reversed_loads_change_nothing(
     catch_up(stream, maintained)
 
     older.write.parquet(landing, mode="append")
-    if merges:
-        interrupt(monkeypatch, MergeTable, "rewrite", on_call=merges)
-        with pytest.raises(StreamingQueryException, match="Interrupted"):
-            catch_up(stream, maintained)
+    interrupt(monkeypatch, FolderTable, "replace_partitions", on_call=last_write)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        catch_up(stream, maintained)
     die_before_the_commit(stream, maintained, monkeypatch)
     catch_up(stream, maintained)
 
