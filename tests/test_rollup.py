@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from cellwake.plans.traffic.rollup import Backfill, roll_up_load
@@ -70,6 +72,21 @@ def test_a_new_backfill_replaces_listed_loads_even_with_nothing(spark, flows, co
     assert bag(again.read().select("loadstamp", "mdn")) == bag([("00", "c"), ("12", "a")])
 
 
+def test_a_large_load_is_written_by_several_tasks_and_a_small_one_by_one(scattered, tmp_path):
+    stamps = ["00"] * 2000 + ["06"]
+    rows = [
+        dict(mdn="a", host=str(number), datelabel="20170101", loadstamp=stamp)
+        for number, stamp in enumerate(stamps)
+    ]
+    inputs = table(scattered, FLOWS, rows), table(scattered, COHORT, [("a",)])
+    backfill = Backfill(scattered, f"{tmp_path}/totals", f"{tmp_path}/progress")
+    backfill.run(*inputs, manifest(tmp_path, "00", "06"))
+
+    files = Counter(path.parent.name for path in (tmp_path / "totals").rglob("*.parquet"))
+    assert files == {"loadstamp=00": 8, "loadstamp=06": 1}
+    assert backfill.read().count() == len(rows)
+
+
 def test_date_ranges_include_both_ends_once(spark):
     ranges = [("20160228", "20160301"), ("20160229", "20160229"), ("20170105", "20170101")]
     assert bag(date_spine(spark, ranges)) == bag(

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -82,6 +83,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(scratch_root(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch_root(session) == scratch_root(session)
+    assert len(folders) == 2 and Path(folders[1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
