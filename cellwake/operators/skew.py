@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-_MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _LEAST_SAMPLED_ROWS = 20
 
@@ -18,8 +17,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A key is hot if it holds a fifth of all rows, or if it alone would fill half a shuffle
     partition and has at least ``spark.cellwake.hotKeyRows`` rows. Counts are estimated from a
-    sample, and at most 4096 hashes leave the cluster. The answer only steers how work is divided:
-    a key that is misjudged either way gives the same result.
+    sample. By that rule there are at most five hot keys, or two per shuffle partition. The answer
+    only steers how work is divided: a key that is misjudged either way gives the same result.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -32,7 +31,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
     )
     shares = counts.withColumn("share", F.col("count") / total)
-    hot = [row[0] for row in shares.where(is_hot).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    hot = [row[0] for row in shares.where(is_hot).collect()]
     return key_hash.isin(hot) if hot else None
 
 
@@ -74,6 +73,25 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts with any skew to a dimension that may have many rows per key.
+
+    Spark broadcasts a dimension within its threshold. Otherwise the facts of each hot key are
+    dealt over all shuffle partitions, and that key's dimension rows are repeated in each. The
+    facts are read twice. ``how`` is as for ``lookup``.
+    """
+    on = list(on)
+    hot = None if fits_broadcast(dimension) else hot_keys(facts, on)
+    if hot is None:
+        return facts.join(dimension, on, how)
+    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def thin_out(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop facts whose key is not ``wanted`` if that is possible without a shuffle.
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,9 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins the
-    table's real size in place of an estimate.
+    table's real size in place of an estimate. The shuffles behind the table are never read again,
+    so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    released = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, released)
     return spark.read.schema(rows.schema).parquet(path)
