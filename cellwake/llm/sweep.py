@@ -1,0 +1,42 @@
+"""Running values over a whole sorted table, without sorting it in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellwake.workspace import materialize
+
+
+def running(
+    rows: DataFrame, order: Sequence[str], sums: Sequence[str], latest: Sequence[str] = ()
+) -> DataFrame:
+    """Sweep the rows in ascending ``order``, replacing columns by their values so far.
+
+    Each of ``sums`` becomes its running total, and each of ``latest`` its last value that was not
+    null. Every range of the table is swept on its own and starts from the ranges before it, so
+    only one row per shuffle partition is gathered and broadcast. The ranges are written first,
+    because their bounds are sampled and would differ in a second evaluation.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    closing = ranged.groupBy("_range").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(
+            F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+            for name in latest
+        ),
+    )
+    so_far = {name: F.sum(name) for name in sums} | {name: F.last(name, True) for name in latest}
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.struct(*(value.over(before).alias(name) for name, value in so_far.items()))
+    openings = F.broadcast(closing.select("_range", opening.alias("_opening")))
+
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: so_far[name].over(within) + F.zeroifnull(F.col("_opening")[name]) for name in sums
+    }
+    carried = {
+        name: F.coalesce(so_far[name].over(within), F.col("_opening")[name]) for name in latest
+    }
+    return ranged.join(openings, "_range").withColumns(totals | carried).select(*rows.columns)
