@@ -7,7 +7,7 @@ and even a long chain needs a logarithmic number of passes (Bögeholz, Brand and
 connected component analysis", 2020). A node of any degree leaves one row per task.
 """
 
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from cellwake.operators.skew import lookup
 from cellwake.sources.schemas import columns
 from cellwake.workspace import materialize
 
+# A task labels this many Arrow batches together: half a million edges, however many it reads.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the ``src``, ``dst`` edges, and the node that names its ``component``."""
@@ -42,14 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_components(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each task's edges by one edge from every node to the ``root`` of its component."""
 
-    # Nested, so that it is shipped whole and workers need not import this package.
+    # Nested, so that they are shipped whole and workers need not import this package.
+    def label_all(batches):
+        return map(label, batched(filter(len, batches), _BATCHES_AT_ONCE))
+
     def label(batches):
         import numpy as np
         import pyarrow as pa
 
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
         src, dst, src_rank, dst_rank = pa.concat_batches(batches).columns
         encoded = pa.concat_arrays([src, dst]).dictionary_encode()
         codes = encoded.indices.to_numpy()
@@ -65,9 +68,9 @@ def _local_components(edges: DataFrame, seed: int) -> DataFrame:
             while not np.array_equal(root, grandparent := root[root]):
                 root = grandparent
             ends = root[ends]
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
+        return pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
 
     node_type = edges.schema["src"].dataType
     ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("src", "dst"))
     ranked = edges.select("src", "dst", *ranks)
-    return ranked.mapInArrow(label, columns(node=node_type, root=node_type))
+    return ranked.mapInArrow(label_all, columns(node=node_type, root=node_type))

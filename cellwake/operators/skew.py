@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -19,12 +20,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     partition and has at least ``spark.cellwake.hotKeyRows`` rows. Counts are estimated from a
     sample. By that rule there are at most five hot keys, or two per shuffle partition. The answer
     only steers how work is divided: a key that is misjudged either way gives the same result.
+    A single text or integer key is compared with literals, which a scan can push down.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    key_hash = F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).groupBy(key_hash).count()
+    is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
+    key = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
+    counts = rows.sample(fraction, seed=0).groupBy(key.alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
     is_hot = F.expr(
         f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
@@ -32,7 +35,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     shares = counts.withColumn("share", F.col("count") / total)
     hot = [row[0] for row in shares.where(is_hot).collect()]
-    return key_hash.isin(hot) if hot else None
+    if not hot:
+        return None
+    listed = key.isNotNull() & key.isin([value for value in hot if value is not None])
+    return listed | key.isNull() if None in hot else listed
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

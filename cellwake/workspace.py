@@ -4,12 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_reused_paths: ContextVar[Iterator[str] | None] = ContextVar("reused_paths", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names for checkpoints.
@@ -42,11 +49,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    released = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    reused = _reused_paths.get()
+    path = next(reused) if reused else scratch_folder(spark, "stage")
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path, mode="overwrite" if reused else "error")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusing_scratch(apply: Callable[..., None]) -> Callable[..., None]:
+    """Let every call of a table's method ``materialize`` to the same few paths.
+
+    A stream can then run for ever in constant scratch space. The paths follow from the table's
+    ``folder``, and what one call stores there is only valid until the next.
+    """
+
+    @wraps(apply)
+    def with_fixed_paths(table, delivery: str, rows: DataFrame) -> None:
+        name = uuid.uuid5(uuid.NAMESPACE_URL, table.folder).hex
+        folder = f"{scratch_root(rows.sparkSession)}/upkeep-{name}"
+        previous = _reused_paths.set(f"{folder}/{number}" for number in count())
+        try:
+            apply(table, delivery, rows)
+        finally:
+            _reused_paths.reset(previous)
+
+    return with_fixed_paths
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    was_off = spark.conf.get(_RELEASE_SHUFFLES_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, released)
-    return spark.read.schema(rows.schema).parquet(path)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES_SETTING, "false")
