@@ -7,6 +7,7 @@ has the greatest cosine with its profile (Joshi, Halseth and Kanerva, "Language
 random indexing", 2016). Texts are never shuffled: learning moves one vector per language and task.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ MAX_LANGUAGES = 1000
 _BLANK = ord(" ")
 _CODE_POINT_BITS = 21
 _TRIGRAMS_PER_TILE = 512
+_TELLING_CHARACTERS = 400
 
 
 @dataclass(frozen=True)
@@ -80,15 +82,19 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
     return text_column(nearest, "lang_pred string, score double", text)
 
 
-def keep_identified(docs: DataFrame, prototypes: Prototypes, least_score: float = 0.0) -> DataFrame:
-    """The documents that are in a learned language with at least ``least_score``, unchanged.
+def keep_identified(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
+    """The documents that are in one of the learned languages, unchanged.
 
-    If no language was learned there is nothing to compare with, and all texts with a letter stay.
+    A text is rejected if it has no letter, or if it is long enough to tell and yet no nearer to
+    any prototype than chance would bring it. If no language was learned, only the first rule holds.
     """
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Three standard deviations of the cosine between unrelated profiles.
+    chance = 3 / math.sqrt(prototypes.vectors.shape[1])
     guess = identify("text", prototypes)
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= least_score))
+    is_foreign = (F.length("text") >= _TELLING_CHARACTERS) & (guess["score"] < chance)
+    return docs.where((guess["lang_pred"] != UNDETERMINED) & ~is_foreign)
 
 
 def _bundle(texts: list[bytes], groups: np.ndarray, dimensions: int) -> np.ndarray:

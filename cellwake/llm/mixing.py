@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.llm.corpus import join_documents, one_per_id
-from cellwake.llm.sweep import running
 from cellwake.operators.skew import salted_join
+from cellwake.operators.sweep import running
 from cellwake.workspace import materialize
 
 WEIGHT_CYCLE = (5, 2, 1)

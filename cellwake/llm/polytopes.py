@@ -19,7 +19,7 @@ _SCORES_PER_STEP = 2**19
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """Hash tables whose keys each join several hashes; hash ``h`` chooses among ``axes[h]`` axes."""
+    """Hash tables whose keys each join several hashes; hash ``h`` picks among ``axes[h]`` axes."""
 
     signs: np.ndarray
     axes: tuple[int, ...]

@@ -255,8 +255,8 @@ def _sort_buckets(
         return pa.table(matcher.compare(bucket, boundaries, mirrored), schema=fields)
 
     shard = F.pmod(F.xxhash64(F.substring("suffix", 1, matcher.lead)), shards)
-    placed = suffixes.withColumns({"range": find_range("suffix", "doc_id", "start"), "shard": shard})
-    return placed.groupBy("range", "shard").applyInArrow(compare, _FINDINGS)
+    bucket = {"range": find_range("suffix", "doc_id", "start"), "shard": shard}
+    return suffixes.withColumns(bucket).groupBy(*bucket).applyInArrow(compare, _FINDINGS)
 
 
 def _merge(spans: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.llm.batches import utf8
-from cellwake.llm.sweep import running
+from cellwake.operators.sweep import running
 from cellwake.workspace import materialize
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -45,8 +45,8 @@ def encoded_lengths(docs: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFra
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = [
-            tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
-            for pattern in (SPLIT_PATTERN, r"\s+")
+            tiktoken.Encoding("bpe", pat_str=split, mergeable_ranks=ranks.value, special_tokens={})
+            for split in (SPLIT_PATTERN, r"\s+")
         ]
 
         def count(text: str) -> int:

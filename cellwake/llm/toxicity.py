@@ -27,8 +27,8 @@ MAX_EXAMPLES = 30_000
 MAX_TERMS = 20_000
 
 # Common English insults, which count as toxic before any label is seen.
-INSULTS = """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot imbecile jackass jerk
-    loser lowlife moron nitwit scum scumbag stupid"""
+INSULTS = """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot imbecile jackass
+    jerk loser lowlife moron nitwit scum scumbag stupid"""
 
 # Words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu toi ton tes vous
@@ -125,13 +125,14 @@ def describe(texts: list[bytes], folds: list[int], lexicon: Lexicon) -> dict[str
         learned = lexicon.strengths[np.take(folds, owners[known]), entry[known]]
         strength[known] = np.maximum(strength[known], learned)
 
-    features = {f"density_{tier}": density(strength >= tier) for tier in _STRENGTH_TIERS}
-    hits = np.flatnonzero(strength)
+    # Between equally good splits a tree takes the first feature, and these do not fade with length.
+    features, hits = {}, np.flatnonzero(strength)
     hits = hits[np.lexsort((-strength[hits], owners[hits]))]
     places = np.arange(len(hits)) - np.searchsorted(owners[hits], owners[hits])
     for place in range(_STRONGEST_WORDS):
         at = hits[places == place]
         features[f"strongest_{place + 1}"] = np.bincount(owners[at], strength[at], len(texts))
+    features |= {f"density_{tier}": density(strength >= tier) for tier in _STRENGTH_TIERS}
 
     addresses = _is_listed(hashes, SECOND_PERSON)
     strong = np.flatnonzero(strength >= _STRENGTH_TIERS[1])

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.llm.sweep import running
+from cellwake.operators.sweep import running
 from cellwake.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
