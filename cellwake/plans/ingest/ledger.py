@@ -1,7 +1,7 @@
 """A folder load that can stop at any point and still lands every file once."""
 
-from collections.abc import Mapping
-from itertools import batched
+from collections.abc import Iterator, Mapping
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +43,24 @@ class ResumableLoad:
         The files of a step are loaded in parallel, and a stop costs at most one step's work.
         With ``max_files``, the others are left for a later run.
         """
-        paths = list_files(self.spark, source)
-        listed = local_rows(self.spark, zip(paths), columns(file_name=TEXT))
-        unfinished = listed.join(self.ledger.read(), "file_name", "left_anti")
-        names = sorted(row.file_name for row in unfinished.collect())[:max_files]
-        for step in batched(names, files_per_step):
-            self._load({name: paths[name] for name in step})
-        return len(names)
+        loaded, unfinished = 0, self._unfinished(source, files_per_step)
+        for step in batched(islice(unfinished, max_files), files_per_step):
+            self._load(dict(step))
+            loaded += len(step)
+        return loaded
 
     def account(self) -> DataFrame:
         """Per finished file: its records, and how many of them each table really holds."""
         loaded = _with_counts(self.ledger.read(), self.rows.read(), "loaded")
         return _with_counts(loaded, self.rejects.read(), "rejected")
 
+    def _unfinished(self, source: str, page_size: int) -> Iterator[tuple[str, str]]:
+        """The names and paths that the ledger lacks, checking one page of the listing at a time."""
+        for page in map(dict, batched(list_files(self.spark, source), page_size)):
+            listed = local_rows(self.spark, zip(page), columns(file_name=TEXT))
+            for (name,) in sorted(listed.join(self.ledger.read(), "file_name", "anti").collect()):
+                yield name, page[name]
+
     def _load(self, paths: Mapping[str, str]) -> None:
         records = read_records(self.spark, list(paths.values()), self.layout)
         sizes = dict(records.groupBy("file_name").count().take(len(paths) + 1))

@@ -5,18 +5,18 @@ Reading happens in two steps. ``read_records`` gives each record's ``file_name``
 so that each one is accounted for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from cellwake.functions.text import convert_field, non_empty, split_fields
 from cellwake.sources import schemas
-from cellwake.sources.files import Files, literal_path
+from cellwake.sources.files import FILES_OF_ANY_AGE, Files, literal_path
 from cellwake.sources.schemas import INT, TEXT, columns
 
 # A large file may be delivered as a folder of parts, named with this prefix.
@@ -33,6 +33,7 @@ REJECTS = columns(
 )
 
 _RECORDS_PER_EXPORTED_FILE = 1_000_000
+_SURPLUS_COLUMNS = 16
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class Layout:
 
     ``multiline`` allows line breaks in quoted fields. Spark cannot divide such a file among
     tasks, so it suits small files and folders of many parts. ``line_end`` is detected unless
-    given. ``null_text`` is the text, if any, that stands for a missing value.
+    given. ``null_text`` is the text, if any, that stands for a missing value. ``exported`` says
+    that this module wrote the files, so that their quoting is regular.
     """
 
     name: str
@@ -50,6 +52,11 @@ class Layout:
     multiline: bool = False
     line_end: str | None = None
     null_text: str | None = None
+    exported: bool = False
+
+    def as_exported(self) -> Self:
+        """The layout that reads back the exported files of this one."""
+        return replace(self, multiline=True, line_end="\n", null_text=None, exported=True)
 
     def typed_like(self, table: StructType) -> Self:
         """This layout with the types that ``table`` has for fields of the same name."""
@@ -69,8 +76,8 @@ NETWORK_LAYOUTS = (FLOW_TOTALS, SIGNALS, STATION_GEO, STATION_ADDR, STATION_CATE
 LAYOUTS = {layout.name: layout for layout in (*NETWORK_LAYOUTS, SUBSCRIBER_LABELS)}
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each file in a folder, by the name that ``read_records`` gives it."""
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
+    """The name that ``read_records`` gives each file in a folder, and the file's path."""
 
     def file_name(entry: str) -> str:
         is_parts = entry.startswith(PARTS_PREFIX)
@@ -79,7 +86,7 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
     files = Files(spark)
     if not files.exists(folder):
         raise FileNotFoundError(folder)
-    return {file_name(entry): f"{folder}/{entry}" for entry in files.names(folder)}
+    return ((file_name(entry), f"{folder}/{entry}") for entry in files.walk_names(folder))
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
@@ -89,9 +96,11 @@ def read_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> D
     if not layout.multiline:
         return _split_lines(reader.text(paths, lineSep=layout.line_end), layout)
 
-    # Spark's CSV reader gives null for empty and for missing fields alike, but it hands over
-    # the text of any record whose field count is off, and that text tells them apart.
-    names = layout.schema.names
+    # Spark's CSV reader confuses empty with missing fields and has its own way with stray quotes.
+    # But it hands over the text of any record whose field count is off. Asked for far too many
+    # fields it therefore only finds the records, which are then split like all others.
+    width = len(layout.schema) + (0 if layout.exported else _SURPLUS_COLUMNS)
+    names = [f"field_{number}" for number in range(width)]
     rows = reader.csv(
         paths,
         schema=columns(**dict.fromkeys([*names, "uneven"], TEXT)),
@@ -110,7 +119,7 @@ def stream_records(spark: SparkSession, folder: str, layout: Layout, **options:
     """Like ``read_records``, for files of one-line records as they land in ``folder``."""
     if layout.multiline:
         raise ValueError(f"layout {layout.name} has records of several lines and cannot stream")
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    reader = spark.readStream.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE | options)
     return _split_lines(reader.text(literal_path(folder), lineSep=layout.line_end), layout)
 
 
@@ -154,10 +163,25 @@ def export_rows(rows: DataFrame, folder: str, layout: Layout) -> Layout:
     Nulls travel as empty fields and every other value as it is. Since values may hold line
     breaks, files are kept small enough for one task each.
     """
-    rows.select(*layout.schema.names).write.option(
-        "maxRecordsPerFile", _RECORDS_PER_EXPORTED_FILE
-    ).csv(
-        folder,
+    _writer(rows.select(*layout.schema.names), layout).csv(folder)
+    return layout.as_exported()
+
+
+def export_days(rows: DataFrame, folder: str, layout: Layout, empty_days: Collection[str]) -> None:
+    """Like ``export_rows``, but replace one subfolder per ``datelabel`` and leave all others alone.
+
+    Whatever ``empty_days`` held before is replaced by nothing.
+    """
+    rows = rows.select(*layout.schema.names)
+    by_day = _writer(rows.withColumn("day", F.col("datelabel")), layout).partitionBy("day")
+    by_day.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
+    for name in {f"day={day}" for day in empty_days} & set(Files(rows.sparkSession).names(folder)):
+        _writer(rows.limit(0), layout).csv(f"{folder}/{name}", mode="overwrite")
+
+
+def _writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
+    return rows.write.options(
+        maxRecordsPerFile=_RECORDS_PER_EXPORTED_FILE,
         sep=layout.separator,
         escape='"',
         quoteAll=True,
@@ -165,7 +189,6 @@ def export_rows(rows: DataFrame, folder: str, layout: Layout) -> Layout:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return replace(layout, multiline=True, line_end="\n", null_text=None)
 
 
 def _split_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -1,9 +1,14 @@
 """Folder listings and marker files, on whichever file system Spark itself would use."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Spark's file streams skip what is a week older than their newest file. An archived delivery keeps
+# its old time when it is moved in, and must load all the same.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """The few Hadoop file system calls that the jobs need. None of them deletes anything."""
@@ -29,6 +34,15 @@ class Files:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk_names(self, folder: str) -> Iterator[str]:
+        """The same entries in any order, fetched as they are needed. The folder must exist."""
+        system, location = self._locate(folder)
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

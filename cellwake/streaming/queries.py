@@ -1,13 +1,10 @@
 """The streaming tables, each filled by replaying a warehouse folder's history through it."""
 
-import math
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwake.plans.mobility.jobs import ProfileStore
 from cellwake.sources import delimited
-from cellwake.sources.files import Files
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.schemas import read_table, read_tables
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
@@ -20,14 +17,11 @@ from cellwake.workspace import scratch_folder
 
 def stream_signal_dump_load(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Load all of the inbox's signalling files through a watched folder, restarting per wave."""
-    inbox, files = read_table(spark, data_dir, "inbox_records"), Files(spark)
-    unpacked, watched = scratch_folder(spark, "unpacked"), scratch_folder(spark, "watched")
-    layout = unpack_inbox(inbox, delimited.SIGNALS, unpacked)
-    table = LoadedFiles(spark, scratch_folder(spark, "loaded-signals"), layout)
-    names = files.names(unpacked)
-    for wave in batched(names, math.ceil(len(names) / waves) or 1):
-        for name in wave:
-            files.rename(f"{unpacked}/{name}", f"{watched}/{name}")
+    inbox, watched = read_table(spark, data_dir, "inbox_records"), scratch_folder(spark, "watched")
+    table = LoadedFiles(spark, scratch_folder(spark, "loaded-signals"), delimited.SIGNALS)
+    arrival = F.pmod(F.xxhash64("file_name"), waves)
+    for wave in range(waves):
+        layout = unpack_inbox(inbox.where(arrival == wave), table.layout, f"{watched}/wave-{wave}")
         catch_up(delimited.stream_records(spark, watched, layout), table)
     return table.read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cellwake.sources.files import FILES_OF_ANY_AGE
 from cellwake.sources.partitions import split_at_load
 
 
@@ -24,11 +25,11 @@ class MaintainedTable(Protocol):
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder.
+    """The rows of the Parquet files that land in a folder, however old they are.
 
     ``options`` go to the file source; ``maxBytesPerTrigger`` bounds a batch after an outage.
     """
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE | options).parquet(folder)
 
 
 def start(stream: DataFrame, table: MaintainedTable, every: str | None = None) -> StreamingQuery:

@@ -45,18 +45,25 @@ def scattered(spark):
 
 
 @pytest.fixture(scope="session")
-def small_warehouse():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def warehouse():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_warehouse(samples):
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_warehouse():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def warehouse(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_warehouse(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -59,6 +59,11 @@ def assert_matches_sql(result: DataFrame, sql: str, warehouse: str) -> None:
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
+def files_below(folder: Path) -> set[Path]:
+    """The Parquet files in or below a folder. A file that is written again gets a new name."""
+    return set(folder.rglob("*.parquet"))
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 
