@@ -1,21 +1,24 @@
 """Approximate top-k search for similar sets, with exact Jaccard similarities.
 
-The search is a forest of MinHash prefix trees (Bawa, Condie and Ganesan, "LSH Forest", 2005). A
-bucket with too many candidates is never paired up or cut short; it is split by one more hash,
-and a seeker meets all candidates of the small buckets on its paths. Every item is a bucket as
-well, so sets that share a rare item always meet. Sets stay one row per item throughout.
+The search is a forest of MinHash prefix trees (Bawa, Condie and Ganesan, "LSH Forest", 2005), kept
+as one sorted table of paths. A path runs through a set's hashes to its size and its own number, so
+every bucket divides down to single sets. A seeker meets the candidates on either side of its own
+path. They share the longest prefix with it, and so come from the deepest bucket that has any,
+however crowded that is. Every item is the root of a tree as well, so sets that share a rare item
+always meet. Sets stay one row per item throughout.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.operators.ranking import top_per_key
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import lookup, salted_join
+from cellwake.operators.sweep import running
 from cellwake.workspace import materialize
 
 _TREES = 16
-_TREE_DEPTH = 6
-_SMALL_BUCKET = 32
+_LEAST_DEPTH = 4
+_SPARE_NEIGHBOURS = 3
 
 
 def similar_sets(items: DataFrame, count: int) -> DataFrame:
@@ -38,50 +41,46 @@ def similar_sets(items: DataFrame, count: int) -> DataFrame:
     members = lookup(items, sets.select("owner", "set", "size"), ["owner"], "inner")
     members = materialize(members.drop("owner"))
 
-    similarities = _jaccard(_meetings(_buckets(members)), members)
+    reach = count + _SPARE_NEIGHBOURS
+    # Two hashes halve a crowd that is 70% alike, so trees deepen as candidates are added.
+    depth = max(_LEAST_DEPTH, 2 * (sets.where("is_candidate").count() // reach).bit_length())
+    pairs = materialize(_meetings(materialize(_paths(members, depth)), reach))
+    similarities = materialize(_jaccard(pairs, members))
     numbered = lookup(owners, sets.drop("owner"), ["is_candidate", "content", "size"], "inner")
     # Of the candidates with one set, only the least few can ever be among the best.
     matches = top_per_key(numbered.where("is_candidate"), ["set"], ["owner"], count, "_rank")
     matches = matches.selectExpr("set AS candidate", "owner AS match")
-    scored = similarities.join(matches, "candidate")
+    scored = salted_join(similarities, matches, ["candidate"])
     best = top_per_key(scored, ["seeker"], [F.desc("similarity"), "match"], count, "match_no")
     best = materialize(best.selectExpr("seeker AS set", "match", "match_no", "similarity"))
     return lookup(numbered.select("owner", "set"), best, ["set"], "inner").drop("set")
 
 
-def _buckets(members: DataFrame) -> DataFrame:
-    """Each set's buckets: one per item, and one per prefix of its MinHashes in each tree."""
+def _paths(members: DataFrame, depth: int) -> DataFrame:
+    """Each set's ``root`` bucket and further ``hashes`` in every tree, and a root per item."""
     who = ["set", "size", "is_candidate"]
-    names = [f"hash_{depth}" for depth in range(_TREE_DEPTH)]
-    minima = (F.min(F.xxhash64("item_hash", "tree", F.lit(name))).alias(name) for name in names)
-    prefixes = [F.xxhash64(*names[: depth + 1]) for depth in range(_TREE_DEPTH)]
-    hashed = members.select(*who, F.xxhash64("item").alias("item_hash"))
+    root, *others = (F.min(F.xxhash64("root", "tree", F.lit(level))) for level in range(depth))
+    under_items = members.select(*who, F.xxhash64("item").alias("root"))
     in_trees = (
-        hashed.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(_TREES))))
+        under_items.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(_TREES))))
         .groupBy(*who, "tree")
-        .agg(*minima)
-        .select(*who, F.explode(F.array(*prefixes)).alias("bucket"))
+        .agg(root.alias("root"), F.array(*others).alias("hashes"))
     )
-    return in_trees.union(hashed)
+    return in_trees.drop("tree").unionByName(under_items, allowMissingColumns=True)
 
 
-def _meetings(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs of a seeker and a candidate that share a small bucket."""
-    candidates = buckets.where("is_candidate")
-    # One member more than a small bucket holds is enough to tell that a bucket is not small.
-    small = (
-        top_per_key(candidates, ["bucket"], ["set"], _SMALL_BUCKET + 1, "_rank")
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("set", "size")).alias("sets"))
-        .where(F.size("sets") <= _SMALL_BUCKET)
-    )
-    seekers = buckets.where(~F.col("is_candidate"))
-    return (
-        seekers.join(materialize(small), "bucket")
-        .select("set", "size", F.inline("sets").alias("candidate", "candidate_size"))
-        .withColumnsRenamed({"set": "seeker", "size": "seeker_size"})
-        .distinct()
+def _meetings(paths: DataFrame, reach: int) -> DataFrame:
+    """The distinct pairs of a seeker and the ``reach`` candidates on each side of its paths."""
+    counted = paths.withColumn("place", F.col("is_candidate").cast("int"))
+    placed = running(counted, ["root", "hashes", "size", "set"], sums=["place"]).drop("hashes")
+    placed = materialize(placed)
+    nearby = F.explode(F.sequence(F.col("place") - reach + 1, F.col("place") + reach))
+    seekers = placed.where("NOT is_candidate").withColumn("place", nearby)
+    seekers = seekers.selectExpr("root", "place", "set AS seeker", "size AS seeker_size")
+    candidates = placed.where("is_candidate").selectExpr(
+        "root", "place", "set AS candidate", "size AS candidate_size"
     )
+    return salted_join(seekers, candidates, ["root", "place"]).drop("root", "place").distinct()
 
 
 def _jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -91,11 +90,9 @@ def _jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     smaller = F.when(seeker_is_smaller, seeker).otherwise(candidate)
     larger = F.when(seeker_is_smaller, candidate).otherwise(seeker)
     contents = members.select("set", "item")
+    sought = salted_join(pairs.withColumn("set", smaller), contents, ["set"])
     return (
-        pairs.withColumn("set", smaller)
-        .join(contents, "set")
-        .withColumn("set", larger)
-        .join(contents, ["set", "item"], "left_semi")
+        salted_join(sought.withColumn("set", larger), contents, ["set", "item"], "left_semi")
         .groupBy("seeker", "candidate", "seeker_size", "candidate_size")
         .agg(F.expr("count(*) / (seeker_size + candidate_size - count(*)) AS similarity"))
     )

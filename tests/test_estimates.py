@@ -105,3 +105,15 @@ def test_a_crowd_with_one_set_gets_the_least_of_its_twins(strained):
     items = table(strained, "owner string, is_candidate boolean, item string", rows)
     matches = similar_sets(items, 2)
     assert bag(matches) == bag((f"s{n}", f"c00{k}", k + 1, 1.0) for n in range(200) for k in (0, 1))
+
+
+@pytest.mark.parametrize("crowd", [200, 5000])
+def test_a_seeker_in_a_crowd_of_near_twins_gets_its_matches(strained, crowd):
+    common, rare = [f"site{n}" for n in range(20)], [f"rare{n}" for n in range(12)]
+    rows = [(f"c{n}", True, item) for n in range(crowd) for item in (*common, f"own{n}")]
+    rows += [(f"best{n}", True, item) for n in range(5) for item in (*common, *rare, f"own{n}")]
+    rows += [("plain", False, item) for item in common]
+    rows += [("special", False, item) for item in common + rare]
+    items = table(strained, "owner string, is_candidate boolean, item string", rows)
+    found = bag(similar_sets(items, 5).select("owner", "similarity"))
+    assert found == {("plain", 20 / 21): 5, ("special", 32 / 33): 5}
