@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import HOUR, date_of, hour_of_day, to_moment
@@ -43,7 +43,8 @@ def classify_keys(
 
     The verdict is the first that applies: ``shared_number`` for a key that keeps being in two
     places at once, ``fixed_machine`` or ``mobile_machine`` for one that reports day and night,
-    ``automated_traffic`` for one that browses day and night, and else ``person``.
+    ``automated_traffic`` for one that browses day and night, ``too_few_rows`` for one that no rule
+    may judge, and else ``person``. Only the key's own rows count, repeats included.
     """
     starts = flows.where(is_attributable()).select("mdn", to_moment("starttime").alias("moment"))
     hop_km = F.col("hop_km")
@@ -52,9 +53,9 @@ def classify_keys(
         hops(signals, station_geo)
         .rows.groupBy("mdn")
         .agg(
-            F.count(hop_km).alias("hop_count"),
-            F.avg((hop_km > limits.travel_km).cast("int")).alias("travel_share"),
-            F.avg(is_jump.cast("int")).alias("jump_share"),
+            F.sum(F.when(hop_km.isNotNull(), F.col("copies"))).alias("hop_count"),
+            _share_of_hops(hop_km > limits.travel_km).alias("travel_share"),
+            _share_of_hops(is_jump).alias("jump_share"),
         )
     )
     evidence = (
@@ -71,14 +72,21 @@ def classify_keys(
         for feed in ("event", "flow")
     )
     jumps = (F.col("hop_count") >= limits.least_rows) & (F.col("jump_share") >= limits.jump_share)
-    verdict = (
+    flag = (
         F.when(jumps, "shared_number")
         .when(reports_always & (F.col("travel_share") >= limits.travel_share), "mobile_machine")
         .when(reports_always, "fixed_machine")
         .when(browses_always, "automated_traffic")
-        .otherwise("person")
     )
-    return evidence.withColumns({"verdict": verdict, "is_flagged": verdict != "person"})
+    is_judged = F.greatest("event_count", "flow_count") >= limits.least_rows
+    verdict = F.coalesce(flag, F.when(is_judged, "person").otherwise("too_few_rows"))
+    return evidence.withColumns({"verdict": verdict, "is_flagged": flag.isNotNull()})
+
+
+def _share_of_hops(condition: Column) -> Column:
+    """Aggregate over ``hops``, whose rows each stand for some ``copies`` of an event."""
+    weight = F.when(F.isnotnull("hop_km"), F.col("copies"))
+    return F.sum(condition.cast("int") * weight) / F.sum(weight)
 
 
 def _rhythm(moments: DataFrame, feed: str) -> DataFrame:

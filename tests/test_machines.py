@@ -39,7 +39,7 @@ def test_each_kind_of_key_is_told_apart(spark):
     assert {row.mdn: (row.verdict, row.is_flagged) for row in keys.collect()} == {
         "commuter": ("person", False),
         "night worker": ("person", False),
-        "seldom seen": ("person", False),
+        "seldom seen": ("too_few_rows", False),
         "meter": ("fixed_machine", True),
         "meter off the map": ("fixed_machine", True),
         "tracker": ("mobile_machine", True),
@@ -53,3 +53,21 @@ def test_the_sample_fleet_is_flagged_and_nearly_everyone_else_is_not(spark, ware
     keys = {row.mdn: row for row in machine_subscriber_detection(spark, warehouse).collect()}
     assert keys[busiest].verdict == "shared_number"
     assert 1 < sum(row.is_flagged for row in keys.values()) < 0.03 * len(keys)
+
+
+def test_a_key_is_judged_alike_whether_or_not_it_is_hot(spark, strained):
+    shared = [
+        dict(mdn="shared", start_time=time, base_station=["home", "far"][n % 2])
+        for n, time in enumerate(times(5)[:60])
+    ] * 100
+    others = [dict(mdn=str(n % 500), start_time="2016-07-25 12:00:00") for n in range(60_000)]
+    geo = [dict(bsid=name, longitude=east, latitude=30.0) for name, east in LONGITUDES.items()]
+
+    def judged(session, signals):
+        inputs = zip((SIGNALS, FLOWS, STATION_GEO), (signals, [], geo))
+        keys = classify_keys(*(table(session, *rows) for rows in inputs))
+        return keys.where("mdn = 'shared'").collect()
+
+    [alone] = judged(spark, shared)
+    assert (alone.hop_count, alone.jump_share) == (5999, 59 / 5999)
+    assert judged(spark, shared + others) == judged(strained, shared + others) == [alone]
