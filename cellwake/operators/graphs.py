@@ -87,27 +87,27 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             return settled
 
 
-def communities(edges: DataFrame, least_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Divide an undirected graph into groups of high modularity, the same ones in every run.
 
     This is greedy modularity clustering (Clauset, Newman and Moore, 2004) with all merges of a
     level made at once. Every group picks the neighbour that it gains most by joining, and the
-    merged groups are the nodes of the next level, until one adds less than ``least_gain``.
+    merged groups are the nodes of the next level, until a level gains nothing.
     ``edges`` is a stored table that lists both directions and has whole weights. Returns each
     ``node``'s ``community``.
     """
     graph = edges
     modularity, total_weight = _modularity(graph)
     membership = _strengths(graph).select("node", F.col("node").alias("community"))
-    gain = least_gain
-    while total_weight and gain >= least_gain:
+    while total_weight:
         merges = _best_merges(graph, total_weight)
         graph = materialize(_contract(graph, merges))
         improved, _ = _modularity(graph)
-        gain, modularity = improved - modularity, improved
-        if gain > 0:
-            merged = lookup(membership, merges.toDF("community", "merged"), ["community"], "inner")
-            membership = materialize(merged.select("node", F.col("merged").alias("community")))
+        if improved <= modularity:
+            break
+        modularity = improved
+        merged = lookup(membership, merges.toDF("community", "merged"), ["community"], "inner")
+        membership = materialize(merged.select("node", F.col("merged").alias("community")))
     return membership
 
 

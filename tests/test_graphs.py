@@ -13,6 +13,7 @@ from cellwake.operators.graphs import both_directions, communities, pagerank, sp
 from cellwake.operators.nearest import nearest_neighbours
 from cellwake.plans.stations.queries import mobility_zones, station_importance
 from cellwake.plans.stations.sql import DIRECTED_LINKS_SQL, UNDIRECTED_LINKS_SQL
+from cellwake.workspace import materialize
 from tests.support import bag, sql_rows, table
 
 EDGES = "src string, dst string, weight long"
@@ -127,3 +128,13 @@ def test_nearest_neighbours_in_a_crowd_and_across_the_globe(spark, remote_target
     schema = "id int, position struct<longitude: double, latitude: double>"
     seeking, known = (table(spark, schema, enumerate(points)) for points in (seekers, targets))
     assert bag(nearest_neighbours(seeking, known)) == bag(expected)
+
+
+def test_dense_cliques_become_one_zone_each_in_every_run(spark):
+    draw = random.Random(0)
+    cliques = [[f"{name}{n}" for n in range(400)] for name in "abcd"]
+    edges = [(*pair, draw.randint(1, 100)) for nodes in cliques for pair in combinations(nodes, 2)]
+    graph = materialize(both_directions(table(spark, EDGES, edges)))
+    zones = bag(communities(graph))
+    assert groups(zones) == set(map(frozenset, cliques))
+    assert bag(communities(graph.repartition(3))) == zones
