@@ -1,9 +1,11 @@
-"""Behaviour as bags of tokens, the one input form of all supervised models here.
+"""Behaviour as bags of weighted slots, the input of the subscriber and station models.
 
-A bag has a bounded size however active its owner is, and Spark ML hashes it into a sparse vector
-without a vocabulary, so nothing about held-out rows can leak into a model.
+A bag maps slots to ``weights``. Values are hashed into the slots of their family without a
+vocabulary, so a bag has a bounded size however active its owner is, and nothing about held-out
+rows can leak into a model.
 """
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,49 +14,51 @@ from cellwake.functions.times import date_of, hour_of_day, try_moment
 from cellwake.operators.skew import lookup
 from cellwake.plans.mobility.calendar import EVERY_WEEK
 from cellwake.plans.stations.lookup import with_station_category
+from cellwake.sources.schemas import columns
 
+_FAMILIES = ("hour", "address", "place", "content", "site")
 _SLOTS_PER_FAMILY = 4096
-_MOST_REPEATS = 20
+_FULL_WEIGHT = 20.0
 
-
-def observations(rows: DataFrame, key: str, **families: Column) -> DataFrame:
-    """One ``family``, ``slot`` row per row and family. Non-null values are hashed into slots."""
-    slots = (
-        F.struct(F.lit(name).alias("family"), _slot(value).alias("slot"))
-        for name, value in families.items()
-    )
-    return rows.select(key, F.inline(F.array(*slots))).where(F.isnotnull(key))
+STATION_SLOTS = 2 * _SLOTS_PER_FAMILY
+SUBSCRIBER_SLOTS = len(_FAMILIES) * _SLOTS_PER_FAMILY
 
 
-def token_bags(observed: DataFrame, key: str) -> DataFrame:
-    """Each key's ``tokens``. A slot repeats with the square root of its share of its family.
+def weighted_bags(rows: DataFrame, key: str, **families: Column) -> DataFrame:
+    """Each key's ``weights``. A slot weighs the square root of its share of its family.
 
     Shares make heavy and light users comparable, and the root keeps one favourite from drowning
-    everything else. A key with only null values gets an empty bag.
+    everything else. No slot is too rare to count. A key with only null values gets an empty bag.
     """
-    counts = observed.groupBy(key, "family", "slot").agg(F.count("slot").alias("count"))
-    share = F.try_divide("count", F.sum("count").over(Window.partitionBy(key, "family")))
-    repeats = F.round(_MOST_REPEATS * F.sqrt(share)).cast("int")
-    tokens = F.array_repeat(F.concat_ws(":", "family", "slot"), repeats)
-    return (
-        counts.repartition(key)
-        .withColumn("tokens", tokens)
-        .groupBy(key)
-        .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    )
+    slots = F.explode(F.array(*(_slot(name, value) for name, value in families.items())))
+    counts = rows.where(F.isnotnull(key)).select(key, slots.alias("slot")).groupBy(key, "slot")
+    family = Window.partitionBy(key, F.floor(F.col("slot") / _SLOTS_PER_FAMILY))
+    weight = _FULL_WEIGHT * F.sqrt(F.col("count") / F.sum("count").over(family))
+    return _bags(counts.count().repartition(key).withColumn("weight", weight), key)
 
 
-def subscriber_tokens(signals: DataFrame, flows: DataFrame, stations: DataFrame) -> DataFrame:
+def as_vector(slots: int) -> Column:
+    """A row's ``weights`` as a sparse vector.
+
+    No built-in function makes one, but Spark parses a vector's stored form from JSON.
+    """
+    entries = F.array_sort(F.map_entries("weights"))
+    parts = {"type": 0, "size": slots, "indices": entries["key"], "values": entries["value"]}
+    stored = F.struct(*(F.lit(value).alias(name) for name, value in parts.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("v"))), columns(v=VectorUDT()))["v"]
+
+
+def subscriber_bags(signals: DataFrame, flows: DataFrame, stations: DataFrame) -> DataFrame:
     """For every subscriber in ``signals``: where and when they are seen, and what they browse."""
     events = with_station_category(_with_clock(signals), stations)
-    whereabouts = observations(
+    whereabouts = weighted_bags(
         events, "mdn", place=_on_day_type(F.col("bs_cat_seq")), hour=_on_day_type(F.col("hour"))
     )
-    interests = observations(flows, "mdn", content=non_empty("url_type"), site=non_empty("site"))
-    return _joined_bags(token_bags(whereabouts, "mdn"), token_bags(interests, "mdn"), "mdn")
+    interests = weighted_bags(flows, "mdn", content=non_empty("url_type"), site=non_empty("site"))
+    return _joined_bags(whereabouts, interests, "mdn")
 
 
-def station_tokens(
+def station_bags(
     ids: DataFrame, station_geo: DataFrame, station_addr: DataFrame, signals: DataFrame
 ) -> DataFrame:
     """For every ``bs_id`` in ``ids``: the character pairs of its addresses, and its daily rhythm.
@@ -63,20 +67,17 @@ def station_tokens(
     """
     pairs = F.regexp_extract_all("bs_addr", F.lit(r"(?=(\p{L}{2}))"), 1)
     wording = station_addr.select("bs_seq", F.explode(pairs).alias("pair"))
-    slots = F.collect_set(_slot(F.col("pair"))).alias("slots")
+    slots = F.collect_set(_slot("address", F.col("pair"))).alias("slots")
     sites = station_geo.select(F.col("bsid").alias("bs_id"), "bs_seq").distinct()
     # A pair counts in full once it occurs, however often and in however many addresses.
-    present = F.collect_set(F.concat(F.lit("address:"), "slot"))
-    addresses = (
+    present = (
         lookup(sites, wording.groupBy("bs_seq").agg(slots), ["bs_seq"], "inner")
-        .select("bs_id", F.explode("slots").alias("slot"))
-        .groupBy("bs_id")
-        .agg(F.flatten(F.array_repeat(present, _MOST_REPEATS)).alias("tokens"))
+        .select("bs_id", F.explode("slots").alias("slot"), F.lit(_FULL_WEIGHT).alias("weight"))
+        .distinct()
     )
     events = _with_clock(signals).withColumnRenamed("base_station", "bs_id")
-    rhythms = token_bags(observations(events, "bs_id", hour=_on_day_type(F.col("hour"))), "bs_id")
-    empty = ids.withColumn("tokens", F.array().cast("array<string>"))
-    return _joined_bags(_joined_bags(empty, addresses, "bs_id"), rhythms, "bs_id")
+    rhythms = weighted_bags(events, "bs_id", hour=_on_day_type(F.col("hour")))
+    return _joined_bags(_bags(ids.join(present, "bs_id", "left"), "bs_id"), rhythms, "bs_id")
 
 
 def url_tokens(url: Column) -> Column:
@@ -87,8 +88,14 @@ def url_tokens(url: Column) -> Column:
     return F.array_union(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.array(domain))
 
 
-def _slot(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(_SLOTS_PER_FAMILY)))
+def _slot(family: str, value: Column) -> Column:
+    first = _FAMILIES.index(family) * _SLOTS_PER_FAMILY
+    return F.when(value.isNotNull(), first + F.pmod(F.hash(value), F.lit(_SLOTS_PER_FAMILY)))
+
+
+def _bags(slots: DataFrame, key: str) -> DataFrame:
+    entries = F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "weight")))
+    return slots.groupBy(key).agg(F.map_from_entries(entries).alias("weights"))
 
 
 def _with_clock(signals: DataFrame) -> DataFrame:
@@ -102,5 +109,5 @@ def _on_day_type(value: Column) -> Column:
 
 
 def _joined_bags(main: DataFrame, extra: DataFrame, key: str) -> DataFrame:
-    both = main.join(extra.withColumnRenamed("tokens", "extra"), key, "left")
-    return both.select(key, F.concat("tokens", F.coalesce("extra", F.array())).alias("tokens"))
+    both = main.join(extra.withColumnRenamed("weights", "extra"), key, "left")
+    return both.select(key, F.expr("ifnull(map_concat(weights, extra), weights) AS weights"))

@@ -1,10 +1,10 @@
 """Supervised models.
 
-Each job takes rows with ``tokens``, stores its model in a new ``folder`` and returns the stored
-guesses, which keep the ``truth`` where it is known.
+Each job stores its model in a new ``folder`` and returns the stored guesses, which keep the
+``truth`` where it is known. Subscribers and stations come described by their ``weights``.
 """
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import heaviest
 from cellwake.functions.text import non_empty
-from cellwake.plans.models.features import url_tokens
+from cellwake.plans.models.features import STATION_SLOTS, SUBSCRIBER_SLOTS, as_vector, url_tokens
 from cellwake.plans.models.training import ANSWER, ModelFolder, split_name
 from cellwake.plans.stations.lookup import station_categories
 from cellwake.plans.subscribers.labels import demographics
@@ -23,7 +23,7 @@ from cellwake.plans.subscribers.labels import demographics
 MALE, FEMALE = "男", "女"
 YOUNGEST_BAND, OLDEST_BAND = 1, 7
 
-# All tokens are on one scale. Standardising them would let the rarest ones escape the penalty.
+# All weights are on one scale. Standardising them would let the rarest ones escape the penalty.
 _RIDGE = {"regParam": 0.5, "standardization": False, "maxIter": 30}
 
 
@@ -31,7 +31,7 @@ def guess_gender(subscribers: DataFrame, labels: DataFrame, folder: str) -> Data
     """Each subscriber's ``p_female`` and ``predicted_gender``, by logistic regression."""
     gender = F.col("gender")
     is_female = F.when(gender.isin(MALE, FEMALE), (gender == FEMALE).cast("double"))
-    pipeline = _on_hashed_tokens(LogisticRegression(labelCol=ANSWER, family="binomial", **_RIDGE))
+    pipeline = Pipeline(stages=[LogisticRegression(labelCol=ANSWER, family="binomial", **_RIDGE)])
     stored = ModelFolder(folder)
     scored = stored.fit_and_score(pipeline, _labelled(subscribers, labels, is_female))
 
@@ -52,7 +52,7 @@ def guess_age_band(subscribers: DataFrame, labels: DataFrame, folder: str) -> Da
     """Each subscriber's ``predicted_band``. Bands are ordered, so this is a rounded regression."""
     band = F.col("age_band")
     known_band = F.when(band.between(YOUNGEST_BAND, OLDEST_BAND), band)
-    pipeline = _on_hashed_tokens(LinearRegression(labelCol=ANSWER, **_RIDGE))
+    pipeline = Pipeline(stages=[LinearRegression(labelCol=ANSWER, **_RIDGE)])
     stored = ModelFolder(folder)
     scored = stored.fit_and_score(pipeline, _labelled(subscribers, labels, known_band))
 
@@ -72,8 +72,9 @@ def guess_station_category(described: DataFrame, stations: DataFrame, folder: st
     """
     examples = described.join(station_categories(stations).toDF("bs_id", "truth"), "bs_id", "left")
     examples = examples.withColumn("split_name", split_name(F.col("truth"), F.col("bs_id")))
+    examples = examples.withColumn("features", as_vector(STATION_SLOTS)).drop("weights")
     learner = LogisticRegression(family="multinomial", **_RIDGE)
-    return _guess_class(examples, learner, 2**12, "predicted_cat_seq", folder)
+    return _guess_class(examples, [learner], "predicted_cat_seq", folder)
 
 
 def guess_url_type(flows: DataFrame, folder: str) -> DataFrame:
@@ -94,34 +95,33 @@ def guess_url_type(flows: DataFrame, folder: str) -> DataFrame:
         .withColumn("split_name", split_name(F.col("truth"), F.md5(url)))
         .withColumn("tokens", url_tokens(url))
     )
-    return _guess_class(examples, NaiveBayes(smoothing=0.1), 2**15, "predicted_type", folder)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**15)
+    return _guess_class(examples, [hashing, NaiveBayes(smoothing=0.1)], "predicted_type", folder)
 
 
 def _guess_class(
-    examples: DataFrame, learner: Estimator, features: int, predicted: str, folder: str
+    examples: DataFrame, stages: list[Estimator | Transformer], predicted: str, folder: str
 ) -> DataFrame:
     indexer = StringIndexer(inputCol=ANSWER, outputCol="label")
     stored = ModelFolder(folder)
-    scored = stored.fit_and_score(_on_hashed_tokens(indexer, learner, features=features), examples)
+    scored = stored.fit_and_score(Pipeline(stages=[indexer, *stages]), examples)
 
-    _, fitted_indexer, _ = stored.model.stages
-    name = F.lit(fitted_indexer.labels)[F.col("prediction").cast("int")]
+    name = F.lit(stored.model.stages[0].labels)[F.col("prediction").cast("int")]
     choice = name.cast(examples.schema["truth"].dataType).alias(predicted)
-    guesses = stored.keep("guesses", scored.select(*examples.columns, choice).drop("tokens"))
+    guesses = scored.select(*examples.columns, choice).drop("tokens", "features")
+    guesses = stored.keep("guesses", guesses)
     stored.report(guesses, accuracy=_share(F.col(predicted) == F.col("truth")))
     return guesses
 
 
 def _labelled(subscribers: DataFrame, labels: DataFrame, truth: Column) -> DataFrame:
     return subscribers.join(demographics(labels), "mdn", "left").select(
-        "mdn", "tokens", truth.alias("truth"), split_name(truth, F.col("mdn")).alias("split_name")
+        "mdn",
+        as_vector(SUBSCRIBER_SLOTS).alias("features"),
+        truth.alias("truth"),
+        split_name(truth, F.col("mdn")).alias("split_name"),
     )
 
 
-def _on_hashed_tokens(*stages: Estimator, features: int = 2**15) -> Pipeline:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
-    return Pipeline(stages=[hashing, *stages])
-
-
 def _share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))

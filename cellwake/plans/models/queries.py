@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.plans.models import guesses
 from cellwake.plans.models.clusters import segment_subscribers
-from cellwake.plans.models.features import station_tokens, subscriber_tokens
+from cellwake.plans.models.features import station_bags, subscriber_bags
+from cellwake.plans.models.forecast import forecast_visitors
 from cellwake.sources.schemas import read_all_signals, read_table, read_tables
 from cellwake.workspace import scratch_folder
 
@@ -23,7 +24,7 @@ def age_band_guess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _subscribers_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     flows, stations, labels = read_tables(spark, data_dir, "flows", "stations", "subscriber_labels")
-    return subscriber_tokens(read_all_signals(spark, data_dir), flows, stations), labels
+    return subscriber_bags(read_all_signals(spark, data_dir), flows, stations), labels
 
 
 def station_category_guess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def station_category_guess(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "stations", "station_geo", "station_addr", "signals"
     )
     ids = stations.select("bs_id").union(geo.select("bsid")).dropna().distinct()
-    described = station_tokens(ids, geo, addresses, signals)
+    described = station_bags(ids, geo, addresses, signals)
     folder = scratch_folder(spark, "station-model")
     return guesses.guess_station_category(described, stations, folder).drop("truth")
 
@@ -48,3 +49,11 @@ def mobility_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster subscribers into eight segments by the kinds of place where they are seen."""
     inputs = read_tables(spark, data_dir, "signals", "stations")
     return segment_subscribers(*inputs, scratch_folder(spark, "segments"))
+
+
+def station_visitor_forecast(
+    spark: SparkSession, data_dir: str, first_day: str = "2016-07-28"
+) -> DataFrame:
+    """Forecast each station's hourly visitors for four days, from the events before them."""
+    signals = read_table(spark, data_dir, "signals")
+    return forecast_visitors(signals, first_day, scratch_folder(spark, "visitor-model"))

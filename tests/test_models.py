@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cellwake.plans.models import guesses, queries
 from cellwake.plans.models.clusters import segment_subscribers
-from cellwake.plans.sql import ALL_SIGNALS, DEMOGRAPHICS, STATION_CATEGORIES
+from cellwake.plans.models.features import SUBSCRIBER_SLOTS, as_vector, weighted_bags
+from cellwake.plans.models.forecast import forecast_visitors
+from cellwake.plans.sql import ALL_SIGNALS, DEMOGRAPHICS, LOCATED_EVENTS, STATION_CATEGORIES
 from cellwake.sources.schemas import SIGNALS, STATIONS, SUBSCRIBER_LABELS
 from tests.support import bag, run_sql, sql_rows, table
 
@@ -96,8 +98,8 @@ def test_changing_held_out_labels_changes_no_prediction(spark, tmp_path, guess):
     by_station = guess is guesses.guess_station_category
     described = table(
         spark,
-        f"{'bs_id' if by_station else 'mdn'} string, tokens array<string>",
-        [(key, [f"kind{n % 2}"] * 20) for n, key in enumerate(keys)] + [("unseen", [])],
+        f"{'bs_id' if by_station else 'mdn'} string, weights map<int, double>",
+        [(key, {n % 2: 20.0}) for n, key in enumerate(keys)] + [("unseen", {})],
     )
 
     def run(flip):
@@ -121,7 +123,7 @@ def test_changing_held_out_labels_changes_no_prediction(spark, tmp_path, guess):
 
 
 def test_a_model_needs_training_rows(spark, tmp_path):
-    described = table(spark, "mdn string, tokens array<string>", [("a", [])])
+    described = table(spark, "mdn string, weights map<int, double>", [("a", {})])
     with pytest.raises(ValueError, match="no labelled rows"):
         guesses.guess_gender(described, table(spark, SUBSCRIBER_LABELS, []), str(tmp_path))
 
@@ -151,3 +153,46 @@ def test_equal_vectors_share_a_segment_whose_mean_is_stored(spark, tmp_path):
     assert sorted(Counter(row.segment for row in result.collect()).values()) == [1, 2]
     summary = spark.read.parquet(str(tmp_path)).drop("segment").orderBy(F.col("size"))
     assert list(map(tuple, summary.collect())) == [(1, [3, 15], [1, 0]), (2, [3, 15], [0.5, 0.5])]
+
+
+def test_no_site_is_too_rare_to_be_a_feature(spark):
+    flows = spark.range(200_000).withColumn("mdn", F.lit("crawler"))
+    bags = weighted_bags(flows, "mdn", site=F.col("id"))
+    vector = bags.select(as_vector(SUBSCRIBER_SLOTS)).first()[0]
+    assert vector.numNonzeros() == 4096 and vector.norm(2) == pytest.approx(20)
+
+
+def test_the_forecast_beats_last_week_and_the_plain_mean(spark, large_warehouse):
+    hourly = f"""SELECT base_station, date_trunc('hour', ts) AS hour, count(DISTINCT mdn) AS seen
+        FROM {LOCATED_EVENTS} GROUP BY ALL"""
+    seen = run_sql(hourly, large_warehouse).to_pandas().set_index(["base_station", "hour"]).seen
+    result = queries.station_visitor_forecast(spark, large_warehouse).toArrow().to_pandas()
+
+    def visitors(hours_earlier):
+        hour = pd.to_datetime(result.hour_start) - pd.Timedelta(hours=hours_earlier)
+        return seen.reindex(pd.MultiIndex.from_arrays([result.base_station, hour]), fill_value=0)
+
+    def error(guess):
+        return ((guess.to_numpy() - result.actual_visitors) ** 2).sum()
+
+    past = seen[seen.index.get_level_values("hour") < "2016-07-28"].groupby("base_station").sum()
+    assert len(result) == len(set(zip(result.base_station, result.hour_start))) == 96 * len(past)
+    assert error(visitors(0)) == 0 and (result.predicted_visitors >= 0).all()
+    assert error(result.predicted_visitors) <= 0.75 * error(visitors(168))
+    assert error(result.predicted_visitors) <= 0.85 * error(result.base_station.map(past / 240))
+
+
+def test_events_from_the_cutoff_on_change_no_forecast(spark, tmp_path):
+    def events(days, people):
+        times = [f"2016-07-{day} {hour:02}:30:00" for day in days for hour in (0, 9, 23)]
+        return [dict(mdn=mdn, start_time=at, base_station="A") for at in times for mdn in people]
+
+    def forecast(name, later):
+        signals = table(spark, SIGNALS, events(range(18, 28), "ab") + later)
+        rows = forecast_visitors(signals, "2016-07-28", f"{tmp_path}/{name}", hours=24)
+        return rows.orderBy("hour_start").toPandas()
+
+    quiet, busy = forecast("quiet", []), forecast("busy", events([28, 29], "abcdefg"))
+    assert (quiet.actual_visitors[9], busy.actual_visitors[9]) == (0, 7)
+    np.testing.assert_allclose(quiet.predicted_visitors, busy.predicted_visitors, atol=1e-6)
+    np.testing.assert_allclose(quiet.predicted_visitors[8:11], [0, 2, 0], atol=0.01)
