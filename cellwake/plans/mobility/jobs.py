@@ -7,13 +7,20 @@ from cellwake.functions.times import is_valid_time
 from cellwake.operators.skew import thin_out
 from cellwake.plans.ingest.loads import load_files
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
-from cellwake.plans.mobility.events import TRACK
+from cellwake.plans.mobility.digests import DIGESTS, digest_days, profiles_from_digests
+from cellwake.plans.mobility.events import TRACK, is_event
 from cellwake.plans.mobility.profile import FEATURES, PROFILES, profiles
 from cellwake.sources import delimited
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, with_keys
-from cellwake.sources.schemas import TEXT, columns
-from cellwake.sources.targets import Target
-from cellwake.workspace import materialize
+from cellwake.sources.incremental import (
+    ChangeTable,
+    DeliveryLog,
+    MergeTable,
+    by_day,
+    with_keys,
+    without_keys,
+)
+from cellwake.sources.targets import Target, conform_by_name
+from cellwake.workspace import materialize, reusing_scratch
 
 
 def build_profile_table(
@@ -47,17 +54,25 @@ def profile_signal_files(
     calendar: Calendar = STUDY_DAYS,
     layout: delimited.Layout = delimited.SIGNALS,
 ) -> None:
-    """Load a folder of signalling files into ``events`` and profile that table into ``target``."""
+    """Load a folder of signalling files into ``events`` and profile that whole table.
+
+    ``target`` and ``bad_times`` follow from the event table, so each run replaces them.
+    """
     load_files(spark, folder, layout, events, rejects)
-    build_profile_table(events.read(), stations, categories, calendar, target, bad_times)
+    signals = events.read()
+    result = profiles(signals, stations, categories, calendar)
+    invalid = signals.where(~is_valid_time("start_time"))
+    bad_times.replace(conform_by_name(invalid, bad_times.schema))
+    target.replace(conform_by_name(result, target.schema))
 
 
 class ProfileStore:
     """A profile table that follows new and late signalling, with the events behind it.
 
-    A late event can change every move, gap and carried category after it, so a delivery's
-    subscribers are profiled again from their whole history. Other subscribers' rows stay as they
-    are, and after a small delivery their events are not even shuffled.
+    Events are kept by day, and each subscriber's day is condensed into a digest that depends on no
+    other day. A delivery opens the events of its own days only. Its subscribers are then profiled
+    again from their digests, which carries a late event's category on into later days, and only
+    their profiles are written.
     """
 
     def __init__(
@@ -69,44 +84,45 @@ class ProfileStore:
         calendar: Calendar = STUDY_DAYS,
     ):
         self.folder = folder
-        self._dimensions = stations, categories, calendar
-        self._events = DeliveryLog(spark, f"{folder}/events", TRACK)
-        stored = columns(PROFILES, inserted_by=TEXT, changed_by=TEXT)
-        self._table = MergeTable(spark, f"{folder}/profiles", stored, ["mdn"], by_bucket("mdn"))
+        self._stations, self._categories, self._calendar = stations, categories, calendar
+        self._events = DeliveryLog(spark, f"{folder}/events", TRACK, by_day("start_time"))
+        self._digests = MergeTable(
+            spark, f"{folder}/digests", DIGESTS, ["mdn", "day_str", "event_no"], by_day("day_str")
+        )
+        latest = {name: F.max_by(name, "delivery_no") for name in FEATURES}
+        self._profiles = ChangeTable(spark, f"{folder}/profiles", PROFILES, ["mdn"], latest)
 
+    @reusing_scratch
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Merge a delivery of signalling rows in, unless one of that name already was."""
-        if not self._table.needs(delivery):
+        if not self._profiles.needs(delivery):
             return
-        self._events.add(delivery, signals.select(*TRACK.names))
-        new = self._events.rows_of(delivery)
-        touched = materialize(new.select("mdn").distinct())
-        earlier = thin_out(self._events.read(without=delivery), touched, ["mdn"])
-        fresh = with_keys(profiles(earlier.unionByName(new), *self._dimensions), touched, ["mdn"])
-        buckets = self._table.partitioning.touched_by(touched)
-        self._table.rewrite(delivery, buckets, _overlay(self._table.read(buckets), fresh, delivery))
+        touched = materialize(signals.select("mdn").distinct())
+        if self._digests.needs(delivery):
+            self._events.add(delivery, signals.where(is_event()).select(*TRACK.names))
+            self._digest(delivery)
+        history = thin_out(self._digests.read(), touched, ["mdn"])
+        fresh = profiles_from_digests(history, touched, self._categories, self._calendar)
+        self._profiles.add(delivery, with_keys(fresh, touched, ["mdn"]))
 
     def read(self) -> DataFrame:
         """The current profiles."""
-        return self._table.read().select(*PROFILES.names)
-
-    def read_changes(self, delivery: str) -> DataFrame:
-        """The profiles, each with the ``change_kind`` that the latest ``delivery`` caused."""
-        kind = (
-            F.when(F.col("inserted_by") == delivery, "inserted")
-            .when(F.col("changed_by") == delivery, "updated")
-            .otherwise("unchanged")
-        )
-        return self._table.read().select(*PROFILES.names, kind.alias("change_kind"))
-
-
-def _overlay(stored: DataFrame, fresh: DataFrame, delivery: str) -> DataFrame:
-    old = stored.withColumn("old", F.struct(*FEATURES)).drop(*FEATURES)
-    new = fresh.select(F.col("mdn").alias("new_mdn"), F.struct(*FEATURES).alias("new"))
-    differs = F.isnotnull("new") & ~F.col("new").eqNullSafe(F.col("old"))
-    return old.join(new, F.col("mdn").eqNullSafe(F.col("new_mdn")), "full").select(
-        F.coalesce("mdn", "new_mdn").alias("mdn"),
-        *(F.coalesce("new", "old")[name].alias(name) for name in FEATURES),
-        F.coalesce("inserted_by", F.lit(delivery)).alias("inserted_by"),
-        F.when(differs, delivery).otherwise(F.col("changed_by")).alias("changed_by"),
-    )
+        return self._profiles.read()
+
+    def read_changes(self) -> DataFrame:
+        """The profiles, each with the ``change_kind`` that the latest delivery caused."""
+        features = F.struct(*FEATURES)
+        old = self._profiles.read(before_latest=True).select("mdn", features).toDF("key", "old")
+        kind = F.when(F.isnull("old"), "inserted").when(F.col("old") != features, "updated")
+        both = self.read().join(old, F.expr("mdn <=> key"), "left")
+        return both.select(*PROFILES.names, kind.otherwise("unchanged").alias("change_kind"))
+
+    def _digest(self, delivery: str) -> None:
+        """Condense again the subscriber days on which a stored delivery has events."""
+        day, days = ["mdn", "day_str"], self._events.partitions_of(delivery)
+        new = self._events.rows_of(delivery).withColumn(*self._events.partitioning)
+        events = self._events.read(days).withColumn(*self._events.partitioning)
+        affected = thin_out(events, new.select(*day).distinct(), day)
+        fresh = materialize(digest_days(affected, self._stations, self._categories))
+        others = without_keys(self._digests.read(days), fresh, day)
+        self._digests.rewrite(delivery, days, others.unionByName(fresh))

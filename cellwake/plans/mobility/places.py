@@ -45,6 +45,12 @@ def carry_categories(
     )
 
 
+def with_own_category(events: DataFrame, stations: DataFrame, name: str) -> DataFrame:
+    """Add the category that each event's own station gives it; null where it must be carried."""
+    own = F.when(F.col("match_kind") != "none", default_category("bs_cat_seq"))
+    return match_stations(events, stations).select(*events.columns, own.alias(name))
+
+
 def place_signals(signals: DataFrame, stations: DataFrame) -> Timeline:
     """``carry_categories`` for a signalling table."""
     events = valid_events(signals, "base_station", "sector")
@@ -57,15 +63,19 @@ def carry_weights(placed: Timeline, categories: DataFrame) -> Timeline:
     It is 0 for a defaulted event. A category without a row in ``categories`` keeps the weight
     of the event before, which is null at first. A weight stored as null is carried like any other.
     """
-    no_weight = F.struct(F.lit(0).cast("long").alias("bs_weight_mul"))
-    own_weight = F.when(F.col("is_defaulted"), no_weight).otherwise(F.col("listed_weight"))
     return (
         placed.left_join(category_weights(categories), "bs_cat_seq")
-        .running(weight=Latest(F.when(F.isnotnull("moment"), own_weight)))
+        .running(weight=Latest(F.when(F.isnotnull("moment"), own_weight(F.col("is_defaulted")))))
         .with_columns(bs_weight_mul=F.col("weight.bs_weight_mul"))
     )
 
 
+def own_weight(is_defaulted: Column) -> Column:
+    """A struct of the weight that an event sets, given its ``listed_weight``, or null."""
+    no_weight = F.struct(F.lit(0).cast("long").alias("bs_weight_mul"))
+    return F.when(is_defaulted, no_weight).otherwise(F.col("listed_weight"))
+
+
 def category_weights(categories: DataFrame) -> DataFrame:
     """Each category's ``listed_weight``, marked for broadcast if a count shows that they are few.
 

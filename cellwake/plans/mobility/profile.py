@@ -80,12 +80,13 @@ def weekly_profiles(
     return weeks.withColumn("week_start", F.col("week_start").cast("string"))
 
 
+def reduce_to_profiles(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+    """The profiles of events that already have their moves, dwell, category and weight."""
+    return _pivot_day_types(_category_totals(_category_days(events, keys, calendar), keys), keys)
+
+
 def _summarise(events: Timeline, calendar: Calendar) -> DataFrame:
-    return events.per_key(
-        lambda rows: rows.transform(_category_days, events.keys, calendar)
-        .transform(_category_totals, events.keys)
-        .transform(_pivot_day_types, events.keys)
-    )
+    return events.per_key(lambda rows: reduce_to_profiles(rows, events.keys, calendar))
 
 
 def _category_days(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:

@@ -1,11 +1,13 @@
 """Parquet tables that are kept current one delivery at a time.
 
 A delivery is any batch of new rows with a name, such as a load or a streaming micro-batch.
-Applying it again, or after a stop half-way, gives the same table as applying it once. The tables
-are ordinary partitioned Parquet folders that any reader can use. Each takes one writer at a time.
+Applying it again, or after a stop half-way, gives the same table as applying it once. All but
+``ChangeTable`` are ordinary partitioned Parquet folders that any reader can use. Each takes one
+writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -15,14 +17,14 @@ from pyspark.sql.types import StructType
 
 from cellwake.functions.times import date_of, day_key
 from cellwake.sources.files import Files
-from cellwake.sources.schemas import TEXT, columns
-from cellwake.sources.targets import FolderTable, Partition
+from cellwake.sources.schemas import INT, TEXT, columns
+from cellwake.sources.targets import FolderTable, Partition, Target
 
 
 class Partitioning(NamedTuple):
     """A table's partition column and how it follows from a row.
 
-    The values must be few: days of the calendar, or a fixed number of buckets.
+    The values must be few, such as the days of the calendar.
     """
 
     name: str
@@ -47,11 +49,6 @@ def by_date_of(moment: str) -> Partitioning:
     return Partitioning("day_str", date_of(F.col(moment)).cast("string"))
 
 
-def by_bucket(key: str, buckets: int = 8) -> Partitioning:
-    """Partition by a hash of ``key``. A large bucket is still written by many tasks."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
-
-
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, null being a value like any other."""
     return _match_keys(rows, others, keys, "left_semi")
@@ -146,6 +143,11 @@ class MergeTable:
         """The partitions that the table has so far."""
         return self._table.partitions()
 
+    def partitions_of(self, delivery: str) -> list[Partition]:
+        """The partitions that an applied delivery rewrote."""
+        listing = self._files.read_text(f"{self._applied}/{_marker(delivery)}")
+        return [(value,) for value in listing.splitlines()]
+
     def needs(self, delivery: str) -> bool:
         """Complete any interrupted merge, then tell whether ``delivery`` is still to be applied."""
         for marker in self._files.names(self._pending):
@@ -198,5 +200,91 @@ class MergeTable:
         self._files.rename(f"{self._pending}/{marker}", f"{self._applied}/{marker}")
 
 
+class ChangeTable:
+    """A keyed table whose deliveries touch keys all over it, and so are stored as changes.
+
+    A delivery writes one run with a row per key that it has. ``combine`` reduces the rows of any
+    runs to one per key; each has the ``delivery_no`` of its last change. Every eighth run of a
+    level is written combined with the seven before it as one run of the next level, so the number
+    of runs to read, and of times a row is written, grows only with the logarithm of the deliveries.
+
+    Which runs count follows from the number of deliveries alone, like the digits of a counter. A
+    new run goes to a folder that does not count yet, and one marker file then makes it count.
+    """
+
+    _RUNS_PER_LEVEL = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        combine: Mapping[str, Column],
+    ):
+        self.schema = schema
+        self._keys = list(keys)
+        self._combine = [value.alias(name) for name, value in combine.items()]
+        self._runs = FolderTable(spark, path, columns(schema, delivery_no=INT, run=TEXT), ["run"])
+        self._applied = f"{self._runs.path}/_applied"
+        self._files = Files(spark)
+
+    def needs(self, delivery: str) -> bool:
+        """Whether ``delivery`` is still to be added."""
+        return not self._files.exists(f"{self._applied}/{_marker(delivery)}")
+
+    def add(self, delivery: str, changes: DataFrame) -> None:
+        """Store any number of changes per key, unless a delivery of that name already was."""
+        if not self.needs(delivery):
+            return
+        number = self._deliveries() + 1
+        before, after = self._counting_runs(number - 1), self._counting_runs(number)
+        [(run,)] = after - before
+        rows = changes.select(*self.schema.names).withColumn("delivery_no", F.lit(number))
+        rows = rows.unionByName(self._runs.read_partitions(before - after).drop("run"))
+        self._runs.replace_partitions(self._combined(rows).withColumn("run", F.lit(run)), [(run,)])
+        self._files.write_text(f"{self._applied}/{_marker(delivery)}", "")
+
+    def read(self, before_latest: bool = False) -> DataFrame:
+        """One row per key. Until a new delivery begins, the state before the latest is kept too."""
+        runs = self._counting_runs(self._deliveries() - before_latest)
+        return self._combined(self._runs.read_partitions(runs)).select(*self.schema.names)
+
+    def _deliveries(self) -> int:
+        return len(self._files.names(self._applied))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        latest = F.max("delivery_no").alias("delivery_no")
+        return rows.groupBy(*self._keys).agg(*self._combine, latest)
+
+    def _counting_runs(self, deliveries: int) -> set[Partition]:
+        runs, level = set(), 0
+        while deliveries > 0:
+            deliveries, digit = divmod(deliveries, self._RUNS_PER_LEVEL)
+            runs |= {(f"{level}-{slot}",) for slot in range(digit)}
+            level += 1
+        return runs
+
+
+def revise(target: Target, staging: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by a ``change`` of itself, in such a way that a stop cannot lose it.
+
+    The new rows wait in the ``staging`` folder, which must be the same for every run on this
+    table. A run first publishes whatever a stopped one left pending there.
+    """
+    files, pending = Files(target.spark), f"{staging}/pending"
+
+    def publish() -> None:
+        target.replace(FolderTable.existing(target.spark, f"{staging}/rows").read())
+        files.rename(pending, f"{staging}/published/{uuid.uuid4().hex}")
+
+    if files.exists(pending):
+        publish()
+    staged = FolderTable(target.spark, f"{staging}/rows", target.schema)
+    staged.replace(change(target.read()).select(*target.schema.names))
+    files.write_text(pending, "")
+    publish()
+
+
 def _marker(delivery: str) -> str:
     return f"delivery-{quote(delivery, safe='')}"

@@ -61,6 +61,8 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 class Target(ABC):
     """A table that owns its schema: what is written is made to fit the table."""
 
+    spark: SparkSession
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands."""

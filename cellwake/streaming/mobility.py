@@ -15,9 +15,10 @@ from cellwake.plans.mobility.events import (
     is_event,
     valid_events,
 )
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_date_of, by_day
+from cellwake.sources.incremental import DeliveryLog, MergeTable, by_date_of, by_day, without_keys
 from cellwake.sources.schemas import BIGINT, TEXT, columns
-from cellwake.sources.targets import FolderTable, Partition
+from cellwake.sources.targets import FolderTable
+from cellwake.workspace import materialize, reusing_scratch
 
 
 class DailyMoves:
@@ -37,6 +38,7 @@ class DailyMoves:
         schema = columns(self._DAY, **measures)
         self._days = MergeTable(spark, f"{folder}/days", schema, self._DAY.names, by_day("day_str"))
 
+    @reusing_scratch
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Revise the subscriber days that a batch of signalling rows falls on."""
         if not self._days.needs(delivery):
@@ -60,8 +62,9 @@ class PresenceSessions:
     """Periods in which a subscriber is on the network, split by silences over ``max_gap`` seconds.
 
     Events are not kept. A session is stored as one interval per station, and a batch's events
-    merge with those intervals as further, instantaneous ones. Sessions are filed under the day on
-    which they end, so a batch never reads the days that were over before its earliest event.
+    merge with those intervals as further, instantaneous ones. Only the sessions that an event of
+    their own subscriber comes near are put together again. Sessions are filed under the day on
+    which they end, and only days on which one changes are written.
     """
 
     _VISITS = columns(mdn=TEXT, moment=BIGINT, end_moment=BIGINT, base_station=TEXT, events=BIGINT)
@@ -79,21 +82,22 @@ class PresenceSessions:
         stored = columns(self._SESSIONS, day_str=TEXT)
         self._sessions = FolderTable(spark, f"{folder}/sessions", stored, ["day_str"])
 
+    @reusing_scratch
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Open, extend and join sessions with a batch of signalling rows."""
-        events = valid_events(signals, "base_station")
-        first_day = events.agg(date_of(F.min("moment") - self._max_gap).cast("string")).first()[0]
-        if first_day is None:
-            return
         if self._visits.needs(delivery):
-            days = self._days_from(first_day)
+            events = materialize(valid_events(signals, "base_station"))
+            reopened = materialize(self._visits_near(events))
             instants = events.withColumns({"end_moment": F.col("moment"), "events": F.lit(1)})
-            intervals = self._visits.read(days).unionByName(instants)
+            intervals = reopened.unionByName(instants)
             hot = busy_subscribers(intervals)
             merged = assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
-            self._visits.rewrite(delivery, days, merged.per_key(self._per_station))
+            merged = materialize(merged.per_key(self._per_station))
+            days = self._visits.partitioning.touched_by(reopened.unionByName(merged))
+            others = without_keys(self._visits.read(days), reopened, self._visits.keys)
+            self._visits.rewrite(delivery, days, others.unionByName(merged))
         # Sessions follow from the visits alone, so writing them again after a stop does no harm.
-        days = self._days_from(first_day)
+        days = self._visits.partitions_of(delivery)
         sessions = self._per_session(self._visits.read(days)).withColumn(*by_day("last_time"))
         self._sessions.replace_partitions(sessions, listed=days)
 
@@ -101,8 +105,23 @@ class PresenceSessions:
         """All sessions so far, including those still open."""
         return self._sessions.read().drop("day_str")
 
-    def _days_from(self, first_day: str) -> list[Partition]:
-        return [day for day in self._visits.partitions() if day >= (first_day,)]
+    def _visits_near(self, events: DataFrame) -> DataFrame:
+        """The stored visits of the sessions that some events may extend or fall in."""
+        spans = events.groupBy(F.col("mdn").alias("owner"), date_of(F.col("moment")).alias("date"))
+        bounds = F.min("moment").alias("first"), F.max("moment").alias("last")
+        spans = materialize(spans.agg(*bounds))
+        dates = sorted(row.date for row in spans.select("date").distinct().collect())
+        if not dates:
+            return self._visits.read([])
+        opens, closes = F.col("moment") - self._max_gap, F.col("end_moment") + self._max_gap
+        earliest = spans.agg(date_of(F.min("first") - self._max_gap).cast("string")).first()
+        stored = self._visits.read([day for day in self._visits.partitions() if day >= earliest])
+        # Dropping the sessions of other dates at the scan keeps history out of the join.
+        stored = stored.where(
+            F.exists(F.lit(dates), lambda date: date.between(date_of(opens), date_of(closes)))
+        )
+        is_near = (F.col("last") >= opens) & (F.col("first") <= closes)
+        return stored.join(spans, (F.col("mdn") == F.col("owner")) & is_near, "left_semi")
 
     @staticmethod
     def _per_station(intervals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellwake.functions.times import floor_moment, format_moment
 from cellwake.plans.mobility.events import is_event, located_events
 from cellwake.plans.stations.lookup import default_category, match_stations
-from cellwake.sources.incremental import DeliveryLog, MergeTable, by_bucket, by_date_of, by_day
+from cellwake.sources.incremental import ChangeTable, DeliveryLog, MergeTable, by_date_of, by_day
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 
 
@@ -73,17 +73,18 @@ class LastKnownStation:
         self.folder = folder
         self._stations = stations
         schema = columns(columns(mdn=TEXT), self._SIGHTING, event_count=BIGINT)
-        self._latest = MergeTable(spark, f"{folder}/latest", schema, ["mdn"], by_bucket("mdn"))
+        latest = F.max(F.struct(*self._SIGHTING.names))
+        combine = {name: latest[name] for name in self._SIGHTING.names}
+        combine["event_count"] = F.sum("event_count")
+        self._latest = ChangeTable(spark, f"{folder}/latest", schema, ["mdn"], combine)
 
     def apply(self, delivery: str, signals: DataFrame) -> None:
-        """Merge a batch of signalling rows in."""
+        """Store one row for each subscriber in a batch of signalling rows."""
         events = signals.where(is_event() & F.isnotnull("base_station"))
         sightings = match_stations(events, self._stations).withColumns(
             {"bs_cat_seq": default_category("bs_cat_seq"), "event_count": F.lit(1)}
         )
-        latest = F.max(F.struct(*self._SIGHTING.names))
-        aggregates = {name: latest[name] for name in self._SIGHTING.names}
-        self._latest.accumulate(delivery, sightings, aggregates)
+        self._latest.add(delivery, sightings)
 
     def read(self) -> DataFrame:
         """One row per subscriber seen so far."""

@@ -167,7 +167,7 @@ def test_a_delivery_marks_what_it_changed_and_counts_once(spark, tmp_path):
     second = delivery(late="26 07:00 B/1", repeated="26 08:00 B/1", new=day)
     for _ in range(2):
         store.apply("second", second)
-        changes = store.read_changes("second").select("mdn", "wday_out_time", "change_kind")
+        changes = store.read_changes().select("mdn", "wday_out_time", "change_kind")
         assert bag(changes) == bag(
             [
                 ("late", 25200, "updated"),

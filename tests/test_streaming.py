@@ -1,5 +1,9 @@
 """Streams that are killed in the middle of a batch, and events that arrive late."""
 
+import os
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,15 +12,16 @@ from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.sources import delimited
 from cellwake.sources.partitions import split_at_load
-from cellwake.sources.schemas import FLOWS, SIGNALS, read_table, read_tables
+from cellwake.sources.schemas import CATEGORIES, FLOWS, SIGNALS, STATIONS, read_table, read_tables
 from cellwake.sources.targets import FolderTable
 from cellwake.streaming import sql
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
 from cellwake.streaming.mobility import DailyMoves, PresenceSessions
 from cellwake.streaming.runner import catch_up, watch
 from cellwake.streaming.stations import LastKnownStation, StationLoad
-from cellwake.streaming.traffic import CohortTraffic
-from tests.support import Interrupted, assert_matches_sql, bag, interrupt, table
+from cellwake.streaming.traffic import CohortTraffic, HourlyActivity
+from cellwake.workspace import scratch_root
+from tests.support import Interrupted, assert_matches_sql, bag, files_below, interrupt, table
 
 
 def die_before_the_commit(stream, maintained, monkeypatch):
@@ -43,20 +48,26 @@ def die_before_the_commit(stream, maintained, monkeypatch):
         (LastKnownStation, "signals", ["stations"], 1, sql.LAST_KNOWN_STATION_SQL),
         (ProfileStore, "signals", ["stations", "categories"], 2, PROFILES_SQL),
         (CohortTraffic, "flows", ["cohort"], 1, sql.COHORT_TRAFFIC_SQL),
+        (HourlyActivity, "signals flows", [], 1, sql.HOURLY_ACTIVITY_SQL),
     ],
-    ids=["dedup", "moves", "presence", "load", "last known", "profiles", "cohort"],
+    ids=["dedup", "moves", "presence", "load", "last known", "profiles", "cohort", "activity"],
 )
 def test_restarts_and_reversed_loads_change_nothing(
     spark, awkward_warehouse, tmp_path, monkeypatch, kind, feed, standing, last_write, statement
 ):
-    rows, landing = read_table(spark, awkward_warehouse, feed), f"{tmp_path}/landing"
+    feeds = {f"{tmp_path}/{n}": read_table(spark, awkward_warehouse, n) for n in feed.split()}
     maintained = kind(spark, f"{tmp_path}/state", *read_tables(spark, awkward_warehouse, *standing))
-    older, newer = split_at_load(rows, "20160726")
-    newer.write.parquet(landing)
-    stream = watch(spark, landing, rows.schema)
+
+    def land(newer: bool):
+        for landing, rows in feeds.items():
+            split_at_load(rows, "20160726")[newer].write.parquet(landing, mode="append")
+
+    land(newer=True)
+    streams = [watch(spark, landing, rows.schema) for landing, rows in feeds.items()]
+    stream = kind.combine(*streams) if len(streams) > 1 else streams[0]
     catch_up(stream, maintained)
 
-    older.write.parquet(landing, mode="append")
+    land(newer=False)
     interrupt(monkeypatch, FolderTable, "replace_partitions", on_call=last_write)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         catch_up(stream, maintained)
@@ -127,3 +138,78 @@ def test_late_flows_add_to_their_day_and_a_replayed_delivery_does_not(spark, tmp
         daily.apply(name, table(spark, FLOWS, deliveries[name]))
     assert bag(daily.read()) == bag([("u", "2016-07-26", 2, 3, None, "20160729")])
     assert daily.quarantine.read().count() == 1
+
+
+def sightings(spark, *seen):
+    """Events of July 2016, each written as subscriber, station, day and time."""
+    parts = (text.split(maxsplit=2) for text in seen)
+    rows = [dict(mdn=mdn, base_station=at, start_time=f"2016-07-{when}") for mdn, at, when in parts]
+    return table(spark, SIGNALS, rows)
+
+
+@pytest.mark.parametrize("form", ["text", "parquet"])
+def test_a_year_old_file_that_lands_after_a_fresh_one_loads_once(spark, tmp_path, form):
+    landing, state = tmp_path / "landing", f"{tmp_path}/state"
+    landing.mkdir()
+    if form == "text":
+        maintained = LoadedFiles(spark, state, delimited.SIGNALS)
+        stream = delimited.stream_records(spark, str(landing), delimited.SIGNALS)
+    else:
+        maintained, stream = DistinctEvents(spark, state), watch(spark, str(landing), SIGNALS)
+
+    for mdn, age in {"fresh": 0, "archived": 365 * 86400}.items():
+        rows, before = sightings(spark, f"{mdn} A 26 10:00:00"), set(landing.iterdir())
+        rows = rows.select("mdn") if form == "text" else rows
+        rows.write.save(str(landing), format=form, mode="append")
+        for file in set(landing.iterdir()) - before:
+            os.utime(file, (time.time() - age,) * 2)
+        catch_up(stream, maintained)
+    catch_up(stream, maintained)
+    assert bag(maintained.read().select("mdn")) == {("fresh",): 1, ("archived",): 1}
+
+
+def test_a_profile_delivery_opens_no_events_of_other_days(strained, tmp_path):
+    stations = table(strained, STATIONS, [(1, "home", "h1", 1), (2, "work", "w1", 2)])
+    categories = table(strained, CATEGORIES, [(1, 1, None), (2, 10, None)])
+    store = ProfileStore(strained, str(tmp_path), stations, categories)
+
+    def deliver(name, *seen):
+        # Made-up content that would fail any scan of the events delivered so far.
+        for file in files_below(tmp_path / "events"):
+            file.write_text("x")
+        store.apply(name, sightings(strained, *seen))
+        return dict(store.read().select("mdn", "wd_move_loc").collect())
+
+    assert deliver("first", "u home 25 08:00:00", "v work 26 08:00:00") == {"u": 0, "v": 10}
+    settled = files_below(tmp_path / "profiles")
+    assert deliver("new day", "u unlisted 28 08:00:00") == {"u": 1, "v": 10}
+    assert deliver("late", "u work 27 08:00:00") == {"u": 10, "v": 10}
+    assert settled < files_below(tmp_path / "profiles")
+
+
+def test_a_small_batch_rewrites_no_last_known_station(spark, tmp_path):
+    latest = LastKnownStation(spark, str(tmp_path), table(spark, STATIONS, []))
+    latest.apply("many", sightings(spark, *(f"u{n} A 26 10:00:00" for n in range(100))))
+    settled = files_below(tmp_path)
+    latest.apply("few", sightings(spark, "u1 B 27 10:00:00", "u2 B 20 10:00:00"))
+
+    assert settled < files_below(tmp_path)
+    assert spark.read.parquet(*map(str, files_below(tmp_path) - settled)).count() == 2
+    found = bag(latest.read().select("base_station", "event_count"))
+    assert found == {("A", 1): 98, ("B", 2): 1, ("A", 2): 1}
+
+
+def test_a_very_late_row_rewrites_only_its_day_and_takes_no_new_scratch(strained, tmp_path):
+    def days_of(files):
+        return {file.parent.name[-2:] for file in files if "_merge" not in file.parts}
+
+    scratch = Path(scratch_root(strained).removeprefix("file:"))
+    sessions = PresenceSessions(strained, str(tmp_path))
+    history = (f"{mdn} A {day} 10:00:00" for mdn in "uv" for day in range(18, 28))
+    sessions.apply("history", sightings(strained, *history))
+    settled, staged = files_below(tmp_path), set(scratch.glob("*/")) | set(scratch.glob("*/*/"))
+    sessions.apply("mixed", sightings(strained, "u B 19 11:00:00", "u A 28 10:00:00"))
+
+    assert days_of(settled ^ files_below(tmp_path)) == {"19", "28"}
+    assert set(scratch.glob("*/")) | set(scratch.glob("*/*/")) == staged
+    assert bag(sessions.read().select("event_count", "station_count")) == {(1, 1): 20, (2, 2): 1}

@@ -2,10 +2,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.sources.files import Files
-from cellwake.sources.incremental import MergeTable, by_day
+from cellwake.sources.incremental import ChangeTable, MergeTable, by_day
 from cellwake.sources.schemas import BIGINT, SIGNALS, TEXT, columns
 from cellwake.sources.targets import CatalogTable, FolderTable
 from cellwake.workspace import SHARED_FOLDER_SETTING, materialize, scratch_root
@@ -78,6 +79,24 @@ def test_a_stopped_merge_doubles_and_loses_nothing(
     assert bag(add("second", 10).read()) == bag([("mon", "a", 111)])
 
 
+def test_changes_are_compacted_without_doubling_or_losing_any(spark, tmp_path, monkeypatch):
+    def add(number):
+        totals = ChangeTable(spark, str(tmp_path), COUNTS, ["key"], combine)
+        rows = [] if number == 9 else [(str(number), None, 1), (str(number), str(number % 2), 1)]
+        totals.add(f"batch/{number}", table(spark, COUNTS, rows))
+        return totals
+
+    combine = {"day_str": F.max_by("day_str", "delivery_no"), "total": F.sum("total")}
+    interrupt(monkeypatch, Files, "write_text", on_call=8)
+    with pytest.raises(Interrupted):
+        for number in range(1, 9):
+            add(number)
+    for number in (7, 8, 8, 9, 10):
+        totals = add(number)
+    assert bag(totals.read()) == bag([("10", None, 9), ("10", "0", 5), ("7", "1", 4)])
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(scratch_root(spark).removeprefix("file:") in path for path in files)
