@@ -14,11 +14,15 @@ from cellwake.workspace import materialize
 _ROW_BITS = 33
 
 
+def nulls_last(order: Sequence[str]) -> Column:
+    """A value that sorts as the columns of ``order`` do when each has its nulls last."""
+    return F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+
+
 def first_match_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's lowest row by ``order``, nulls last. Rows are reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    rank = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-    lowest = F.min_by(F.struct(*others), rank).alias("_lowest")
+    lowest = F.min_by(F.struct(*others), nulls_last(order)).alias("_lowest")
     return rows.groupBy(*keys).agg(lowest).select(*keys, "_lowest.*")
 
 

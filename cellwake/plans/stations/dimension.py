@@ -15,6 +15,7 @@ from cellwake.operators.nearest import nearest_neighbours
 from cellwake.operators.ranking import first_match_per_key, number_rows
 from cellwake.operators.skew import lookup
 from cellwake.plans.stations.lookup import station_categories, station_positions
+from cellwake.sources.incremental import revise
 from cellwake.sources.schemas import BIGINT, DOUBLE, STATIONS, TEXT, columns
 from cellwake.sources.targets import Target
 from cellwake.workspace import materialize
@@ -70,9 +71,28 @@ def build_dimension(
 
 
 def merge_categories(
-    target: Target, station_geo: DataFrame, station_category: DataFrame, categories: DataFrame
+    target: Target,
+    station_geo: DataFrame,
+    station_category: DataFrame,
+    categories: DataFrame,
+    progress: str,
 ) -> None:
-    """Bring the staged categories into the dimension in use, a table of ``MERGED_STATIONS``.
+    """Turn the dimension in use into its ``merged_stations``.
+
+    Every merge into one table must name the same ``progress`` folder, from which a stopped one is
+    completed.
+    """
+    revise(
+        target,
+        progress,
+        lambda stations: merged_stations(stations, station_geo, station_category, categories),
+    )
+
+
+def merged_stations(
+    stations: DataFrame, station_geo: DataFrame, station_category: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """A dimension with the staged categories brought in, as rows of ``MERGED_STATIONS``.
 
     Known stations take their staged category. Unknown ones are added, one row per sector, after
     the highest ``dim_seq``. Every row records what this merge did to it, and a second merge from
@@ -84,7 +104,6 @@ def merge_categories(
         .groupBy(F.col("bsid").alias("bs_id"))
         .agg(F.min("bs_cat_seq").alias("staged"))
     )
-    stations = target.read()
     differs = F.isnotnull("staged") & ~F.col("staged").eqNullSafe(F.col("bs_cat_seq"))
     kept = lookup(stations, staged, ["bs_id"]).withColumns(
         {
@@ -106,8 +125,7 @@ def merge_categories(
             "change_kind": F.lit("inserted"),
         }
     )
-    merged = kept.unionByName(inserted, allowMissingColumns=True).select(*target.schema.names)
-    target.replace(materialize(merged))
+    return kept.unionByName(inserted, allowMissingColumns=True).select(*MERGED_STATIONS.names)
 
 
 def nearest_categories(station_geo: DataFrame, stations: DataFrame) -> DataFrame:

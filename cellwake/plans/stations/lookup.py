@@ -1,7 +1,8 @@
 """What the station tables say about a station: its kind of place and its position.
 
 The hand-kept dimension lists many stations several times and with rival categories. The row with
-the lowest ``dim_seq`` always decides, even if its category is null.
+the lowest ``dim_seq`` always decides, even if its category is null. Without ``dim_seq``, the row
+with the lowest ``bs_sector`` and then the lowest category decides, nulls last.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.geo import is_on_globe
 from cellwake.functions.numbers import or_zero
+from cellwake.operators.ranking import nulls_last
 from cellwake.operators.skew import lookup
 
 # The category of a place that is not known.
@@ -28,7 +30,7 @@ def default_category(category: Column | str) -> Column:
 def station_categories(stations: DataFrame) -> DataFrame:
     """Each ``base_station``'s ``bs_cat_seq``, whatever the sector. It may be null."""
     listed = stations.where(F.isnotnull("bs_id")).groupBy(F.col("bs_id").alias("base_station"))
-    return listed.agg(_deciding_category())
+    return listed.agg(_deciding_category(stations))
 
 
 def with_station_category(events: DataFrame, stations: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def match_stations(events: DataFrame, stations: DataFrame, **measures: Column) -
     and any further aggregates over the matching rows. The fallback is for a missing row only: a
     sector that is listed without a category stays without one.
     """
-    found = F.struct(_deciding_category(), *(value.alias(name) for name, value in measures.items()))
+    named = (value.alias(name) for name, value in measures.items())
+    found = F.struct(_deciding_category(stations), *named)
     keyed = stations.withColumnRenamed("bs_id", "base_station")
     # One row per station holds both answers, so the events are joined once. Sectors are single
     # characters here, which bounds the size of the map.
@@ -96,5 +99,6 @@ def station_positions(station_geo: DataFrame) -> DataFrame:
     )
 
 
-def _deciding_category() -> Column:
-    return F.min_by("bs_cat_seq", "dim_seq").alias("bs_cat_seq")
+def _deciding_category(stations: DataFrame) -> Column:
+    order = [name for name in ("dim_seq", "bs_sector", "bs_cat_seq") if name in stations.columns]
+    return F.min_by("bs_cat_seq", nulls_last(order)).alias("bs_cat_seq")

@@ -6,6 +6,7 @@ from cellwake.plans.stations import dimension, network, visitors
 from cellwake.plans.stations.lookup import audit_lookups
 from cellwake.sources.schemas import read_table, read_tables
 from cellwake.sources.targets import FolderTable, store
+from cellwake.workspace import scratch_folder
 
 
 def station_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def station_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FolderTable.scratch(spark, "stations", dimension.MERGED_STATIONS)
     target.append(read_table(spark, data_dir, "stations"))
     staging = read_tables(spark, data_dir, "station_geo", "station_category", "categories")
-    dimension.merge_categories(target, *staging)
+    dimension.merge_categories(target, *staging, scratch_folder(spark, "merge-progress"))
     return target.read()
 
 
