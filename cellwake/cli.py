@@ -17,14 +17,17 @@ from pyspark.sql.types import StructType
 
 from cellwake.plans.ingest import queries as ingest_queries
 from cellwake.plans.ingest.database import DATABASE_COLUMNS
+from cellwake.plans.ingest.extract import extract_cohort_days
 from cellwake.plans.ingest.ledger import ResumableLoad
 from cellwake.plans.ingest.loads import load_files
 from cellwake.plans.mobility import queries as mobility_queries
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
 from cellwake.plans.mobility.jobs import ProfileStore, build_profile_table
 from cellwake.plans.mobility.profile import PROFILES
+from cellwake.plans.mobility.restatement import Restatement
 from cellwake.plans.models import queries as model_queries
 from cellwake.plans.quality import queries as quality_queries
+from cellwake.plans.quality.reports import daily_coverage
 from cellwake.plans.stations import queries as station_queries
 from cellwake.plans.subscribers import queries as subscriber_queries
 from cellwake.plans.traffic import queries as traffic_queries
@@ -33,13 +36,14 @@ from cellwake.plans.traffic.rollup import Backfill, roll_up_load
 from cellwake.session import build_session
 from cellwake.sources import delimited, schemas
 from cellwake.sources.files import Files
-from cellwake.sources.targets import CatalogTable, DatabaseTable, FolderTable, Target
+from cellwake.sources.targets import CatalogTable, DatabaseTable, FolderTable, Target, text_ranges
 from cellwake.streaming import queries as stream_queries
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
 from cellwake.streaming.mobility import DailyMoves, PresenceSessions
 from cellwake.streaming.runner import start, watch
 from cellwake.streaming.stations import LastKnownStation, StationLoad
 from cellwake.streaming.traffic import CohortTraffic, HourlyActivity
+from cellwake.workspace import materialize
 
 _QUERY_MODULES = (
     ingest_queries,
@@ -52,6 +56,8 @@ _QUERY_MODULES = (
     stream_queries,
 )
 
+_FEEDS = ("signals", "flows")
+
 # Each maintained table, with the feeds that it follows and the standing tables that it needs.
 _STREAMS = {
     "distinct-events": (DistinctEvents, ["signals"], []),
@@ -85,11 +91,20 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query on a warehouse folder, and show or store its result."""
-        result = named_queries()[self.args.name](self.spark, self.args.data)
-        if self.args.out:
-            self._table(self.args.out, result.schema).append(result)
-        else:
-            result.show(truncate=40)
+        self._deliver(named_queries()[self.args.name](self.spark, self.args.data))
+
+    def coverage(self) -> None:
+        """List every day of a range with what each feed delivered for it."""
+        days = [(self.args.first_day, self.args.last_day)]
+        report = materialize(daily_coverage(self._input("flows"), self._input("signals"), days))
+        self._deliver(report.orderBy("datelabel"), shown=report.count())
+
+    def extract(self) -> None:
+        """Write the cohort's signalling for a range of days as daily files for the loader."""
+        signals, cohort = self._input("signals"), self._input("cohort")
+        days = self.args.first_day, self.args.last_day
+        for day, records in extract_cohort_days(signals, cohort, *days, self.args.target).items():
+            print(f"{day}\t{records}")
 
     def rollup(self) -> None:
         """Replace a table with the cohort's traffic totals for one load."""
@@ -116,14 +131,20 @@ class Commands:
 
     def profile(self) -> None:
         """Append a mobility profile for every subscriber of a signalling table."""
-        calendar = Calendar(self.args.workdays, self.args.rest_days, self.args.by_weekday)
         build_profile_table(
             *map(self._input, ("signals", "stations", "categories")),
-            calendar=STUDY_DAYS if calendar == Calendar() else calendar,
+            calendar=self._calendar(),
             target=self._table(self.args.target, PROFILES),
             bad_times=self._table(self.args.bad_times, schemas.SIGNALS),
         )
 
+    def restate(self) -> None:
+        """Restate stored profiles under a corrected station dimension; run again to resume."""
+        restatement = Restatement(self._table(self.args.target, PROFILES), self.args.progress)
+        dimensions = self._input("stations"), self._input("corrected", schemas.STATIONS)
+        signals, categories = self._input("signals"), self._input("categories")
+        restatement.run(signals, *dimensions, categories, self._calendar())
+
     def stream(self) -> None:
         """Keep a table current from the Parquet files that land in watched folders."""
         kind, feeds, standing = _STREAMS[self.args.table]
@@ -145,12 +166,29 @@ class Commands:
         layout = delimited.LAYOUTS[self.args.layout]
         return replace(layout, multiline=True) if self.args.multiline else layout
 
-    def _input(self, name: str) -> DataFrame:
-        table = self._table(getattr(self.args, name), schemas.TABLES[name])
+    def _calendar(self) -> Calendar:
+        calendar = Calendar(self.args.workdays, self.args.rest_days, self.args.by_weekday)
+        return STUDY_DAYS if calendar == Calendar() else calendar
+
+    def _deliver(self, result: DataFrame, shown: int = 20) -> None:
+        if self.args.out:
+            self._table(self.args.out, result.schema).append(result)
+        else:
+            result.show(shown, truncate=40)
+
+    def _input(self, name: str, schema: StructType | None = None) -> DataFrame:
+        table = self._table(getattr(self.args, name), schema or schemas.TABLES[name])
         # A folder table that does not exist reads as empty, which would hide a mistyped input.
         if isinstance(table, FolderTable) and not table.exists():
             raise SystemExit(f"--{name}: {table.path} does not exist")
-        return table.read()
+        if not isinstance(table, DatabaseTable):
+            return table.read()
+        if name in _FEEDS:
+            if not (self.args.split_by and self.args.split_at):
+                raise SystemExit(f"--{name}: a feed in a database needs --split-by and --split-at")
+            table.predicates = text_ranges(self.args.split_by, self.args.split_at)
+        # Jobs scan their inputs more than once, and a database may change in between.
+        return materialize(table.read())
 
     def _table(self, address: str, schema: StructType) -> Target:
         if address.startswith("jdbc:"):
@@ -186,6 +224,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar="FILE",
         help="a JSON object of JDBC options, such as user and password",
     )
+    parser.add_argument(
+        "--split-by",
+        metavar="SQL",
+        help="a text expression, such as start_time, that divides a feed in a database among tasks",
+    )
+    parser.add_argument(
+        "--split-at",
+        type=lambda cuts: sorted(cuts.split(",")),
+        metavar="A,B,...",
+        help="the values of --split-by at which a new task begins",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     subcommands.add_parser("list", help="List the named queries.").set_defaults(run=None)
 
@@ -199,7 +248,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(Commands.query, data="FOLDER")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--out", metavar="TABLE", help="append the result here")
+    days = dict.fromkeys(["first_day", "last_day"], "yyyyMMdd")
+    coverage = command(Commands.coverage, flows="TABLE", signals="TABLE", **days)
+    command(Commands.extract, signals="TABLE", cohort="TABLE", **days, target="FOLDER")
 
     command(
         Commands.rollup,
@@ -222,20 +273,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rejects", metavar="TABLE", help="without it, a bad record stops the load")
     load_once = command(Commands.load_once, source="FOLDER", state="FOLDER")
 
-    tables = ("signals", "stations", "categories", "target", "bad_times")
-    profile = command(Commands.profile, **dict.fromkeys(tables, "TABLE"))
-    profile.add_argument("--workdays", nargs="+", default=(), metavar="yyyy-MM-dd")
-    profile.add_argument("--rest-days", nargs="+", default=(), metavar="yyyy-MM-dd")
-    profile.add_argument("--by-weekday", action="store_true", help="type all other dates too")
+    tables = dict.fromkeys(["signals", "stations", "categories", "target"], "TABLE")
+    profile = command(Commands.profile, **tables, bad_times="TABLE")
+    restate = command(Commands.restate, **tables, corrected="TABLE", progress="FOLDER")
 
     stream = command(Commands.stream, state="FOLDER")
     stream.add_argument("table", choices=_STREAMS)
-    for feed in ("signals", "flows"):
+    for feed in _FEEDS:
         stream.add_argument(f"--{feed}", metavar="FOLDER")
     for standing in ("stations", "categories", "cohort"):
         stream.add_argument(f"--{standing}", metavar="TABLE")
     stream_files = command(Commands.stream_files, source="FOLDER", state="FOLDER")
 
+    for sub in (query, coverage):
+        sub.add_argument("--out", metavar="TABLE", help="append the result here")
+    for sub in (profile, restate):
+        sub.add_argument("--workdays", nargs="+", default=(), metavar="yyyy-MM-dd")
+        sub.add_argument("--rest-days", nargs="+", default=(), metavar="yyyy-MM-dd")
+        sub.add_argument("--by-weekday", action="store_true", help="type all other dates too")
     for sub in (load, load_once, stream_files):
         sub.add_argument("--layout", required=True, choices=delimited.LAYOUTS)
     for sub in (load, load_once):

@@ -1,14 +1,17 @@
 """The loads on a warehouse folder, whose inbox table holds the delivered files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.plans.ingest.database import trial_signal_table
+from cellwake.plans.ingest.extract import extract_cohort_days, read_extract
 from cellwake.plans.ingest.loads import inbox_rejects, load_files, transfer_through_files
 from cellwake.plans.traffic.rollup import cohort_totals
 from cellwake.sources import delimited
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.partitions import split_at_load
-from cellwake.sources.schemas import read_table, read_tables
+from cellwake.sources.schemas import LOAD, SIGNALS, read_table, read_tables
 from cellwake.sources.targets import DatabaseTable, FolderTable, store
 from cellwake.workspace import scratch_folder
 
@@ -71,6 +74,21 @@ def flow_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def cohort_signal_extract(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Sequence[tuple[str, str]] = (("20160719", "20160727"), ("20160725", "20160803")),
+) -> DataFrame:
+    """Extract the cohort's signalling for some ranges of days into one folder of daily files."""
+    known, guess, cohort = read_tables(spark, data_dir, "signals", "guess_signals", "cohort")
+    feed = FolderTable.scratch(spark, "signal-feed", SIGNALS, LOAD.names)
+    feed.append(known.union(guess))
+    folder = scratch_folder(spark, "cohort-extract")
+    for first_day, last_day in ranges:
+        extract_cohort_days(feed.read(), cohort, first_day, last_day, folder)
+    return read_extract(spark, folder)
+
+
 def signal_database_append(
     spark: SparkSession,
     data_dir: str,

@@ -87,3 +87,9 @@ SELECT coalesce(COLUMNS(* EXCLUDE (download_bytes, upload_bytes)), ''), download
 FROM ({cohort_totals("flows")})"""
 
 DATABASE_SIGNALS_SQL = "SELECT * FROM guess_signals"
+
+EXTRACTED_SIGNALS_SQL = """
+SELECT coalesce(COLUMNS(*), '') FROM (FROM signals UNION ALL FROM guess_signals)
+WHERE mdn IN (FROM cohort) AND datelabel IN (
+    SELECT strftime(range, '%Y%m%d')
+    FROM range(DATE '2016-07-19', DATE '2016-08-04', INTERVAL 1 DAY))"""

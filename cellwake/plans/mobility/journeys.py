@@ -1,19 +1,19 @@
-"""Stays, handovers and distances: how subscribers get from station to station.
+"""Stays, trips, handovers and distances: how subscribers get from station to station.
 
 Only events that name a station take part, ordered by time and then station.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.functions.geo import great_circle_km
 from cellwake.functions.numbers import heaviest, or_zero
-from cellwake.functions.times import date_of, format_moment, hour_of_day
+from cellwake.functions.times import date_of, format_moment, hour_of_day, to_moment
 from cellwake.operators.skew import fits_broadcast, lookup
 from cellwake.operators.timeline import First, Following, Latest, Previous, Timeline, Total
 from cellwake.plans.mobility.calendar import EVERY_WEEK, WORKDAY, Calendar
 from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers, located_events
-from cellwake.plans.stations.lookup import station_positions
+from cellwake.plans.stations.lookup import station_positions, with_station_category
 from cellwake.workspace import materialize
 
 HOME_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
@@ -45,6 +45,52 @@ def stays(signals: DataFrame) -> DataFrame:
     )
 
 
+def trips(
+    signals: DataFrame, stations: DataFrame, station_geo: DataFrame, stop_seconds: int = 1800
+) -> DataFrame:
+    """One numbered row for each way from a stop to the subscriber's next one at another station.
+
+    A stop is a stay of at least ``stop_seconds``. ``via_count`` counts the stays on the way, and
+    ``route_km`` leads through those of them that have a position. Both distances are null unless
+    both stops have one.
+    """
+    stored = materialize(stays(signals).drop("event_count", "next_station"))
+    placed = lookup(stored, station_positions(station_geo), ["base_station"])
+    is_stop, position = F.col("duration_sec") >= stop_seconds, F.col("position")
+    placed = with_station_category(placed.where(is_stop | position.isNotNull()), stations)
+    placed = placed.withColumn("moment", to_moment("first_time"))
+
+    # Decimals add up exactly, so a short route is not lost in a long total.
+    leg = or_zero(great_circle_km(F.col("before.position"), position)).cast("decimal(21, 16)")
+    stop = F.struct("stay_no", "base_station", "bs_cat_seq", "last_time", "position", "total_km")
+    arrivals = (
+        Timeline.of_events(placed, SUBSCRIBER, ["stay_no"], busy_subscribers(stored))
+        .running(before=Previous(F.struct(position)))
+        .running(total_km=Total(leg))
+        .where(is_stop)
+        .running(origin=Previous(stop))
+        .where(F.col("origin.base_station") != F.col("base_station"))
+    )
+    # Stops take time, so even a hot key has few enough trips for a plain window.
+    trip_no = F.row_number().over(Window.partitionBy("mdn").orderBy("stay_no")).cast("long")
+    direct = great_circle_km(F.col("origin.position"), position)
+    route = F.when(direct.isNotNull(), F.expr("double(total_km - origin.total_km)"))
+    return arrivals.per_key(lambda rows: rows.withColumn("trip_no", trip_no)).select(
+        "mdn",
+        "trip_no",
+        F.col("origin.base_station").alias("from_station"),
+        F.col("base_station").alias("to_station"),
+        F.col("origin.bs_cat_seq").alias("from_cat_seq"),
+        F.col("bs_cat_seq").alias("to_cat_seq"),
+        F.col("origin.last_time").alias("depart_time"),
+        F.col("first_time").alias("arrive_time"),
+        (F.col("moment") - to_moment("origin.last_time")).alias("travel_sec"),
+        F.expr("stay_no - origin.stay_no - 1 AS via_count"),
+        direct.alias("direct_km"),
+        route.alias("route_km"),
+    )
+
+
 def handovers(signals: DataFrame) -> Timeline:
     """The pairs of consecutive events on one date at different stations.
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.plans.mobility import events, journeys, places
+from cellwake.plans.mobility import events, journeys, places, routines
 from cellwake.plans.mobility.calendar import STUDY_DAYS
 from cellwake.plans.mobility.jobs import ProfileStore, build_profile_table, profile_signal_files
 from cellwake.plans.mobility.profile import PROFILES, weekly_profiles
+from cellwake.plans.mobility.restatement import Restatement
+from cellwake.plans.stations.dimension import merged_stations
 from cellwake.sources import delimited
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.partitions import split_at_load
@@ -16,20 +18,33 @@ from cellwake.workspace import scratch_folder
 
 def mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mean move times and place signatures for the labelled population."""
-    return _stored_profiles(spark, data_dir, "signals")
+    return _stored_profiles(spark, data_dir, "signals").read()
 
 
 def mobility_profile_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the same profiles for the unlabelled population, in a table of their own."""
-    return _stored_profiles(spark, data_dir, "guess_signals")
+    return _stored_profiles(spark, data_dir, "guess_signals").read()
 
 
-def _stored_profiles(spark: SparkSession, data_dir: str, event_table: str) -> DataFrame:
+def _stored_profiles(spark: SparkSession, data_dir: str, event_table: str) -> FolderTable:
     target = FolderTable.scratch(spark, f"{event_table}-profiles", PROFILES)
     bad_times = FolderTable.scratch(spark, f"{event_table}-bad-times", SIGNALS)
     inputs = read_tables(spark, data_dir, event_table, "stations", "categories")
     build_profile_table(*inputs, STUDY_DAYS, target, bad_times)
-    return target.read()
+    return target
+
+
+def profile_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate stored profiles under the merged station dimension, and show what changed."""
+    signals, stations, geo, named, categories = read_tables(
+        spark, data_dir, "signals", "stations", "station_geo", "station_category", "categories"
+    )
+    target = _stored_profiles(spark, data_dir, "signals")
+    merged = merged_stations(stations, geo, named, categories)
+    corrected = store(merged.select("bs_id", "bs_sector", "bs_cat_seq"), "corrected-stations")
+    restatement = Restatement(target, scratch_folder(spark, "restatement"))
+    restatement.run(signals, stations, corrected, categories)
+    return restatement.read()
 
 
 def signal_dumps_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +74,7 @@ def mobility_profile_upsert(
     table = ProfileStore(spark, scratch_folder(spark, "profile-store"), *dimensions)
     table.apply(f"before-{first_new_load}", old)
     table.apply(f"from-{first_new_load}", new)
-    return table.read_changes(f"from-{first_new_load}")
+    return table.read_changes()
 
 
 def weekly_mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +138,14 @@ def daily_travel_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_work_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each subscriber's home station, work station and commute."""
     return journeys.homes_and_workplaces(*read_tables(spark, data_dir, "signals", "station_geo"))
+
+
+def subscriber_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips between the places where subscribers stop."""
+    inputs = read_tables(spark, data_dir, "signals", "stations", "station_geo")
+    return store(journeys.trips(*inputs), "trips")
+
+
+def frequent_place_routines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the common orders in which kinds of place are visited on weekdays and weekends."""
+    return routines.frequent_routines(*read_tables(spark, data_dir, "signals", "stations"))

@@ -11,6 +11,7 @@ from cellwake.plans.sql import (
     distance_km,
     events,
 )
+from cellwake.plans.stations.sql import MERGED_STATIONS_SQL
 
 
 def ordered_events(
@@ -209,3 +210,67 @@ SELECT mdn, h.base_station AS home_station, coalesce(h.days, 0) AS home_days,
 FROM (SELECT DISTINCT mdn FROM {LOCATED_EVENTS})
 LEFT JOIN {_favourite_station("hour(ts) >= 22 OR hour(ts) <= 5")} h USING (mdn)
 LEFT JOIN {_favourite_station("hour(ts) BETWEEN 9 AND 16 AND isodow(day) <= 5")} w USING (mdn)"""
+
+
+def _corrected(statement: str) -> str:
+    """A statement with the merged dimension, in its fallback order, in place of ``stations``."""
+    return f"""(
+    WITH merged AS ({MERGED_STATIONS_SQL})
+    FROM (
+        WITH stations AS (
+            SELECT row_number() OVER (ORDER BY bs_sector, bs_cat_seq) AS dim_seq,
+                bs_id, bs_sector, bs_cat_seq
+            FROM merged)
+        FROM ({statement})))"""
+
+
+RESTATED_PROFILES_SQL = f"""
+SELECT later.*, earlier.wd_move_loc AS old_wd_move_loc, earlier.we_move_loc AS old_we_move_loc,
+    coalesce(differing, 0) AS recategorised_events,
+    CASE WHEN later IS DISTINCT FROM earlier THEN 'updated' ELSE 'unchanged' END AS change_kind
+FROM {_corrected(PROFILES_SQL)} later
+JOIN ({PROFILES_SQL}) earlier ON earlier.mdn IS NOT DISTINCT FROM later.mdn
+LEFT JOIN (
+    SELECT mdn, count(*) AS differing
+    FROM {_placed_events()} a JOIN {_corrected(f"FROM {_placed_events()}")} b USING (mdn, event_no)
+    WHERE a.bs_cat_seq <> b.bs_cat_seq GROUP BY mdn) counted ON counted.mdn = later.mdn"""
+
+TRIPS_SQL = f"""
+WITH stays AS (
+    SELECT *, coalesce(category, 15) AS kind,
+        lag(spot IGNORE NULLS) OVER (PARTITION BY mdn ORDER BY stay_no) AS last_spot
+    FROM ({STAYS_SQL})
+    LEFT JOIN {STATION_POSITIONS} USING (base_station)
+    LEFT JOIN {STATION_CATEGORIES} USING (base_station)),
+stops AS (
+    SELECT *, lead(stay_no) OVER (PARTITION BY mdn ORDER BY stay_no) AS next_stop
+    FROM stays WHERE duration_sec >= 1800)
+SELECT a.mdn, row_number() OVER (PARTITION BY a.mdn ORDER BY a.stay_no) AS trip_no,
+    a.base_station AS from_station, b.base_station AS to_station,
+    a.kind AS from_cat_seq, b.kind AS to_cat_seq,
+    a.last_time AS depart_time, b.first_time AS arrive_time,
+    date_diff('second', a.last_time::TIMESTAMP, b.first_time::TIMESTAMP) AS travel_sec,
+    b.stay_no - a.stay_no - 1 AS via_count, {distance_km("a.spot", "b.spot")} AS direct_km,
+    CASE WHEN direct_km IS NOT NULL THEN (
+        SELECT sum({distance_km("s.last_spot", "s.spot")}) FROM stays s
+        WHERE s.mdn = a.mdn AND s.stay_no > a.stay_no AND s.stay_no <= b.stay_no) END AS route_km
+FROM stops a JOIN stops b ON b.mdn = a.mdn AND b.stay_no = a.next_stop
+WHERE a.base_station <> b.base_station"""
+
+ROUTINES_SQL = f"""
+WITH RECURSIVE visits AS (
+    SELECT mdn, day, ts, base_station, coalesce(category, 15) AS place
+    FROM {LOCATED_EVENTS} LEFT JOIN {STATION_CATEGORIES} USING (base_station)
+    QUALIFY place IS DISTINCT FROM
+        lag(place) OVER (PARTITION BY mdn, day ORDER BY ts, base_station)),
+grown AS (
+    SELECT {WEEK_DAY_TYPE} AS day_type, count(*) OVER (PARTITION BY day_type) AS diaries,
+        []::BIGINT[] AS places, list(place ORDER BY ts, base_station) AS rest
+    FROM visits GROUP BY mdn, day
+    UNION ALL
+    SELECT day_type, diaries, list_append(places, place), rest[list_position(rest, place) + 1:]
+    FROM (SELECT *, unnest(list_distinct(rest)) AS place FROM grown)
+    QUALIFY count(*) OVER (PARTITION BY day_type, places, place) >= greatest(50, diaries / 100))
+SELECT day_type, array_to_string(places, '>') AS routine, len(places)::INT AS place_count,
+    count(*) AS diary_count, count(*) / diaries AS support
+FROM grown WHERE len(places) > 0 GROUP BY day_type, places, diaries"""

@@ -16,6 +16,7 @@ from cellwake.functions.times import (
 )
 from cellwake.operators.ranking import top_per_key
 from cellwake.operators.sessions import assign_sessions
+from cellwake.operators.skew import shuffle_partitions
 from cellwake.operators.timeline import Latest, Timeline
 from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers, located_events
 from cellwake.plans.stations.lookup import with_station_category
@@ -119,7 +120,8 @@ def hourly_load(flows: DataFrame) -> DataFrame:
 
     A flow's bytes are spread evenly over its seconds. Each hour of a flow becomes a rise and a
     fall of the number of active flows. These are added up per second before the shuffle, so the
-    running sum that finds the peak sees at most 3,601 rows, however busy the hour is.
+    running sum that finds the peak sees at most 3,601 rows, however busy the hour is. The days of
+    a flow that lasts over a week, as one with a wrong end may, are first dealt over all tasks.
     """
     first, last, day, hour = F.col("first"), F.col("last"), F.col("day"), F.col("hour")
     days = F.sequence(floor_moment(first, DAY), last, F.lit(DAY))
@@ -129,15 +131,16 @@ def hourly_load(flows: DataFrame) -> DataFrame:
     rises_at, falls_at = F.greatest(first, hour), F.least(last + 1, hour + HOUR)
     carried = F.col("bytes") * ((falls_at - rises_at) / (last - first + 1))
     rises = F.col("change") == 1
+    spans = flows.where(is_valid_time("starttime")).select(
+        "url_type",
+        to_moment("starttime").alias("first"),
+        end_moment().alias("last"),
+        flow_bytes().alias("bytes"),
+    )
+    is_long = last - first > 7 * DAY
+    short, long = (spans.where(c).withColumn("day", F.explode(days)) for c in (~is_long, is_long))
     seconds = (
-        flows.where(is_valid_time("starttime"))
-        .select(
-            "url_type",
-            to_moment("starttime").alias("first"),
-            end_moment().alias("last"),
-            flow_bytes().alias("bytes"),
-        )
-        .withColumn("day", F.explode(days))
+        short.union(long.repartition(shuffle_partitions(flows.sparkSession)))
         .withColumn("hour", F.explode(hours_of_day))
         .withColumn("change", F.explode(F.lit([1, -1])))
         .groupBy("hour", "url_type", F.when(rises, rises_at).otherwise(falls_at).alias("second"))

@@ -2,11 +2,12 @@ import pytest
 
 from cellwake.cli import main, named_queries
 from cellwake.plans.ingest.database import trial_signal_table
+from cellwake.plans.ingest.extract import read_extract
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.quality.sql import MANIFEST_AUDIT_SQL
 from cellwake.plans.traffic.sql import LOAD_TOTALS_SQL
-from cellwake.sources.schemas import FLOW_TOTALS, LOAD, SIGNALS, read_table
-from cellwake.sources.targets import CatalogTable
+from cellwake.sources.schemas import COHORT, FLOW_TOTALS, LOAD, SIGNALS, read_table
+from cellwake.sources.targets import CatalogTable, DatabaseTable
 from cellwake.streaming.sql import HOURLY_ACTIVITY_SQL
 from cellwake.streaming.traffic import HourlyActivity
 from tests.support import assert_matches_sql, bag, table
@@ -92,3 +93,49 @@ def test_a_stream_of_two_feeds(spark, small_warehouse, tmp_path):
     run("stream", "hourly-activity", state=tmp_path / "state", **landings)
     stored = HourlyActivity(spark, f"{tmp_path}/state").read()
     assert_matches_sql(stored, HOURLY_ACTIVITY_SQL, small_warehouse)
+
+
+def test_coverage_of_any_range_of_days(spark, small_warehouse, tmp_path):
+    feeds = tables(small_warehouse, "flows", "signals")
+    run("coverage", **feeds, first_day="20160228", last_day="20160301", out=tmp_path)
+    days = spark.read.parquet(str(tmp_path)).select("datelabel")
+    assert bag(days) == bag(zip(["20160228", "20160229", "20160301"]))
+
+
+def test_an_extract_replaces_and_reports_only_its_days(spark, tmp_path, capsys):
+    def extract(member, first_day, last_day):
+        table(spark, COHORT, [(member,), (member,)]).write.parquet(inputs["cohort"], "overwrite")
+        run("extract", **inputs, first_day=first_day, last_day=last_day, target=tmp_path / "out")
+        return capsys.readouterr().out.split()
+
+    # The last field is made up to need every kind of quoting.
+    rows = [(mdn, "", " ", "01", "", f"2016072{n}", '"\\\t\r\n') for n, mdn in enumerate("aab")]
+    inputs = tables(tmp_path, "signals", "cohort")
+    table(spark, SIGNALS, rows + rows).write.parquet(inputs["signals"])
+    assert extract("a", "20160720", "20160721") == ["20160720", "2", "20160721", "2"]
+    assert extract("b", "20160721", "20160722") == ["20160721", "0", "20160722", "2"]
+    assert extract("b", "20160722", "20160720") == []
+    assert bag(read_extract(spark, f"{tmp_path}/out")) == {rows[0]: 2, rows[2]: 2}
+
+
+def test_a_feed_in_a_database_is_read_once_by_several_tasks(
+    spark, small_warehouse, tmp_path, monkeypatch
+):
+    database = trial_signal_table(spark)
+    database.append(read_table(spark, small_warehouse, "signals"))
+    options = tables(small_warehouse, "stations", "categories") | tables(tmp_path, "bad_times")
+    options |= {"signals": f"{database.url}#{database.table}", "target": tmp_path / "profiles"}
+    with pytest.raises(SystemExit, match="needs --split-by"):
+        run("profile", **options)
+
+    read, tasks = DatabaseTable.read, []
+
+    def counting(self):
+        tasks.append(read(self).rdd.getNumPartitions())
+        return read(self)
+
+    monkeypatch.setattr(DatabaseTable, "read", counting)
+    split = '--split-by=CAST("start_time" AS VARCHAR(99))', "--split-at=2016-07-27,2016-07-22"
+    run(*split, "profile", **options)
+    assert tasks == [3]
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/profiles"), PROFILES_SQL, small_warehouse)
