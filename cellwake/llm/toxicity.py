@@ -97,10 +97,10 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         return ToxicityModel(share or 0.0)
     lexicon = _learn_lexicon(examples)
     described = materialize(examples.select("toxic", "fold", _features(lexicon, F.col("fold"))))
-    # A fixed layout keeps the trees' split candidates the same on every run.
-    fitting = described.where("fold > 0").repartition(4, "features")
+    # The bounded sample is a few megabytes now. In one fixed order it always gives the same trees.
+    fitting = described.where("fold > 0").coalesce(1).sortWithinPartitions("features", "toxic")
     boosting = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=128)
-    trees = boosting.setSeed(0).fit(fitting.sortWithinPartitions("features", "toxic").coalesce(4))
+    trees = boosting.setSeed(0).fit(fitting)
 
     # The two ends keep the curve rising even if the fold has examples of one class only.
     ends = docs.sparkSession.range(2).selectExpr("double(id) AS vote", "int(id) AS toxic")

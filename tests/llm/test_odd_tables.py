@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from cellwake.llm import queries
+from cellwake.llm.__main__ import main
 from cellwake.llm.corpus import TABLES, one_per_id
 from tests.llm.support import CLASHING, DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tests.support import bag, table
@@ -65,6 +66,11 @@ def test_the_pipeline_carries_further_columns_along(spark, corpora):
     assert rows and all(row[name] == "extra" for row in rows for name in CLASHING)
 
 
+def test_the_command_line_stores_a_result(spark, corpora, tmp_path):
+    main(["language_id", f"{corpora}/odd", f"{tmp_path}/languages"])
+    assert spark.read.parquet(f"{tmp_path}/languages").count() == len(DOCUMENTS)
+
+
 def test_the_greatest_text_stands_for_a_repeated_id(spark):
     rows = table(spark, DOCS, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")])
     assert bag(one_per_id(rows)) == bag([(1, "b"), (2, None)])
