@@ -5,10 +5,13 @@ the last return the columns that they were given. A text that is null or has no
 first stage; from the second on, rows without ``doc_id`` go and rows that share one count once.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.llm import decontamination, language, mixing, simhash, suffixes
 from cellwake.llm.corpus import read_table
+from cellwake.session import build_session
 from cellwake.workspace import materialize
 
 
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
