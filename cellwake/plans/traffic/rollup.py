@@ -1,17 +1,19 @@
 """A cohort's traffic totals, for one load or for all the loads that a manifest lists."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import hot_keys, lookup, shuffle_partitions
 from cellwake.sources.partitions import in_partitions, read_manifest
 from cellwake.sources.schemas import FLOW_TOTALS, LOAD, TEXT, columns
 from cellwake.sources.targets import FolderTable, Target, local_rows
 
 FLOW_KEY = ("mdn", "starttime", "endtime", "destinationurl", "url_type", "host", "site")
+_DIRECTIONS = ("download_bytes", "upload_bytes")
 
 _log = logging.getLogger(__name__)
 
@@ -28,8 +30,7 @@ def join_cohort(flows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def listed_byte_sums() -> list[Column]:
     """Aggregates over ``join_cohort``: the bytes of each direction, null if all are null."""
-    directions = ("download_bytes", "upload_bytes")
-    return [F.sum(F.col(name) * F.col("listings")).alias(name) for name in directions]
+    return [F.sum(F.col(name) * F.col("listings")).alias(name) for name in _DIRECTIONS]
 
 
 def cohort_totals(flows: DataFrame, cohort: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +38,31 @@ def cohort_totals(flows: DataFrame, cohort: DataFrame, per: Sequence[str] = ())
     return join_cohort(flows, cohort).groupBy(*per, *FLOW_KEY).agg(*listed_byte_sums())
 
 
+def totals_by_load(flows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The ``cohort_totals`` of a few loads, laid out so that each is written as few files.
+
+    One shuffle serves both the sums and the layout: it brings a small load together and divides
+    a large one by its share of the rows. Only hot subscribers' records are added up ahead of it.
+    """
+    partitions = shuffle_partitions(flows.sparkSession)
+    sizes = sorted(flows.groupBy(*LOAD.names).count().collect())
+    rows_per_task = sum(size for *_, size in sizes) / partitions
+    task, rows_before = F.when(F.lit(False), 0), 0
+    for *load, size in sizes:
+        first, tasks = int(rows_before / rows_per_task), math.ceil(size / rows_per_task)
+        task = task.when(in_partitions([load]), first + F.pmod("spread", tasks))
+        rows_before += size
+
+    hot = hot_keys(flows, ["mdn"])
+    records = join_cohort(flows if hot is None else flows.where(~hot), cohort)
+    if hot is not None:
+        added_up = cohort_totals(flows.where(hot), cohort, LOAD.names)
+        records = records.unionByName(added_up.withColumn("listings", F.lit(1)), True)
+    dealt = records.withColumn("spread", F.hash(*FLOW_KEY)).withColumn("task", task)
+    groups = dealt.repartitionById(partitions, "task").groupBy(*LOAD.names, "task", *FLOW_KEY)
+    return groups.agg(*listed_byte_sums()).drop("task")
+
+
 def roll_up_load(
     flows: DataFrame, cohort: DataFrame, datelabel: str, loadstamp: str, target: Target
 ) -> None:
@@ -75,10 +101,8 @@ class Backfill:
             pending = listed.join(self.finished.read(), LOAD.names, "left_anti")
             loads = [tuple(row) for row in pending.orderBy(*LOAD.names).take(loads_per_step)]
             if loads:
-                totals = cohort_totals(flows.where(in_partitions(loads)), cohort, LOAD.names)
-                # Ranges give a small load one file and share a large one among many tasks.
-                ranges = totals.repartitionByRange(*LOAD.names, F.xxhash64(*FLOW_KEY))
-                self.totals.replace_partitions(ranges, listed=loads)
+                totals = totals_by_load(flows.where(in_partitions(loads)), cohort)
+                self.totals.replace_partitions(totals, listed=loads)
                 self.finished.append(local_rows(self.spark, loads, LOAD).coalesce(1))
             if len(loads) < loads_per_step:
                 return

@@ -9,7 +9,7 @@ from cellwake.plans.mobility.profile import profiles
 from cellwake.plans.quality import queries as quality
 from cellwake.plans.subscribers import queries as subscribers
 from cellwake.plans.traffic import queries as traffic
-from cellwake.plans.traffic.rollup import cohort_totals
+from cellwake.plans.traffic.rollup import cohort_totals, totals_by_load
 from cellwake.sources import delimited
 from cellwake.sources.partitions import in_partitions
 from cellwake.sources.schemas import LOAD, read_table, read_tables
@@ -83,6 +83,11 @@ def test_a_rollup_opens_only_the_listed_partitions(spark, small_warehouse, tmp_p
     assert pruned.count() == cohort_totals(flows.where(listed), cohort).count() > 0
 
 
+def test_a_backfill_shuffles_its_flows_once(spark, small_warehouse):
+    plan = plan_of(totals_by_load(*read_tables(spark, small_warehouse, "flows", "cohort")))
+    assert len(re.findall(r"\) Exchange\nInput .*destinationurl", plan)) == 1
+
+
 def test_a_load_splits_each_record_once_and_shuffles_nothing(spark, tmp_path):
     layout = delimited.FLOW_TOTALS
     records = delimited.read_records(spark, [str(tmp_path)], layout)
