@@ -46,6 +46,8 @@ def forecast_visitors(
         .agg(F.count_distinct("mdn").alias("truth"))
     )
     past = observed.where(is_past)
+    if past.isEmpty():
+        return _as_forecast(past.withColumn("predicted_visitors", F.lit(0.0)))
     future = F.sequence(cutoff, cutoff + (hours - 1) * HOUR, F.lit(HOUR))
     grid = (
         past.select("base_station")
@@ -64,9 +66,13 @@ def forecast_visitors(
     guesses = stored.keep("guesses", scored.drop("features", "prediction"))
     error = F.col("predicted_visitors") - F.col("truth")
     stored.report(guesses, mean_squared_error=F.avg(error * error), mean_error=F.avg(error))
+    return _as_forecast(guesses)
+
+
+def _as_forecast(guesses: DataFrame) -> DataFrame:
     return guesses.select(
         "base_station",
-        format_moment(moment).alias("hour_start"),
+        format_moment(F.col("moment")).alias("hour_start"),
         F.col("truth").alias("actual_visitors"),
         "predicted_visitors",
     )
