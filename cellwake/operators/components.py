@@ -12,12 +12,14 @@ from itertools import batched, count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import lookup, size_in_bytes
 from cellwake.sources.schemas import columns
 from cellwake.workspace import materialize
 
 # A task labels this many Arrow batches together: half a million edges, however many it reads.
 _BATCHES_AT_ONCE = 50
+_EDGE_BYTES_PER_TASK = 2**23
+_MOST_TASKS = 2**30
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,5 +74,7 @@ def _local_components(edges: DataFrame, seed: int) -> DataFrame:
 
     node_type = edges.schema["src"].dataType
     ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("src", "dst"))
-    ranked = edges.select("src", "dst", *ranks)
+    # The more edges meet in a task the more it contracts, so sparse partitions are combined.
+    tasks = min(_MOST_TASKS, size_in_bytes(edges) // _EDGE_BYTES_PER_TASK + 1)
+    ranked = edges.coalesce(tasks).select("src", "dst", *ranks)
     return ranked.mapInArrow(label_all, columns(node=node_type, root=node_type))
