@@ -36,7 +36,8 @@ def groups(pairs):
     return set(map(frozenset, members.values()))
 
 
-def test_components_of_long_chains_and_a_hub_scattered_over_tasks(scattered):
+def test_components_of_long_chains_and_a_hub_scattered_over_tasks(scattered, monkeypatch):
+    monkeypatch.setattr("cellwake.operators.components._EDGE_BYTES_PER_TASK", 1)
     chain, hub = [f"c{n:04}" for n in range(600)], [f"h{n}" for n in range(300)]
     edges = [*pairwise(chain), *((spoke, hub[7]) for spoke in hub)]
     edges += [("", "é"), ("é", ""), ("x", "x")]
