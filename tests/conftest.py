@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # A zone with daylight saving, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
