@@ -18,7 +18,7 @@ def test_held_out_labels_are_predicted(spark, large_warehouse):
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
     labels = [row for row in stored(large_warehouse, "labels") if found[row["doc_id"]][0]]
     toxic, scores = np.array([(row["toxic"], found[row["doc_id"]][1]) for row in labels]).T
-    # About one in fifteen of the texts labelled toxic is junk without any abusive word.
+    # Some texts labelled toxic are junk without any abusive word.
     assert np.mean(scores[toxic == 1] >= 0.5) >= 0.9 and np.mean(toxic[scores >= 0.5]) >= 0.95
     assert np.mean((scores - toxic) ** 2) <= 0.01
 
