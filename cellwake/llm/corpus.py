@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwake.operators.skew import lookup
+from cellwake.workspace import materialize
+
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -21,15 +24,18 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
     """The rows that other rows can refer to by ``key``.
 
     A row with a null key is left out. Rows that share a key are one record that was delivered
-    several times, and the one with the greatest ``value`` stands for it. If the keys are unique,
-    as they should be, only the keys are shuffled.
+    several times, and the one with the greatest ``value`` stands for it. Only the keys and those
+    rows are shuffled, as long as the repeated keys are few enough to broadcast.
     """
     rows = rows.where(F.isnotnull(key))
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return rows
-    whole = F.struct("*")
-    chosen = F.max_by(whole, F.struct(value, F.to_json(whole)))
-    return rows.groupBy(key).agg(chosen.alias("row")).select("row.*")
+    repeated, keyed = materialize(repeated), rows.select(key, F.struct("*").alias("row"))
+    single, rivals = (lookup(keyed, repeated, [key], how) for how in ("left_anti", "left_semi"))
+    greatest = F.max_by("row", F.struct(F.col("row")[value], F.to_json("row")))
+    chosen = rivals.groupBy(key).agg(greatest.alias("row"))
+    return single.select("row.*").union(materialize(chosen.select("row.*")))
 
 
 def join_documents(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:

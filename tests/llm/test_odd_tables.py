@@ -74,3 +74,15 @@ def test_the_command_line_stores_a_result(spark, corpora, tmp_path):
 def test_the_greatest_text_stands_for_a_repeated_id(spark):
     rows = table(spark, DOCS, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")])
     assert bag(one_per_id(rows)) == bag([(1, "b"), (2, None)])
+
+
+def test_a_few_repeated_ids_leave_the_other_texts_where_they_are(spark, corpora):
+    docs = one_per_id(spark.read.parquet(f"{corpora}/odd/documents.parquet"))
+    assert "hashpartitioning" not in docs._jdf.queryExecution().executedPlan().toString()
+    assert docs.count() == IDS
+
+
+def test_an_id_with_half_of_all_rows_counts_once_without_broadcasts(strained):
+    single = [(n, "once") for n in range(1, 100)]
+    rows = table(strained, DOCS, single + [(0, f"{n:02}") for n in range(100)] + [(1, "again")])
+    assert bag(one_per_id(rows)) == bag([(0, "99"), *single])
