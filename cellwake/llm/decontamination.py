@@ -5,6 +5,7 @@ depends on the window alone, so a window that a document shares with a benchmark
 give both the same fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Training and
 test fingerprints are joined, and each hit is extended to the whole windows that chose it, which are
 compared word for word. A fingerprint carries those words, so documents are never shuffled.
+A hit is one row however many items have its window; they are looked up per document at the end.
 """
 
 import numpy as np
@@ -54,19 +55,21 @@ def contamination(
     key = ["fingerprint", "width"]
     prints = scanned.select("doc_id", F.inline("prints"))
     hits = salted_join(prints, tests.select(*key).distinct(), key, "left_semi")
-    test_windows = materialize(_extend(tests).select("fingerprint", "words", "item_id").distinct())
-    matches = salted_join(_extend(hits), test_windows, ["fingerprint", "words"])
+    test_windows = _test_windows(tests)
+    matches = salted_join(_extend(hits), test_windows.drop("item_ids"), ["fingerprint", "words"])
 
     stop = F.col("start") + F.col("width")
     earlier = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max(stop).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     fresh = matches.withColumn("fresh", F.greatest(stop - F.greatest("start", reached), F.lit(0)))
-    covered = fresh.groupBy("doc_id").agg(
-        F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    met = materialize(fresh.groupBy("doc_id", "item_set").agg(F.sum("fresh").alias("fresh")))
+    covered = met.groupBy("doc_id").agg(F.sum("fresh").alias("n_hit"))
+    members = test_windows.select("item_set", F.explode("item_ids").alias("item_id")).distinct()
+    items = salted_join(met, members, ["item_set"]).groupBy("doc_id").agg(_item_ids())
+
     report = scanned.select("doc_id", "n_words").join(covered, "doc_id", "left").fillna(0, "n_hit")
     contaminated = (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words"))
-    return report.withColumns(
+    return report.join(items, "doc_id", "left").withColumns(
         {"item_ids": F.ifnull("item_ids", F.array()), "contaminated": contaminated}
     )
 
@@ -74,7 +77,8 @@ def contamination(
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, one row per id, that ``contamination`` does not call contaminated."""
     docs = one_per_id(docs)
-    return without(docs, materialize(contamination(docs, benchmark).where("contaminated")))
+    unwanted = contamination(docs, benchmark).where("contaminated").select("doc_id")
+    return without(docs, materialize(unwanted))
 
 
 def _test_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
@@ -93,6 +97,16 @@ def _test_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     return materialize(items.select("item_id", F.inline("winnowed.prints")))
 
 
+def _test_windows(tests: DataFrame) -> DataFrame:
+    """Store each distinct window with its ``item_ids``, and their digest as ``item_set``."""
+    windows = _extend(tests).groupBy("fingerprint", "words").agg(_item_ids())
+    return materialize(windows.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+
+
+def _item_ids() -> Column:
+    return F.sort_array(F.collect_set("item_id")).alias("item_ids")
+
+
 def _sieve(tests: DataFrame) -> Broadcast:
     """A table of fixed size in which the bit of every test fingerprint is set."""
     bits = tests.select(F.pmod("fingerprint", _SIEVE_BITS).cast("int").alias("bit"))

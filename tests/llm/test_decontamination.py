@@ -53,3 +53,12 @@ def test_an_empty_benchmark_removes_nothing(spark):
     docs, benchmark = documents(spark, ["clean", None]), table(spark, TABLES["benchmark"], [])
     kept = decontamination.without_contaminated(docs, benchmark)
     assert by_id(kept, "text") == {0: "clean", 1: None}
+
+
+def test_a_passage_in_thousands_of_items_and_places_is_not_paired_with_itself(strained):
+    passage = prose(0, 40)
+    items = [(n, passage) for n in range(3000)] + [(3000, prose(1, 20))]
+    benchmark = table(strained, "item_id long, text string", items)
+    docs = documents(strained, [f"{passage} " * 3000, f"{prose(1, 20)} {passage}", prose(2, 9)])
+    found = by_id(decontamination.contamination(docs, benchmark), "n_hit", "item_ids")
+    assert found == {0: (120_000, list(range(3000))), 1: (60, list(range(3001))), 2: (0, [])}
