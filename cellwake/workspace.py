@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_THIS_RUN = uuid.uuid4()
 _reused_paths: ContextVar[Iterator[str] | None] = ContextVar("reused_paths", default=None)
 
 
@@ -59,13 +60,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def reusing_scratch(apply: Callable[..., None]) -> Callable[..., None]:
     """Let every call of a table's method ``materialize`` to the same few paths.
 
-    A stream can then run for ever in constant scratch space. The paths follow from the table's
-    ``folder``, and what one call stores there is only valid until the next.
+    A stream can then run for ever in constant scratch space. The paths belong to this process and
+    the table's ``folder``, so no other run's files are overwritten. What one call stores there is
+    only valid until the next.
     """
 
     @wraps(apply)
     def with_fixed_paths(table, delivery: str, rows: DataFrame) -> None:
-        name = uuid.uuid5(uuid.NAMESPACE_URL, table.folder).hex
+        name = uuid.uuid5(_THIS_RUN, table.folder).hex
         folder = f"{scratch_root(rows.sparkSession)}/upkeep-{name}"
         previous = _reused_paths.set(f"{folder}/{number}" for number in count())
         try:
