@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from cellwake.workspace import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -13,7 +15,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 _LEAST_SAMPLED_ROWS = 20
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+) -> Column | None:
     """A predicate on ``keys`` that picks out the hot ones, or ``None`` if there are none.
 
     A key is hot if it holds a fifth of all rows, or if it alone would fill half a shuffle
@@ -21,13 +25,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample. By that rule there are at most five hot keys, or two per shuffle partition. The answer
     only steers how work is divided: a key that is misjudged either way gives the same result.
     A single text or integer key is compared with literals, which a scan can push down.
+    Given the ``sample`` from ``set_aside``, ``rows`` are not read.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    least_rows, fraction = _sampling(spark)
+    sample = rows.sample(fraction, seed=0) if sample is None else sample
     is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
     key = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    counts = sample.groupBy(key.alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
     is_hot = F.expr(
         f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
@@ -41,6 +46,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return listed | key.isNull() if None in hot else listed
 
 
+def set_aside(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Store the few rows that meet ``condition``, and a sample for ``hot_keys``, in one scan."""
+    _, fraction = _sampling(rows.sparkSession)
+    marked = rows.withColumns({"_is_met": condition, "_is_sampled": F.rand(0) < fraction})
+    kept = materialize(marked.where("_is_met OR _is_sampled"))
+    marks = ("_is_met", "_is_sampled")
+    met, sample = (kept.where(mark).drop(*marks) for mark in marks)
+    return met, sample
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
@@ -118,3 +133,9 @@ def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return single
     counted = rows.where(hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return single.where(~hot).unionByName(counted)
+
+
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """The fewest rows of a hot key, and the share of all rows that is enough to find one."""
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return least_rows, min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)

@@ -42,9 +42,9 @@ def located_events(signals: DataFrame, *kept: str) -> DataFrame:
     return valid_events(signals.where(F.isnotnull("base_station")), "base_station", *kept)
 
 
-def busy_subscribers(rows: DataFrame) -> Column | None:
+def busy_subscribers(rows: DataFrame, sample: DataFrame | None = None) -> Column | None:
     """A predicate for the ``mdn`` values with too many rows for one task, if there are any."""
-    return hot_keys(rows, SUBSCRIBER)
+    return hot_keys(rows, SUBSCRIBER, sample)
 
 
 def follow_events(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import is_valid_time
-from cellwake.operators.skew import thin_out
+from cellwake.operators.skew import set_aside, thin_out
 from cellwake.plans.ingest.loads import load_files
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
 from cellwake.plans.mobility.digests import DIGESTS, digest_days, profiles_from_digests
@@ -36,8 +36,9 @@ def build_profile_table(
     Rows without a valid time go to ``bad_times``. Nothing is written if ``categories`` lists a
     category twice.
     """
-    result = profiles(signals, stations, categories, calendar)
-    bad_times.append(signals.where(~is_valid_time("start_time")))
+    invalid, sample = set_aside(signals, ~is_valid_time("start_time"))
+    result = profiles(signals, stations, categories, calendar, sample=sample)
+    bad_times.append(invalid)
     target.append(result)
 
 
@@ -60,8 +61,8 @@ def profile_signal_files(
     """
     load_files(spark, folder, layout, events, rejects)
     signals = events.read()
-    result = profiles(signals, stations, categories, calendar)
-    invalid = signals.where(~is_valid_time("start_time"))
+    invalid, sample = set_aside(signals, ~is_valid_time("start_time"))
+    result = profiles(signals, stations, categories, calendar, sample=sample)
     bad_times.replace(conform_by_name(invalid, bad_times.schema))
     target.replace(conform_by_name(result, target.schema))
 

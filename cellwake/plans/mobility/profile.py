@@ -52,12 +52,13 @@ def profiles(
     categories: DataFrame,
     calendar: Calendar = STUDY_DAYS,
     keys: Sequence[str] = SUBSCRIBER,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One profile per distinct value of ``keys``, which include ``mdn``.
 
     A key without events, such as a null subscriber or one with only invalid times, gets zeros.
     Events on days of neither type cannot be filtered out beforehand: they pass their category on
-    and decide which day is a subscriber's last.
+    and decide which day is a subscriber's last. A ``sample`` from ``set_aside`` saves one scan.
     """
     # A row that is no event stays as a placeholder without a time or a station. It sorts first,
     # passes nothing on and lies on no day, but it keeps its key in the result without another scan.
@@ -65,7 +66,7 @@ def profiles(
     events = signals.withColumn("moment", moment).select(
         *keys, "moment", F.expr("if(moment IS NULL, NULL, base_station) AS base_station"), "sector"
     )
-    placed = carry_categories(events, stations, busy_subscribers(signals), keys)
+    placed = carry_categories(events, stations, busy_subscribers(signals, sample), keys)
     return _summarise(carry_weights(placed, categories), calendar)
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from cellwake.plans.mobility import queries as mobility
-from cellwake.plans.mobility.profile import profiles
+from cellwake.plans.mobility.calendar import STUDY_DAYS
+from cellwake.plans.mobility.jobs import build_profile_table
+from cellwake.plans.mobility.profile import PROFILES, profiles
 from cellwake.plans.quality import queries as quality
 from cellwake.plans.subscribers import queries as subscribers
 from cellwake.plans.traffic import queries as traffic
@@ -13,6 +15,7 @@ from cellwake.plans.traffic.rollup import cohort_totals, totals_by_load
 from cellwake.sources import delimited
 from cellwake.sources.partitions import in_partitions
 from cellwake.sources.schemas import LOAD, read_table, read_tables
+from cellwake.sources.targets import FolderTable
 
 
 def plan_of(rows) -> str:
@@ -50,6 +53,26 @@ def test_the_profile_reads_four_columns_once_and_shuffles_them_once(spark, small
     assert shuffles_on("mdn", plan) == 1
 
 
+@pytest.mark.parametrize("session, scans", [("spark", 2), ("scattered", 3)])
+def test_the_profile_job_finds_bad_times_and_hot_keys_in_one_scan(
+    request, small_warehouse, tmp_path, session, scans
+):
+    spark = request.getfixturevalue(session)
+    signals, *standing = read_tables(spark, small_warehouse, "signals", "stations", "categories")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    target = FolderTable(spark, f"{tmp_path}/profiles", PROFILES)
+    bad_times = FolderTable(spark, f"{tmp_path}/bad_times", signals.schema)
+    counted = signals.mapInArrow(count, signals.schema)
+    build_profile_table(counted, *standing, STUDY_DAYS, target, bad_times)
+    assert rows_read.value == scans * signals.count()
+
+
 @pytest.mark.parametrize(
     "query",
     [
