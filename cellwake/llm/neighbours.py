@@ -4,6 +4,9 @@ Every vector is filed in one bucket of each table, and a query visits its likeli
 bucket scores its visitors against its vectors exactly and passes on only their best. How many
 buckets a query must visit depends on the data, so that number is measured: a bounded sample of
 queries is answered by brute force, and probes are added until they find enough of those answers.
+
+Tables are searched a few at a time, and the answers so far are stored in between. That bounds the
+copies of the vectors on disk, and later buckets pass on only what would improve an answer.
 """
 
 from dataclasses import replace
@@ -27,6 +30,7 @@ VECTORS_PER_BUCKET = 512
 
 # A bucket is cut into a grid of blocks with about this many vectors and this many queries.
 _BLOCK_ROWS = 2048
+_TABLES_PER_PASS = 2
 _VALUES_PER_STEP = 2**19
 _PAIRS = "query_id long, vec_id long, score double"
 
@@ -58,15 +62,15 @@ def nearest_neighbours(
     index = materialize(_with_buckets(copies.drop("copy"), hashes, 1))
 
     probes = _tune_probes(index, queries, hashes, count, recall)
-    found = materialize(_search(index, materialize(_with_buckets(queries, hashes, probes)), count))
+    found = _search(index, queries, hashes, probes, count)
 
     served = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
     starved = materialize(queries.join(served, "vec_id", "left_anti"))
     if starved.isEmpty():
         return found
-    everywhere = _with_buckets(starved, replace(hashes, signs=hashes.signs[:1]), hashes.buckets)
+    first_table = replace(hashes, signs=hashes.signs[:1])
     complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-    return complete.unionByName(_search(index, materialize(everywhere), count))
+    return complete.unionByName(_search(index, starved, first_table, hashes.buckets, count))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -125,28 +129,50 @@ def _tune_probes(
         most *= 4
 
 
-def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """Bring queries and vectors together in their ``buckets``, and rank what each query meets."""
-    entries = index.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    entries = entries.withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _search(
+    index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, probes: int, count: int
+) -> DataFrame:
+    """Store the best vectors that each query meets in its ``probes`` buckets of every table."""
+    queries = materialize(_with_buckets(queries, hashes, probes))
     sides = (F.ceil(F.count_if(side) / _BLOCK_ROWS) for side in (~F.col("asks"), F.col("asks")))
-    grids = entries.groupBy("bucket").agg(*sides).toDF("bucket", "rows", "columns")
-    placed = salted_join(entries, materialize(grids.where("rows * columns > 0")), ["bucket"])
+    grids = _entries(index, queries).groupBy("bucket").agg(*sides).toDF("bucket", "rows", "columns")
+    grids = materialize(grids.where("rows * columns > 0"))
+
+    found = _ranked(index.sparkSession.createDataFrame([], _PAIRS).limit(0), count)
+    step = _TABLES_PER_PASS * hashes.buckets
+    for first in range(0, len(hashes.signs) * hashes.buckets, step):
+        last = found.where(F.col("rank") == count).select("query_id", "score")
+        entries = _entries(index, queries.join(last.toDF("vec_id", "floor"), "vec_id", "left"))
+        in_pass = F.col("bucket").between(first, first + step - 1)
+        met = _rerank(salted_join(entries.where(in_pass), grids, ["bucket"]), count)
+        found = materialize(_ranked(met.union(found.drop("rank")), count))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _entries(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """One row for each ``bucket`` of every vector, and of every query, which ``asks``."""
+    filed, asking = index.withColumn("asks", F.lit(False)), queries.withColumn("asks", F.lit(True))
+    both = filed.unionByName(asking, allowMissingColumns=True)
+    return both.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def _rerank(entries: DataFrame, count: int) -> DataFrame:
+    """Each query's best pairs in each block of a bucket's grid, if they reach its ``floor``."""
     blocks = F.expr(
         """if(asks,
             transform(sequence(0, rows - 1), row -> row * columns + pmod(hash(vec_id), columns)),
             transform(sequence(0, columns - 1), at -> pmod(hash(vec_id), rows) * columns + at))"""
     )
-    placed = placed.withColumn("block", F.explode(blocks)).drop("rows", "columns")
+    placed = entries.withColumn("block", F.explode(blocks)).drop("rows", "columns")
 
     def rerank(block: pa.Table) -> pa.Table:
         ids, asks = block["vec_id"].to_numpy(), block["asks"].to_numpy()
         matrix = _matrix(block["embedding"].combine_chunks())
-        query, row, score = _best(matrix[asks], ids[asks], matrix[~asks], ids[~asks], count)
+        floors = block["floor"].fill_null(-np.inf).to_numpy()[asks]
+        query, row, score = _best(matrix[asks], ids[asks], matrix[~asks], ids[~asks], count, floors)
         return pa.table({"query_id": ids[asks][query], "vec_id": ids[~asks][row], "score": score})
 
-    met = placed.groupBy("bucket", "block").applyInArrow(rerank, _PAIRS)
-    return _ranked(met, count).select("query_id", "rank", "vec_id", "score")
+    return placed.groupBy("bucket", "block").applyInArrow(rerank, _PAIRS)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -157,9 +183,14 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _best(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    count: int,
+    floors: np.ndarray | float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, the vector and the score of each query's ``count`` best pairs.
+    """The query, the vector and the score of each query's ``count`` best pairs from its floor up.
 
     A matrix product rounds differently in different blocks. It only shortlists, with a margin,
     and the shortlist is scored again in a fixed order so that a pair always has the same score.
@@ -168,9 +199,9 @@ def _best(
     others = query_ids[:, None] != ids
     if len(ids) > count:
         rough[~others] = -np.inf
-        margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-        others &= rough >= (np.partition(rough, -count, axis=1)[:, -count] - margin)[:, None]
-    query, row = np.nonzero(others)
+        floors = np.maximum(floors, np.partition(rough, -count, axis=1)[:, -count])
+    margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
+    query, row = np.nonzero(others & ~(rough < (floors - margin)[:, None]))
     score = np.empty(len(query))
     for step in slices(np.full(len(query), vectors.shape[1]), _VALUES_PER_STEP):
         score[step] = (queries[query[step]] * vectors[row[step]]).sum(axis=1)

@@ -56,3 +56,14 @@ def test_with_few_candidates_all_are_returned_and_odd_vectors_take_no_part(spark
     rows = table(spark, VECTORS, [*usable, (None, [9.0, 9.0]), *enumerate(odd, 10)])
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert bag(found) == bag([(0, 1, 2, 5.0), (0, 2, 3, 5.0), (0, 3, 1, -5.0)])
+
+
+def test_searching_tables_in_passes_changes_no_answer_even_among_ties(spark, monkeypatch):
+    matrix = np.random.default_rng(1).integers(-2, 3, (600, 8)).astype(float)
+    rows = table(spark, VECTORS, list(enumerate(matrix.tolist())))
+
+    def answers(tables_per_pass: int):
+        monkeypatch.setattr(neighbours, "_TABLES_PER_PASS", tables_per_pass)
+        return bag(neighbours.nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10, tables=3))
+
+    assert answers(1) == answers(3)
