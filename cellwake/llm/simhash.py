@@ -99,7 +99,8 @@ def fingerprint_groups(
 
 def _links(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
     """Edges that connect exactly the fingerprints which chains of close pairs connect."""
-    members = fingerprints.withColumn("cell", F.lit(0).cast("long"))
+    # Stored, because Spark would turn a join on a constant cell into a nested loop.
+    members = materialize(fingerprints.withColumn("cell", F.lit(0).cast("long")))
     settled, total = members.limit(0), 0
     while True:
         total += members.count()
