@@ -19,7 +19,8 @@ _ROW_BYTES = 256
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

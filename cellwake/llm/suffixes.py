@@ -12,6 +12,9 @@ The rule is that of Lee et al., "Deduplicating training data makes language mode
 3. A match between two buckets also matches the splitters between them. So suffixes are compared
    with their bucket's boundaries, and those that agree with one are cut to the agreeing part and
    sorted again, now by the text behind them. That repeats until none reaches across a boundary.
+
+A passage of many short words can stay below the minimum length in bytes. To find those too, the
+same array is built over texts in which every word is spelled as a code of fixed width.
 """
 
 from bisect import bisect_right
@@ -27,15 +30,19 @@ from cellwake.llm.arrays import eight_bytes, gram_hashes, minimizers, mix, offse
 from cellwake.llm.batches import arrow_schema, map_texts, text_column, transposed, utf8
 from cellwake.llm.corpus import join_documents, one_per_id
 from cellwake.llm.multikey import Strings
+from cellwake.llm.words import WHITE_SPACE, Words
 from cellwake.workspace import materialize
 
 LEAST_BYTES = 400
+LEAST_WORDS = 51
 SUFFIXES_PER_BUCKET = 16_384
 
 # Splitters are broadcast. Beyond this many, each range is subdivided by a hash of leading bytes.
 _MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 32
 _SLICE_BYTES = 2**17
+_CODE_BYTES = 8
+_IS_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
 
 # A row is either a repeated span from start to stop, or a suffix at start that is yet to be sorted.
 _FINDINGS = "doc_id long, start long, stop long, suffix binary, behind binary"
@@ -71,11 +78,39 @@ def repeated_spans(
     return _merge(everything.where("stop IS NOT NULL").select("doc_id", "start", "stop"))
 
 
+def repeated_passages(
+    docs: DataFrame, least_words: int = LEAST_WORDS, bucket_size: int = SUFFIXES_PER_BUCKET
+) -> DataFrame:
+    """As ``repeated_spans``, for sequences of ``least_words`` words, however they are spaced.
+
+    Words are runs of anything but ASCII white space, and compare by their 64-bit hashes. A span
+    is still given in bytes of the text, from the start of a word to the end of one.
+    """
+
+    def encode(texts):
+        words = Words.of(texts)
+        return [[codes.tobytes() for codes in np.split(mix(words.hashes()), words.bounds[1:-1])]]
+
+    def locate(texts, batch):
+        spans = batch["spans"]
+        places = np.hstack([*map(_bytes_of_words, texts, spans.to_pylist())])
+        return batch["doc_id"].take(spans.value_parent_indices()), *places
+
+    coded = docs.select("doc_id", text_column(encode, "codes binary", "text").codes.alias("text"))
+    spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size))
+    marked = spans.join(docs.select("doc_id", "text"), "doc_id")
+    return materialize(map_texts(marked, locate, "doc_id long, start long, stop long"))
+
+
 def cut_repeats(
-    docs: DataFrame, least_bytes: int = LEAST_BYTES, bucket_size: int = SUFFIXES_PER_BUCKET
+    docs: DataFrame,
+    least_bytes: int = LEAST_BYTES,
+    bucket_size: int = SUFFIXES_PER_BUCKET,
+    least_words: int | None = None,
 ) -> DataFrame:
     """Take the ``repeated_spans`` out of one row per id. A null text has no bytes.
 
+    With ``least_words`` the ``repeated_passages`` go as well; both are judged on the input.
     Returns ``doc_id``, the whole row as ``document``, its ``spans`` in order, and the ``pieces``
     of bytes that remain before, between and after them.
     """
@@ -85,19 +120,23 @@ def cut_repeats(
         return [[[text[slice(*piece)] for piece in own] for text, own in zip(texts, bounds)]]
 
     docs = one_per_id(docs)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
-    spans = repeated_spans(docs, least_bytes, bucket_size).groupBy("doc_id").agg(in_order)
-    marked = join_documents(docs, spans, "left").withColumn("spans", F.ifnull("spans", F.array()))
+    spans = repeated_spans(docs, least_bytes, bucket_size)
+    if least_words is not None:
+        spans = _merge(spans.union(repeated_passages(docs, least_words, bucket_size)))
+    marked = join_documents(docs, _by_document(spans), "left")
+    marked = marked.withColumn("spans", F.ifnull("spans", F.array()))
     pieces = text_column(cut, "pieces array<binary>", "document.text", "spans.start", "spans.stop")
     return marked.withColumn("pieces", pieces["pieces"])
 
 
-def without_repeats(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, least_bytes: int = LEAST_BYTES, least_words: int | None = None
+) -> DataFrame:
     """The documents with their repeats cut out of ``text``, and ``n_chars``, if any, updated.
 
     A character that lost a byte goes altogether, and so does a document that lost all its text.
     """
-    cut = cut_repeats(docs, least_bytes)
+    cut = cut_repeats(docs, least_bytes, least_words=least_words)
     text = F.array_join(F.transform("pieces", _whole_characters), "")
     cut = cut.select("document", F.size("spans").alias("cuts"), text.alias("text"))
     changed = F.col("document").withField("text", F.col("text"))
@@ -268,6 +307,21 @@ def _merge(spans: DataFrame) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """List each document's merged ``spans`` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+    return spans.groupBy("doc_id").agg(in_order.alias("spans"))
+
+
+def _bytes_of_words(text: bytes, spans: list[dict]) -> np.ndarray:
+    """Where in a text the words start and stop whose whole codes lie in each span."""
+    inside = _IS_IN_WORD[np.frombuffer(text, np.uint8)]
+    starts, stops = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
+    firsts = [-(-span["start"] // _CODE_BYTES) for span in spans]
+    lasts = [span["stop"] // _CODE_BYTES - 1 for span in spans]
+    return np.stack([starts[firsts], stops[lasts]])
+
+
 def _whole_characters(piece: Column) -> Column:
     """A piece of UTF-8 as text, without the parts of characters at its two ends."""
     broken = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"

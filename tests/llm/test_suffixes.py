@@ -27,6 +27,24 @@ def brute_force(texts: dict, length: int) -> list[tuple]:
     return spans
 
 
+def passages_by_brute_force(texts: dict, length: int) -> list[tuple]:
+    words = {n: list(re.finditer(rb"\S+", (text or "").encode())) for n, text in texts.items()}
+    sequences = {
+        n: [tuple(word[0] for word in own[i : i + length]) for i in range(len(own) - length + 1)]
+        for n, own in words.items()
+    }
+    counts = Counter(sequence for own in sequences.values() for sequence in own)
+    spans = []
+    for doc_id, own in words.items():
+        covered = bytearray(len(own))
+        for first, sequence in enumerate(sequences[doc_id]):
+            if counts[sequence] > 1:
+                covered[first : first + length] = b"x" * length
+        runs = (run.span() for run in re.finditer(b"x+", covered))
+        spans += [(doc_id, own[first].start(), own[stop - 1].end()) for first, stop in runs]
+    return spans
+
+
 def test_the_query_matches_brute_force(spark, small_warehouse):
     texts = {row["doc_id"]: row["text"] for row in stored(small_warehouse, "documents")}
     spans, expected = brute_force(texts, 400), {}
@@ -74,6 +92,27 @@ def test_ranges_are_subdivided_when_there_may_be_no_more_splitters(spark, monkey
     assert bag(found) == bag(brute_force(texts, 50))
 
 
+@pytest.mark.parametrize("length, bucket_size", [(51, suffixes.SUFFIXES_PER_BUCKET), (7, 150)])
+def test_passages_are_found_from_exactly_the_least_words(spark, length, bucket_size):
+    texts = [*ODD_TEXTS, "la " * length, "do " * (length + 1)]
+    for size in (length - 1, length, length + 1):
+        shared = prose(size, size)
+        texts += [f"{prose(-size, 9)} {shared}", "\t" + shared.replace(" ", " \r\n") + " end"]
+    texts += [edited(prose(100, 200), seed, 3) for seed in range(5)]
+    book = prose(101, 20_000)
+    texts += [book, " ".join(book.split()[16_350:16_420])]
+    texts = dict(enumerate(texts, -5))
+    found = suffixes.repeated_passages(documents(spark, texts), length, bucket_size)
+    assert bag(found) == bag(passages_by_brute_force(texts, length))
+
+
+def test_a_passage_of_short_words_goes_along_with_long_strings(spark):
+    passage, string = " ".join(f"w{n}" for n in range(51)), prose(0, 99).replace(" ", "-")
+    texts = [f"a {passage} {string}!", f"b {passage} c", f"d-{string}?", passage[3:], None]
+    kept = suffixes.without_repeats(documents(spark, texts), least_words=51)
+    assert by_id(kept, "text") == {0: "a  !", 1: "b  c", 2: "d-?", 3: passage[3:], 4: None}
+
+
 def test_cut_documents_keep_whole_characters_and_a_true_length(spark):
     shared = prose(0, 100)
     texts = [f"ü é{shared}漢!", f"ɩ{shared}漣?", shared, None, "untouched"]
