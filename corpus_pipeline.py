@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and drop documents with nothing left."""
-    return suffixes.without_repeats(docs)
+    """Cut out every repeat of 400 bytes or of over 50 words, and drop what has no text left."""
+    return suffixes.without_repeats(docs, least_words=suffixes.LEAST_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
