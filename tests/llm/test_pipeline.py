@@ -10,6 +10,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     clean = {n: prose(n, 5 + 20 * n) for n in range(8)} | {8: book}
     planted = {10: None, 11: "12 34", 20: book, 21: edited(book, 0, 1), 40: f"so {question}"}
     planted |= {30: f"{prose(30, 99)}<{passage}", 31: f"{prose(31, 99)}>{passage}"}
+    short_words = " ".join(word[:3] for word in prose(103, 51).split())
+    planted |= {n: f"{prose(n, 99)} {short_words}" for n in (32, 33)}
     rows = [
         (n, text, "aa", f"source{n % 2}", len(text or "")) for n, text in (clean | planted).items()
     ]
@@ -25,6 +27,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
         assert all(texts[n] == text for n, text in clean.items())
         docs = kept
     assert texts[30] == prose(30, 99) + "<"
+    assert texts[33] == prose(33, 99) + " "
     assert docs.where("n_chars != length(text)").isEmpty()
 
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
