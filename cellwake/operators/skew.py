@@ -14,6 +14,10 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _LEAST_SAMPLED_ROWS = 20
 
+# A Bloom filter of at most 2**19 rows of 16 bytes. A key sets three of the 64 bits in its row.
+_SIEVE_ROW = "shiftrightunsigned(_hash, 64 - 19)"
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
+
 
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
@@ -114,11 +118,20 @@ def salted_join(
 
 
 def thin_out(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop facts whose key is not ``wanted`` if that is possible without a shuffle.
+    """Drop facts whose key is not ``wanted``, as far as that is possible without shuffling them.
 
-    This only saves work ahead of an aggregation; a later join must still pick the wanted keys.
+    Keys too many to broadcast are hashed into a Bloom filter of at most 8 MB. It lets some other
+    keys through, each with all its facts: about one in twenty if five million are wanted. So this
+    only saves work ahead of an aggregation; a later join must still pick the wanted keys.
     """
-    return facts.join(wanted, list(on), "left_semi") if fits_broadcast(wanted) else facts
+    if fits_broadcast(wanted):
+        return facts.join(wanted, list(on), "left_semi")
+    keys = facts.select(*on).union(wanted.select(*on)).schema
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys)).alias("_hash")
+    by_row = wanted.select(hashed).groupBy(F.expr(f"{_SIEVE_ROW} AS _row"))
+    sieve = F.broadcast(materialize(by_row.agg(F.expr(f"bit_or({_SIEVE_BITS}) AS _bits"))))
+    passes = F.expr(f"_row = {_SIEVE_ROW} AND _bits = (_bits | {_SIEVE_BITS})")
+    return facts.select("*", hashed).join(sieve, passes).drop("_hash", "_row", "_bits")
 
 
 def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellwake.operators.ranking import first_match_per_key, number_rows
 from cellwake.operators.sessions import assign_sessions
-from cellwake.operators.skew import fits_broadcast, hot_keys, lookup
+from cellwake.operators.skew import fits_broadcast, hot_keys, lookup, thin_out
 from cellwake.operators.timeline import First, Following, Latest, Previous, Timeline, Total
 from tests.support import bag, table
 
@@ -37,6 +37,21 @@ def test_by_default_a_key_needs_a_large_share_or_many_rows(spark, size, one_in,
     assert (hot_keys(skewed(spark, size, one_in), ["key"]) is not None) == is_hot
 
 
+def test_facts_are_thinned_in_place_by_keys_too_many_to_broadcast(strained):
+    facts = skewed(strained)
+    wanted = strained.range(-1, 5000, 50).selectExpr("int(id) AS key")
+    thinned = thin_out(facts, wanted.union(wanted), ["key"])
+    assert "hashpartitioning" not in thinned._jdf.queryExecution().executedPlan().toString()
+    assert bag(thinned) == bag(facts.join(wanted, "key", "left_semi"))
+    assert thin_out(facts, wanted.limit(0), ["key"]).isEmpty()
+
+
+def test_a_crowded_sieve_loses_no_wanted_key_and_passes_few_others(strained):
+    thinned = thin_out(strained.range(6_000_000), strained.range(5_000_000), ["id"])
+    passed = dict(thinned.groupBy(F.expr("id < 5000000")).count().collect())
+    assert passed[True] == 5_000_000 and passed[False] < 60_000
+
+
 def test_large_tables_are_not_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
