@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from cellwake.llm.arrays import slices
 
 BATCH_BYTES = 2**20
+TRANSFER_BYTES = 2**22
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that empty texts do not make an endless batch.
 _ROW_BYTES = 256
@@ -48,6 +50,7 @@ def map_texts(
                 columns = work(batch["text"][part].to_pylist(), batch[part])
                 yield pa.record_batch(list(columns), schema=fields)
 
+    _limit_transfers(rows.sparkSession)
     return rows.withColumn("text", utf8("text")).mapInArrow(apply, schema)
 
 
@@ -64,8 +67,18 @@ def text_column(
             results.append(pa.record_batch(list(columns), schema=fields).to_struct_array())
         return pa.concat_arrays(results)
 
+    _limit_transfers(SparkSession.active())
     return F.arrow_udf(apply, schema)(utf8(text), *others)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Let a session send Python ``TRANSFER_BYTES`` at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _parts(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)

@@ -96,7 +96,9 @@ def repeated_passages(
         places = np.hstack([*map(_bytes_of_words, texts, spans.to_pylist())])
         return batch["doc_id"].take(spans.value_parent_indices()), *places
 
-    coded = docs.select("doc_id", text_column(encode, "codes binary", "text").codes.alias("text"))
+    codes = text_column(encode, "codes binary", "text")["codes"]
+    # Stored, or each task that reads the codes would need a second Python worker to make them.
+    coded = materialize(docs.select("doc_id", codes.alias("text")))
     spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size))
     marked = spans.join(docs.select("doc_id", "text"), "doc_id")
     return materialize(map_texts(marked, locate, "doc_id long, start long, stop long"))

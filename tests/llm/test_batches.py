@@ -1,0 +1,22 @@
+import pyarrow as pa
+
+from cellwake.llm.batches import TRANSFER_BYTES, TRANSFER_SETTING, map_texts
+
+
+def long_texts(session):
+    return session.range(0, 200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def received(texts, batch):
+        return [pa.repeat(batch.get_total_buffer_size(), len(texts))]
+
+    sizes = map_texts(long_texts(spark.newSession()), received, "bytes long").collect()
+    assert len(sizes) == 200 and max(row.bytes for row in sizes) < 1.1 * TRANSFER_BYTES
+
+
+def test_a_session_keeps_a_transfer_limit_of_its_own(spark):
+    session = spark.newSession()
+    session.conf.set(TRANSFER_SETTING, "32m")
+    map_texts(long_texts(session), lambda texts, batch: [texts], "text binary")
+    assert session.conf.get(TRANSFER_SETTING) == "32m"
