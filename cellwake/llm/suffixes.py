@@ -41,7 +41,7 @@ SUFFIXES_PER_BUCKET = 16_384
 _MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 32
 _SLICE_BYTES = 2**17
-_CODE_BYTES = 8
+_CODE_BYTES = 6
 _IS_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
 
 # A row is either a repeated span from start to stop, or a suffix at start that is yet to be sorted.
@@ -83,13 +83,16 @@ def repeated_passages(
 ) -> DataFrame:
     """As ``repeated_spans``, for sequences of ``least_words`` words, however they are spaced.
 
-    Words are runs of anything but ASCII white space, and compare by their 64-bit hashes. A span
+    Words are runs of anything but ASCII white space, and compare by their 48-bit hashes. A span
     is still given in bytes of the text, from the start of a word to the end of one.
     """
+    if least_words < 2:
+        raise ValueError("least_words must be at least 2")
 
     def encode(texts):
         words = Words.of(texts)
-        return [[codes.tobytes() for codes in np.split(mix(words.hashes()), words.bounds[1:-1])]]
+        spelled = mix(words.hashes()).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+        return [[own.tobytes() for own in np.split(spelled, words.bounds[1:-1])]]
 
     def locate(texts, batch):
         spans = batch["spans"]
