@@ -67,3 +67,44 @@ FROM urls LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+            unnest(regexp_extract_all(translate(text, {_LOWER}), '[^.,;:!?\x0A-\x0D]+')) AS piece
+        FROM documents)),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([
+            array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+        ]) AS phrase
+        FROM pieces, range(1, 5) AS widths (width))
+    GROUP BY lang, phrase HAVING f >= 30),
+candidates AS (FROM frequent WHERE len(words) > 1),
+cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates)),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, rests.f AS r,
+        (2000000::HUGEINT * a // (heads.f + rests.f))::BIGINT AS score
+    FROM cuts
+    JOIN frequent heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN frequent rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1),
+inner_phrases AS (
+    SELECT lang, f, array_to_string(words[i:j], ' ') AS phrase
+    FROM candidates, range(1, 5) AS firsts (i), range(1, 5) AS lasts (j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang)
+WHERE NOT EXISTS (
+    FROM inner_phrases inside
+    WHERE inside.lang = scored.lang AND inside.phrase = scored.phrase AND 100 * f >= 80 * a)
+QUALIFY rank <= 2000
+"""
