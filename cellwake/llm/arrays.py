@@ -1,8 +1,9 @@
-"""Array helpers that tasks share: hashing, ragged ranges and minimizers."""
+"""Array helpers that tasks share: hashing, ragged ranges, components and minimizers."""
 
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import ArrayLike
 
 # The multipliers and the increment of the SplitMix64 generator.
@@ -44,6 +45,23 @@ def slices(sizes: ArrayLike, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def listed(count: int, owners: np.ndarray, values: np.ndarray) -> pa.Array:
+    """For each of ``count`` owners the list of its values."""
+    bounds = offsets(np.bincount(owners, minlength=count)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, values[np.argsort(owners, kind="stable")])
+
+
+def least_connected(count: int, edges: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes the least one that it reaches. ``edges`` has two rows."""
+    least = np.arange(count)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(least, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(least, further := least[least]):
+            least = further
+        edges = least[edges]
+    return least
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """The eight bytes from every position of ``data`` as a number, the first byte lowest."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))

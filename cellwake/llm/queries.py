@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.llm import (
+    collocations,
     debruijn,
     decontamination,
+    embedding_dedup,
     language,
     mixing,
     neighbours,
@@ -16,6 +18,7 @@ from cellwake.llm import (
     urls,
 )
 from cellwake.llm.corpus import read_table
+from cellwake.llm.settings import prepared
 
 URL_RULES = (
     (urls.ALLOW, "com", "/"),
@@ -30,7 +33,7 @@ QUERY_EVERY = 20
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from prototypes that never saw the held-out quarter."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
     held_out = _fold(4) == 2
     guess = language.identify("text", language.learn_prototypes(docs.where(~held_out)))
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
@@ -39,27 +42,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that earlier ones have."""
-    cut = debruijn.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cut = debruijn.remove_repeated_passages(_read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals and quantile at every such context limit."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
     lengths = token_counts.encoded_lengths(docs, token_counts.read_vocabulary())
     return token_counts.length_histogram(lengths)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
+    plan = mixing.plan_mix(_read(spark, data_dir, "documents"))
     taken = F.expr("copies * size AS taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark text, and of which items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (_read(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.contamination(docs, benchmark).select(
         "doc_id",
@@ -73,7 +76,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the held-out fifth."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = (_read(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _fold(5) == 0
     scored = toxicity.train(docs, labels.where(~held_out)).score(docs)
     predicted = F.expr("int(score >= 0.5) AS predicted")
@@ -82,14 +85,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty embeddings nearest to every twentieth one."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = _read(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return neighbours.nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
-    return suffixes.cut_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return suffixes.cut_repeats(_read(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(ifnull(octet_length(document.text), 0)) AS n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
@@ -100,14 +103,29 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page. What no rule fits is allowed."""
-    return urls.judge_urls(read_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
+    return urls.judge_urls(_read(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(_read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive frequent phrases of two to four words."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, its group, and the recall that the audit saw."""
+    found = embedding_dedup.near_duplicates(_read(spark, data_dir, "embeddings"))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(prepared(spark), data_dir, name)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
