@@ -11,32 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.llm import decontamination, language, mixing, simhash, suffixes
 from cellwake.llm.corpus import read_table
+from cellwake.llm.settings import prepared
 from cellwake.session import build_session
 from cellwake.workspace import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages learned from the labelled ones."""
+    prepared(spark)
     return language.keep_identified(docs, language.learn_prototypes(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with close SimHash fingerprints."""
+    prepared(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeat of 400 bytes or of over 50 words, and drop what has no text left."""
+    prepared(spark)
     return suffixes.without_repeats(docs, least_words=suffixes.LEAST_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
+    prepared(spark)
     return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents to the sources' weights: one row per copy, with ``copy_no``."""
+    prepared(spark)
     return mixing.mixed_documents(docs, mixing.plan_mix(docs))
 
 
