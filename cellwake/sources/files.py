@@ -1,6 +1,7 @@
 """Folder listings and marker files, on whichever file system Spark itself would use."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import SparkSession
 # its old time when it is moved in, and must load all the same.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# The folders that this process has named for itself. It never removes any other.
+_own_folders: set[str] = set()
+
 
 class Files:
-    """The few Hadoop file system calls that the jobs need. None of them deletes anything."""
+    """The few Hadoop file system calls that the jobs need."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -23,8 +27,35 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def names(self, folder: str) -> list[str]:
-        """A folder's entries in order, without the ``_`` and ``.`` names that Spark hides."""
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """How many data files there are in and below a folder, and their bytes."""
+        system, location = self._locate(folder)
+        summary = system.getContentSummary(location)
+        return summary.getFileCount() - self.exists(f"{folder}/_SUCCESS"), summary.getLength()
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """A path in ``parent`` that nothing has used yet, and that this process may ``discard``."""
+        folder = f"{parent}/{prefix}{uuid.uuid4()}"
+        _own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> bool:
+        """Remove a ``new_folder`` of this process, or a folder in one. Any other is left alone."""
+        parent, _, name = folder.rpartition("/")
+        if folder not in _own_folders and not (parent in _own_folders and name.strip(".")):
+            return False
+        system, location = self._locate(folder)
+        system.delete(location, True)
+        _own_folders.discard(folder)
+        return True
+
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """A folder's entries in order. Spark takes ``_`` and ``.`` names for ``hidden`` ones."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
@@ -32,7 +63,7 @@ class Files:
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def walk_names(self, folder: str) -> Iterator[str]:
         """The same entries in any order, fetched as they are needed. The folder must exist."""

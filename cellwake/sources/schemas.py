@@ -27,6 +27,13 @@ def columns(*bases: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+def widened(schema: StructType, other: StructType) -> StructType:
+    """``schema`` followed by the columns that only ``other`` has, ignoring case, as nullable."""
+    known = {name.lower() for name in schema.names}
+    added = (field for field in other.toNullable() if field.name.lower() not in known)
+    return StructType([*schema, *added])
+
+
 LOAD = columns(datelabel=TEXT, loadstamp=TEXT)
 EVENT = columns(mdn=TEXT, start_time=TEXT, base_station=TEXT, sector=TEXT, power_flag=TEXT)
 SIGNALS = columns(EVENT, LOAD)

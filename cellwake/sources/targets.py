@@ -1,5 +1,6 @@
 """Tables that jobs write to: Parquet folders, catalog tables and relational databases."""
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from cellwake.sources.files import Files, literal_path
-from cellwake.sources.schemas import TEXT, columns
+from cellwake.sources.schemas import TEXT, columns, widened
 from cellwake.workspace import scratch_folder
 
 Partition = tuple[str, ...]
@@ -24,6 +25,8 @@ SCRATCH_DATABASE = "cellwake_scratch"
 
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Where a folder that has gained columns keeps its schema, which no single file need have.
+_WIDENINGS = "_columns"
 
 
 def conform_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -58,6 +61,13 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of the catalog database for the jobs' own tables, which is created if need be."""
+    create = f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION {{location}}"
+    spark.sql(create, location=scratch_folder(spark, "database"))
+    return SCRATCH_DATABASE
+
+
 class Target(ABC):
     """A table that owns its schema: what is written is made to fit the table."""
 
@@ -71,13 +81,27 @@ class Target(ABC):
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write rows that already have the table's columns."""
 
+    @abstractmethod
+    def _widen(self, schema: StructType) -> None:
+        """Take on a schema that has further columns behind the table's own."""
+
     @cached_property
     def schema(self) -> StructType:
         """The table's columns and types."""
         return self.read().schema
 
-    def append(self, rows: DataFrame) -> None:
+    def add_columns(self, schema: StructType) -> None:
+        """Gain the columns of ``schema`` that the table lacks. Its other columns keep their types.
+
+        No row is rewritten: old and new files read back together, the old ones with nulls.
+        """
+        if (wider := widened(self.schema, schema)) != self.schema:
+            self._widen(wider)
+
+    def append(self, rows: DataFrame, add_columns: bool = False) -> None:
         """Add rows, matching columns by name. Repeats stay."""
+        if add_columns:
+            self.add_columns(rows.schema)
         self._write(conform_by_name(rows, self.schema), "append")
 
     def replace(self, rows: DataFrame) -> None:
@@ -113,6 +137,9 @@ class FolderTable(Target):
         while subfolders := [name for name in files.names(folder) if "=" in name]:
             partition_by.append(subfolders[0].split("=")[0])
             folder = f"{folder}/{subfolders[0]}"
+        if widenings := files.names(f"{path}/{_WIDENINGS}"):
+            stored = files.read_text(f"{path}/{_WIDENINGS}/{widenings[-1]}")
+            return cls(spark, path, StructType.fromJson(json.loads(stored)), partition_by)
         # Partition values are taken as text, or a load stamped 06 would be written as 6.
         in_files = spark.read.parquet(literal_path(folder)).schema
         schema = columns(in_files, **dict.fromkeys(partition_by, TEXT))
@@ -172,6 +199,10 @@ class FolderTable(Target):
         writer = rows.write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode=mode)
 
+    def _widen(self, schema: StructType) -> None:
+        self._files.write_text(f"{self.path}/{_WIDENINGS}/{len(schema):05}.json", schema.json())
+        self.schema = schema
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_rows(self.spark, [], self.schema)
@@ -198,9 +229,7 @@ class CatalogTable(Target):
     @classmethod
     def scratch(cls, spark: SparkSession, table: str, schema: StructType) -> Self:
         """A new, empty table of the scratch database, stored in the shared scratch folder."""
-        name = f"{SCRATCH_DATABASE}.{table}_{uuid.uuid4().hex}"
-        create = f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION {{location}}"
-        spark.sql(create, location=scratch_folder(spark, "database"))
+        name = f"{scratch_database(spark)}.{table}_{uuid.uuid4().hex}"
         empty = local_rows(spark, [], schema)
         empty.write.saveAsTable(name, format="parquet", path=scratch_folder(spark, table))
         return cls(spark, name)
@@ -211,6 +240,11 @@ class CatalogTable(Target):
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.insertInto(self.name, overwrite=mode == "overwrite")
 
+    def _widen(self, schema: StructType) -> None:
+        added = schema[len(self.schema) :].toDDL()
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added})", {"name": self.name})
+        self.schema = self.read().schema
+
 
 class DatabaseTable(Target):
     """An existing table in a relational database, reached over JDBC.
@@ -245,8 +279,10 @@ class DatabaseTable(Target):
         )
         return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.column_names.items()})
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, add_columns: bool = False) -> None:
         """Add rows by column name, leaving other columns to the database's defaults."""
+        if add_columns:
+            self.add_columns(rows.schema)
         given = {name.lower() for name in rows.columns}
         filled = StructType([field for field in self.schema if field.name.lower() in given])
         self._write(conform_by_name(rows, filled), "append")
@@ -255,6 +291,10 @@ class DatabaseTable(Target):
         writer = rows.withColumnsRenamed(self.column_names).write.option("truncate", True)
         writer.jdbc(self.url, self.table, mode=mode, properties=self.options)
 
+    def _widen(self, schema: StructType) -> None:
+        added = schema.names[len(self.schema) :]
+        raise ValueError(f"add {added} to {self.table} in the database, which owns its types")
+
 
 def text_ranges(expression: str, cuts: Sequence[str]) -> list[str]:
     """``predicates`` that divide a database table at some ascending values of a text column."""

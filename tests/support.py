@@ -64,6 +64,35 @@ def files_below(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def plan_nodes(rows: DataFrame) -> list:
+    """Run a query, and return the operators of its final physical plan."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(children.apply, range(children.size()))
+    return nodes
+
+
+def measured(rows: DataFrame, operator: str, metric: str, column: str = "") -> int:
+    """Run a query, and total a metric of those operators that put out a certain column."""
+    return sum(
+        node.metrics().apply(metric).value()
+        for node in plan_nodes(rows)
+        if node.nodeName().startswith(operator) and f"{column}#" in node.output().toString()
+    )
+
+
+def rows_scanned(rows: DataFrame, column: str = "") -> int:
+    """The rows in those parts of the files that a query could not skip."""
+    return measured(rows, "Scan parquet", "numOutputRows", column)
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 
