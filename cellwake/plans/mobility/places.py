@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwake.functions.collation import Collation, exact
 from cellwake.functions.numbers import clamp_digit, round_ratio
 from cellwake.functions.times import format_moment
 from cellwake.operators.timeline import Latest, Timeline
@@ -28,7 +29,11 @@ _MOST_BROADCAST_WEIGHTS = 100_000
 
 
 def carry_categories(
-    events: DataFrame, stations: DataFrame, hot: Column | None, keys: Sequence[str] = SUBSCRIBER
+    events: DataFrame,
+    stations: DataFrame,
+    hot: Column | None,
+    keys: Sequence[str] = SUBSCRIBER,
+    collation: Collation = exact,
 ) -> Timeline:
     """``follow_events``, with each event's ``match_kind`` and ``bs_cat_seq``.
 
@@ -36,7 +41,8 @@ def carry_categories(
     the one before, across days. ``is_defaulted`` marks the events that are given the unknown
     category outright: those listed without a category, and a first event that is not listed.
     """
-    events = match_stations(events, stations).withColumnRenamed("bs_cat_seq", "listed_category")
+    events = match_stations(events, stations, collation)
+    events = events.withColumnRenamed("bs_cat_seq", "listed_category")
     is_listed = F.col("match_kind") != "none"
     latest = Latest(F.when(is_listed, default_category("listed_category")))
     return follow_events(events, hot, keys, carried=latest).with_columns(

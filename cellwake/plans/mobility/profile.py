@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwake.functions.collation import Collation, exact
 from cellwake.functions.numbers import guard_denominator, or_zero, round_ratio
 from cellwake.functions.times import date_of, try_moment, week_start
 from cellwake.operators.timeline import Timeline
@@ -53,20 +54,27 @@ def profiles(
     calendar: Calendar = STUDY_DAYS,
     keys: Sequence[str] = SUBSCRIBER,
     sample: DataFrame | None = None,
+    collation: Collation = exact,
 ) -> DataFrame:
     """One profile per distinct value of ``keys``, which include ``mdn``.
 
     A key without events, such as a null subscriber or one with only invalid times, gets zeros.
     Events on days of neither type cannot be filtered out beforehand: they pass their category on
     and decide which day is a subscriber's last. A ``sample`` from ``set_aside`` saves one scan.
+
+    Subscribers, stations and sectors that are alike under ``collation`` are one, in the lookups
+    and in telling moves. A profile then has the collated form of its ``mdn``.
     """
+    collated = {name: collation(F.col(name)) for name in ("mdn", "base_station", "sector")}
+    signals = signals.withColumns(collated)
+    hot = busy_subscribers(signals, None if sample is None else sample.withColumns(collated))
     # A row that is no event stays as a placeholder without a time or a station. It sorts first,
     # passes nothing on and lies on no day, but it keeps its key in the result without another scan.
     moment = F.when(F.isnotnull("mdn"), try_moment("start_time"))
     events = signals.withColumn("moment", moment).select(
         *keys, "moment", F.expr("if(moment IS NULL, NULL, base_station) AS base_station"), "sector"
     )
-    placed = carry_categories(events, stations, busy_subscribers(signals, sample), keys)
+    placed = carry_categories(events, stations, hot, keys, collation)
     return _summarise(carry_weights(placed, categories), calendar)
 
 
@@ -81,16 +89,25 @@ def weekly_profiles(
     return weeks.withColumn("week_start", F.col("week_start").cast("string"))
 
 
-def reduce_to_profiles(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The profiles of events that already have their moves, dwell, category and weight."""
-    return _pivot_day_types(_category_totals(_category_days(events, keys, calendar), keys), keys)
+def reduce_to_profiles(
+    events: DataFrame, keys: Sequence[str], calendar: Calendar, totals: Sequence[str] = ()
+) -> DataFrame:
+    """The profiles of events that already have their moves, dwell, category and weight.
+
+    The columns named in ``totals`` are added up on the way, over all of a key's events.
+    """
+    sums = [F.sum(name).alias(name) for name in totals]
+    days = _category_days(events, keys, calendar, sums)
+    return _pivot_day_types(_category_totals(days, keys, sums), keys, sums)
 
 
 def _summarise(events: Timeline, calendar: Calendar) -> DataFrame:
     return events.per_key(lambda rows: reduce_to_profiles(rows, events.keys, calendar))
 
 
-def _category_days(events: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+def _category_days(
+    events: DataFrame, keys: Sequence[str], calendar: Calendar, sums: Sequence[Column]
+) -> DataFrame:
     """One row per key, profiled date and category, and one for all of a key's other dates."""
     move_sec = F.when(F.col("is_move"), F.col("sec"))
     is_profiled = F.col("day_type") != OTHER_DAY
@@ -107,11 +124,14 @@ def _category_days(events: DataFrame, keys: Sequence[str], calendar: Calendar) -
             F.min(move_sec).alias("out_sec"),
             F.max(move_sec).alias("in_sec"),
             *dwell_aggregates(),
+            *sums,
         )
     )
 
 
-def _category_totals(category_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _category_totals(
+    category_days: DataFrame, keys: Sequence[str], sums: Sequence[Column]
+) -> DataFrame:
     """Per key, day type and category: its part of the signature and of the move totals.
 
     Each day's first and last move are booked to one of its categories, so they add up once.
@@ -130,10 +150,13 @@ def _category_totals(category_days: DataFrame, keys: Sequence[str]) -> DataFrame
         F.sum("out_sec").alias("out_total"),
         F.sum("in_sec").alias("in_total"),
         F.count("out_sec").alias("counted_days"),
+        *sums,
     )
 
 
-def _pivot_day_types(category_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _pivot_day_types(
+    category_totals: DataFrame, keys: Sequence[str], sums: Sequence[Column]
+) -> DataFrame:
     """Spread workdays and rest days into the profile's columns."""
     return category_totals.groupBy(*keys).agg(
         _mean_time("out_total", WORKDAY).alias("wday_out_time"),
@@ -142,6 +165,7 @@ def _pivot_day_types(category_totals: DataFrame, keys: Sequence[str]) -> DataFra
         _mean_time("in_total", REST_DAY).alias("eday_in_time"),
         _signature(WORKDAY).alias("wd_move_loc"),
         _signature(REST_DAY).alias("we_move_loc"),
+        *sums,
     )
 
 

@@ -8,6 +8,7 @@ with the lowest ``bs_sector`` and then the lowest category decides, nulls last.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwake.functions.collation import Collation, exact
 from cellwake.functions.geo import is_on_globe
 from cellwake.functions.numbers import or_zero
 from cellwake.operators.ranking import nulls_last
@@ -39,33 +40,37 @@ def with_station_category(events: DataFrame, stations: DataFrame) -> DataFrame:
     return matched.withColumn("bs_cat_seq", default_category("bs_cat_seq"))
 
 
-def match_stations(events: DataFrame, stations: DataFrame, **measures: Column) -> DataFrame:
+def match_stations(
+    events: DataFrame, stations: DataFrame, collation: Collation = exact, **measures: Column
+) -> DataFrame:
     """Look each row's ``base_station`` and ``sector`` up, falling back on the station alone.
 
     Adds ``match_kind`` (``sector``, ``station`` or ``none``), the deciding row's ``bs_cat_seq``
     and any further aggregates over the matching rows. The fallback is for a missing row only: a
-    sector that is listed without a category stays without one.
+    sector that is listed without a category stays without one. Stations and sectors compare under
+    ``collation``, and the rows keep their own spelling.
     """
     named = (value.alias(name) for name, value in measures.items())
     found = F.struct(_deciding_category(stations), *named)
-    keyed = stations.withColumnRenamed("bs_id", "base_station")
+    keyed = stations.withColumn("_key", collation(F.col("bs_id")))
     # One row per station holds both answers, so the events are joined once. Sectors are single
     # characters here, which bounds the size of the map.
     of_sector = F.when(F.isnotnull("sector"), F.struct("sector", "found"))
     directory = (
-        keyed.withColumn("sector", sector_suffix("bs_sector"))
-        .groupingSets([["base_station", "sector"], ["base_station"]], "base_station", "sector")
+        keyed.withColumn("sector", collation(sector_suffix("bs_sector")))
+        .groupingSets([["_key", "sector"], ["_key"]], "_key", "sector")
         .agg(found.alias("found"), F.grouping("sector").alias("is_whole_station"))
-        .groupBy("base_station")
+        .groupBy("_key")
         .agg(
             F.map_from_entries(F.collect_list(of_sector)).alias("_sectors"),
             F.max_by("found", "is_whole_station").alias("_station"),
         )
     )
-    matched = lookup(events, directory, ["base_station"])
-    exact = F.try_element_at("_sectors", "sector")
-    kind = F.when(exact.isNotNull(), "sector").when(F.isnotnull("_station"), "station")
-    best = F.coalesce(exact, "_station")
+    asking = events.withColumn("_key", collation(F.col("base_station")))
+    matched = lookup(asking, directory, ["_key"])
+    by_sector = F.try_element_at("_sectors", collation(F.col("sector")))
+    kind = F.when(by_sector.isNotNull(), "sector").when(F.isnotnull("_station"), "station")
+    best = F.coalesce(by_sector, "_station")
     return matched.select(
         *events.columns,
         kind.otherwise("none").alias("match_kind"),
@@ -73,12 +78,13 @@ def match_stations(events: DataFrame, stations: DataFrame, **measures: Column) -
     )
 
 
-def audit_lookups(signals: DataFrame, stations: DataFrame, categories: DataFrame) -> DataFrame:
+def audit_lookups(
+    signals: DataFrame, stations: DataFrame, categories: DataFrame, collation: Collation = exact
+) -> DataFrame:
     """How each station and sector in the feed resolves, and how many events rest on that."""
     seen = signals.groupBy("base_station", "sector").agg(F.count("*").alias("event_count"))
-    matched = match_stations(
-        seen, stations, candidate_count=F.count("*"), category_count=F.count_distinct("bs_cat_seq")
-    )
+    measures = {"candidate_count": F.count("*"), "category_count": F.count_distinct("bs_cat_seq")}
+    matched = match_stations(seen, stations, collation, **measures)
     return lookup(matched, categories.select("bs_cat_seq", "bs_weight_mul"), ["bs_cat_seq"]).select(
         *seen.columns,
         "match_kind",
