@@ -44,7 +44,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     before it, so just one count per shuffle partition is collected and broadcast. The ranges are
     written first because their bounds are sampled and would differ in a second evaluation.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    # Ties go by the task that read them, so that even many equal rows span several ranges.
+    in_order = rows.withColumn("_id", F.spark_partition_id()).orderBy(*order, "_id")
+    ranged = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
     sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
     offsets = local_rows(

@@ -1,6 +1,6 @@
 """Finding keys that would overload one task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,17 @@ def hot_keys(
     A single text or integer key is compared with literals, which a scan can push down.
     Given the ``sample`` from ``set_aside``, ``rows`` are not read.
     """
+    is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
+    key = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
+    hot = hot_values(rows, key, sample)
+    return is_among(key, hot) if hot else None
+
+
+def hot_values(rows: DataFrame, key: Column, sample: DataFrame | None = None) -> list:
+    """The values of ``key`` that are hot by the rule of ``hot_keys``. Null may be one of them."""
     spark = rows.sparkSession
     least_rows, fraction = _sampling(spark)
     sample = rows.sample(fraction, seed=0) if sample is None else sample
-    is_plain = isinstance(rows.schema[keys[0]].dataType, StringType | IntegralType)
-    key = F.col(keys[0]) if is_plain and len(keys) == 1 else F.xxhash64(*keys)
     counts = sample.groupBy(key.alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
     is_hot = F.expr(
@@ -43,11 +49,13 @@ def hot_keys(
         OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
     )
     shares = counts.withColumn("share", F.col("count") / total)
-    hot = [row[0] for row in shares.where(is_hot).collect()]
-    if not hot:
-        return None
-    listed = key.isNotNull() & key.isin([value for value in hot if value is not None])
-    return listed | key.isNull() if None in hot else listed
+    return [row[0] for row in shares.where(is_hot).collect()]
+
+
+def is_among(key: Column, values: Collection) -> Column:
+    """Whether ``key`` is one of some literal values, null included. Never null."""
+    listed = key.isNotNull() & key.isin([value for value in values if value is not None])
+    return listed | key.isNull() if None in values else listed
 
 
 def set_aside(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

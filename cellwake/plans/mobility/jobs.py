@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwake.functions.collation import Collation, exact
 from cellwake.functions.times import is_valid_time
 from cellwake.operators.skew import set_aside, thin_out
 from cellwake.plans.ingest.loads import load_files
@@ -11,6 +12,7 @@ from cellwake.plans.mobility.digests import DIGESTS, digest_days, profiles_from_
 from cellwake.plans.mobility.events import TRACK, is_event
 from cellwake.plans.mobility.profile import FEATURES, PROFILES, profiles
 from cellwake.sources import delimited
+from cellwake.sources.bucketed import BucketedTable, all_rows
 from cellwake.sources.incremental import (
     ChangeTable,
     DeliveryLog,
@@ -24,20 +26,26 @@ from cellwake.workspace import materialize, reusing_scratch
 
 
 def build_profile_table(
-    signals: DataFrame,
+    signals: DataFrame | BucketedTable,
     stations: DataFrame,
     categories: DataFrame,
     calendar: Calendar,
     target: Target,
     bad_times: Target,
+    collation: Collation = exact,
 ) -> None:
     """Append one profile per subscriber to ``target``.
 
     Rows without a valid time go to ``bad_times``. Nothing is written if ``categories`` lists a
-    category twice.
+    category twice. Signals that are stored by subscriber are profiled where they lie, unless the
+    ``collation`` brings different keys together.
     """
-    invalid, sample = set_aside(signals, ~is_valid_time("start_time"))
-    result = profiles(signals, stations, categories, calendar, sample=sample)
+    rows = all_rows(signals)
+    invalid, sample = set_aside(rows, ~is_valid_time("start_time"))
+    if isinstance(signals, BucketedTable) and collation is exact:
+        result = signals.per_key(lambda part: profiles(part, stations, categories, calendar))
+    else:
+        result = profiles(rows, stations, categories, calendar, sample=sample, collation=collation)
     bad_times.append(invalid)
     target.append(result)
 

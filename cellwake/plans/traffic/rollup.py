@@ -2,15 +2,17 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.operators.skew import hot_keys, lookup, shuffle_partitions
+from cellwake.sources.bucketed import BucketedTable, per_key
 from cellwake.sources.partitions import in_partitions, read_manifest
 from cellwake.sources.schemas import FLOW_TOTALS, LOAD, TEXT, columns
 from cellwake.sources.targets import FolderTable, Target, local_rows
+from cellwake.workspace import materialize
 
 FLOW_KEY = ("mdn", "starttime", "endtime", "destinationurl", "url_type", "host", "site")
 _DIRECTIONS = ("download_bytes", "upload_bytes")
@@ -24,8 +26,21 @@ def join_cohort(flows: DataFrame, cohort: DataFrame) -> DataFrame:
     A subscriber listed n times weighs n times in the totals. Counting the listings first gives
     that result without multiplying any rows.
     """
+    return per_cohort_member(flows, cohort, lambda rows: rows)
+
+
+def per_cohort_member(
+    feed: DataFrame | BucketedTable, cohort: DataFrame, job: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result on ``join_cohort`` of a job that never combines different subscribers.
+
+    If the feed is stored by subscriber, the cohort comes to its buckets and the rows stay there.
+    """
     listings = cohort.groupBy(F.col("dev_no").alias("mdn")).agg(F.count("*").alias("listings"))
-    return lookup(flows, listings, ["mdn"], "inner")
+    if isinstance(feed, BucketedTable):
+        # Stored, or Spark might keep the partitioning of this count and move the feed instead.
+        listings = materialize(listings)
+    return per_key(feed, lambda rows: job(lookup(rows, listings, ["mdn"], "inner")))
 
 
 def listed_byte_sums() -> list[Column]:
@@ -33,9 +48,15 @@ def listed_byte_sums() -> list[Column]:
     return [F.sum(F.col(name) * F.col("listings")).alias(name) for name in _DIRECTIONS]
 
 
-def cohort_totals(flows: DataFrame, cohort: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def cohort_totals(
+    flows: DataFrame | BucketedTable, cohort: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Add up the cohort's records of each flow, separately per value of the ``per`` columns."""
-    return join_cohort(flows, cohort).groupBy(*per, *FLOW_KEY).agg(*listed_byte_sums())
+    return per_cohort_member(flows, cohort, lambda rows: _flow_totals(rows, per))
+
+
+def _flow_totals(listed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return listed.groupBy(*per, *FLOW_KEY).agg(*listed_byte_sums())
 
 
 def totals_by_load(flows: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -64,10 +85,15 @@ def totals_by_load(flows: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def roll_up_load(
-    flows: DataFrame, cohort: DataFrame, datelabel: str, loadstamp: str, target: Target
+    flows: DataFrame | BucketedTable,
+    cohort: DataFrame,
+    datelabel: str,
+    loadstamp: str,
+    target: Target,
 ) -> None:
     """Replace the whole of ``target`` with the cohort's totals for one load."""
-    target.replace(cohort_totals(flows.where(in_partitions([(datelabel, loadstamp)])), cohort))
+    in_load = in_partitions([(datelabel, loadstamp)])
+    target.replace(per_cohort_member(flows, cohort, lambda rows: _flow_totals(rows.where(in_load))))
 
 
 class Backfill:
