@@ -1,19 +1,28 @@
-"""Restating stored profiles after the station dimension has been corrected."""
+"""Restating stored profiles after the station dimension has been corrected.
+
+The work follows the correction and not the tables. The two dimensions are compared first, and only
+subscribers who were seen where they differ are profiled again, in one pass over their events.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.numbers import or_zero
-from cellwake.operators.timeline import Latest, Timeline
+from cellwake.operators.skew import thin_out
+from cellwake.operators.timeline import Latest
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
 from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers, valid_events
-from cellwake.plans.mobility.places import with_own_category
-from cellwake.plans.mobility.profile import PROFILES, SIGNATURE_FEATURES, profiles
+from cellwake.plans.mobility.places import carry_categories, carry_weights, with_own_category
+from cellwake.plans.mobility.profile import PROFILES, SIGNATURE_FEATURES, reduce_to_profiles
+from cellwake.plans.stations.corrections import VisitorIndex, affected_visits
 from cellwake.plans.stations.lookup import default_category
+from cellwake.sources.bucketed import BucketedTable, all_rows
 from cellwake.sources.files import Files
 from cellwake.sources.incremental import revise
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 from cellwake.sources.targets import FolderTable, Target
+from cellwake.sources.versions import VersionedTable
+from cellwake.workspace import materialize
 
 _SIGNATURES = columns(**dict.fromkeys(SIGNATURE_FEATURES, BIGINT))
 CHANGES = columns(mdn=TEXT, old=_SIGNATURES, new=_SIGNATURES, recategorised_events=BIGINT)
@@ -22,8 +31,10 @@ CHANGES = columns(mdn=TEXT, old=_SIGNATURES, new=_SIGNATURES, recategorised_even
 class Restatement:
     """One correction of the place signatures in ``target``. Move times depend on no category.
 
-    The ``progress`` folder belongs to this restatement. The changes are recorded there before any
-    profile is touched, so running again completes a stopped run and leaves a finished one as it is.
+    The ``progress`` folder belongs to this restatement. Everyone who was profiled again is recorded
+    there before any profile is touched, so running again completes a stopped run, and writes
+    nothing after a finished one. A ``VersionedTable`` is given just the changed profiles; any other
+    table can only be replaced as a whole.
     """
 
     def __init__(self, target: Target, progress: str):
@@ -33,51 +44,84 @@ class Restatement:
 
     def run(
         self,
-        signals: DataFrame,
+        signals: DataFrame | BucketedTable,
         stations: DataFrame,
         corrected: DataFrame,
         categories: DataFrame,
         calendar: Calendar = STUDY_DAYS,
+        index: VisitorIndex | None = None,
     ) -> None:
-        """Give the stored profiles the signatures that their events have under ``corrected``."""
-        files, recorded = Files(self.target.spark), f"{self.progress}/recorded"
+        """Give the stored profiles the signatures that their events have under ``corrected``.
+
+        With an ``index`` and ``signals`` stored by subscriber, nobody else's events are even read.
+        """
+        files = Files(self.target.spark)
+        recorded, finished = f"{self.progress}/recorded", f"{self.progress}/finished"
         if not files.exists(recorded):
-            signatures = F.struct(*SIGNATURE_FEATURES)
-            old = self.target.read().select("mdn", signatures.alias("old"))
-            new = profiles(signals, corrected, categories, calendar)
-            compared = old.join(new.select("mdn", signatures.alias("new")), "mdn")
-            counted = compared.join(recategorised(signals, stations, corrected), "mdn", "left")
-            self.changes.replace(counted.where("old != new OR recategorised_events > 0"))
+            concerned = _events_of_visitors(signals, stations, corrected, index)
+            new = _reprofiled(concerned, stations, corrected, categories, calendar)
+            old = self.target.read().select("mdn", F.struct(*SIGNATURE_FEATURES).alias("old"))
+            self.changes.replace(old.join(new, "mdn"))
             files.write_text(recorded, "")
-
-        restated = {
-            name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in SIGNATURE_FEATURES
-        }
-        revise(self.target, self.progress, lambda rows: self._noted(rows).withColumns(restated))
+        if not files.exists(finished):
+            self._update(self.changes.read().where("old != new").select("mdn", "new").distinct())
+            files.write_text(finished, "")
 
     def read(self) -> DataFrame:
         """The stored profiles, each with its earlier signatures and what happened to it."""
         earlier = F.coalesce("old", F.struct(*SIGNATURE_FEATURES))
-        return self._noted(self.target.read()).select(
+        noted = self.target.read().join(self.changes.read(), "mdn", "left")
+        return noted.select(
             *PROFILES.names,
             *(earlier[name].alias(f"old_{name}") for name in SIGNATURE_FEATURES),
             or_zero("recategorised_events").alias("recategorised_events"),
             F.expr("if(old != new, 'updated', 'unchanged') AS change_kind"),
         )
 
-    def _noted(self, stored: DataFrame) -> DataFrame:
-        return stored.join(self.changes.read(), "mdn", "left")
+    def _update(self, changed: DataFrame) -> None:
+        def restated(stored: DataFrame, how: str = "left") -> DataFrame:
+            new = {n: F.expr(f"if(new IS NULL, {n}, new.{n})") for n in SIGNATURE_FEATURES}
+            return stored.join(changed, "mdn", how).withColumns(new).drop("new")
+
+        if changed.isEmpty():
+            return
+        if isinstance(self.target, VersionedTable):
+            self.target.upsert(restated(self.target.read(), "inner"), SUBSCRIBER, self.progress)
+        else:
+            revise(self.target, self.progress, restated)
 
 
-def recategorised(signals: DataFrame, stations: DataFrame, corrected: DataFrame) -> DataFrame:
-    """Per ``mdn`` that has any: the events whose carried category differs between dimensions."""
+def _events_of_visitors(
+    signals: DataFrame | BucketedTable,
+    stations: DataFrame,
+    corrected: DataFrame,
+    index: VisitorIndex | None,
+) -> DataFrame:
+    """All rows of the subscribers who were seen where the two dimensions differ."""
+    affected = affected_visits(all_rows(signals), stations, corrected, index)
+    visitors = materialize(affected.select("mdn").distinct())
+    if isinstance(signals, BucketedTable):
+        return signals.rows_of(visitors)
+    return thin_out(signals, visitors, SUBSCRIBER)
+
+
+def _reprofiled(
+    signals: DataFrame,
+    stations: DataFrame,
+    corrected: DataFrame,
+    categories: DataFrame,
+    calendar: Calendar,
+) -> DataFrame:
+    """Each subscriber's ``new`` signatures, and the events whose carried category has changed."""
     events = with_own_category(valid_events(signals, "base_station", "sector"), stations, "own_old")
-    events = with_own_category(events, corrected, "own_new")
-    total = F.sum("copies").alias("recategorised_events")
-    ties, hot = ["base_station", "sector"], busy_subscribers(signals)
-    return (
-        Timeline.of_events(events, SUBSCRIBER, ties, hot)
-        .running(old=Latest(F.col("own_old")), new=Latest(F.col("own_new")))
-        .where(default_category("old") != default_category("new"))
-        .per_key(lambda rows: rows.groupBy("mdn").agg(total))
+    differs = default_category("carried_old") != F.col("bs_cat_seq")
+    placed = (
+        carry_categories(events, corrected, busy_subscribers(signals))
+        .running(carried_old=Latest(F.col("own_old")))
+        .with_columns(recategorised_events=F.when(differs, F.col("copies")).otherwise(0))
+    )
+    profiles = carry_weights(placed, categories).per_key(
+        lambda rows: reduce_to_profiles(rows, SUBSCRIBER, calendar, ["recategorised_events"])
     )
+    signatures = F.struct(*SIGNATURE_FEATURES).alias("new")
+    return profiles.select("mdn", signatures, "recategorised_events")
