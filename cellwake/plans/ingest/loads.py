@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,40 +13,80 @@ from cellwake.sources.delimited import (
     Layout,
     accepted_rows,
     export_rows,
+    is_faulty,
     read_records,
     rejected_rows,
     split_records,
 )
 from cellwake.sources.inbox import inbox_records
 from cellwake.sources.targets import Target
+from cellwake.workspace import materialize
 
 
 class LoadError(Exception):
     """A load would lose or has lost data."""
 
 
+class LoadTotals(NamedTuple):
+    """What a load met: its non-empty records, their two fates, and the files with bad ones."""
+
+    records: int
+    accepted: int
+    rejected: int
+    faulty_files: list[str]
+
+
 def load_files(
-    spark: SparkSession, path: str, layout: Layout, target: Target, rejects: Target | None = None
-) -> None:
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    target: Target,
+    rejects: Target | None = None,
+    add_columns: bool = False,
+) -> LoadTotals:
     """Append the records of a file, or of all files in a folder, to an existing table.
 
-    Fields are bound to the target's columns by name and checked against its types. Repeats
-    stay. Bad records go to ``rejects``; without that table, one bad record stops the load before
-    anything is written. A target with a ``file_name`` column also learns each row's file.
-    Nothing is shuffled.
+    Fields are bound to the target's columns by name and checked against its types; with
+    ``add_columns`` it gains those that it lacks. Repeats stay. Bad records go to ``rejects``;
+    without that table, one bad record stops the load before the target is touched. A target with a
+    ``file_name`` column also learns each row's file. Nothing is shuffled.
+
+    Records are counted while the good ones are written, so a clean delivery is parsed once. Only
+    the files in which that count has met bad records are opened again.
     """
     layout = layout.typed_like(target.schema)
-    records = read_records(spark, [path], layout)
-    bad = rejected_rows(records, layout)
-    if rejects is not None:
+    records, seen = read_records(spark, [path], layout), Observation()
+    counted = records.withColumn("faulty_file", F.when(is_faulty(layout), F.col("file_name")))
+    counted = counted.observe(
+        seen,
+        F.count("*").alias("records"),
+        F.count("faulty_file").alias("rejected"),
+        F.sort_array(F.collect_set("faulty_file")).alias("faulty_files"),
+    )
+    good = accepted_rows(counted, layout)
+    good = good if "file_name" in target.schema.names else good.drop("file_name")
+    if rejects is None:
+        good = materialize(good)
+    else:
+        target.append(good, add_columns)
+
+    metrics = seen.get
+    totals = LoadTotals(**metrics, accepted=metrics["records"] - metrics["rejected"])
+    if totals.rejected:
+        bad = rejected_rows(records.where(F.col("file_name").isin(totals.faulty_files)), layout)
+        if rejects is None:
+            raise LoadError(_describe(bad.first()))
         rejects.append(bad)
-    elif example := bad.first():
-        raise LoadError(
-            f"{example.file_name}: {example.reason} at field {example.field_no} of the record "
-            f"that starts with {example.first_field!r}, {example.second_field!r}"
-        )
-    good = accepted_rows(records, layout)
-    target.append(good if "file_name" in target.schema.names else good.drop("file_name"))
+    elif rejects is None:
+        target.append(good, add_columns)
+    return totals
+
+
+def _describe(reject: Row) -> str:
+    return (
+        f"{reject.file_name}: {reject.reason} at field {reject.field_no} of the record "
+        f"that starts with {reject.first_field!r}, {reject.second_field!r}"
+    )
 
 
 def inbox_rejects(inbox: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

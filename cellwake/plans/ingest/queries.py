@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.plans.ingest.extract import extract_cohort_days, read_extract
-from cellwake.plans.ingest.loads import inbox_rejects, load_files, transfer_through_files
+from cellwake.plans.ingest.loads import (
+    LoadTotals,
+    inbox_rejects,
+    load_files,
+    transfer_through_files,
+)
 from cellwake.plans.traffic.rollup import cohort_totals
 from cellwake.sources import delimited
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.partitions import split_at_load
-from cellwake.sources.schemas import LOAD, SIGNALS, read_table, read_tables
-from cellwake.sources.targets import DatabaseTable, FolderTable, store
+from cellwake.sources.schemas import BIGINT, LOAD, SIGNALS, TEXT, columns, read_table, read_tables
+from cellwake.sources.targets import DatabaseTable, FolderTable, local_rows, store
 from cellwake.workspace import scratch_folder
 
 
@@ -46,19 +51,36 @@ def load_station_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_inbox(spark, data_dir, delimited.STATION_CATEGORY, on_top_of="station_category")
 
 
+def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files of every layout, and report the totals that were taken during each write."""
+    accounts = []
+    for name, layout in delimited.LAYOUTS.items():
+        target = FolderTable.scratch(spark, name, layout.schema)
+        *counts, faulty_files = _load_delivered(spark, data_dir, layout, target)
+        accounts.append((name, *counts, len(faulty_files), target.read().count()))
+    totals = dict.fromkeys([*LoadTotals._fields, "stored_rows"], BIGINT)
+    return local_rows(spark, accounts, columns(layout=TEXT, **totals))
+
+
 def _load_inbox(
     spark: SparkSession, data_dir: str, layout: delimited.Layout, on_top_of: str | None = None
 ) -> DataFrame:
-    folder = scratch_folder(spark, f"{layout.name}-files")
-    layout = unpack_inbox(read_table(spark, data_dir, "inbox_records"), layout, folder)
     target = FolderTable.scratch(spark, layout.name, layout.schema)
     if on_top_of:
         target.append(read_table(spark, data_dir, on_top_of))
-    rejects = FolderTable.scratch(spark, f"{layout.name}-rejects", delimited.REJECTS)
-    load_files(spark, folder, layout, target, rejects)
+    _load_delivered(spark, data_dir, layout, target)
     return target.read()
 
 
+def _load_delivered(
+    spark: SparkSession, data_dir: str, layout: delimited.Layout, target: FolderTable
+) -> LoadTotals:
+    folder = scratch_folder(spark, f"{layout.name}-files")
+    layout = unpack_inbox(read_table(spark, data_dir, "inbox_records"), layout, folder)
+    rejects = FolderTable.scratch(spark, f"{layout.name}-rejects", delimited.REJECTS)
+    return load_files(spark, folder, layout, target, rejects)
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all delivered traffic, signalling and station files, and store every bad record."""
     inbox = read_table(spark, data_dir, "inbox_records")

@@ -1,6 +1,7 @@
 """What the loads return, in DuckDB SQL."""
 
 from cellwake.plans.traffic.sql import cohort_totals
+from cellwake.sources.delimited import LAYOUTS
 
 _TAB, _COMMA = "\t", ","
 
@@ -93,3 +94,17 @@ SELECT coalesce(COLUMNS(*), '') FROM (FROM signals UNION ALL FROM guess_signals)
 WHERE mdn IN (FROM cohort) AND datelabel IN (
     SELECT strftime(range, '%Y%m%d')
     FROM range(DATE '2016-07-19', DATE '2016-08-04', INTERVAL 1 DAY))"""
+
+_REJECTED_LABELS = f"""
+SELECT layout, file_name FROM {records("subscriber_labels", _TAB)}
+WHERE len(f) > 4 OR NOT {is_integer("nullif(f[3], 'NULL')", "INT")}"""
+
+CONTROL_TOTALS_SQL = f"""
+SELECT layout, records, records - count(file_name) AS accepted, count(file_name) AS rejected,
+    count(DISTINCT file_name) AS faulty_files, accepted AS stored_rows
+FROM (
+    SELECT layout, count(*) AS records FROM inbox_records
+    WHERE raw_text <> '' AND layout IN {tuple(LAYOUTS)} GROUP BY layout)
+LEFT JOIN (SELECT layout, file_name FROM ({REJECTED_RECORDS_SQL}) UNION ALL {_REJECTED_LABELS})
+    USING (layout)
+GROUP BY layout, records"""

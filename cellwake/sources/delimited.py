@@ -129,13 +129,18 @@ def split_records(texts: DataFrame, layout: Layout) -> DataFrame:
     return _records(texts.where(F.col("raw_text") != ""), F.col("file_name"), fields)
 
 
+def is_faulty(layout: Layout) -> Column:
+    """Whether a record is one of the ``rejected_rows``."""
+    return _first_fault(layout).isNotNull()
+
+
 def accepted_rows(records: DataFrame, layout: Layout) -> DataFrame:
     """The good records as typed rows, with their ``file_name``. Missing fields are null."""
     values = (
         convert_field(_field(layout, index), field.dataType).alias(field.name)
         for index, field in enumerate(layout.schema)
     )
-    return records.where(_first_fault(layout).isNull()).select("file_name", *values)
+    return records.where(~is_faulty(layout)).select("file_name", *values)
 
 
 def rejected_rows(records: DataFrame, layout: Layout) -> DataFrame:

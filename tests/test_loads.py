@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import pytest
 
+from cellwake.plans.ingest import loads
+from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.plans.ingest.ledger import ResumableLoad
 from cellwake.plans.ingest.loads import LoadError, load_files, transfer_through_files
 from cellwake.sources import delimited
 from cellwake.sources.targets import FolderTable
-from tests.support import Interrupted, bag, interrupt, table
+from tests.support import Interrupted, bag, interrupt, measured, table
 
 PAIRS = replace(delimited.STATION_ADDR, separator="\t", multiline=False)
 
@@ -68,6 +70,58 @@ def test_without_a_quarantine_a_bad_record_stops_the_load_unwritten(spark, tmp_p
     assert not target.exists()
 
 
+@pytest.mark.parametrize("quarantine", [True, False], ids=["quarantine", "strict"])
+def test_a_clean_delivery_is_parsed_once(spark, tmp_path, monkeypatch, quarantine):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counted_records(*args):
+        records = delimited.read_records(*args)
+        return records.mapInArrow(count, records.schema.toNullable())
+
+    monkeypatch.setattr(loads, "read_records", counted_records)
+    (tmp_path / "pairs.tsv").write_text("1\tx\n\n2\ty\n2\ty")
+    target = FolderTable(spark, f"{tmp_path}/target", PAIRS.schema)
+    rejects = FolderTable(spark, f"{tmp_path}/rejects", delimited.REJECTS) if quarantine else None
+    assert load_files(spark, f"{tmp_path}/pairs.tsv", PAIRS, target, rejects) == (3, 3, 0, [])
+    assert parsed.value == target.read().count() == 3
+
+
+def test_only_the_files_with_bad_records_are_opened_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for name, text in {"a": "1\tx", "b 1%+": "2\ty\nbad\nworse", "c": "3\tz", "d": ""}.items():
+        (tmp_path / "in" / name).write_text(text)
+    target = FolderTable(spark, f"{tmp_path}/target", PAIRS.schema)
+    rejects, written = FolderTable(spark, f"{tmp_path}/rejects", delimited.REJECTS), []
+    monkeypatch.setattr(rejects, "append", written.append)
+    assert load_files(spark, f"{tmp_path}/in", PAIRS, target, rejects) == (5, 3, 2, ["b 1%+"])
+    assert measured(written[0], "Scan text", "numFiles") == 1 and written[0].count() == 2
+
+
+def test_totals_are_taken_during_a_database_write_and_of_an_empty_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    rejects = FolderTable(spark, f"{tmp_path}/rejects", delimited.REJECTS)
+    arguments = spark, f"{tmp_path}/in", delimited.SIGNALS, trial_signal_table(spark), rejects
+    assert load_files(*arguments) == (0, 0, 0, [])
+    (tmp_path / "in/a").write_text("good\nlong" + "\t" * 7)
+    assert load_files(*arguments) == (2, 1, 1, ["a"])
+    assert bag(rejects.read().select("first_field")) == bag([("long",)])
+
+
+def test_a_load_widens_its_target_only_on_request(spark, tmp_path):
+    (tmp_path / "pairs.tsv").write_text("2\tnew")
+    target = FolderTable(spark, f"{tmp_path}/target", PAIRS.schema[:1])
+    target.append(table(spark, target.schema, [(1,)]))
+    with pytest.raises(ValueError, match="no column for"):
+        load_files(spark, f"{tmp_path}/pairs.tsv", PAIRS, target)
+    load_files(spark, f"{tmp_path}/pairs.tsv", PAIRS, target, add_columns=True)
+    assert bag(FolderTable.existing(spark, target.path).read()) == bag([(1, None), (2, "new")])
+
+
 def test_any_text_survives_export_and_reload(spark, tmp_path):
     texts = ["\ufeffmark", '"', '""', "\\", '\\"', "a\tb", "\r", "\n", "a\r\nb\n", " ", "#", "\0"]
     texts += ["中" * 99_999, "\uffff", ""]
@@ -84,7 +138,8 @@ def test_any_text_survives_export_and_reload(spark, tmp_path):
 
 def test_a_transfer_that_loses_rows_fails(spark, tmp_path, monkeypatch):
     target = FolderTable(spark, f"{tmp_path}/target", PAIRS.schema)
-    monkeypatch.setattr(target, "append", lambda rows: FolderTable.append(target, rows.limit(1)))
+    append = target.append
+    monkeypatch.setattr(target, "append", lambda rows, add_columns: append(rows.limit(1)))
     sent = table(spark, PAIRS.schema, [(1, "a"), (2, "b")])
     with pytest.raises(LoadError, match="2 were sent but 1 arrived"):
         transfer_through_files(sent, f"{tmp_path}/files", PAIRS, target)
