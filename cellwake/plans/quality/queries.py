@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.plans.quality import reports
-from cellwake.sources.schemas import read_all_signals, read_table, read_tables
+from cellwake.plans.quality import reports, spellings
+from cellwake.sources.schemas import TABLES, read_all_signals, read_table, read_tables
+from cellwake.sources.targets import FolderTable
 
 # The periods in which daily deliveries are expected, first and last day included.
 EXPECTED_PERIODS = (("20160716", "20160803"), ("20170101", "20170110"))
@@ -42,3 +43,10 @@ def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each cohort key for traffic, events and labels, and for repeated listings."""
     cohort, flows, labels = read_tables(spark, data_dir, "cohort", "flows", "subscriber_labels")
     return reports.cohort_keys(cohort, flows, read_all_signals(spark, data_dir), labels)
+
+
+def key_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the feeds and their master tables with one spelling per key, and list all spellings."""
+    tables = {name: read_table(spark, data_dir, name) for name in spellings.KEYED_TABLES}
+    targets = {name: FolderTable.scratch(spark, name, TABLES[name]) for name in tables}
+    return spellings.repair_spellings(tables, targets)

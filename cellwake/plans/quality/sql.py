@@ -1,6 +1,13 @@
 """What the quality reports return, in DuckDB SQL."""
 
-from cellwake.plans.sql import ALL_SIGNALS, MANIFEST, STATION_POSITIONS, distance_km, parsed_time
+from cellwake.plans.sql import (
+    ALL_SIGNALS,
+    MANIFEST,
+    STATION_POSITIONS,
+    case_blind,
+    distance_km,
+    parsed_time,
+)
 
 MANIFEST_AUDIT_SQL = f"""
 SELECT line_no, datelabel, loadstamp,
@@ -77,3 +84,22 @@ SELECT dev_no, listings, coalesce(flows, 0) AS flow_count, coalesce(bytes, 0) AS
 FROM (SELECT dev_no, count(*) AS listings FROM cohort WHERE dev_no IS NOT NULL GROUP BY ALL)
 LEFT JOIN (SELECT mdn, count(*) AS flows, sum(download_bytes)::BIGINT AS bytes
            FROM flows GROUP BY ALL) ON mdn = dev_no"""
+
+KEY_SPELLINGS_SQL = f"""
+WITH keys (key_kind, spelling, is_master) AS (
+    SELECT 'subscriber', mdn, true FROM subscriber_labels
+    UNION ALL SELECT 'subscriber', mdn, false FROM {ALL_SIGNALS}
+    UNION ALL SELECT 'station', bs_id, true FROM stations
+    UNION ALL SELECT 'station', base_station, false FROM {ALL_SIGNALS}),
+counted AS (
+    SELECT key_kind, spelling, count(*) FILTER (is_master) AS master_rows,
+        count(*) FILTER (NOT is_master) AS feed_rows
+    FROM keys WHERE spelling IS NOT NULL GROUP BY ALL)
+SELECT key_kind, spelling,
+    first(spelling) OVER (alike ORDER BY master_rows DESC, feed_rows DESC, spelling)
+        AS standard_spelling,
+    CASE WHEN master_rows > 0 THEN 'exact' WHEN sum(master_rows) OVER alike > 0 THEN 'alike'
+        ELSE 'none' END AS match_kind,
+    master_rows, feed_rows,
+    if(spelling = standard_spelling, sum(feed_rows) OVER alike, 0)::BIGINT AS feed_rows_after
+FROM counted WINDOW alike AS (PARTITION BY key_kind, {case_blind("spelling")})"""

@@ -4,6 +4,8 @@ The statements are written for clarity, with plain joins and windows, and ignore
 they say what a job must return, independently of how it gets there.
 """
 
+import string
+
 FLOW_BYTES = "greatest(download_bytes, 0) + greatest(upload_bytes, 0)"
 
 STUDY_DAY_TYPE = """CASE WHEN day IN ('2016-07-26', '2016-07-28') THEN 0
@@ -45,6 +47,16 @@ def parsed_time(column: str) -> str:
     return f"(CASE WHEN {is_valid} THEN {timestamp} END)"
 
 
+def lower_ascii(text: str) -> str:
+    """Text with only A to Z lower-cased."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def case_blind(key: str) -> str:
+    """A key without its trailing spaces and the case of A to Z."""
+    return lower_ascii(f"rtrim({key}, ' ')")
+
+
 def events(table: str = "signals") -> str:
     """The signalling rows with a subscriber and a valid time ``ts``, on ``day`` at ``sec``."""
     return f"""(
