@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwake.plans.mobility import events, journeys, places, routines
+from cellwake.functions.collation import case_blind
+from cellwake.plans.mobility import events, journeys, places, population, routines
 from cellwake.plans.mobility.calendar import STUDY_DAYS
 from cellwake.plans.mobility.jobs import ProfileStore, build_profile_table, profile_signal_files
-from cellwake.plans.mobility.profile import PROFILES, weekly_profiles
+from cellwake.plans.mobility.profile import PROFILES, profiles, weekly_profiles
 from cellwake.plans.mobility.restatement import Restatement
+from cellwake.plans.stations.corrections import VisitorIndex, affected_visits, correction_impact
 from cellwake.plans.stations.dimension import merged_stations
 from cellwake.sources import delimited
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.partitions import split_at_load
-from cellwake.sources.schemas import SIGNALS, read_table, read_tables
-from cellwake.sources.targets import FolderTable, store
+from cellwake.sources.schemas import SIGNALS, read_all_signals, read_table, read_tables
+from cellwake.sources.targets import FolderTable, Target, store
+from cellwake.sources.versions import VersionedTable
 from cellwake.workspace import scratch_folder
 
 
@@ -26,27 +29,46 @@ def mobility_profile_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_profiles(spark, data_dir, "guess_signals").read()
 
 
-def _stored_profiles(spark: SparkSession, data_dir: str, event_table: str) -> FolderTable:
-    target = FolderTable.scratch(spark, f"{event_table}-profiles", PROFILES)
+def case_blind_mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile subscribers as a database would that ignores the case and padding of keys."""
+    inputs = read_tables(spark, data_dir, "signals", "stations", "categories")
+    return profiles(*inputs, collation=case_blind)
+
+
+def _stored_profiles(
+    spark: SparkSession, data_dir: str, event_table: str, kind: type[Target] = FolderTable
+) -> Target:
+    target = kind(spark, scratch_folder(spark, f"{event_table}-profiles"), PROFILES)
     bad_times = FolderTable.scratch(spark, f"{event_table}-bad-times", SIGNALS)
     inputs = read_tables(spark, data_dir, event_table, "stations", "categories")
     build_profile_table(*inputs, STUDY_DAYS, target, bad_times)
     return target
 
 
+def station_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index each station's visitors, and show whom merging the surveyed categories would affect."""
+    signals, stations = read_tables(spark, data_dir, "signals", "stations")
+    index = VisitorIndex.build(signals, scratch_folder(spark, "visitor-index"))
+    corrected = _corrected_stations(spark, data_dir)
+    return correction_impact(affected_visits(signals, stations, corrected, index))
+
+
 def profile_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate stored profiles under the merged station dimension, and show what changed."""
-    signals, stations, geo, named, categories = read_tables(
-        spark, data_dir, "signals", "stations", "station_geo", "station_category", "categories"
-    )
-    target = _stored_profiles(spark, data_dir, "signals")
-    merged = merged_stations(stations, geo, named, categories)
-    corrected = store(merged.select("bs_id", "bs_sector", "bs_cat_seq"), "corrected-stations")
+    signals, stations, kinds = read_tables(spark, data_dir, "signals", "stations", "categories")
+    target = _stored_profiles(spark, data_dir, "signals", VersionedTable)
+    index = VisitorIndex.build(signals, scratch_folder(spark, "visitor-index"))
     restatement = Restatement(target, scratch_folder(spark, "restatement"))
-    restatement.run(signals, stations, corrected, categories)
+    restatement.run(signals, stations, _corrected_stations(spark, data_dir), kinds, index=index)
     return restatement.read()
 
 
+def _corrected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("stations", "station_geo", "station_category", "categories")
+    merged = merged_stations(*read_tables(spark, data_dir, *names))
+    return store(merged.select("bs_id", "bs_sector", "bs_cat_seq"), "corrected-stations")
+
+
 def signal_dumps_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the inbox's signalling files to stored profiles in one run."""
     folder = scratch_folder(spark, "signal-files")
@@ -149,3 +171,9 @@ def subscriber_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_place_routines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the common orders in which kinds of place are visited on weekdays and weekends."""
     return routines.frequent_routines(*read_tables(spark, data_dir, "signals", "stations"))
+
+
+def hourly_population_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count who is in each square of the city at every full hour, and who came and went."""
+    positions = read_table(spark, data_dir, "station_geo")
+    return population.hourly_population(read_all_signals(spark, data_dir), positions)

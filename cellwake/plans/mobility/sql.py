@@ -2,14 +2,17 @@
 
 from cellwake.plans.ingest.sql import LOADED_SIGNALS_SQL
 from cellwake.plans.sql import (
+    ALL_SIGNALS,
     HANDOVERS,
     LOCATED_EVENTS,
     STATION_CATEGORIES,
     STATION_POSITIONS,
     STUDY_DAY_TYPE,
     WEEK_DAY_TYPE,
+    case_blind,
     distance_km,
     events,
+    lower_ascii,
 )
 from cellwake.plans.stations.sql import MERGED_STATIONS_SQL
 
@@ -274,3 +277,43 @@ grown AS (
 SELECT day_type, array_to_string(places, '>') AS routine, len(places)::INT AS place_count,
     count(*) AS diary_count, count(*) / diaries AS support
 FROM grown WHERE len(places) > 0 GROUP BY day_type, places, diaries"""
+
+_MATCHED_VISITS = matched_stations(
+    f"""(SELECT base_station, sector, count(DISTINCT mdn) AS visitors, count(*) AS event_count
+        FROM {LOCATED_EVENTS} GROUP BY ALL)"""
+)
+
+CORRECTION_IMPACT_SQL = f"""
+SELECT a.base_station, a.sector, a.match_kind <> 'none' AS was_listed, a.listed AS old_cat_seq,
+    b.match_kind <> 'none' AS is_listed, b.listed AS new_cat_seq, a.visitors, a.event_count
+FROM {_MATCHED_VISITS} a JOIN {_corrected(f"FROM {_MATCHED_VISITS}")} b
+    ON a.base_station = b.base_station AND a.sector IS NOT DISTINCT FROM b.sector
+WHERE was_listed <> is_listed OR old_cat_seq IS DISTINCT FROM new_cat_seq"""
+
+# An empty sector is alike to a blank last character of bs_sector, so it is written as one.
+CASE_BLIND_PROFILES_SQL = f"""
+WITH collated_signals AS (
+    SELECT {case_blind("mdn")} AS mdn, start_time, {case_blind("base_station")} AS base_station,
+        if(rtrim(sector, ' ') = '', ' ', {case_blind("sector")}) AS sector
+    FROM signals),
+collated_stations AS (
+    SELECT dim_seq, {case_blind("bs_id")} AS bs_id,
+        if(bs_sector = '', ' ', {lower_ascii("bs_sector")}) AS bs_sector, bs_cat_seq
+    FROM stations)
+FROM (WITH stations AS (FROM collated_stations) FROM ({profiles("collated_signals")}))"""
+
+POPULATION_MAP_SQL = f"""
+WITH covering AS (
+    SELECT mdn, ts, base_station, date_trunc('hour', ts) + to_hours(range) AS snapshot,
+        [floor(round(degrees * 1e6) / 10000)::INT FOR degrees IN [spot.lon, spot.lat]] AS cell
+    FROM {events(ALL_SIGNALS)} JOIN {STATION_POSITIONS} USING (base_station), range(7)),
+placed AS (
+    SELECT mdn, snapshot, last(cell ORDER BY ts, base_station) AS cell FROM covering
+    WHERE snapshot >= ts AND snapshot < ts + INTERVAL 6 HOUR GROUP BY ALL)
+SELECT strftime(snapshot, '%Y-%m-%d %H:%M:%S') AS snapshot_time,
+    cell[1] AS cell_x, cell[2] AS cell_y, count(is_here) AS present,
+    count(*) - count(was_here) AS arrived, count(*) - count(is_here) AS departed
+FROM (SELECT *, true AS is_here FROM placed)
+FULL JOIN (SELECT * REPLACE (snapshot + INTERVAL 1 HOUR AS snapshot), true AS was_here FROM placed)
+    USING (mdn, snapshot, cell)
+GROUP BY ALL"""
