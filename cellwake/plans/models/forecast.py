@@ -4,9 +4,15 @@ A quiet station's own hourly means are mostly noise, and the network's daily rhy
 special about a busy one. So every station and hour gets several estimates, from narrow to broad,
 and a linear regression learns for each day type how to blend them. A past hour's estimates leave
 its own day out, which makes it a fair rehearsal of a future one.
+
+Every past day is learnt from, in proportion to what it delivered. A day that is busier than usual
+all over the network is scaled down to the usual level, and one with a gap in the feed counts as
+that part of a day.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
@@ -21,8 +27,8 @@ from cellwake.plans.mobility.events import located_events
 from cellwake.plans.models.training import ANSWER, ModelFolder
 from cellwake.workspace import materialize
 
-# A past day with less than this share of the busiest day's visits is a gap in the feed.
-_LEAST_DAY_SHARE = 0.2
+# In the usual level of a day type, that of all days weighs as much as a day of so many hours.
+_HOURS_OF_OTHER_DAYS = 23
 
 
 def forecast_visitors(
@@ -49,13 +55,22 @@ def forecast_visitors(
     if past.isEmpty():
         return _as_forecast(past.withColumn("predicted_visitors", F.lit(0.0)))
     future = F.sequence(cutoff, cutoff + (hours - 1) * HOUR, F.lit(HOUR))
+    levels = _day_levels(past, calendar)
+    delivered = F.transform(F.map_keys(levels), lambda t: F.sequence(t, t + DAY - 1, F.lit(HOUR)))
+    level = F.try_element_at(levels, floor_moment(moment, DAY))
     grid = (
         past.select("base_station")
         .distinct()
-        .withColumn("moment", F.explode(F.concat(_delivered_hours(past), future)))
+        .withColumn("moment", F.explode(F.concat(F.flatten(delivered), future)))
         .join(observed, ["base_station", "moment"], "left")
         .fillna(0, "truth")
-        .withColumn("split_name", F.when(is_past, "train").otherwise("test"))
+        .withColumns(
+            {
+                "split_name": F.when(is_past, "train").otherwise("test"),
+                "truth": F.col("truth") / F.greatest(level, F.lit(1)),
+                "exposure": F.when(is_past, F.least(level, F.lit(1))),
+            }
+        )
     )
     examples = _with_estimates(grid, F.when(is_past, F.col("truth")), past, calendar)
 
@@ -73,17 +88,32 @@ def _as_forecast(guesses: DataFrame) -> DataFrame:
     return guesses.select(
         "base_station",
         format_moment(F.col("moment")).alias("hour_start"),
-        F.col("truth").alias("actual_visitors"),
+        F.col("truth").cast("long").alias("actual_visitors"),
         "predicted_visitors",
     )
 
 
-def _delivered_hours(past: DataFrame) -> Column:
-    """An array of the hours of all past days on which the feed was running."""
-    visits = dict(past.groupBy(floor_moment(F.col("moment"), DAY)).sum("truth").collect())
-    least = _LEAST_DAY_SHARE * max(visits.values(), default=0)
-    days = F.lit([day for day, count in visits.items() if count >= least]).cast("array<long>")
-    return F.flatten(F.transform(days, lambda day: F.sequence(day, day + DAY - 1, F.lit(HOUR))))
+def _day_levels(past: DataFrame, calendar: Calendar) -> Column:
+    """A map from the start of each past day to its visits, as a multiple of a usual such day's.
+
+    The usual visits are a median in which a day weighs the hours that it has events in, so neither
+    a festival nor a few stray dates can move them far.
+    """
+    day = floor_moment(F.col("moment"), DAY)
+    days = past.groupBy(day, calendar.day_type(date_of(day)))
+    days = days.agg(F.sum("truth"), F.count_distinct("moment")).collect()
+    overall = _weighted_median([(visits, hours) for *_, visits, hours in days])
+    alike = defaultdict(lambda: [(overall, _HOURS_OF_OTHER_DAYS)])
+    for _, kind, visits, hours in days:
+        alike[kind].append((visits, hours))
+    usual = {kind: _weighted_median(weighted) for kind, weighted in alike.items()}
+    starts = F.lit([start for start, *_ in days]).cast("array<long>")
+    return F.map_from_arrays(starts, F.lit([visits / usual[kind] for _, kind, visits, _ in days]))
+
+
+def _weighted_median(weighted: list[tuple[int, int]]) -> int:
+    values, weights = zip(*sorted(weighted))
+    return values[bisect_left(list(accumulate(weights)), sum(weights) / 2)]
 
 
 def _with_estimates(
@@ -97,7 +127,8 @@ def _with_estimates(
     def mean_elsewhere(value: str, *alike: str) -> Column:
         others = Window.partitionBy("base_station", "hour", *alike)
         total = F.sum(value).over(others) - or_zero(value)
-        return F.try_divide(total, F.count(value).over(others) - F.isnotnull(value).cast("int"))
+        days = F.round(F.sum("exposure").over(others) - or_zero("exposure"), 12)
+        return F.try_divide(total, days) * F.ifnull("exposure", F.lit(1))
 
     def typical(value: str) -> Column:
         return F.coalesce(mean_elsewhere(value, "day_type"), mean_elsewhere(value))

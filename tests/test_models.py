@@ -182,6 +182,24 @@ def test_the_forecast_beats_last_week_and_the_plain_mean(spark, large_warehouse)
     assert error(result.predicted_visitors) <= 0.85 * error(result.base_station.map(past / 240))
 
 
+@pytest.mark.parametrize("busy_day", [20, 23], ids=["a Wednesday", "a Saturday"])
+def test_one_sixfold_day_and_a_gap_leave_the_forecast_at_the_usual_level(spark, tmp_path, busy_day):
+    people = {day: 3 if day in (23, 24) else 4 for day in range(18, 28)} | {2: 1}
+    people[busy_day] *= 6
+    rows = [
+        dict(mdn=f"u{n}", start_time=f"2016-07-{day:02} {hour:02}:30:00", base_station="A")
+        for day, count in people.items()
+        for hour in ([9] if day == 2 else range(8, 20))
+        for n in range(count)
+    ]
+    forecast = forecast_visitors(table(spark, SIGNALS, rows), "2016-07-28", str(tmp_path))
+    at_noon = forecast.where("hour_start LIKE '% 12:00:00'").orderBy("hour_start").toPandas()
+    np.testing.assert_allclose(at_noon.predicted_visitors[:2], 4, atol=0.1)
+    # With one of only two rest days unusual, the level of all days has to stand in for theirs.
+    usual_rest_day = 3 if busy_day == 20 else 4
+    np.testing.assert_allclose(at_noon.predicted_visitors[2:], usual_rest_day, rtol=0.05)
+
+
 def test_events_from_the_cutoff_on_change_no_forecast(spark, tmp_path):
     def events(days, people):
         times = [f"2016-07-{day} {hour:02}:30:00" for day in days for hour in (0, 9, 23)]
