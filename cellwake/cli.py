@@ -1,13 +1,15 @@
 """Run the jobs from a shell or a scheduler.
 
 A TABLE is a Parquet path (anything with a slash), a catalog table (database.table), or a table in
-a relational database (jdbc:...#table).
+a relational database (jdbc:...#table). A target written versioned:PATH keeps its history, and an
+input versioned:PATH@N is its version N. Existing versioned and bucketed folders are recognised.
 """
 
 import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -15,6 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellwake.functions.collation import case_blind, exact
 from cellwake.plans.ingest import queries as ingest_queries
 from cellwake.plans.ingest.database import DATABASE_COLUMNS
 from cellwake.plans.ingest.extract import extract_cohort_days
@@ -28,15 +31,24 @@ from cellwake.plans.mobility.restatement import Restatement
 from cellwake.plans.models import queries as model_queries
 from cellwake.plans.quality import queries as quality_queries
 from cellwake.plans.quality.reports import daily_coverage
+from cellwake.plans.quality.spellings import KEYED_TABLES, repair_spellings
 from cellwake.plans.stations import queries as station_queries
+from cellwake.plans.stations.corrections import VisitorIndex
+from cellwake.plans.storage import queries as storage_queries
+from cellwake.plans.storage.days import SignalDays
+from cellwake.plans.storage.erasure import Erasure
+from cellwake.plans.storage.history import fetch_history, store_by_subscriber
 from cellwake.plans.subscribers import queries as subscriber_queries
 from cellwake.plans.traffic import queries as traffic_queries
 from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.plans.traffic.rollup import Backfill, roll_up_load
 from cellwake.session import build_session
 from cellwake.sources import delimited, schemas
+from cellwake.sources.bucketed import BucketedTable
+from cellwake.sources.compaction import TARGET_BYTES, compact
 from cellwake.sources.files import Files
 from cellwake.sources.targets import CatalogTable, DatabaseTable, FolderTable, Target, text_ranges
+from cellwake.sources.versions import VersionedTable
 from cellwake.streaming import queries as stream_queries
 from cellwake.streaming.ingest import DistinctEvents, LoadedFiles
 from cellwake.streaming.mobility import DailyMoves, PresenceSessions
@@ -51,12 +63,14 @@ _QUERY_MODULES = (
     mobility_queries,
     station_queries,
     subscriber_queries,
+    storage_queries,
     quality_queries,
     model_queries,
     stream_queries,
 )
 
 _FEEDS = ("signals", "flows")
+_VERSIONED = "versioned:"
 
 # Each maintained table, with the feeds that it follows and the standing tables that it needs.
 _STREAMS = {
@@ -109,7 +123,7 @@ class Commands:
     def rollup(self) -> None:
         """Replace a table with the cohort's traffic totals for one load."""
         target = self._table(self.args.target, schemas.FLOW_TOTALS)
-        flows, cohort = self._input("flows"), self._input("cohort")
+        flows, cohort = self._feed("flows"), self._input("cohort")
         roll_up_load(flows, cohort, self.args.datelabel, self.args.loadstamp, target)
 
     def backfill(self) -> None:
@@ -122,7 +136,9 @@ class Commands:
         layout = self._layout()
         target = self._table(self.args.target, layout.schema)
         rejects = self._table(self.args.rejects, delimited.REJECTS) if self.args.rejects else None
-        load_files(self.spark, self.args.source, layout, target, rejects)
+        source, add_columns = self.args.source, self.args.add_columns
+        totals = load_files(self.spark, source, layout, target, rejects, add_columns)
+        print(f"loaded {totals.accepted} of {totals.records} records")
 
     def load_once(self) -> None:
         """Load those files of a folder that no earlier run has finished."""
@@ -132,18 +148,74 @@ class Commands:
     def profile(self) -> None:
         """Append a mobility profile for every subscriber of a signalling table."""
         build_profile_table(
-            *map(self._input, ("signals", "stations", "categories")),
+            self._feed("signals"),
+            *map(self._input, ("stations", "categories")),
             calendar=self._calendar(),
             target=self._table(self.args.target, PROFILES),
             bad_times=self._table(self.args.bad_times, schemas.SIGNALS),
+            collation=case_blind if self.args.ignore_case else exact,
         )
 
     def restate(self) -> None:
         """Restate stored profiles under a corrected station dimension; run again to resume."""
         restatement = Restatement(self._table(self.args.target, PROFILES), self.args.progress)
         dimensions = self._input("stations"), self._input("corrected", schemas.STATIONS)
-        signals, categories = self._input("signals"), self._input("categories")
-        restatement.run(signals, *dimensions, categories, self._calendar())
+        signals, categories = self._feed("signals"), self._input("categories")
+        index = VisitorIndex(self.spark, self.args.index) if self.args.index else None
+        restatement.run(signals, *dimensions, categories, self._calendar(), index)
+
+    def index_visitors(self) -> None:
+        """Index which subscribers each station has seen, to spare restatements a scan."""
+        VisitorIndex.build(self._input("signals"), self.args.target)
+
+    def bucket(self) -> None:
+        """Store a feed by subscriber, for fetches and for jobs that then shuffle no facts."""
+        feed = self._input("signals" if self.args.signals else "flows")
+        store_by_subscriber(feed, self.args.target, buckets=self.args.buckets)
+
+    def fetch(self) -> None:
+        """Show or store one subscriber's rows from a feed that is stored by subscriber."""
+        rows = fetch_history(BucketedTable(self.spark, self.args.store), self.args.mdn)
+        self._deliver(rows.orderBy("event_no"), shown=1000)
+
+    def deliver(self) -> None:
+        """File signalling loads under the days on which their rows happened, once per name."""
+        SignalDays(self.spark, self.args.store).deliver(self.args.name, self._input("signals"))
+
+    def compact(self) -> None:
+        """Pack a versioned table's small files, and report each partition; run again to resume."""
+        table = VersionedTable(self.spark, self.args.store)
+        report = compact(table, self.args.target_bytes, self.args.keep_versions)
+        self._deliver(report, shown=report.count())
+
+    def versions(self) -> None:
+        """List the versions of a table, after rolling it back to one if asked to."""
+        table = VersionedTable(self.spark, self.args.store)
+        if self.args.roll_back is not None:
+            table.roll_back(self.args.roll_back)
+        for version in map(table.version, table.numbers()):
+            rows = sum(part.rows for part in version.parts)
+            print(f"{version.number}\t{version.change}\t{rows} stored rows")
+
+    def erase(self) -> None:
+        """Erase a list of subscribers from Parquet folders; run again to resume."""
+        paths = dict(named.split("=", 1) for named in self.args.tables)
+        tables = {name: self._plain_folder(path) for name, path in paths.items()}
+        erasure = Erasure(tables, self.args.progress)
+        erasure.run(self._input("keys", schemas.COHORT))
+        for path in erasure.leftovers():
+            print(f"a stopped run has left {path} behind, which should be removed")
+        report = materialize(erasure.report())
+        self._deliver(report.orderBy("table_name", "datelabel"), shown=report.count())
+
+    def repair_keys(self) -> None:
+        """Copy a warehouse's feeds and master tables with one spelling for each key."""
+        spark, data, target = self.spark, self.args.data, self.args.target
+        tables = {name: schemas.read_table(spark, data, name) for name in KEYED_TABLES}
+        if Files(spark).names(target):
+            raise SystemExit(f"--target: {target} is not empty")
+        copies = {n: FolderTable(spark, f"{target}/{n}.parquet", schemas.TABLES[n]) for n in tables}
+        self._deliver(repair_spellings(tables, copies).where("spelling != standard_spelling"))
 
     def stream(self) -> None:
         """Keep a table current from the Parquet files that land in watched folders."""
@@ -176,8 +248,28 @@ class Commands:
         else:
             result.show(shown, truncate=40)
 
+    def _feed(self, name: str) -> DataFrame | BucketedTable:
+        return self._bucketed(getattr(self.args, name)) or self._input(name)
+
+    def _bucketed(self, address: str) -> BucketedTable | None:
+        is_folder = "/" in address and not address.startswith(("jdbc:", _VERSIONED))
+        if is_folder and BucketedTable.exists_at(self.spark, address):
+            return BucketedTable(self.spark, address)
+        return None
+
+    def _plain_folder(self, path: str) -> FolderTable:
+        if self._bucketed(path) or VersionedTable.exists_at(self.spark, path):
+            raise SystemExit(f"{path} is not a plain Parquet folder; build it anew from one")
+        return FolderTable.existing(self.spark, path)
+
     def _input(self, name: str, schema: StructType | None = None) -> DataFrame:
-        table = self._table(getattr(self.args, name), schema or schemas.TABLES[name])
+        address = getattr(self.args, name)
+        if bucketed := self._bucketed(address):
+            return bucketed.read()
+        if versioned := re.fullmatch(rf"{_VERSIONED}(.*?)(?:@(\d+))?", address):
+            path, number = versioned.groups()
+            return VersionedTable(self.spark, path).read(number and int(number))
+        table = self._table(address, schema or schemas.TABLES[name])
         # A folder table that does not exist reads as empty, which would hide a mistyped input.
         if isinstance(table, FolderTable) and not table.exists():
             raise SystemExit(f"--{name}: {table.path} does not exist")
@@ -199,6 +291,10 @@ class Commands:
             return DatabaseTable(self.spark, url, table, options, names)
         if "/" not in address:
             return CatalogTable(self.spark, address)
+        if address.startswith(_VERSIONED) or VersionedTable.exists_at(self.spark, address):
+            return VersionedTable(self.spark, address.removeprefix(_VERSIONED), schema)
+        if self._bucketed(address):
+            raise SystemExit(f"{address} is a bucketed table, which takes no further rows")
         if Files(self.spark).names(address):
             return FolderTable.existing(self.spark, address)
         return FolderTable(self.spark, address, schema)
@@ -271,11 +367,32 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(Commands.load, source="PATH", target="TABLE")
     load.add_argument("--rejects", metavar="TABLE", help="without it, a bad record stops the load")
+    load.add_argument("--add-columns", action="store_true", help="widen the target if need be")
     load_once = command(Commands.load_once, source="FOLDER", state="FOLDER")
 
     tables = dict.fromkeys(["signals", "stations", "categories", "target"], "TABLE")
     profile = command(Commands.profile, **tables, bad_times="TABLE")
     restate = command(Commands.restate, **tables, corrected="TABLE", progress="FOLDER")
+    profile.add_argument(
+        "--ignore-case", action="store_true", help="and trailing spaces, in all keys"
+    )
+    restate.add_argument("--index", metavar="FOLDER", help="as written by index-visitors")
+    command(Commands.index_visitors, signals="TABLE", target="FOLDER")
+
+    bucket = command(Commands.bucket, target="FOLDER")
+    bucket.add_argument("--buckets", type=int, metavar="N", help="by default from the feed's size")
+    one_feed = bucket.add_mutually_exclusive_group(required=True)
+    for feed in _FEEDS:
+        one_feed.add_argument(f"--{feed}", metavar="TABLE")
+    fetch = command(Commands.fetch, store="FOLDER", mdn="KEY")
+    command(Commands.deliver, signals="TABLE", store="FOLDER", name="DELIVERY")
+    pack = command(Commands.compact, store="FOLDER")
+    pack.add_argument("--target-bytes", type=int, default=TARGET_BYTES, metavar="N")
+    pack.add_argument("--keep-versions", type=int, default=1, metavar="N")
+    command(Commands.versions, store="FOLDER").add_argument("--roll-back", type=int, metavar="N")
+    erase = command(Commands.erase, keys="TABLE", progress="FOLDER")
+    erase.add_argument("tables", nargs="+", metavar="NAME=FOLDER")
+    repair = command(Commands.repair_keys, data="FOLDER", target="FOLDER")
 
     stream = command(Commands.stream, state="FOLDER")
     stream.add_argument("table", choices=_STREAMS)
@@ -285,7 +402,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(f"--{standing}", metavar="TABLE")
     stream_files = command(Commands.stream_files, source="FOLDER", state="FOLDER")
 
-    for sub in (query, coverage):
+    for sub in (query, coverage, fetch, pack, erase, repair):
         sub.add_argument("--out", metavar="TABLE", help="append the result here")
     for sub in (profile, restate):
         sub.add_argument("--workdays", nargs="+", default=(), metavar="yyyy-MM-dd")

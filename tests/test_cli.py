@@ -8,6 +8,7 @@ from cellwake.plans.quality.sql import MANIFEST_AUDIT_SQL
 from cellwake.plans.traffic.sql import LOAD_TOTALS_SQL
 from cellwake.sources.schemas import COHORT, FLOW_TOTALS, LOAD, SIGNALS, read_table
 from cellwake.sources.targets import CatalogTable, DatabaseTable
+from cellwake.sources.versions import VersionedTable
 from cellwake.streaming.sql import HOURLY_ACTIVITY_SQL
 from cellwake.streaming.traffic import HourlyActivity
 from tests.support import assert_matches_sql, bag, table
@@ -139,3 +140,51 @@ def test_a_feed_in_a_database_is_read_once_by_several_tasks(
     run(*split, "profile", **options)
     assert tasks == [3]
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/profiles"), PROFILES_SQL, small_warehouse)
+
+
+def test_jobs_read_bucketed_feeds_and_keep_versioned_targets(
+    spark, small_warehouse, tmp_path, capsys
+):
+    signals, standing = tables(small_warehouse, "signals"), {"signals": tmp_path / "history"}
+    standing |= tables(small_warehouse, "stations", "categories")
+    run("bucket", **signals, target=tmp_path / "history", buckets=3)
+    run("index-visitors", signals=tmp_path / "history", target=tmp_path / "index")
+    run("profile", **standing, target=f"versioned:{tmp_path}/profiles", bad_times=tmp_path / "bad")
+
+    read_table(spark, small_warehouse, "stations").limit(0).write.parquet(f"{tmp_path}/none")
+    folders = {"target": "profiles", "corrected": "none", "progress": "progress", "index": "index"}
+    run("restate", **standing, **{option: tmp_path / name for option, name in folders.items()})
+    run("versions", store=tmp_path / "profiles", roll_back=1)
+    changes = [line.split("\t")[1] for line in capsys.readouterr().out.splitlines()]
+    assert changes == ["append", "upsert", "back to 1"]
+    stored = VersionedTable(spark, f"{tmp_path}/profiles")
+    assert_matches_sql(stored.read(), PROFILES_SQL, small_warehouse)
+    assert stored.read(2).where("wd_move_loc != 0").isEmpty()
+
+    mdn = stored.read().where("wd_move_loc > 0").first().mdn
+    run("fetch", store=tmp_path / "history", mdn=mdn, out=tmp_path / "fetched")
+    expected = read_table(spark, small_warehouse, "signals").where(f"mdn = '{mdn}'")
+    assert bag(spark.read.parquet(f"{tmp_path}/fetched").drop("event_no")) == bag(expected)
+
+
+def test_deliveries_are_compacted_and_read_as_of_a_version(spark, tmp_path):
+    row = dict(mdn="a", start_time="2016-07-26 08:00:00")
+    table(spark, SIGNALS, [row]).write.parquet(f"{tmp_path}/load")
+    for name in ("first", "second", "second"):
+        run("deliver", signals=tmp_path / "load", store=tmp_path / "days", name=name)
+    run("compact", store=tmp_path / "days", keep_versions=3, out=tmp_path / "report")
+    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag([("2016-07-26", 2, 2, 1, 2)])
+    run("deliver", signals=f"versioned:{tmp_path}/days@1", store=tmp_path / "copy", name="old")
+    assert VersionedTable(spark, f"{tmp_path}/copy").read().count() == 1
+
+
+def test_keys_are_repaired_and_then_erased(spark, awkward_warehouse, tmp_path):
+    run("repair-keys", data=awkward_warehouse, target=tmp_path / "copy")
+    table(spark, COHORT, [("FLEET",)]).write.parquet(f"{tmp_path}/keys")
+    feed = f"feed={tmp_path}/copy/signals.parquet"
+    run("erase", feed, keys=tmp_path / "keys", progress=tmp_path / "progress")
+    before, after = (
+        {row.mdn for row in read_table(spark, folder, "signals").collect()}
+        for folder in (awkward_warehouse, f"{tmp_path}/copy")
+    )
+    assert before - after == {"fleet", "A0"}
