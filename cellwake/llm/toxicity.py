@@ -7,6 +7,7 @@ is also kept from the trees, and an isotonic regression on it turns their output
 """
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.llm.arrays import mix
-from cellwake.llm.batches import map_texts, text_column
+from cellwake.llm.batches import map_texts, text_column, utf8
 from cellwake.llm.words import Words
+from cellwake.operators.skew import lookup, salted_join
 from cellwake.workspace import materialize
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 20_000
 
 # Common English insults, which count as toxic before any label is seen.
 INSULTS = """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot imbecile jackass
@@ -44,6 +45,8 @@ _STRENGTH_TIERS = (0.6, 0.8, 0.9, 0.96)
 _STRONGEST_WORDS = 3
 _NEARBY_WORDS = 3
 _FOLDS = 5
+# A larger lexicon is joined to the texts, and gives the same features. A term takes 32 bytes.
+_MOST_SHIPPED_TERMS = 2**18
 
 
 @dataclass(frozen=True)
@@ -56,24 +59,34 @@ class Lexicon:
     terms: np.ndarray
     strengths: np.ndarray
 
+    @classmethod
+    def of(cls, entries: Iterable) -> "Lexicon":
+        """The lexicon of some rows with a ``term`` and its ``strengths``. They may repeat."""
+        known = {entry["term"]: entry["strengths"] for entry in entries}
+        table = np.array(list(known.values()), np.float32).reshape(-1, _FOLDS + 1).T
+        # A fold must not learn that a term is listed only thanks to its own examples.
+        table[table < _STRENGTH_TIERS[0]] = 0
+        return cls(np.array(list(known), np.int64), table)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained classifier. Without trees it answers ``toxic_share`` for every text."""
 
     toxic_share: float
-    lexicon: Lexicon | None = None
+    lexicon: DataFrame | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of every row and its ``score``, the probability that its text is toxic.
 
-        Whole texts are scored where they are read. A null text scores like an empty one.
+        Whole texts of any length are scored, a long one in memory of some tens of times its size.
+        A null text scores like an empty one.
         """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.toxic_share).alias("score"))
-        described = docs.select("doc_id", _features(self.lexicon, F.lit(_FOLDS)))
+        described = _described(docs.withColumn("fold", F.lit(_FOLDS)), "doc_id", self.lexicon)
         return self.calibration.transform(_vote(self.trees, described)).select("doc_id", "score")
 
 
@@ -82,7 +95,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with anything but 0 or 1 there are ignored. Copies
     of a text are one example, toxic if any of them is. Unless both classes are among the examples,
-    the model is a constant: their class, or 0 without any.
+    the model is a constant: their class, or 0 without any. The lexicon keeps every term that
+    qualifies, however many there are.
     """
     usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
     usable = usable.agg(F.max("toxic").cast("int").alias("toxic"))
@@ -96,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     if not for_trees or share in (0, 1):
         return ToxicityModel(share or 0.0)
     lexicon = _learn_lexicon(examples)
-    described = materialize(examples.select("toxic", "fold", _features(lexicon, F.col("fold"))))
+    described = materialize(_described(examples, "toxic", lexicon))
     # The bounded sample is a few megabytes now. In one fixed order it always gives the same trees.
     fitting = described.where("fold > 0").coalesce(1).sortWithinPartitions("features", "toxic")
     boosting = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=128)
@@ -153,41 +167,60 @@ def describe(texts: list[bytes], folds: list[int], lexicon: Lexicon) -> dict[str
     return features | {"log_words": np.log1p(words.counts)}
 
 
-def _features(lexicon: Lexicon, fold: Column) -> Column:
-    def as_rows(texts, folds):
-        return [list(np.column_stack(list(describe(texts, folds, lexicon).values())))]
+def _described(rows: DataFrame, kept: str, lexicon: DataFrame) -> DataFrame:
+    """The column ``kept``, the ``fold`` and the ``features`` of each row's ``text``."""
+    rows, shipped, own = rows.select(kept, "fold", "text"), None, F.lit(None).cast("int")
+    if lexicon.count() <= _MOST_SHIPPED_TERMS:
+        shipped = Lexicon.of(lexicon.collect())
+    else:
+        rows, own = _with_own_entries(rows, lexicon), F.col("entries")
+
+    def as_rows(texts, folds, entries):
+        known = shipped or Lexicon.of(entry for listed in entries for entry in listed or ())
+        return [list(np.column_stack(list(describe(texts, folds, known).values())))]
+
+    values = text_column(as_rows, "values array<double>", "text", "fold", own)["values"]
+    return rows.select(kept, "fold", array_to_vector(values).alias("features"))
 
-    values = text_column(as_rows, "values array<double>", "text", fold)["values"]
-    return array_to_vector(values).alias("features")
+
+def _with_own_entries(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the ``entries`` of the lexicon for the terms of each row's text, without a broadcast."""
+    rows = rows.withColumn("digest", F.sha2(utf8("text"), 256))
+    terms = materialize(_distinct_terms(rows.select("text", "digest")))
+    entries = F.collect_set(F.struct("term", "strengths")).alias("entries")
+    known = lookup(terms, lexicon, ["term"], "inner").groupBy("digest").agg(entries)
+    return salted_join(rows, materialize(known), ["digest"], "left")
 
 
 def _vote(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:
     return trees.transform(described).withColumn("vote", vector_to_array("probability")[1])
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    """Count the toxic and all texts of each term and fold, and keep the strongest terms."""
+def _learn_lexicon(examples: DataFrame) -> DataFrame:
+    """Count the toxic and all texts of each term and fold, and store the terms that are strong."""
+
+    def strength_without(fold: int) -> Column:
+        others = F.col("fold") != fold
+        return F.count_if(others & (F.col("toxic") == 1)) / (F.count_if(others) + 1)
+
+    strengths = F.array(*map(strength_without, range(_FOLDS + 1))).alias("strengths")
+    rated = _distinct_terms(examples).groupBy("term").agg(strengths)
+    return materialize(rated.where(F.array_max("strengths") >= _STRENGTH_TIERS[0]))
+
+
+def _distinct_terms(rows: DataFrame) -> DataFrame:
+    """One row for each ``term`` of each ``text``, with the other columns of its row."""
+    others = rows.drop("text").schema
+    names = others.names
 
     def list_terms(texts, batch):
         _, words = _words(texts)
         pairs = pa.table({"term": np.concatenate(_terms(words)), "text": np.tile(words.owners, 2)})
         distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
         terms, owners = (distinct[name].combine_chunks() for name in pairs.column_names)
-        return terms, batch["fold"].take(owners), batch["toxic"].take(owners)
-
-    def strength_without(fold: int) -> Column:
-        others = F.col("fold") != fold
-        return F.count_if(others & (F.col("toxic") == 1)) / (F.count_if(others) + 1)
+        return terms, *(batch[name].take(owners) for name in names)
 
-    terms = map_texts(examples, list_terms, "term long, fold int, toxic int")
-    strengths = F.array(*map(strength_without, range(_FOLDS + 1))).alias("strengths")
-    rated = terms.groupBy("term").agg(strengths)
-    best = F.array_max("strengths")
-    kept = rated.where(best >= _STRENGTH_TIERS[0]).orderBy(best.desc(), "term").take(MAX_TERMS)
-    table = np.array([row.strengths for row in kept], np.float32).reshape(-1, _FOLDS + 1).T
-    # A fold must not learn that a term is listed only thanks to its own examples.
-    table[table < _STRENGTH_TIERS[0]] = 0
-    return Lexicon(np.array([row.term for row in kept], np.int64), table)
+    return map_texts(rows, list_terms, f"term long, {others.toNullable().toDDL()}")
 
 
 def _words(texts: list[bytes]) -> tuple[Words, Words]:

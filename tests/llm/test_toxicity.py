@@ -1,10 +1,12 @@
+import re
+import string
 import zlib
 
 import numpy as np
 import pytest
 
 from cellwake.llm import queries, toxicity
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, stored
 from tests.support import table
 
 LABELS = "doc_id long, toxic int"
@@ -58,3 +60,80 @@ def test_features_see_disguises_shouting_and_who_is_addressed():
     assert features["obfuscated"].tolist() == [0.5, 0, 0]
     assert features["capitals"].tolist() == [1.5, 0, 0]
     assert features["outbursts"].tolist() == [1, 0, 0]
+
+
+def features_word_by_word(text: str, strengths: dict[str, float]) -> list[float]:
+    written = re.findall(r"[a-z0-9@$*]+", text.lower())
+    words = [word.translate(str.maketrans("013457@$*", "oieastasu")) for word in written]
+    strong = [1.0 if word in toxicity.INSULTS.split() else strengths.get(word, 0) for word in words]
+    addresses = [word in toxicity.SECOND_PERSON.split() for word in words]
+    counts = [sum(value >= tier for value in strong) for tier in (0.6, 0.8, 0.9, 0.96)]
+    counts += [
+        sum(addresses),
+        sum(x >= 0.8 and any(addresses[max(0, n - 3) : n + 4]) for n, x in enumerate(strong)),
+        sum(bool(re.search("[a-z][013457@$*]|[013457@$*][a-z]", word)) for word in written),
+    ]
+    for marks in (string.ascii_uppercase, "!?", string.punctuation):
+        counts.append(sum(map(text.count, marks)))
+    strongest = sorted([*strong, 0, 0, 0], reverse=True)[:3]
+    return [*strongest, *(count / max(1, len(words)) for count in counts), np.log1p(len(words))]
+
+
+def test_features_match_a_count_word_by_word():
+    # The abuse is made up for the test.
+    strengths = {"grawlix": 0.625, "nittle": 0.875, "quimp": 0.9375}
+    words = [*strengths, "GR4WL1X!", "you", "Your", "m0ron?", "2015", "so,", "a", "b", "c", "d"]
+    random = np.random.default_rng(0)
+    texts = [" ".join(random.choice(words, size)) for size in range(40)]
+    terms, _ = toxicity._terms(toxicity.Words.of([" ".join(strengths).encode()]))
+    lexicon = toxicity.Lexicon(terms, np.float32([list(strengths.values())]))
+    features = toxicity.describe([text.encode() for text in texts], [0] * 40, lexicon)
+    expected = [features_word_by_word(text, strengths) for text in texts]
+    np.testing.assert_allclose(np.column_stack(list(features.values())), expected)
+
+
+def test_scores_of_the_calibration_fold_are_a_plain_isotonic_fit(spark):
+    # The insults are made up for the test, and only make a toxic label likelier.
+    random = np.random.default_rng(0)
+    texts = [f"{prose(n, 30)}{' grawlix idiot' * (n % 4)}" for n in range(400)]
+    labels = [(n, int(random.random() < n % 4 / 3.5)) for n in range(400)]
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, table(spark, LABELS, labels))
+    fold = docs.where("pmod(xxhash64(text), 5) = 0").selectExpr("*", "0 AS fold")
+    voted = toxicity._vote(model.trees, toxicity._described(fold, "doc_id", model.lexicon))
+    rows = model.calibration.transform(voted).collect()
+
+    points = [(0.0, 0), (1.0, 1), *((row.vote, labels[row.doc_id][1]) for row in rows)]
+    pools = []
+    for vote in sorted({vote for vote, _ in points}):
+        pools.append([point for point in points if point[0] == vote])
+        while len(pools) > 1 and np.mean(pools[-2], axis=0)[1] > np.mean(pools[-1], axis=0)[1]:
+            pools[-2:] = [pools[-2] + pools[-1]]
+    fitted = {vote: np.mean(pool, axis=0)[1] for pool in pools for vote, _ in pool}
+    assert len(set(fitted.values())) > 2
+    np.testing.assert_allclose([row.score for row in rows], [fitted[row.vote] for row in rows])
+
+
+def test_an_insult_is_learned_beside_20000_stronger_terms_shipped_or_joined(spark, monkeypatch):
+    # "Grawlix" is an insult made up for the test.
+    def insulted(seed: int, is_toxic: bool) -> str:
+        return f"{prose(seed, 40, 'ab')} {'grawlix' if is_toxic else 'a'}"
+
+    rant = prose(0, 15_000)
+    texts = [insulted(n, n < 18) for n in range(600)] + [edited(rant, n, 1) for n in range(25)]
+    labels = table(spark, LABELS, [(n, int(n < 18 or n >= 600)) for n in range(len(texts))])
+    model = toxicity.train(documents(spark, texts), labels)
+    unseen = documents(spark, [insulted(-1000, True), insulted(-1000, False), rant, rant, None])
+    scores = by_id(model.score(unseen), "score")
+    assert model.lexicon.count() > 20_000 and scores[0] > 0.5 > scores[1]
+    monkeypatch.setattr(toxicity, "_MOST_SHIPPED_TERMS", 0)
+    assert by_id(model.score(unseen), "score") == scores
+
+
+def test_held_out_labels_change_no_score(spark, warehouse, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{warehouse}/documents.parquet")
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels = spark.read.parquet(f"{warehouse}/labels.parquet").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    before, after = (queries.toxicity_scores(spark, str(data)) for data in (warehouse, tmp_path))
+    assert by_id(before, "score") == by_id(after, "score")
