@@ -7,7 +7,7 @@ has the greatest cosine with its profile (Joshi, Halseth and Kanerva, "Language
 random indexing", 2016). Texts are never shuffled: learning moves one vector per language and task.
 """
 
-import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from cellwake.llm.arrays import mix
 from cellwake.llm.batches import map_texts, text_column
+from cellwake.workspace import materialize
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
-MAX_LANGUAGES = 1000
+MODEL_BYTES = 2**28
+# Unrelated profiles have cosines around 0, with a standard deviation of 0.022.
+LEAST_SCORE = 0.06
 
 _BLANK = ord(" ")
 _CODE_POINT_BITS = 21
 _TRIGRAMS_PER_TILE = 512
-_TELLING_CHARACTERS = 400
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,16 @@ class Prototypes:
     vectors: np.ndarray
 
 
-def learn_prototypes(examples: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
+def learn_prototypes(
+    examples: DataFrame, dimensions: int = DIMENSIONS, model_bytes: int = MODEL_BYTES
+) -> Prototypes:
     """Bundle every ``text`` into the prototype of its ``lang``.
 
     Rows without a language or without a letter teach nothing, and a repeated row counts each time.
     The sums are whole numbers, so the result does not depend on how rows are partitioned.
+
+    Every task needs all prototypes, so their size is checked first, and more than ``model_bytes``
+    is an error. The default has room for 16,384 languages, twice as many as have an ISO code.
     """
 
     def bundle_by_language(texts, batch):
@@ -53,19 +60,22 @@ def learn_prototypes(examples: DataFrame, dimensions: int = DIMENSIONS) -> Proto
     totals = partial.select("lang", F.posexplode("sums")).groupBy("lang", "pos")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
     vectors = totals.agg(F.sum("col").alias("total")).groupBy("lang").agg(in_order.alias("vector"))
-    learned = sorted(vectors.where("exists(vector, x -> x != 0)").take(MAX_LANGUAGES + 1))
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    matrix = np.array([row.vector for row in learned], np.float64).reshape(-1, dimensions)
+    learned = materialize(vectors.where("exists(vector, x -> x != 0)"))
+    if (size := learned.count() * dimensions * 8) > model_bytes:
+        raise ValueError(f"lang has so many values that their prototypes take {size} bytes")
+    learned = learned.toArrow().sort_by("lang")
+    sums = learned["vector"].combine_chunks().flatten().to_numpy()
+    matrix = sums.astype(np.float64).reshape(-1, dimensions)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return Prototypes(tuple(row.lang for row in learned), matrix)
+    return Prototypes(tuple(learned["lang"].to_pylist()), matrix)
 
 
 def identify(text: Column | str, prototypes: Prototypes) -> Column:
     """A struct of the nearest language, ``lang_pred``, and its cosine, ``score``, from 0 to 1.
 
     Ties go to the first language. The answer is ``und`` with score 0 for a text that is null or
-    has no letter, and for every text if no language was learned.
+    has no letter, and for every text if no language was learned. A text of any length is read
+    whole, which takes about forty times its size in memory.
     """
 
     def nearest(texts):
@@ -82,19 +92,30 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
     return text_column(nearest, "lang_pred string, score double", text)
 
 
-def keep_identified(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
-    """The documents that are in one of the learned languages, unchanged.
+def keep_identified(
+    docs: DataFrame,
+    prototypes: Prototypes,
+    languages: Collection[str] | None = None,
+    least_score: float = LEAST_SCORE,
+    score_column: str | None = None,
+) -> DataFrame:
+    """The documents in any learned language or in one of ``languages``, with it as their ``lang``.
 
-    A text is rejected if it has no letter, or if it is long enough to tell and yet no nearer to
-    any prototype than chance would bring it. If no language was learned, only the first rule holds.
+    A text of any length is rejected if it has no letter or scores below ``least_score``. A
+    ``score_column`` is added or replaced. If no language was learned, every text with a letter
+    counts as ``und`` with score 0, and none is rejected for that score.
     """
-    if not prototypes.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Three standard deviations of the cosine between unrelated profiles.
-    chance = 3 / math.sqrt(prototypes.vectors.shape[1])
-    guess = identify("text", prototypes)
-    is_foreign = (F.length("text") >= _TELLING_CHARACTERS) & (guess["score"] < chance)
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & ~is_foreign)
+    unused = "_" * (1 + max(map(len, docs.columns)))
+    # Filters are not pushed through a generator, so each text is profiled once and not twice.
+    guessed = docs.withColumn(unused, F.explode(F.array(identify("text", prototypes))))
+    lang, score = F.col(unused)["lang_pred"], F.col(unused)["score"]
+    is_kept = F.col("text").rlike(r"\p{L}")
+    if prototypes.languages:
+        is_kept &= score >= least_score
+    if languages is not None:
+        is_kept &= lang.isin(list(languages))
+    found = {"lang": lang} | ({score_column: score} if score_column else {})
+    return guessed.where(is_kept).withColumns(found).drop(unused)
 
 
 def _bundle(texts: list[bytes], groups: np.ndarray, dimensions: int) -> np.ndarray:

@@ -1,9 +1,12 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from cellwake.llm import language, queries
-from tests.llm.support import by_id, documents, prose, stored
+from cellwake.llm.arrays import mix
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import table
 
 ALPHABETS = {"aa": "aeiklmn", "el": "αβγδεζη", "oo": "ouklmst", "zh": "的一是不了人我"}
@@ -15,6 +18,73 @@ def examples(spark, parts: int = 1):
     return table(spark, "lang string, text string", rows + odd).repartition(parts)
 
 
+def profile_by_brute_force(text: str | None) -> np.ndarray:
+    def signs(letter: str) -> np.ndarray:
+        return 1 - 2.0 * np.unpackbits(mix(32 * ord(letter) + np.arange(32)).view(np.uint8))
+
+    letters = "".join(c if c.isalpha() else " " for c in f" {(text or '').lower()} ")
+    trigrams = Counter(letters[n - 1 : n + 2] for n, letter in enumerate(letters) if letter != " ")
+    profile = np.zeros(language.DIMENSIONS)
+    for (first, second, third), count in trigrams.items():
+        bound = np.roll(signs(first), 128) * np.roll(signs(second), 64) * signs(third)
+        profile += count.bit_length() * bound
+    return profile
+
+
+def guesses_by_brute_force(labelled, texts) -> list[tuple]:
+    bundles = Counter()
+    for lang, text in labelled:
+        if lang is not None and (profile := profile_by_brute_force(text)).any():
+            bundles[lang] = bundles[lang] + profile
+    guesses = []
+    for profile in map(profile_by_brute_force, texts):
+        cosines = {
+            lang: profile @ bundle / np.linalg.norm(profile) / np.linalg.norm(bundle)
+            for lang, bundle in sorted(bundles.items())
+            if profile.any()
+        }
+        best = max(cosines, key=cosines.get, default="und")
+        guesses.append((best, round(max(0.0, cosines.get(best, 0.0)), 9)))
+    return guesses
+
+
+def test_guesses_match_plain_binding_bundling_and_cosines(spark):
+    texts = [*(prose(n, 30, "aeioulmnαβ的一") for n in range(9)), "ka " * 99, *ODD_TEXTS]
+    guess = language.identify("text", language.learn_prototypes(examples(spark, 3)))
+    found = by_id(documents(spark, texts).withColumn("guess", guess), "guess")
+    guesses = [(found[n].lang_pred, round(found[n].score, 9)) for n in range(len(texts))]
+    assert guesses == guesses_by_brute_force(examples(spark).collect(), texts)
+
+
+def test_held_out_labels_change_no_prediction(spark, small_warehouse, tmp_path):
+    docs = spark.read.parquet(f"{small_warehouse}/documents.parquet")
+    changed = "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang"
+    docs.selectExpr("doc_id", "text", changed).write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (queries.language_id(spark, str(data)) for data in (small_warehouse, tmp_path))
+    assert by_id(before, "lang_pred", "score") == by_id(after, "lang_pred", "score")
+
+
+def test_one_rule_judges_texts_of_all_lengths_and_the_caller_picks_languages(spark):
+    prototypes, sizes = language.learn_prototypes(examples(spark)), (50, 399, 400, 3000)
+    scripts = ("абвгдежз", ALPHABETS["el"], ALPHABETS["aa"])
+    docs = documents(spark, [prose(0, 999, script)[:size] for script in scripts for size in sizes])
+    greek, latin = dict.fromkeys(range(4, 8), "el"), dict.fromkeys(range(8, 12), "aa")
+    assert by_id(language.keep_identified(docs, prototypes), "lang") == greek | latin
+    assert language.keep_identified(docs, prototypes, least_score=0).count() == 12
+    chosen = language.keep_identified(docs, prototypes, ["el"], score_column="cosine")
+    assert by_id(chosen.where("cosine > 0.1"), "lang") == greek and chosen.count() == 4
+
+
+def test_a_thousand_and_one_languages_train_and_ties_go_to_the_first(spark):
+    rows = [(f"l{n:04}", prose(n // 2, 5)) for n in range(1001)]
+    labelled = table(spark, "lang string, text string", rows)
+    prototypes = language.learn_prototypes(labelled, dimensions=256)
+    guesses = labelled.select("lang", language.identify("text", prototypes)["lang_pred"])
+    assert dict(guesses.collect()) == {f"l{n:04}": f"l{n - n % 2:04}" for n in range(1001)}
+    with pytest.raises(ValueError, match="65536 bytes"):
+        language.learn_prototypes(examples(spark), model_bytes=65_535)
+
+
 def test_held_out_documents_get_their_language(spark, warehouse):
     found = by_id(queries.language_id(spark, warehouse), "held_out", "lang_pred", "score")
     rows = stored(warehouse, "documents")
@@ -33,7 +103,7 @@ def test_whole_texts_in_any_script_are_identified_and_others_undetermined(spark)
     assert prototypes.languages == tuple(ALPHABETS)
     assert [found[i].lang_pred for i in range(5)] == [*ALPHABETS, "el"]
     assert [found[i] for i in range(5, 8)] == [("und", 0.0)] * 3
-    assert sorted(by_id(language.keep_identified(docs, prototypes), "text")) == [0, 1, 2, 3, 4, 9]
+    assert sorted(by_id(language.keep_identified(docs, prototypes), "text")) == [0, 1, 2, 3, 4]
 
 
 def test_prototypes_do_not_depend_on_partitioning(spark):
