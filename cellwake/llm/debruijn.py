@@ -31,6 +31,7 @@ WINDOW_WORDS = 13
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _TEXT_BYTES_PER_BUCKET = 2**22
+_BUCKETS_PER_TASK = 8
 _TEXT_BYTES_PER_BATCH = 2**21
 _PLACE = [("doc_id", "<i8"), ("position", "<i4")]
 _OCCURRENCE = np.dtype([("edge", "<u8"), *_PLACE])
@@ -46,7 +47,8 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, and compare exactly. Windows are judged on
     the input, and a repeat within the first document that has it stays. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by spaces, for one row per
-    id. A null text has no words. ``hash_bits`` affects the work done, never the result.
+    id. A null text has no words, and a very long one is held whole, as a batch of its own.
+    ``hash_bits`` affects the work done, never the result.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     repeats = materialize(repeated_edges(docs, window, hash_bits))
@@ -102,7 +104,8 @@ def repeated_edges(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
         _TEXT_BYTES_PER_BATCH,
     )
     schema = "doc_id long, position int, source_id long, source_position int"
-    return blocks.groupBy("bucket").applyInArrow(gather, schema)
+    tasks = max(shuffle_partitions(docs.sparkSession), buckets // _BUCKETS_PER_TASK)
+    return blocks.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(gather, schema)
 
 
 def repeated_unitigs(repeats: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def contamination(
     none. An item with fewer words than ``window`` is one window. Returns ``doc_id``, ``n_words``,
     ``n_hit``, the sorted distinct ``item_ids`` that occur, and ``contaminated``: whether at least
     one word in ``words_per_hit`` is hit. An item with a null id hits words but is not listed.
+    A very long text is held whole, as a batch of its own.
     """
     tests = _test_fingerprints(benchmark, window)
     widths = [row.width for row in tests.select("width").distinct().collect()]

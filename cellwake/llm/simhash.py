@@ -38,7 +38,8 @@ def fingerprint(text: Column | str, shingle: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's word shingles.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A shorter text is
-    one shingle, and one that is null or has no word gives zero.
+    one shingle, and one that is null or has no word gives zero. A very long text is held
+    whole, as a batch of its own.
     """
 
     def vote(texts):

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from cellwake.llm import debruijn, queries
@@ -40,3 +42,10 @@ def test_paths_compact_between_the_nodes_where_walks_part(spark):
     paths = debruijn.repeated_unitigs(debruijn.repeated_edges(docs, window=2))
     found = paths.select("doc_id", "position", "source_id", "source_position", "edges")
     assert bag(found) == bag([(1, 0, 0, 0, 2), (1, 2, 0, 2, 2), (1, 4, 0, 4, 2), (2, 1, 0, 2, 2)])
+
+
+def test_the_tasks_that_gather_edges_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(debruijn, "_TEXT_BYTES_PER_BUCKET", 10)
+    edges = debruijn.repeated_edges(documents(spark, ["word " * 1600]))
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(bucket#\d+L, 100\)", plan)
