@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 
 import pytest
@@ -52,3 +53,37 @@ def test_the_mix_repeats_documents_and_leaves_out_unweighted_sources(spark):
     weights = table(spark, "source string, weight double", [("small", 1.0), ("empty", 9.0)])
     mixed = mixing.mixed_documents(docs, mixing.plan_mix(docs, weights))
     assert bag(mixed) == bag((*rows[0], copy_no) for copy_no in (1, 2, 3))
+    numbered = docs.withColumn("copy_no", F.lit("earlier"))
+    plan = table(spark, "doc_id long, copies long", [(1, 3)])
+    assert bag(mixing.mixed_documents(numbered, plan)) == bag(mixed)
+
+
+def test_the_draw_matches_one_plain_sort_by_pareto_rank(scattered):
+    targets = {"a": 9000.0, "b": 61_234.5, None: 100.0}
+    docs = [(n, [*targets][n % 3], n * n % 97) for n in range(1800)]
+    sizes = table(scattered, SIZES, docs)
+    draws = dict(sizes.select("doc_id", F.xxhash64("doc_id", F.lit(0))).collect())
+
+    expected = {}
+    for source, target in targets.items():
+        own = {n: size for n, of, size in docs if of == source}
+        whole, rest = divmod(target, sum(own.values()))
+        scale = rest / sum(size * math.log1p(size) for size in own.values())
+
+        def rank(n: int) -> float:
+            uniform, chance = ((draws[n] % 2**64 >> 12) + 0.5) / 2**52, scale * math.log1p(own[n])
+            return uniform / (1 - uniform) / (chance / (1 - chance))
+
+        expected |= dict.fromkeys(own, whole)
+        for n in sorted(filter(own.get, own), key=rank):
+            expected[n] += own[n] / 2 < rest
+            rest -= own[n]
+    drawn = mixing.draw_copies(sizes, table(scattered, TARGETS, targets.items()))
+    assert by_id(drawn, "copies") == expected
+
+
+def test_equal_ranks_go_by_id(spark):
+    ranked = spark.range(9, -1, -1).selectExpr(
+        "id AS doc_id", "'a' AS stratum", "10L AS size", "0D AS log_rank", "30D AS rest"
+    )
+    assert by_id(mixing._take_in_order(ranked), "drawn") == {n: n < 3 for n in range(10)}
