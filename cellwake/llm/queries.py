@@ -91,13 +91,23 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    return suffixes.cut_repeats(_read(spark, data_dir, "documents")).selectExpr(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    Over 50 short words can stay below that length. ``n_repeated_bytes`` therefore counts the bytes
+    in such strings or in repeated passages of that many words; the pipeline cuts both.
+    """
+
+    def total_of(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)"
+
+    docs = _read(spark, data_dir, "documents")
+    return suffixes.cut_repeats(docs, least_words=suffixes.LEAST_WORDS).selectExpr(
         "doc_id",
         "bigint(ifnull(octet_length(document.text), 0)) AS n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        f"{total_of('spans')} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(array_join(CAST(pieces AS array<string>), ''), 256) AS kept_sha256",
+        f"{total_of('wider_spans')} AS n_repeated_bytes",
     )
 
 

@@ -13,17 +13,20 @@ The rule is that of Lee et al., "Deduplicating training data makes language mode
    with their bucket's boundaries, and those that agree with one are cut to the agreeing part and
    sorted again, now by the text behind them. That repeats until none reaches across a boundary.
 
+Where the first occurrence of a string is to stay, a suffix is only compared with earlier ones.
+
 A passage of many short words can stay below the minimum length in bytes. To find those too, the
 same array is built over texts in which every word is spelled as a code of fixed width.
 """
 
+import re
 from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwake.llm.arrays import eight_bytes, gram_hashes, minimizers, mix, offsets, ranges
@@ -43,6 +46,7 @@ _SAMPLES_PER_RANGE = 32
 _SLICE_BYTES = 2**17
 _CODE_BYTES = 6
 _IS_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
+_FIRST_TO_LAST_GAP = re.compile(rb"\S*+\s(.*)\s", re.DOTALL)
 
 # A row is either a repeated span from start to stop, or a suffix at start that is yet to be sorted.
 _FINDINGS = "doc_id long, start long, stop long, suffix binary, behind binary"
@@ -50,17 +54,21 @@ _FINDING_COLUMNS = 5
 
 
 def repeated_spans(
-    docs: DataFrame, least_bytes: int = LEAST_BYTES, bucket_size: int = SUFFIXES_PER_BUCKET
+    docs: DataFrame,
+    least_bytes: int = LEAST_BYTES,
+    bucket_size: int = SUFFIXES_PER_BUCKET,
+    keep_first: bool = False,
 ) -> DataFrame:
     """The maximal runs of UTF-8 bytes covered by strings of ``least_bytes`` that occur twice.
 
     Every occurrence counts, overlapping ones and those within one document too. No match crosses
     documents, and ids must be unique. Returns ``doc_id``, ``start`` and the exclusive ``stop``.
     ``bucket_size`` is about how many suffixes a task holds at once; it never affects the result.
+    With ``keep_first``, a string's first occurrence by id and position covers nothing.
     """
     if least_bytes < 8:
         raise ValueError("least_bytes must be at least 8")
-    matcher = _Matcher(least_bytes, lead=8 * max(1, min(8, least_bytes // 48)))
+    matcher = _Matcher(least_bytes, 8 * max(1, min(8, least_bytes // 48)), keep_first)
     findings = materialize(_anchored_suffixes(docs, matcher))
     everything, most_ranges = findings, _MAX_RANGES
     for mirrored in cycle([False, True]):
@@ -79,7 +87,10 @@ def repeated_spans(
 
 
 def repeated_passages(
-    docs: DataFrame, least_words: int = LEAST_WORDS, bucket_size: int = SUFFIXES_PER_BUCKET
+    docs: DataFrame,
+    least_words: int = LEAST_WORDS,
+    bucket_size: int = SUFFIXES_PER_BUCKET,
+    keep_first: bool = False,
 ) -> DataFrame:
     """As ``repeated_spans``, for sequences of ``least_words`` words, however they are spaced.
 
@@ -102,7 +113,7 @@ def repeated_passages(
     codes = text_column(encode, "codes binary", "text")["codes"]
     # Stored, or each task that reads the codes would need a second Python worker to make them.
     coded = materialize(docs.select("doc_id", codes.alias("text")))
-    spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size))
+    spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size, keep_first))
     marked = spans.join(docs.select("doc_id", "text"), "doc_id")
     return materialize(map_texts(marked, locate, "doc_id long, start long, stop long"))
 
@@ -115,9 +126,9 @@ def cut_repeats(
 ) -> DataFrame:
     """Take the ``repeated_spans`` out of one row per id. A null text has no bytes.
 
-    With ``least_words`` the ``repeated_passages`` go as well; both are judged on the input.
     Returns ``doc_id``, the whole row as ``document``, its ``spans`` in order, and the ``pieces``
-    of bytes that remain before, between and after them.
+    of bytes that remain before, between and after them. With ``least_words``, ``wider_spans`` shows
+    what would go if the ``repeated_passages`` were taken out as well.
     """
 
     def cut(texts, starts, stops):
@@ -125,11 +136,13 @@ def cut_repeats(
         return [[[text[slice(*piece)] for piece in own] for text, own in zip(texts, bounds)]]
 
     docs = one_per_id(docs)
-    spans = repeated_spans(docs, least_bytes, bucket_size)
+    spans = materialize(repeated_spans(docs, least_bytes, bucket_size))
+    found = _by_document(spans)
     if least_words is not None:
-        spans = _merge(spans.union(repeated_passages(docs, least_words, bucket_size)))
-    marked = join_documents(docs, _by_document(spans), "left")
-    marked = marked.withColumn("spans", F.ifnull("spans", F.array()))
+        wider = _merge(spans.union(repeated_passages(docs, least_words, bucket_size)))
+        found = _by_document(wider).toDF("doc_id", "wider_spans").join(found, "doc_id", "left")
+    marked = join_documents(docs, materialize(found), "left")
+    marked = marked.withColumns({name: F.ifnull(name, F.array()) for name in found.columns[1:]})
     pieces = text_column(cut, "pieces array<binary>", "document.text", "spans.start", "spans.stop")
     return marked.withColumn("pieces", pieces["pieces"])
 
@@ -137,19 +150,30 @@ def cut_repeats(
 def without_repeats(
     docs: DataFrame, least_bytes: int = LEAST_BYTES, least_words: int | None = None
 ) -> DataFrame:
-    """The documents with their repeats cut out of ``text``, and ``n_chars``, if any, updated.
+    """One row per id, without the words that repeat earlier text, and any ``n_chars`` updated.
 
-    A character that lost a byte goes altogether, and so does a document that lost all its text.
+    The first occurrence of every long string, or passage of ``least_words``, stays. Elsewhere the
+    words that lie wholly in a repeat go, and a line break takes their place, so every word of the
+    result is a word of its input. A document that loses all its words goes too, but null and empty
+    texts stay. A long text is searched in slices, and held whole only to be cut.
     """
-    cut = cut_repeats(docs, least_bytes, least_words=least_words)
-    text = F.array_join(F.transform("pieces", _whole_characters), "")
-    cut = cut.select("document", F.size("spans").alias("cuts"), text.alias("text"))
+
+    def cut(texts, spans):
+        return [list(map(_without_words, texts, spans))]
+
+    docs = one_per_id(docs)
+    spans = repeated_spans(docs, least_bytes, keep_first=True)
+    if least_words is not None:
+        spans = _merge(spans.union(repeated_passages(docs, least_words, keep_first=True)))
+    marked = join_documents(docs, materialize(_by_document(spans)), "left")
+    to_cut = F.when(F.isnotnull("spans"), F.col("document.text"))
+    text = text_column(cut, "text binary", to_cut, "spans")["text"].cast("string")
     changed = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
-    kept = F.when(F.expr("cuts = 0"), F.col("document")).when(F.expr("text != ''"), changed)
-    return cut.select(F.inline(F.array_compact(F.array(kept))))
+    kept = F.when(F.isnull("text"), F.col("document")).when(F.expr("text != ''"), changed)
+    return marked.withColumn("text", text).select(F.inline(F.array_compact(F.array(kept))))
 
 
 @dataclass(frozen=True)
@@ -158,6 +182,7 @@ class _Matcher:
 
     length: int
     lead: int
+    keep_first: bool
 
     def anchors(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each anchor's hash and text, and where its strings start, it lies and they stop."""
@@ -179,18 +204,22 @@ class _Matcher:
             content = texts[owner][at:stop], texts[owner][start:at][::-1]
             seen.setdefault(content, []).append((doc_ids[owner], skipped[owner] + at))
         for (suffix, behind), copies in seen.items():
+            copies.sort()
             findings.append((*copies[0], None, suffix, behind))
             if len(copies) > 1:
-                back, forth = len(behind), len(suffix)
-                findings += [(doc_id, at - back, at + forth, None, None) for doc_id, at in copies]
+                back, forth, covered = len(behind), len(suffix), copies[self.keep_first :]
+                findings += [(doc_id, at - back, at + forth, None, None) for doc_id, at in covered]
         return transposed(findings, _FINDING_COLUMNS)
 
-    def reaches(self, ahead: Strings, behind: Strings) -> tuple[np.ndarray, np.ndarray]:
+    def reaches(
+        self, ahead: Strings, behind: Strings, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """How far back and forth the long matches of each suffix reach; 0 without any.
 
         Suffixes with a common prefix are an interval of the sorted order. Within an interval,
         the one that agrees furthest back with a member is next to it in the order of the text
-        behind. Intervals are visited from the shortest common prefix to the longest.
+        behind. Intervals are visited from the shortest common prefix to the longest. ``places``
+        ranks the suffixes by id and position.
         """
         order, rank_behind = ahead.sorted_order(), np.argsort(behind.sorted_order())
         common = ahead.common_prefixes(order[:-1], order[1:])
@@ -205,11 +234,15 @@ class _Matcher:
             regrouped = np.argsort(homes * len(order) + rank_behind[members])
             members, homes = members[regrouped], homes[regrouped]
 
-            pairs = np.flatnonzero(homes[1:] == homes[:-1])
-            before = behind.common_prefixes(members[pairs], members[pairs + 1])
-            after = depths[homes[pairs]]
+            if self.keep_first:
+                leftward = _with_nearest_earlier(homes, places[members])
+                rightward = _with_nearest_earlier(homes[::-1], places[members[::-1]])
+                pairs = np.hstack([leftward, len(homes) - 1 - rightward])
+            else:
+                pairs = np.flatnonzero(homes[1:] == homes[:-1]) + np.array([[0], [1]])
+            before, after = behind.common_prefixes(*members[pairs]), depths[homes[pairs[0]]]
             long = before + after >= self.length
-            for side in (pairs[long], pairs[long] + 1):
+            for side in pairs[: 1 if self.keep_first else 2, long]:
                 np.maximum.at(back, members[side], before[long])
                 np.maximum.at(forth, members[side], after[long])
             joints = joints[common[joints] > depths[interval]]
@@ -219,13 +252,13 @@ class _Matcher:
         """The spans repeated within a bucket, and the suffixes that may match beyond it.
 
         Those are turned round: the text behind follows their leading bytes, and what they share
-        with the boundary comes behind. Equal ones have matched here, so one stands for them all.
+        with the boundary comes behind. Equal ones have matched here, so the first stands for all.
         """
         doc_ids, starts, suffixes, behinds = (
             bucket[name].to_pylist() for name in ("doc_id", "start", "suffix", "behind")
         )
-        behind = Strings.of(behinds)
-        back, forth = self.reaches(Strings.of(suffixes), behind)
+        behind, in_place_order = Strings.of(behinds), np.lexsort((starts, doc_ids))
+        back, forth = self.reaches(Strings.of(suffixes), behind, np.argsort(in_place_order))
         matched = np.flatnonzero(forth)
         if mirrored:
             back, forth = forth - self.lead, back + self.lead
@@ -237,14 +270,25 @@ class _Matcher:
         shared = np.zeros_like(members)
         for boundary in range(len(suffixes), len(both.sizes)):
             shared = np.maximum(shared, both.common_prefixes(members, np.array([boundary])))
+        crosses = (shared >= self.lead) & (shared + behind.sizes >= self.length)
         crossing = {
             (suffixes[i][: self.lead] + behinds[i], suffixes[i][self.lead : shared[i]]): i
-            for i in members[(shared >= self.lead) & (shared + behind.sizes >= self.length)]
+            for i in in_place_order[crosses[in_place_order]][::-1]
         }
         findings += [(doc_ids[i], starts[i], None, *turned) for turned, i in crossing.items()]
         return transposed(findings, _FINDING_COLUMNS)
 
 
+def _with_nearest_earlier(homes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pair each member with the nearest one on its left that has its home and an earlier place."""
+    nearest = np.where(np.diff(homes, prepend=-1) == 0, np.arange(len(homes)) - 1, -1)
+    pending = np.flatnonzero(nearest >= 0)
+    while (pending := pending[places[nearest[pending]] > places[pending]]).size:
+        nearest[pending] = nearest[nearest[pending]]
+        pending = pending[nearest[pending] >= 0]
+    return np.stack([np.arange(len(homes)), nearest])[:, nearest >= 0]
+
+
 def _anchored_suffixes(docs: DataFrame, matcher: _Matcher) -> DataFrame:
     """The suffixes whose leading bytes hash like another's, and the spans seen on the way.
 
@@ -327,11 +371,14 @@ def _bytes_of_words(text: bytes, spans: list[dict]) -> np.ndarray:
     return np.stack([starts[firsts], stops[lasts]])
 
 
-def _whole_characters(piece: Column) -> Column:
-    """A piece of UTF-8 as text, without the parts of characters at its two ends."""
-    broken = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
-    trimmed = F.regexp_replace(F.decode(piece, "ISO-8859-1"), broken, "")
-    text = piece.cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(
-        F.encode(trimmed, "ISO-8859-1").cast("string")
-    )
+def _without_words(text: bytes, spans: list[dict] | None) -> bytes | None:
+    """A text without the whole words in its spans, or None if they hold no whole word."""
+    padded, pieces, start = b" " + text + b" ", [], 0
+    for span in spans or ():
+        gaps = _FIRST_TO_LAST_GAP.match(padded, span["start"], span["stop"] + 2)
+        if gaps and gaps[1].strip():
+            pieces.append(padded[start : gaps.start(1)])
+            start = gaps.end(1)
+    if not pieces:
+        return None
+    return b"\n".join(filter(None, map(bytes.strip, [*pieces, padded[start:]])))

@@ -1,18 +1,24 @@
 """Every query on empty tables, and on tables with nulls, repeats and further columns."""
 
+import hashlib
+from collections import Counter
+from zlib import crc32
+
 import pytest
+import tiktoken
 
 import corpus_pipeline
-from cellwake.llm import queries
+from cellwake.llm import queries, token_counts
 from cellwake.llm.__main__ import main
 from cellwake.llm.corpus import TABLES, one_per_id
+from tests.llm import test_collocations, test_language, test_suffixes
 from tests.llm.support import CLASHING, DOCS, ODD_TEXTS, prose, with_clashing_columns
 from tests.support import bag, table
 
 DOCUMENTS = [(n, prose(n % 15, 90), "aa", "web", None) for n in range(20)]
 DOCUMENTS += [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS, 20)]
 DOCUMENTS += [(29, "again " * 100_000, "aa", "web", 0)]
-IDS = len(DOCUMENTS)
+TEXTS = {n: text or "" for n, text, *_ in DOCUMENTS} | {1: max(prose(1, 90), "rival")}
 DOCUMENTS += [DOCUMENTS[0], (1, "rival", "bb", "book", 5), (None, "no id", None, None, None), {}]
 
 ROWS = {
@@ -23,18 +29,26 @@ ROWS = {
     "embeddings": [(0, [1.0], None), (0, [1.0], None), (20, [1.0], 1), (3, None, 1), {}],
 }
 
-ROWS_RETURNED = {
-    queries.language_id: len(DOCUMENTS),
-    queries.substring_dedup: IDS,
-    queries.token_histogram: None,
-    queries.source_mix: IDS,
-    queries.benchmark_decontamination: IDS,
-    queries.toxicity_scores: len(DOCUMENTS),
-    queries.nearest_neighbours: 2,
-    queries.suffix_array_dedup: IDS,
-    queries.url_verdicts: 4,
-    queries.simhash_groups: IDS,
-}
+EVERY_ROW = [row[:3] for row in DOCUMENTS[:-1]] + [(None, None, None)]
+
+QUERIES = [
+    queries.language_id,
+    queries.substring_dedup,
+    queries.token_histogram,
+    queries.source_mix,
+    queries.benchmark_decontamination,
+    queries.toxicity_scores,
+    queries.nearest_neighbours,
+    queries.suffix_array_dedup,
+    queries.url_verdicts,
+    queries.simhash_groups,
+    queries.phrase_collocations,
+    queries.embedding_groups,
+]
+
+
+def digest(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -47,16 +61,91 @@ def corpora(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", ROWS_RETURNED, ids=lambda query: query.__name__)
-def test_odd_rows_give_the_documented_number_of_results(spark, corpora, query):
-    found = query(spark, f"{corpora}/odd").collect()
-    if ROWS_RETURNED[query] is None:
-        assert sum(row.n_docs for row in found) == len(DOCUMENTS)
-    else:
-        assert len(found) == ROWS_RETURNED[query]
+@pytest.fixture
+def odd(spark, corpora):
+    return lambda query: query(spark, f"{corpora}/odd")
+
+
+def test_every_row_gets_a_language(odd):
+    labelled = [(lang, text) for n, text, lang in EVERY_ROW if crc32(str(n).encode()) % 4 != 2]
+    guesses = test_language.guesses_by_brute_force(labelled, [text for _, text, _ in EVERY_ROW])
+    found = odd(queries.language_id).selectExpr("doc_id", "lang_pred", "round(score, 9)")
+    assert bag(found) == bag((row[0], *guess) for row, guess in zip(EVERY_ROW, guesses))
+
+
+def test_only_later_copies_lose_their_words(odd):
+    expected = []
+    for n, text in TEXTS.items():
+        words = text.encode().split()
+        kept = [] if n in range(15, 20) and text == TEXTS[n - 15] else words
+        expected.append((n, len(words), len(words) - len(kept), digest(b" ".join(kept))))
+    assert bag(odd(queries.substring_dedup)) == bag(expected)
+
+
+def test_every_row_counts_in_the_histogram(odd):
+    ranks, pattern = token_counts.read_vocabulary(), token_counts.SPLIT_PATTERN
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    lengths = Counter(len(plain.encode_ordinary(text or "")) for _, text, _ in EVERY_ROW)
+    assert dict(odd(queries.token_histogram).select("n_tokens", "n_docs").collect()) == lengths
+
+
+def test_small_and_null_sources_are_mixed_up_to_their_limit(odd):
+    rows = odd(queries.source_mix).collect()
+    sizes = {n: len(text.encode().split()) for n, text in TEXTS.items()}
+    assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
+    assert all(row.taken == 3 * row.size for row in rows if row.source != "web")
+    targets = {row.source: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
+
+
+def test_repeated_and_nameless_items_contaminate(odd):
+    found = odd(queries.benchmark_decontamination).select("doc_id", "n_hit", "n_items")
+    hits = dict.fromkeys(TEXTS, (0, 0)) | {7: (30, 1), 20 + ODD_TEXTS.index("x"): (1, 0)}
+    assert bag(found) == bag((n, *counts) for n, counts in hits.items())
+
+
+def test_equal_texts_are_equally_toxic_and_null_is_like_empty(odd):
+    scores = [(row.doc_id, row.score) for row in odd(queries.toxicity_scores).collect()]
+    assert Counter(n for n, _ in scores) == Counter(n for n, *_ in EVERY_ROW)
+    assert all(0 <= score <= 1 for _, score in scores)
+    for alike in ((0, 15), (2, 17), (20, 21)):
+        assert len({score for n, score in scores if n in alike}) == 1
+
+
+def test_only_usable_vectors_are_neighbours_and_duplicates(odd):
+    assert bag(odd(queries.nearest_neighbours)) == bag([(0, 1, 20, 1.0), (20, 1, 0, 1.0)])
+    assert bag(odd(queries.embedding_groups).drop("audited_recall")) == bag(
+        [(0, 1, 0, True), (20, 1, 0, False), (3, 0, 3, True)]
+    )
+
+
+def test_copies_and_a_periodic_text_lose_all_their_bytes(odd):
+    emptied = {n for n, *_ in test_suffixes.brute_force(TEXTS, 400)}
+    expected = []
+    for n, text in TEXTS.items():
+        size, kept = len(text.encode()), b"" if n in emptied else text.encode()
+        expected.append((n, size, size - len(kept), n in emptied, digest(kept), size - len(kept)))
+    assert bag(odd(queries.suffix_array_dedup)) == bag(expected)
+
+
+def test_every_page_is_judged(odd):
+    unknown = [(page_id, "", "", None, "allow") for page_id in (2, None)]
+    assert bag(odd(queries.url_verdicts)) == bag([(1, "a.com", "/", "com/", "allow")] * 2 + unknown)
+
+
+def test_copies_and_texts_without_words_form_groups(odd):
+    firsts = {tuple(text.encode().split()): n for n, text in reversed(TEXTS.items())}
+    groups = dict(odd(queries.simhash_groups).select("doc_id", "component_id").collect())
+    assert groups == {n: firsts[tuple(text.encode().split())] for n, text in TEXTS.items()}
+
+
+def test_every_row_counts_for_collocations(odd):
+    rows = [(lang, text) for _, text, lang in EVERY_ROW]
+    expected = test_collocations.collocations_by_brute_force(rows)
+    assert expected and bag(odd(queries.phrase_collocations)) == bag(expected)
 
 
-@pytest.mark.parametrize("query", [*ROWS_RETURNED, corpus_pipeline.run], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda q: q.__name__)
 def test_empty_tables_give_empty_results(spark, corpora, query):
     assert query(spark, f"{corpora}/empty").collect() == []
 
@@ -79,7 +168,7 @@ def test_the_greatest_text_stands_for_a_repeated_id(spark):
 def test_a_few_repeated_ids_leave_the_other_texts_where_they_are(spark, corpora):
     docs = one_per_id(spark.read.parquet(f"{corpora}/odd/documents.parquet"))
     assert "hashpartitioning" not in docs._jdf.queryExecution().executedPlan().toString()
-    assert docs.count() == IDS
+    assert docs.count() == len(TEXTS)
 
 
 def test_an_id_with_half_of_all_rows_counts_once_without_broadcasts(strained):

@@ -1,34 +1,42 @@
+from functools import partial
+
 import corpus_pipeline
 from cellwake.llm.corpus import TABLES
 from cellwake.workspace import materialize
-from tests.llm.support import by_id, edited, prose
+from tests.llm import support
+from tests.llm.support import by_id, edited
 from tests.support import table
 
+# As in a real language, a few thousand trigrams make up all the text.
+prose = partial(support.prose, letters="aeiouklmnsté")
+
 
 def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark, tmp_path):
     question, passage, book = prose(100, 30), prose(101, 80), prose(102, 3000)
     clean = {n: prose(n, 5 + 20 * n) for n in range(8)} | {8: book}
-    planted = {10: None, 11: "12 34", 20: book, 21: edited(book, 0, 1), 40: f"so {question}"}
+    planted = {10: None, 11: "12 34", 12: prose(12, 30, letters="абвгдежз")}
+    planted |= {20: book, 21: edited(book, 0, 1), 40: f"so {question}"}
     planted |= {30: f"{prose(30, 99)}<{passage}", 31: f"{prose(31, 99)}>{passage}"}
     short_words = " ".join(word[:3] for word in prose(103, 51).split())
     planted |= {n: f"{prose(n, 99)} {short_words}" for n in (32, 33)}
     rows = [
-        (n, text, "aa", f"source{n % 2}", len(text or "")) for n, text in (clean | planted).items()
+        (n, text, "aa" if n % 3 else None, f"source{n % 2}", len(text or ""))
+        for n, text in (clean | planted).items()
     ]
     docs = table(spark, TABLES["documents"], rows)
     benchmark = table(spark, TABLES["benchmark"], [(1, question)])
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     left = set(clean) | set(planted)
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{10, 11}, {20, 21}, set(), {40}]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{10, 11, 12}, {20, 21}, set(), {40}]):
         kept = materialize(stage(spark, docs, str(tmp_path)))
         texts, left = by_id(kept, "text"), left - gone
         assert kept.dtypes == docs.dtypes and set(texts) == left
         assert all(texts[n] == text for n, text in clean.items())
         docs = kept
-    assert texts[30] == prose(30, 99) + "<"
-    assert texts[33] == prose(33, 99) + " "
-    assert docs.where("n_chars != length(text)").isEmpty()
+    assert texts[30] == planted[30] and texts[31] == f"{prose(31, 99)}>{passage.split()[0]}"
+    assert texts[32] == planted[32] and texts[33] == prose(33, 99)
+    assert docs.where("n_chars != length(text) OR lang IS DISTINCT FROM 'aa'").isEmpty()
 
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.columns == [*docs.columns, "copy_no"]

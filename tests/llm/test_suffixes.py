@@ -10,19 +10,20 @@ from tests.llm.support import DOCS, ODD_TEXTS, by_id, documents, edited, prose,
 from tests.support import bag, table
 
 
-def brute_force(texts: dict, length: int) -> list[tuple]:
+def brute_force(texts: dict, length: int, keep_first: bool = False) -> list[tuple]:
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     strings = {
         doc_id: [hash(text[i : i + length]) for i in range(len(text) - length + 1)]
         for doc_id, text in encoded.items()
     }
     counts = Counter(string for own in strings.values() for string in own)
-    spans = []
-    for doc_id, own in strings.items():
+    spans, seen = [], set()
+    for doc_id, own in sorted(strings.items()):
         covered = bytearray(len(encoded[doc_id]))
         for start, string in enumerate(own):
-            if counts[string] > 1:
+            if string in seen if keep_first else counts[string] > 1:
                 covered[start : start + length] = b"x" * length
+            seen.add(string)
         spans += [(doc_id, *run.span()) for run in re.finditer(b"x+", covered)]
     return spans
 
@@ -57,6 +58,12 @@ def test_the_query_matches_brute_force(spark, small_warehouse):
     result = queries.suffix_array_dedup(spark, small_warehouse)
     assert spans and by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
+    either = {doc_id: set() for doc_id in texts}
+    for doc_id, start, stop in spans + passages_by_brute_force(texts, 51):
+        either[doc_id].update(range(start, stop))
+    assert by_id(result, "n_repeated_bytes") == {n: len(covered) for n, covered in either.items()}
+    assert any(len(either[doc_id]) > expected[doc_id][1] for doc_id in texts)
+
 
 def test_repeats_are_found_from_exactly_the_least_length(spark):
     texts = list(ODD_TEXTS)
@@ -71,7 +78,8 @@ def test_repeats_are_found_from_exactly_the_least_length(spark):
 
 
 @pytest.mark.parametrize("length, bucket_size", [(8, 5), (19, 40), (120, 25)])
-def test_matches_across_bucket_boundaries_are_found(spark, length, bucket_size):
+@pytest.mark.parametrize("keep_first", [False, True], ids=["all", "later"])
+def test_matches_across_bucket_boundaries_are_found(spark, length, bucket_size, keep_first):
     draw = random.Random(length)
     passage = prose(0, 40, "ab")[: length * 3 // 4]
 
@@ -81,8 +89,8 @@ def test_matches_across_bucket_boundaries_are_found(spark, length, bucket_size):
     texts = [noise() + passage + noise() for _ in range(300)]
     texts += [edited(prose(1, 60), seed, 3) for seed in range(20)]
     texts = dict(enumerate(texts, -150))
-    found = suffixes.repeated_spans(documents(spark, texts), length, bucket_size)
-    assert bag(found) == bag(brute_force(texts, length))
+    found = suffixes.repeated_spans(documents(spark, texts), length, bucket_size, keep_first)
+    assert bag(found) == bag(brute_force(texts, length, keep_first))
 
 
 def test_ranges_are_subdivided_when_there_may_be_no_more_splitters(spark, monkeypatch):
@@ -108,18 +116,29 @@ def test_passages_are_found_from_exactly_the_least_words(spark, length, bucket_s
 
 def test_a_passage_of_short_words_goes_along_with_long_strings(spark):
     passage, string = " ".join(f"w{n}" for n in range(51)), prose(0, 99).replace(" ", "-")
-    texts = [f"a {passage} {string}!", f"b {passage} c", f"d-{string}?", passage[3:], None]
-    kept = suffixes.without_repeats(documents(spark, texts), least_words=51)
-    assert by_id(kept, "text") == {0: "a  !", 1: "b  c", 2: "d-?", 3: passage[3:], 4: None}
+    texts = [f"a {passage} {string}", f"b {passage} c", f"d {string} e", f"{string}?", passage[3:]]
+    kept = suffixes.without_repeats(documents(spark, [*texts, None]), least_words=51)
+    assert by_id(kept, "text") == dict(enumerate([texts[0], "b\nc", "d\ne", *texts[3:], None]))
 
 
-def test_cut_documents_keep_whole_characters_and_a_true_length(spark):
+def test_cut_documents_keep_whole_words_and_a_true_length(spark):
     shared = prose(0, 100)
-    texts = [f"ü é{shared}漢!", f"ɩ{shared}漣?", shared, None, "untouched"]
+    first, *_, last = shared.split()
+    texts = [f"ü é{shared}漢!", f"ɩ{shared}漣?", shared, None, " untouched ", "again " * 99_999]
     docs = table(spark, f"{DOCS}, n_chars int", [(*row, -1) for row in enumerate(texts)])
-    kept = suffixes.without_repeats(docs)
+    kept, cut = suffixes.without_repeats(docs), f"ɩ{first}\n{last}漣?"
     assert kept.dtypes == docs.dtypes
-    assert bag(kept) == bag([(0, "ü !", 3), (1, "?", 1), (3, None, -1), (4, "untouched", -1)])
+    assert bag(kept) == bag(
+        [(0, texts[0], -1), (1, cut, len(cut)), (3, None, -1), (4, texts[4], -1), (5, "again", 5)]
+    )
+
+
+def test_of_two_texts_that_differ_in_six_words_one_stays_and_the_other_keeps_those(spark):
+    words = prose(0, 600).split()
+    changed = [f"zzz{n}" if n % 100 == 75 else word for n, word in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed)])
+    kept = by_id(suffixes.without_repeats(docs, least_words=51), "text")
+    assert kept[0] == " ".join(words) and kept[1].split() == changed[75:500:100] + changed[575:]
 
 
 def test_a_row_delivered_twice_is_no_repeat_of_itself(spark):
