@@ -3,9 +3,12 @@
 Each stage takes a session, what its predecessor kept and the folder of the input tables. All but
 the last return the columns that they were given. A text that is null or has no letter goes in the
 first stage; from the second on, rows without ``doc_id`` go and rows that share one count once.
+Texts of any length are read whole, further columns are carried along whatever their names, and an
+empty table gives an empty one at every stage.
 """
 
 import argparse
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +19,15 @@ from cellwake.session import build_session
 from cellwake.workspace import materialize
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the labelled ones."""
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the labelled languages, make the prediction each row's ``lang``, and drop the rest.
+
+    A document goes if it is near no learned language, or is not in one of ``languages``.
+    """
     prepared(spark)
-    return language.keep_identified(docs, language.learn_prototypes(docs))
+    return language.keep_identified(docs, language.learn_prototypes(docs), languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 400 bytes or of over 50 words, and drop what has no text left."""
+    """Keep only the first occurrence of 400 bytes or of over 50 words, cutting between words."""
     prepared(spark)
     return suffixes.without_repeats(docs, least_words=suffixes.LEAST_WORDS)
 
@@ -55,11 +63,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"languages": languages} if stage is identify_languages else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
 
 
@@ -68,8 +77,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="a new Parquet folder for the mix")
+    parser.add_argument("--languages", nargs="+", help="keep only these; by default all")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    run(build_session(), args.data, args.languages).write.parquet(args.out)
 
 
 if __name__ == "__main__":
