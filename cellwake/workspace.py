@@ -11,10 +11,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwake.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _THIS_RUN = uuid.uuid4()
 _reused_paths: ContextVar[Iterator[str] | None] = ContextVar("reused_paths", default=None)
+_interim_paths: ContextVar[list[str] | None] = ContextVar("interim_paths", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,12 +50,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's real size in place of an estimate.
     """
     spark = rows.sparkSession
-    reused = _reused_paths.get()
-    path = next(reused) if reused else scratch_folder(spark, "stage")
+    reused, interim = _reused_paths.get(), _interim_paths.get()
+    if interim is not None:
+        interim.append(path := Files(spark).new_folder(scratch_root(spark), "interim-"))
+    else:
+        path = next(reused) if reused else scratch_folder(spark, "stage")
     rows.write.parquet(path, mode="overwrite" if reused else "error")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store a job's result, and then remove the tables that it had to ``materialize`` on the way.
+
+    That suits a job with a small result whose steps are as large as its input.
+    """
+
+    @wraps(job)
+    def with_interim_tables(*args, **kwargs) -> DataFrame:
+        previous = _interim_paths.set(paths := [])
+        try:
+            rows = job(*args, **kwargs)
+        finally:
+            _interim_paths.reset(previous)
+        result, files = materialize(rows), Files(rows.sparkSession)
+        for path in paths:
+            files.discard(path)
+        return result
+
+    return with_interim_tables
+
+
 def reusing_scratch(apply: Callable[..., None]) -> Callable[..., None]:
     """Let every call of a table's method ``materialize`` to the same few paths.
 
