@@ -34,7 +34,7 @@ from cellwake.llm.batches import arrow_schema, map_texts, text_column, transpose
 from cellwake.llm.corpus import join_documents, one_per_id
 from cellwake.llm.multikey import Strings
 from cellwake.llm.words import WHITE_SPACE, Words
-from cellwake.workspace import materialize
+from cellwake.workspace import keeping_only_result, materialize
 
 LEAST_BYTES = 400
 LEAST_WORDS = 51
@@ -53,6 +53,7 @@ _FINDINGS = "doc_id long, start long, stop long, suffix binary, behind binary"
 _FINDING_COLUMNS = 5
 
 
+@keeping_only_result
 def repeated_spans(
     docs: DataFrame,
     least_bytes: int = LEAST_BYTES,
@@ -86,6 +87,7 @@ def repeated_spans(
     return _merge(everything.where("stop IS NOT NULL").select("doc_id", "start", "stop"))
 
 
+@keeping_only_result
 def repeated_passages(
     docs: DataFrame,
     least_words: int = LEAST_WORDS,
@@ -115,7 +117,7 @@ def repeated_passages(
     coded = materialize(docs.select("doc_id", codes.alias("text")))
     spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size, keep_first))
     marked = spans.join(docs.select("doc_id", "text"), "doc_id")
-    return materialize(map_texts(marked, locate, "doc_id long, start long, stop long"))
+    return map_texts(marked, locate, "doc_id long, start long, stop long")
 
 
 def cut_repeats(
@@ -136,7 +138,7 @@ def cut_repeats(
         return [[[text[slice(*piece)] for piece in own] for text, own in zip(texts, bounds)]]
 
     docs = one_per_id(docs)
-    spans = materialize(repeated_spans(docs, least_bytes, bucket_size))
+    spans = repeated_spans(docs, least_bytes, bucket_size)
     found = _by_document(spans)
     if least_words is not None:
         wider = _merge(spans.union(repeated_passages(docs, least_words, bucket_size)))
