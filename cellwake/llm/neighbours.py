@@ -1,24 +1,30 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
-Every vector is filed in one bucket of each table, and a query visits its likeliest buckets. Each
-bucket scores its visitors against its vectors exactly and passes on only their best. How many
-buckets a query must visit depends on the data, so that number is measured: a bounded sample of
-queries is answered by brute force, and probes are added until they find enough of those answers.
-
-Tables are searched a few at a time, and the answers so far are stored in between. That bounds the
-copies of the vectors on disk, and later buckets pass on only what would improve an answer.
+Every vector is filed in one bucket of each table, and a query visits its likeliest buckets. How
+many tables and probes that takes depends on the data, so it is measured: a bounded sample of
+queries is answered by brute force, and the choice with the fewest visits that finds enough of
+those answers is taken. That is never more than all buckets of one table.
+
+Neighbouring buckets form a cell, to which a query travels once with the list of those it wants.
+There they are scored exactly, longest vectors first, and a query skips the vectors that are too
+short to improve on what it has. Tables are searched a few at a time, and the answers so far are
+stored in between, which bounds the copies of the vectors on disk.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.llm.arrays import slices
+from cellwake.llm.arrays import offsets, slices
+from cellwake.llm.batches import arrow_schema
 from cellwake.llm.corpus import one_per_id
 from cellwake.llm.polytopes import CrossPolytopes
+from cellwake.llm.vectors import as_matrix, is_usable, lengths, padded
 from cellwake.operators.ranking import top_per_key
 from cellwake.operators.skew import salted_join
 from cellwake.workspace import materialize
@@ -28,8 +34,8 @@ RECALL = 0.97
 TUNING_QUERIES = 200
 VECTORS_PER_BUCKET = 512
 
-# A bucket is cut into a grid of blocks with about this many vectors and this many queries.
-_BLOCK_ROWS = 2048
+# A cell is cut into a grid of blocks with at most about this many vectors and this many queries.
+_BLOCK_ROWS = 16_384
 _TABLES_PER_PASS = 2
 _VALUES_PER_STEP = 2**19
 _PAIRS = "query_id long, vec_id long, score double"
@@ -43,6 +49,7 @@ def nearest_neighbours(
     tables: int = TABLES,
     bucket_size: int = VECTORS_PER_BUCKET,
     seed: int = 0,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``count`` best vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -50,129 +57,205 @@ def nearest_neighbours(
     the inner product in double precision, and ties go to the smaller id. Probes are tuned to find
     the share ``recall`` of the true answers of ``TUNING_QUERIES`` queries. A query that finds too
     few then searches every bucket. Vectors that are null, zero or not all finite take no part;
-    shorter ones are filled up with zeros. Of the rest, one row per id counts.
+    shorter ones are filled up with zeros. Of the rest, one row per id counts. ``tables`` is the
+    most that are used, and ``scored`` is told how many pairs the search scores.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     dimensions = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
-    queries = materialize(_padded(queries, dimensions))
+    queries = materialize(padded(queries, dimensions))
     # Ties go to smaller ids, so later copies of a vector cannot be in any answer.
-    copies = top_per_key(_padded(vectors, dimensions), ["embedding"], ["vec_id"], count + 1, "copy")
+    copies = top_per_key(padded(vectors, dimensions), ["embedding"], ["vec_id"], count + 1, "copy")
     total = vectors.count()
     hashes = CrossPolytopes.draw(dimensions, total / bucket_size, tables, seed)
-    index = materialize(_with_buckets(copies.drop("copy"), hashes, 1))
+    cell_count = max(2 * total // _BLOCK_ROWS, vectors.sparkSession.sparkContext.defaultParallelism)
+    cells = _Cells(hashes, max(1, hashes.buckets // cell_count))
+    index = materialize(copies.drop("copy").withColumn("visits", cells.visits(1)))
 
-    probes = _tune_probes(index, queries, hashes, count, recall)
-    found = _search(index, queries, hashes, probes, count)
+    tables, probes = _tune(index, queries, hashes, count, recall)
+    found = _search(index, queries, cells.of_first(tables), probes, count, scored)
 
     served = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
     starved = materialize(queries.join(served, "vec_id", "left_anti"))
     if starved.isEmpty():
         return found
-    first_table = replace(hashes, signs=hashes.signs[:1])
     complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-    return complete.unionByName(_search(index, starved, first_table, hashes.buckets, count))
+    return complete.union(_search(index, starved, cells.of_first(1), hashes.buckets, count, scored))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
-        "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    )
-    return one_per_id(vectors, "vec_id", "embedding")
+@dataclass(frozen=True)
+class _Cells:
+    """Each table's buckets in runs of ``width``. A cell is named by its first bucket."""
 
+    hashes: CrossPolytopes
+    width: int
 
-def _padded(vectors: DataFrame, dimensions: int) -> DataFrame:
-    zero = F.lit(0).cast(vectors.schema["embedding"].dataType.elementType)
-    zeros = F.array_repeat(zero, dimensions - F.size("embedding"))
-    return vectors.withColumn("embedding", F.concat("embedding", zeros))
+    def of_first(self, tables: int) -> "_Cells":
+        """The same cells in fewer tables."""
+        return replace(self, hashes=replace(self.hashes, signs=self.hashes.signs[:tables]))
 
+    def visits(self, probes: int) -> Column:
+        """An ``embedding``'s likeliest ``buckets`` of every table, listed by ``cell``."""
 
-def _with_buckets(vectors: DataFrame, hashes: CrossPolytopes, probes: int) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def probe(embeddings: pa.Array) -> pa.Array:
-        buckets = hashes.probe(_matrix(embeddings), probes).reshape(len(embeddings), -1)
-        return pa.array(list(buckets), pa.list_(pa.int64()))
+        @F.arrow_udf("array<struct<cell: long, buckets: array<long>>>")
+        def probe(embeddings: pa.Array) -> pa.Array:
+            probed = self.hashes.probe(as_matrix(embeddings), probes)
+            buckets = np.sort(probed.reshape(len(embeddings), -1))
+            cells = buckets - buckets % self.hashes.buckets % self.width
+            opens = np.diff(cells, prepend=-1) != 0
+            starts = np.append(np.flatnonzero(opens), opens.size).astype(np.int32)
+            lists = pa.ListArray.from_arrays(starts, buckets.ravel())
+            visits = pa.StructArray.from_arrays([cells[opens], lists], ["cell", "buckets"])
+            return pa.ListArray.from_arrays(offsets(opens.sum(axis=1)).astype(np.int32), visits)
 
-    return vectors.withColumn("buckets", probe("embedding"))
+        return probe("embedding")
 
 
-def _tune_probes(
+class _Leaders:
+    """The best pairs of some queries among the vectors that they are shown, each at most once.
+
+    A matrix product rounds differently in different blocks. It only shortlists, with a margin,
+    and the shortlist is scored again in a fixed order so that a pair always has the same score.
+    """
+
+    def __init__(self, queries: pa.Table, vectors: pa.Table, floors: np.ndarray, count: int):
+        self.scored, self._count, self._shortlist = 0, count, [np.zeros((2, 0), int)]
+        self._query_ids, self._ids = (rows["vec_id"].to_numpy() for rows in (queries, vectors))
+        self._queries, self._vectors = (as_matrix(rows["embedding"]) for rows in (queries, vectors))
+        self._query_lengths, self.lengths = lengths(self._queries), lengths(self._vectors)
+        self._margins = 1e-12 * self._query_lengths * self.lengths.max()
+        self._best = np.repeat(floors[:, None], count, axis=1)
+
+    def show(self, askers: np.ndarray, members: np.ndarray) -> None:
+        """Score some vectors for those of some queries that they are long enough to matter to."""
+        bounds = self._query_lengths[askers] * self.lengths[members].max()
+        askers, vectors = askers[~(bounds < self._floors(askers))], self._vectors[members].T
+        self.scored += len(askers) * len(members)
+        for step in slices(np.full(len(askers), len(members)), _VALUES_PER_STEP):
+            tile = askers[step]
+            others = self._query_ids[tile, None] != self._ids[members]
+            rough = np.where(others, self._queries[tile] @ vectors, -np.inf)
+            seen = np.hstack([self._best[tile], rough])
+            self._best[tile] = np.partition(seen, -self._count)[:, -self._count :]
+            query, row = np.nonzero(others & ~(rough < self._floors(tile)[:, None]))
+            self._shortlist.append(np.stack([tile[query], members[row]]))
+
+    def pairs(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The rows of each query's best vectors, and the columns of those pairs."""
+        query, row = np.hstack(self._shortlist)
+        score = np.empty(len(query))
+        for step in slices(np.full(len(query), self._vectors.shape[1]), _VALUES_PER_STEP):
+            score[step] = (self._queries[query[step]] * self._vectors[row[step]]).sum(axis=1)
+        order = np.lexsort((self._ids[row], -score, query))
+        ranks = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        query, row, score = (values[order[ranks < self._count]] for values in (query, row, score))
+        return row, {"query_id": self._query_ids[query], "vec_id": self._ids[row], "score": score}
+
+    def _floors(self, askers: np.ndarray) -> np.ndarray:
+        return self._best[askers, 0] - self._margins[askers]
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding").where(is_usable())
+    return one_per_id(vectors, "vec_id", "embedding")
+
+
+def _tune(
     index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, count: int, recall: float
-) -> int:
-    """The fewest probes per table with which sampled queries meet ``recall`` of their answers."""
-    sample = queries.orderBy(F.xxhash64("vec_id")).take(TUNING_QUERIES)
-    if not sample:
-        return 1
-    sample.sort()
-    ids = np.array([row.vec_id for row in sample])
-    matrix = np.array([row.embedding for row in sample], np.float64)
+) -> tuple[int, int]:
+    """The tables and probes with the fewest visits that meet ``recall`` of sampled answers."""
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(TUNING_QUERIES).toArrow().sort_by("vec_id")
+    if not len(sample):
+        return 1, 1
 
     def scan(batches):
         for batch in batches:
-            vec_ids = batch["vec_id"].to_numpy()
-            query, row, score = _best(matrix, ids, _matrix(batch["embedding"]), vec_ids, count)
-            columns = [ids[query], vec_ids[row], score, batch["buckets"].take(row)]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score", "buckets"])
+            leaders = _Leaders(sample, batch, np.full(len(sample), -np.inf), count)
+            leaders.show(np.arange(len(sample)), np.arange(len(batch)))
+            rows, pairs = leaders.pairs()
+            yield pa.record_batch(pairs | {"homes": batch["homes"].take(rows)})
 
-    answers = _ranked(index.mapInArrow(scan, f"{_PAIRS}, buckets array<long>"), count).collect()
+    filed = index.select("vec_id", "embedding", F.flatten("visits.buckets").alias("homes"))
+    answers = _ranked(filed.mapInArrow(scan, f"{_PAIRS}, homes array<long>"), count).collect()
     if not answers:
-        return 1
-    askers = np.searchsorted(ids, [row.query_id for row in answers])
-    homes = np.array([row.buckets for row in answers])
+        return 1, 1
+    askers = np.searchsorted(sample["vec_id"].to_numpy(), [row.query_id for row in answers])
+    homes, matrix = np.array([row.homes for row in answers]), as_matrix(sample["embedding"])
 
-    most = 16
+    most, choices = 16, [(hashes.buckets, 1, hashes.buckets)]
     while True:
-        met = np.zeros(len(answers), bool)
+        met = np.zeros(homes.shape, bool)
         for probes, visited in enumerate(hashes.probe(matrix, most).transpose(2, 0, 1), 1):
-            met |= (visited[askers] == homes).any(axis=1)
-            if met.mean() >= recall or probes == hashes.buckets:
-                return probes
-        most *= 4
+            met |= visited[askers] == homes
+            suffice = np.logical_or.accumulate(met, axis=1).mean(axis=0) >= recall
+            if suffice.any():
+                tables = int(suffice.argmax()) + 1
+                choices.append((tables * probes, tables, probes))
+        visits, tables, probes = min(choices)
+        if most >= visits:
+            return tables, probes
+        most = min(4 * most, visits)
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, probes: int, count: int
+    index: DataFrame,
+    queries: DataFrame,
+    cells: _Cells,
+    probes: int,
+    count: int,
+    scored: Accumulator | None,
 ) -> DataFrame:
     """Store the best vectors that each query meets in its ``probes`` buckets of every table."""
-    queries = materialize(_with_buckets(queries, hashes, probes))
+    queries = materialize(queries.withColumn("visits", cells.visits(probes)))
     sides = (F.ceil(F.count_if(side) / _BLOCK_ROWS) for side in (~F.col("asks"), F.col("asks")))
-    grids = _entries(index, queries).groupBy("bucket").agg(*sides).toDF("bucket", "rows", "columns")
+    grids = _entries(index, queries).groupBy("cell").agg(*sides).toDF("cell", "rows", "columns")
     grids = materialize(grids.where("rows * columns > 0"))
 
     found = _ranked(index.sparkSession.createDataFrame([], _PAIRS).limit(0), count)
-    step = _TABLES_PER_PASS * hashes.buckets
-    for first in range(0, len(hashes.signs) * hashes.buckets, step):
+    step = _TABLES_PER_PASS * cells.hashes.buckets
+    for first in range(0, len(cells.hashes.signs) * cells.hashes.buckets, step):
         last = found.where(F.col("rank") == count).select("query_id", "score")
         entries = _entries(index, queries.join(last.toDF("vec_id", "floor"), "vec_id", "left"))
-        in_pass = F.col("bucket").between(first, first + step - 1)
-        met = _rerank(salted_join(entries.where(in_pass), grids, ["bucket"]), count)
+        in_pass = F.col("cell").between(first, first + step - 1)
+        met = _rerank(salted_join(entries.where(in_pass), grids, ["cell"]), count, scored)
         found = materialize(_ranked(met.union(found.drop("rank")), count))
     return found.select("query_id", "rank", "vec_id", "score")
 
 
 def _entries(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """One row for each ``bucket`` of every vector, and of every query, which ``asks``."""
+    """One row for each ``cell`` of every vector, and of every query, which ``asks``."""
     filed, asking = index.withColumn("asks", F.lit(False)), queries.withColumn("asks", F.lit(True))
     both = filed.unionByName(asking, allowMissingColumns=True)
-    return both.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    return both.select("*", F.inline("visits")).drop("visits")
 
 
-def _rerank(entries: DataFrame, count: int) -> DataFrame:
-    """Each query's best pairs in each block of a bucket's grid, if they reach its ``floor``."""
+def _rerank(entries: DataFrame, count: int, scored: Accumulator | None) -> DataFrame:
+    """Each query's best pairs in each block of a cell's grid, if they reach its ``floor``."""
     blocks = F.expr(
         """if(asks,
             transform(sequence(0, rows - 1), row -> row * columns + pmod(hash(vec_id), columns)),
             transform(sequence(0, columns - 1), at -> pmod(hash(vec_id), rows) * columns + at))"""
     )
     placed = entries.withColumn("block", F.explode(blocks)).drop("rows", "columns")
+    fields = arrow_schema(_PAIRS)
 
     def rerank(block: pa.Table) -> pa.Table:
-        ids, asks = block["vec_id"].to_numpy(), block["asks"].to_numpy()
-        matrix = _matrix(block["embedding"].combine_chunks())
-        floors = block["floor"].fill_null(-np.inf).to_numpy()[asks]
-        query, row, score = _best(matrix[asks], ids[asks], matrix[~asks], ids[~asks], count, floors)
-        return pa.table({"query_id": ids[asks][query], "vec_id": ids[~asks][row], "score": score})
-
-    return placed.groupBy("bucket", "block").applyInArrow(rerank, _PAIRS)
+        queries, vectors = block.filter(pc.field("asks")), block.filter(~pc.field("asks"))
+        if not (len(queries) and len(vectors)):
+            return fields.empty_table()
+        leaders = _Leaders(queries, vectors, queries["floor"].fill_null(-np.inf).to_numpy(), count)
+        wanted, homes = (pc.list_flatten(rows["buckets"]).to_numpy() for rows in (queries, vectors))
+        askers = pc.list_parent_indices(queries["buckets"]).to_numpy()
+        visitors = {bucket: askers[wanted == bucket] for bucket in np.unique(homes)}
+        bands = np.floor(2 * (np.log2(leaders.lengths.max()) - np.log2(leaders.lengths)))
+        order = np.lexsort((homes, bands))
+        changes = (np.diff(homes[order]) != 0) | (np.diff(bands[order]) != 0)
+        for members in np.split(order, np.flatnonzero(changes) + 1):
+            leaders.show(visitors[homes[members[0]]], members)
+        if scored is not None:
+            scored.add(leaders.scored)
+        return pa.table(leaders.pairs()[1])
+
+    return placed.groupBy("cell", "block").applyInArrow(rerank, _PAIRS)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -180,35 +263,3 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = pairs.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= count).distinct()
-
-
-def _best(
-    queries: np.ndarray,
-    query_ids: np.ndarray,
-    vectors: np.ndarray,
-    ids: np.ndarray,
-    count: int,
-    floors: np.ndarray | float = -np.inf,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, the vector and the score of each query's ``count`` best pairs from its floor up.
-
-    A matrix product rounds differently in different blocks. It only shortlists, with a margin,
-    and the shortlist is scored again in a fixed order so that a pair always has the same score.
-    """
-    rough = queries @ vectors.T
-    others = query_ids[:, None] != ids
-    if len(ids) > count:
-        rough[~others] = -np.inf
-        floors = np.maximum(floors, np.partition(rough, -count, axis=1)[:, -count])
-    margin = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
-    query, row = np.nonzero(others & ~(rough < (floors - margin)[:, None]))
-    score = np.empty(len(query))
-    for step in slices(np.full(len(query), vectors.shape[1]), _VALUES_PER_STEP):
-        score[step] = (queries[query[step]] * vectors[row[step]]).sum(axis=1)
-    order = np.lexsort((ids[row], -score, query))
-    kept = order[np.arange(len(query)) - np.searchsorted(query, query) < count]
-    return query[kept], row[kept], score[kept]
-
-
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

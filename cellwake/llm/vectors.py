@@ -26,6 +26,12 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The length of each row, none of them zero, even if its square is too small or large."""
+    scales = np.abs(matrix).max(axis=1)
+    return scales * np.linalg.norm(matrix / scales[:, None], axis=1)
+
+
 def as_units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """``as_matrix`` with rows of length one. They are scaled first, so no square overflows."""
     matrix = as_matrix(embeddings)

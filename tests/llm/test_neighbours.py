@@ -61,9 +61,29 @@ def test_with_few_candidates_all_are_returned_and_odd_vectors_take_no_part(spark
 def test_searching_tables_in_passes_changes_no_answer_even_among_ties(spark, monkeypatch):
     matrix = np.random.default_rng(1).integers(-2, 3, (600, 8)).astype(float)
     rows = table(spark, VECTORS, list(enumerate(matrix.tolist())))
+    monkeypatch.setattr(neighbours, "_tune", lambda *args: (3, 2))
 
     def answers(tables_per_pass: int):
         monkeypatch.setattr(neighbours, "_TABLES_PER_PASS", tables_per_pass)
         return bag(neighbours.nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10, tables=3))
 
     assert answers(1) == answers(3)
+
+
+@pytest.mark.parametrize("spread, share", [(0, 0.9), (0.7, 0.5)], ids=["unit", "uneven"])
+def test_fewer_pairs_are_scored_than_by_brute_force(spark, spread, share):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(8000, 32))
+    matrix *= random.lognormal(0, spread, (8000, 1)) / np.linalg.norm(matrix, axis=1)[:, None]
+    vectors = dict(enumerate(matrix.tolist()))
+    rows, scored = table(spark, VECTORS, list(vectors.items())), spark.sparkContext.accumulator(0)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5, scored=scored)
+    assert recall_of(found, vectors, range(0, 8000, 20), 5) >= 0.9
+    assert 0 < scored.value < share * 400 * 8000
+
+
+def test_a_query_travels_once_to_a_cell_however_many_of_its_buckets_it_wants(spark):
+    cells = neighbours._Cells(neighbours.CrossPolytopes.draw(2, 16, tables=2, seed=0), width=6)
+    [[visits]] = table(spark, VECTORS, [(0, [1.0, 2.0])]).select(cells.visits(16)).collect()
+    firsts = [0, 6, 12, 16, 22, 28]
+    assert visits == [(a, list(range(a, b))) for a, b in zip(firsts, [*firsts[1:], 32])]
