@@ -2,8 +2,9 @@
 
 Every vector is filed in one bucket of each table, and a query visits its likeliest buckets. How
 many tables and probes that takes depends on the data, so it is measured: a bounded sample of
-queries is answered by brute force, and the choice with the fewest visits that finds enough of
-those answers is taken. That is never more than all buckets of one table.
+queries is answered by brute force, and the cheapest choice that finds enough of those answers is
+taken. It never visits more than all buckets of one table. Further tables save visits but ship all
+vectors again, so they pay only for many queries.
 
 Neighbouring buckets form a cell, to which a query travels once with the list of those it wants.
 There they are scored exactly, longest vectors first, and a query skips the vectors that are too
@@ -38,6 +39,8 @@ VECTORS_PER_BUCKET = 512
 _BLOCK_ROWS = 16_384
 _TABLES_PER_PASS = 2
 _VALUES_PER_STEP = 2**19
+# Shuffling a vector takes about as long as scoring it for this many queries.
+_PAIRS_PER_SHIPMENT = 1000
 _PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -162,7 +165,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _tune(
     index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, count: int, recall: float
 ) -> tuple[int, int]:
-    """The tables and probes with the fewest visits that meet ``recall`` of sampled answers."""
+    """The cheapest numbers of tables and probes that meet ``recall`` of the sampled answers."""
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(TUNING_QUERIES).toArrow().sort_by("vec_id")
     if not len(sample):
         return 1, 1
@@ -181,19 +184,23 @@ def _tune(
     askers = np.searchsorted(sample["vec_id"].to_numpy(), [row.query_id for row in answers])
     homes, matrix = np.array([row.homes for row in answers]), as_matrix(sample["embedding"])
 
-    most, choices = 16, [(hashes.buckets, 1, hashes.buckets)]
+    asked = queries.count()
+
+    def cost_per_vector(choice: tuple[int, int]) -> float:
+        return choice[0] * (_PAIRS_PER_SHIPMENT + asked * choice[1] / hashes.buckets)
+
+    most, choices = 16, [(1, hashes.buckets)]
     while True:
         met = np.zeros(homes.shape, bool)
         for probes, visited in enumerate(hashes.probe(matrix, most).transpose(2, 0, 1), 1):
             met |= visited[askers] == homes
             suffice = np.logical_or.accumulate(met, axis=1).mean(axis=0) >= recall
             if suffice.any():
-                tables = int(suffice.argmax()) + 1
-                choices.append((tables * probes, tables, probes))
-        visits, tables, probes = min(choices)
-        if most >= visits:
-            return tables, probes
-        most = min(4 * most, visits)
+                choices.append((int(suffice.argmax()) + 1, probes))
+        best = min(choices, key=cost_per_vector)
+        if cost_per_vector((1, most)) >= cost_per_vector(best):
+            return best
+        most *= 2
 
 
 def _search(
@@ -207,25 +214,27 @@ def _search(
     """Store the best vectors that each query meets in its ``probes`` buckets of every table."""
     queries = materialize(queries.withColumn("visits", cells.visits(probes)))
     sides = (F.ceil(F.count_if(side) / _BLOCK_ROWS) for side in (~F.col("asks"), F.col("asks")))
-    grids = _entries(index, queries).groupBy("cell").agg(*sides).toDF("cell", "rows", "columns")
-    grids = materialize(grids.where("rows * columns > 0"))
+    in_use = range(len(cells.hashes.signs) * cells.hashes.buckets)
+    grids = _entries(index, queries, in_use).groupBy("cell").agg(*sides)
+    grids = materialize(grids.toDF("cell", "rows", "columns").where("rows * columns > 0"))
 
     found = _ranked(index.sparkSession.createDataFrame([], _PAIRS).limit(0), count)
     step = _TABLES_PER_PASS * cells.hashes.buckets
-    for first in range(0, len(cells.hashes.signs) * cells.hashes.buckets, step):
+    for first in in_use[::step]:
         last = found.where(F.col("rank") == count).select("query_id", "score")
-        entries = _entries(index, queries.join(last.toDF("vec_id", "floor"), "vec_id", "left"))
-        in_pass = F.col("cell").between(first, first + step - 1)
-        met = _rerank(salted_join(entries.where(in_pass), grids, ["cell"]), count, scored)
+        asking = queries.join(last.toDF("vec_id", "floor"), "vec_id", "left")
+        entries = _entries(index, asking, in_use[first : first + step])
+        met = _rerank(salted_join(entries, grids, ["cell"]), count, scored)
         found = materialize(_ranked(met.union(found.drop("rank")), count))
     return found.select("query_id", "rank", "vec_id", "score")
 
 
-def _entries(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """One row for each ``cell`` of every vector, and of every query, which ``asks``."""
+def _entries(index: DataFrame, queries: DataFrame, cells: range) -> DataFrame:
+    """One row for each ``cell`` in a range of every vector, and of every query, which ``asks``."""
     filed, asking = index.withColumn("asks", F.lit(False)), queries.withColumn("asks", F.lit(True))
     both = filed.unionByName(asking, allowMissingColumns=True)
-    return both.select("*", F.inline("visits")).drop("visits")
+    visits = F.filter("visits", lambda visit: visit["cell"].between(cells[0], cells[-1]))
+    return both.select("*", F.inline(visits)).drop("visits")
 
 
 def _rerank(entries: DataFrame, count: int, scored: Accumulator | None) -> DataFrame:
