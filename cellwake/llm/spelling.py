@@ -9,7 +9,6 @@ approximate search in large dictionaries", 2004). A partition that is still too
 again. Tasks then minimise, compose and enumerate one partition at a time.
 """
 
-import string
 from functools import reduce
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwake.functions.collation import lower_ascii
 from cellwake.llm.automata import accepted_pairs, compose, minimal_acceptor, one_edit
 from cellwake.llm.batches import arrow_schema
 from cellwake.operators.skew import lookup, shuffle_partitions
@@ -25,7 +25,7 @@ from cellwake.workspace import materialize
 SHORTEST = 6
 LEAST_COUNT = 5
 DOMINANCE = 5
-WORDS_PER_PARTITION = 16_384
+WORDS_PER_PARTITION = 4096
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
 _PAIRS = "word string, n long, other string, other_n long"
@@ -41,11 +41,8 @@ def letter_runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
     A text of any length is read where it lies.
     """
     runs = F.regexp_extract_all("text", F.lit(f"{_LETTER}{{{shortest},}}"), 0)
-    is_ascii = F.octet_length("word") == F.length("word")
-    lowered = F.when(is_ascii, F.lower("word")).otherwise(
-        F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
+    words = docs.select("doc_id", F.explode(runs).alias("word"))
+    return words.withColumn("word", lower_ascii(F.col("word")))
 
 
 def variant_groups(
@@ -109,7 +106,8 @@ def initial_state_partitions(vocabulary: DataFrame, partition_size: int) -> Data
 
     The middles of two near words begin alike, end alike, or are at most one letter each.
     """
-    pending = vocabulary.selectExpr("'' AS head", "word AS middle", "'' AS tail", "n")
+    # Stored, or Spark would fold the constant key away and join without one.
+    pending = materialize(vocabulary.selectExpr("'' AS head", "word AS middle", "'' AS tail", "n"))
     settled = []
     while not (crowded := materialize(_crowded(pending, partition_size))).isEmpty():
         settled.append(lookup(pending, crowded, _PARTITION, "left_anti"))
