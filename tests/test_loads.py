@@ -9,7 +9,9 @@ from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.plans.ingest.ledger import ResumableLoad
 from cellwake.plans.ingest.loads import LoadError, load_files, transfer_through_files
 from cellwake.sources import delimited
-from cellwake.sources.targets import FolderTable
+from cellwake.sources.schemas import SIGNALS
+from cellwake.sources.targets import CatalogTable, FolderTable
+from cellwake.sources.versions import VersionedTable
 from tests.support import Interrupted, bag, interrupt, measured, table
 
 PAIRS = replace(delimited.STATION_ADDR, separator="\t", multiline=False)
@@ -102,10 +104,16 @@ def test_only_the_files_with_bad_records_are_opened_again(spark, tmp_path, monke
     assert measured(written[0], "Scan text", "numFiles") == 1 and written[0].count() == 2
 
 
-def test_totals_are_taken_during_a_database_write_and_of_an_empty_folder(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["database", "catalog", "versioned"])
+def test_totals_are_taken_during_any_write_even_of_an_empty_folder(spark, tmp_path, kind):
+    target = {
+        "database": lambda: trial_signal_table(spark),
+        "catalog": lambda: CatalogTable.scratch(spark, "signals", SIGNALS),
+        "versioned": lambda: VersionedTable(spark, f"{tmp_path}/target", SIGNALS),
+    }[kind]()
     (tmp_path / "in").mkdir()
     rejects = FolderTable(spark, f"{tmp_path}/rejects", delimited.REJECTS)
-    arguments = spark, f"{tmp_path}/in", delimited.SIGNALS, trial_signal_table(spark), rejects
+    arguments = spark, f"{tmp_path}/in", delimited.SIGNALS, target, rejects
     assert load_files(*arguments) == (0, 0, 0, [])
     (tmp_path / "in/a").write_text("good\nlong" + "\t" * 7)
     assert load_files(*arguments) == (2, 1, 1, ["a"])
