@@ -63,7 +63,8 @@ class CrossPolytopes:
                 rotated = hadamard(rotated * flips)
             signed = np.hstack([rotated[:, :axes], -rotated[:, :axes]])
             extended = (scores[:, :, None] + signed[:, None, :]).reshape(len(units), -1)
-            best = np.argsort(-extended, axis=1)[:, :count]
+            # Padded vectors can have equal coordinates, whose order must not hang on rounding.
+            best = np.argsort(-extended.round(9), axis=1, kind="stable")[:, :count]
             scores = np.take_along_axis(extended, best, axis=1)
             parent, axis = np.divmod(best, 2 * axes)
             keys = np.take_along_axis(keys, parent, axis=1) * 2 * axes + axis
