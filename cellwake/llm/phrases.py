@@ -45,7 +45,7 @@ _NORMAL_FORM = bytes.maketrans(_PIECE_ENDS + b"\t", _BREAK * len(_PIECE_ENDS) +
 _LOWERING = 0.8
 _TEXT_BYTES_PER_BUCKET = 2**22
 _BUCKETS_PER_TASK = 8
-_TEXT_BYTES_PER_STRETCH = 2**21
+_TEXT_BYTES_PER_STRETCH = 2**20
 _COUNTS_PER_MERGE = 2**20
 _BLOCKS = "lang binary, bucket long, phrases binary, counts array<int>"
 _TOTALS = "lang binary, phrase binary, count long"
@@ -80,7 +80,7 @@ def frequent_phrases(
 
     lowered = max(1, round(_LOWERING * least * sample_share))
     # Nothing extends a phrase of the greatest length, so proposing one would open nothing.
-    sampled = count(_Scan(longest - 1), sample_share, lowered)
+    sampled = materialize(count(_Scan(longest - 1), sample_share, lowered))
     earlier, proposals = None, BloomFilter.empty(spark, filter_bytes).extended(sampled, _hashes)
     passes = []
     while proposals is not earlier:
