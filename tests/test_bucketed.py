@@ -13,6 +13,7 @@ from cellwake.sources import bucketed
 from cellwake.sources.bucketed import BucketedTable
 from cellwake.sources.files import Files
 from cellwake.sources.schemas import SIGNALS, read_table, read_tables
+from cellwake.workspace import materialize
 from tests.support import Interrupted, bag, files_below, interrupt, measured, rows_scanned, table
 
 ROWS = 300_000
@@ -41,7 +42,7 @@ def shuffled(rows, column: str) -> int:
 
 def with_fleet(feed):
     """A feed in which one further subscriber has half of the rows."""
-    return feed.union(feed.withColumn("mdn", F.lit("fleet")))
+    return materialize(feed.union(feed.withColumn("mdn", F.lit("fleet"))))
 
 
 def test_events_are_ordered_and_profiled_without_a_shuffle(spark, small_warehouse, tmp_path):
