@@ -49,8 +49,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     is ``default``. A rule with a null path fits every path, and one without host or verdict is
     ignored. Repeated pages and null ids are judged like any others.
     """
-    places = pages.groupBy("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    urls = materialize(places.count()).select(F.struct("*").alias("point"))
+    places = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    # Numbered and stored, so that the copies of a page stay apart and spread like any other rows.
+    places = materialize(places.withColumn("row", F.monotonically_increasing_id()))
+    urls = places.select(F.struct("*").alias("point"))
     rules = rules.dropna(subset=["verdict", "host"]).select(
         "verdict", _lower("host").alias("host"), F.ifnull("path", F.lit("")).alias("path")
     )
@@ -66,9 +68,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     under_paths = open_prefixes(per_host, paths)
 
     judged = under_paths.groupBy("point").agg(F.max(F.array_max("stack")).alias("rule"))
-    repeated = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "point.count")))
     verdict = F.ifnull("rule.verdict", F.lit(default)).alias("verdict")
-    return repeated.select(
+    return judged.select(
         "point.page_id", "point.host", "point.path", F.col("rule.name").alias("rule"), verdict
     )
 
@@ -77,24 +78,35 @@ def open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """For each ``point``, the ``stack`` of every prefix's ``value`` that its ``key`` starts with.
 
     The shortest prefix comes first. One that is listed twice keeps its greater value, and a point
-    with a null key has an empty stack. Prefixes nest, so opening one pushes its value into the
-    next slot, and closing it only lowers the depth.
+    with a null key has an empty stack. The stack changes only at the ends of intervals, so a point
+    takes that of the last end before it.
     """
     key = F.col("key").cast("binary")
-    distinct = prefixes.groupBy(key.alias("key")).agg(F.max("value").alias("value"))
-    opens = distinct.withColumn("depth", F.lit(1))
-    closes = distinct.select(F.concat(key, F.lit(_BEYOND)).alias("key"), F.lit(-1).alias("depth"))
-    ends = opens.unionByName(closes, allowMissingColumns=True)
-    ends = materialize(running(ends.withColumn("slot", F.col("depth")), ["key"], sums=["slot"]))
-
-    height = ends.agg(F.max("slot")).first()[0] or 1
-    slots = {f"slot_{n}": F.when(F.col("slot") == n, F.col("value")) for n in range(1, height + 1)}
+    ends = _stacks_at_ends(prefixes.groupBy(key.alias("key")).agg(F.max("value").alias("value")))
     # An end has no spread, so it sorts before the points that have its very key.
-    visits = points.withColumns({"key": key, "spread": F.xxhash64("point"), "depth": F.lit(0)})
-    events = visits.unionByName(ends.withColumns(slots).drop("slot", "value"), True)
-    swept = running(events, ["key", "spread"], sums=["depth"], latest=list(slots))
-    stack = F.slice(F.array(*slots), 1, F.col("depth").cast("int"))
-    return swept.where("spread IS NOT NULL").select("point", stack.alias("stack"))
+    visits = points.withColumns({"key": key, "spread": F.xxhash64("point")})
+    events = visits.unionByName(materialize(ends), allowMissingColumns=True)
+    swept = running(events, ["key", "spread"], sums=[], latest=["stack"])
+    stack = F.ifnull("stack", F.array()).alias("stack")
+    return swept.where("spread IS NOT NULL").select("point", stack)
+
+
+def _stacks_at_ends(prefixes: DataFrame) -> DataFrame:
+    """The ``key`` of both ends of each distinct prefix's interval, and the ``stack`` left there.
+
+    Prefixes nest, so opening one pushes its value into the next slot, and closing it only lowers
+    the depth. Each slot below the depth holds what was last pushed into it. Slots are rows, so the
+    plan is the same at any depth, and no stack is deeper than its key is long.
+    """
+    opens = prefixes.withColumn("depth", F.lit(1))
+    closes = prefixes.select(F.concat("key", F.lit(_BEYOND)).alias("key"), F.lit(-1).alias("depth"))
+    ends = running(opens.unionByName(closes, allowMissingColumns=True), ["key"], sums=["depth"])
+
+    slots = ends.selectExpr("*", "explode(sequence(least(1, depth), depth)) AS slot")
+    pushes = slots.selectExpr("slot", "key", "IF(slot = depth, value, NULL) AS value")
+    filled = running(pushes, ["slot", "key"], sums=[], latest=["value"])
+    entries = F.collect_list(F.when(F.col("slot") > 0, F.struct("slot", "value")))
+    return filled.groupBy("key").agg(F.sort_array(entries)["value"].alias("stack"))
 
 
 def _lower(text: Column | str) -> Column:
