@@ -71,7 +71,7 @@ def repeated_spans(
         raise ValueError("least_bytes must be at least 8")
     matcher = _Matcher(least_bytes, 8 * max(1, min(8, least_bytes // 48)), keep_first)
     findings = materialize(_anchored_suffixes(docs, matcher))
-    everything, most_ranges = findings, _MAX_RANGES
+    everything, most_ranges, most_rows = findings, _MAX_RANGES, 2 * bucket_size
     for mirrored in cycle([False, True]):
         suffixes = findings.where("stop IS NULL")
         count = suffixes.count()
@@ -80,10 +80,11 @@ def repeated_spans(
         buckets = -(-count // bucket_size)
         splitters = _sample_splitters(suffixes, count, min(buckets, most_ranges))
         shards = -(-buckets // most_ranges)
-        findings = materialize(_sort_buckets(suffixes, splitters, shards, matcher, mirrored))
+        findings = _sort_buckets(suffixes, splitters, shards, most_rows, matcher, mirrored)
+        findings = materialize(findings)
         everything = everything.union(findings)
-        # A single range has no boundary, so halving their number makes sure that the passes end.
-        most_ranges = max(1, (len(splitters) + 1) // 2)
+        # A single uncut range has no boundary, so heading for that makes sure that the passes end.
+        most_ranges, most_rows = max(1, (len(splitters) + 1) // 2), 2 * most_rows
     return _merge(everything.where("stop IS NOT NULL").select("doc_id", "start", "stop"))
 
 
@@ -328,9 +329,17 @@ def _sample_splitters(suffixes: DataFrame, count: int, parts: int) -> list[tuple
 
 
 def _sort_buckets(
-    suffixes: DataFrame, splitters: list[tuple], shards: int, matcher: _Matcher, mirrored: bool
+    suffixes: DataFrame,
+    splitters: list[tuple],
+    shards: int,
+    most_rows: int,
+    matcher: _Matcher,
+    mirrored: bool,
 ) -> DataFrame:
-    """Send each suffix to the range between two splitters, and compare those that meet."""
+    """Send each suffix to the range between two splitters, and compare those that meet.
+
+    Ranges too large for one bucket are divided into ``shards``, and those cut to ``most_rows``.
+    """
     shared = suffixes.sparkSession.sparkContext.broadcast(splitters)
     fields = arrow_schema(_FINDINGS)
 
@@ -342,11 +351,29 @@ def _sort_buckets(
     def compare(bucket: pa.Table) -> pa.Table:
         number = bucket["range"][0].as_py()
         boundaries = [key[0] for key in shared.value[max(0, number - 1) : number + 1]]
+        if shards > 1:
+            boundaries += bucket["boundary"].drop_null().to_pylist()
         return pa.table(matcher.compare(bucket, boundaries, mirrored), schema=fields)
 
+    ranged = suffixes.withColumn("range", find_range("suffix", "doc_id", "start"))
+    if shards == 1:
+        return ranged.groupBy("range").applyInArrow(compare, _FINDINGS)
     shard = F.pmod(F.xxhash64(F.substring("suffix", 1, matcher.lead)), shards)
-    bucket = {"range": find_range("suffix", "doc_id", "start"), "shard": shard}
-    return suffixes.withColumns(bucket).groupBy(*bucket).applyInArrow(compare, _FINDINGS)
+    pieces = _cut_shards(ranged.withColumn("shard", shard), most_rows)
+    return pieces.groupBy("range", "shard", "piece").applyInArrow(compare, _FINDINGS)
+
+
+def _cut_shards(suffixes: DataFrame, most_rows: int) -> DataFrame:
+    """Cut each shard into ``piece``s, since no hash can part suffixes with equal leading bytes.
+
+    The suffixes on either side of a cut are each other's ``boundary``, and act as splitters that
+    need no broadcast. The pieces of a shard stay in its task, so this adds no shuffle.
+    """
+    in_order = Window.partitionBy("range", "shard").orderBy("suffix", "doc_id", "start")
+    rank = F.row_number().over(in_order) - 1
+    before, after = F.lag("suffix").over(in_order), F.lead("suffix").over(in_order)
+    boundary = F.when(rank % most_rows == 0, before).when(rank % most_rows == most_rows - 1, after)
+    return suffixes.withColumns({"piece": F.floor(rank / most_rows), "boundary": boundary})
 
 
 def _merge(spans: DataFrame) -> DataFrame:

@@ -100,6 +100,28 @@ def test_ranges_are_subdivided_when_there_may_be_no_more_splitters(spark, monkey
     assert bag(found) == bag(brute_force(texts, 50))
 
 
+@pytest.mark.parametrize("keep_first", [False, True], ids=["all", "later"])
+def test_a_shard_of_equal_leading_bytes_is_cut_and_loses_no_match(spark, monkeypatch, keep_first):
+    draw, cut_shards, passes = random.Random(0), suffixes._cut_shards, []
+
+    def recording(*arguments):
+        pieces = cut_shards(*arguments)
+        passes.append((bag(pieces.select("shard")), bag(pieces.select("shard", "piece"))))
+        return pieces
+
+    def noise():
+        return "".join(draw.choices("ab", k=12))
+
+    monkeypatch.setattr(suffixes, "_MAX_RANGES", 1)
+    monkeypatch.setattr(suffixes, "_cut_shards", recording)
+    texts = dict(enumerate(noise() + prose(0, 20)[:34] + noise() for _ in range(400)))
+    found = suffixes.repeated_spans(documents(spark, texts), 46, 20, keep_first)
+    expected = brute_force(texts, 46, keep_first)
+    assert 20 < len(expected) < 380 and bag(found) == bag(expected)
+    shards, pieces = passes[0]
+    assert max(shards.values()) > 200 and max(pieces.values()) == 40
+
+
 @pytest.mark.parametrize("length, bucket_size", [(51, suffixes.SUFFIXES_PER_BUCKET), (7, 150)])
 def test_passages_are_found_from_exactly_the_least_words(spark, length, bucket_size):
     texts = [*ODD_TEXTS, "la " * length, "do " * (length + 1)]
