@@ -2,27 +2,29 @@
 
 A diary lists one subscriber's categories on one date, equal neighbours merged. It contains a
 routine if the routine's categories occur in it in that order, with or without gaps. Routines grow
-by projection (Pei et al., "PrefixSpan", 2001), here from their end backwards.
+by projection (Pei et al., "PrefixSpan", 2001).
 
-A fleet's diary can be huge, so no diary is ever put in one row. Each visit instead points to the
-latest visit of every category up to itself, and a routine's progress in a diary is one visit id.
+A fleet's diary can be huge, so no diary is ever put in one row. A routine's progress in a diary is
+the position that it has reached. A visit is the next of its category for all positions since that
+category's previous visit, and is joined to the routines there by blocks of positions.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import date_of
 from cellwake.operators.skew import lookup
-from cellwake.operators.timeline import Following, Latest, Previous, Timeline
+from cellwake.operators.timeline import First, Previous, Timeline, Total
 from cellwake.plans.mobility.calendar import EVERY_WEEK, Calendar
 from cellwake.plans.mobility.events import busy_subscribers, located_events
-from cellwake.plans.stations.lookup import UNKNOWN_CATEGORY, with_station_category
+from cellwake.plans.stations.lookup import with_station_category
 from cellwake.workspace import materialize
 
 _DIARY = ("mdn", "date")
 _ROUTINE = ("day_type", "routine")
+_POSITIONS_PER_BLOCK = 32
 
 
 def frequent_routines(
@@ -33,19 +35,22 @@ def frequent_routines(
     calendar: Calendar = EVERY_WEEK,
 ) -> DataFrame:
     """Every routine, of any length, that enough of one day type's diaries contain."""
-    visits = materialize(_linked_visits(signals, stations, calendar))
-    ends = visits.where("is_last")
-    totals = [F.lit(value) for row in ends.groupBy("day_type").count().collect() for value in row]
+    visits = materialize(_numbered_visits(signals, stations, calendar))
+    starts = visits.where("position = 1")
+    totals = [F.lit(value) for row in starts.groupBy("day_type").count().collect() for value in row]
     diaries = F.create_map(*totals).cast("map<int, long>")[F.col("day_type")]
     found = F.col("diary_count")
     is_frequent = (found >= least_diaries) & (100 * found >= least_percent * diaries)
 
-    progress = ends.select("day_type", F.lit(None).cast("string").alias("routine"), "visit")
+    blocks = F.sequence(_block(F.col("since")), _block(F.col("position") - 1))
+    ahead = visits.drop("day_type").withColumn("block", F.explode(blocks))
+    progress = starts.selectExpr("diary", "day_type", "string(NULL) AS routine", "0L AS reached")
     result = None
     for length in count(1):
-        steps = progress.join(visits.select("visit", "latest"), "visit")
-        grown = steps.select(*_ROUTINE, F.inline("latest")).selectExpr(
-            "day_type", "concat_ws('>', category, routine) AS routine", "visit_before AS visit"
+        placed = progress.withColumn("block", _block(F.col("reached")))
+        near = placed.join(ahead, ["diary", "block"])
+        grown = near.where("since <= reached AND reached < position").selectExpr(
+            "diary", "day_type", "concat_ws('>', routine, category) routine", "position AS reached"
         )
         grown = materialize(grown)
         counted = grown.groupBy(*_ROUTINE).agg(
@@ -55,14 +60,18 @@ def frequent_routines(
         result = frequent if result is None else result.union(frequent)
         if frequent.isEmpty():
             return result.withColumn("support", found / diaries)
-        progress = lookup(grown.where("visit IS NOT NULL"), frequent, _ROUTINE, "left_semi")
+        progress = lookup(grown, frequent, _ROUTINE, "left_semi")
 
 
-def _linked_visits(signals: DataFrame, stations: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per diary entry. ``latest`` has, for each category so far, the visit before it."""
+def _block(position: Column) -> Column:
+    return F.floor(position / _POSITIONS_PER_BLOCK)
+
+
+def _numbered_visits(signals: DataFrame, stations: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each ``diary``'s entries by ``position``. ``since`` is the category's previous one, or 0."""
     events = with_station_category(located_events(signals), stations)
     events = events.withColumn("date", date_of(F.col("moment")))
-    category, visit = F.col("bs_cat_seq"), F.col("visit")
+    category = F.col("bs_cat_seq")
     arrivals = (
         Timeline.of_events(events, _DIARY, ["base_station"], busy_subscribers(signals))
         .running(left=Previous(category))
@@ -71,17 +80,20 @@ def _linked_visits(signals: DataFrame, stations: DataFrame, calendar: Calendar)
     visits = arrivals.select(*events.columns, F.monotonically_increasing_id().alias("visit"))
     visits = materialize(visits)
 
-    pointer = F.struct(category.alias("category"), "visit_before")
-    seen = {UNKNOWN_CATEGORY} | {row[0] for row in visits.select(category).distinct().collect()}
-    latest = {f"at_{n}": Latest(F.when(category == value, pointer)) for n, value in enumerate(seen)}
+    hot = busy_subscribers(visits)
+    numbered = (
+        Timeline.of_events(visits, _DIARY, ["base_station"], hot)
+        .running(diary=First(F.col("visit")), position=Total(F.lit(1)))
+        .rows.select(*_DIARY, "moment", "diary", "position", category.alias("category"))
+    )
     return (
-        Timeline.of_events(visits, _DIARY, ["base_station"], busy_subscribers(visits))
-        .running(visit_before=Previous(visit), visit_after=Following(visit))
-        .running(**latest)
+        Timeline.of_events(numbered, [*_DIARY, "category"], ["position"], hot)
+        .running(since=Previous(F.col("position")))
         .rows.select(
-            "visit",
+            "diary",
             calendar.day_type(F.col("date")).alias("day_type"),
-            F.isnull("visit_after").alias("is_last"),
-            F.array_compact(F.array(*latest)).alias("latest"),
+            "category",
+            F.zeroifnull("since").alias("since"),
+            "position",
         )
     )

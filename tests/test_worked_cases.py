@@ -1,6 +1,9 @@
 """Small cases whose results were worked out by hand."""
 
 import math
+import random
+from collections import Counter
+from itertools import combinations, groupby
 
 import pytest
 
@@ -90,6 +93,26 @@ def test_routines_allow_gaps_and_count_a_diary_once(spark, stations):
     assert bag(found) == bag((0, name, name.count(">") + 1, n, n / 4) for name, n in counts.items())
 
 
+def test_routines_of_long_diaries_among_many_categories_match_brute_force(strained):
+    draw = random.Random(0)
+    diaries = {("fleet", 25): [0, *draw.choices(range(1, 600), k=1200), 600]}
+    diaries |= {(f"u{n}", 26): draw.choices([0, 1, 2, 3, 600], k=5) for n in range(8)}
+    rows, counts = [], Counter()
+    for (mdn, day), places in diaries.items():
+        stops = (f"{place}@{n // 60:02}:{n % 60:02}" for n, place in enumerate(places))
+        rows += seen(mdn, day, " ".join(stops))
+    merged = [[place for place, _ in groupby(places)] for places in diaries.values()]
+    candidates = {part for own in merged[1:] for n in range(1, 6) for part in combinations(own, n)}
+    for routine in candidates:
+        counts[routine] = sum(all(place in rest for place in routine) for rest in map(iter, merged))
+
+    known = table(strained, STATIONS, [(n, str(n), "1", n) for n in range(601)])
+    found = frequent_routines(table(strained, SIGNALS, rows), known, least_diaries=2)
+    assert bag(found.select("routine", "diary_count")) == bag(
+        (">".join(map(str, routine)), n) for routine, n in counts.items() if n >= 2
+    )
+
+
 def test_flows_spread_evenly_over_their_seconds(spark):
     rows = [flow("26 09:59:58", "26 10:00:01", 400), flow("26 10:00:01", "26 10:00:01", 7)]
     rows += [flow("26 10:00:02", "25 00:00:00", 1)]
