@@ -39,17 +39,27 @@ def hot_keys(
 
 def hot_values(rows: DataFrame, key: Column, sample: DataFrame | None = None) -> list:
     """The values of ``key`` that are hot by the rule of ``hot_keys``. Null may be one of them."""
-    spark = rows.sparkSession
-    least_rows, fraction = _sampling(spark)
-    sample = rows.sample(fraction, seed=0) if sample is None else sample
+    sample = _sample(rows) if sample is None else sample
     counts = sample.groupBy(key.alias("key")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    is_hot = F.expr(
-        f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
-        OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
-    )
-    shares = counts.withColumn("share", F.col("count") / total)
-    return [row[0] for row in shares.where(is_hot).collect()]
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    return [row[0] for row in shares.where(_is_hot(rows.sparkSession)).collect()]
+
+
+def hot_keys_and_sizes(
+    rows: DataFrame, key: str, parts: Sequence[str]
+) -> tuple[Column | None, dict[tuple, int]]:
+    """The ``hot_keys`` of a text or integer ``key``, and the sizes of a few parts, in one scan.
+
+    A part is a value of the ``parts`` columns, and its size is its number of sampled rows. Sizes
+    are therefore only relative, and a very small part may have none.
+    """
+    counts = _sample(rows).groupingSets([[key], list(parts)], key, *parts)
+    counts = counts.agg((F.grouping(key) == 1).alias("is_part"), F.count("*").alias("count"))
+    shares = counts.withColumn("share", 2 * F.col("count") / counts.agg(F.sum("count")).scalar())
+    found = shares.where(F.col("is_part") | _is_hot(rows.sparkSession)).collect()
+    hot = [row[key] for row in found if not row.is_part]
+    sizes = {tuple(row[name] for name in parts): row["count"] for row in found if row.is_part}
+    return is_among(F.col(key), hot) if hot else None, sizes
 
 
 def is_among(key: Column, values: Collection) -> Column:
@@ -156,6 +166,20 @@ def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return single.where(~hot).unionByName(counted)
 
 
+def _sample(rows: DataFrame) -> DataFrame:
+    _, fraction = _sampling(rows.sparkSession)
+    return rows.sample(fraction, seed=0)
+
+
+def _is_hot(spark: SparkSession) -> Column:
+    """Whether a key with this ``count`` and ``share`` of a sample's rows is hot."""
+    least_rows, fraction = _sampling(spark)
+    return F.expr(
+        f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
+        OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
+    )
+
+
 def _sampling(spark: SparkSession) -> tuple[int, float]:
     """The fewest rows of a hot key, and the share of all rows that is enough to find one."""
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

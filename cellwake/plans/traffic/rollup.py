@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.operators.skew import hot_keys, lookup, shuffle_partitions
+from cellwake.operators.skew import hot_keys_and_sizes, lookup, shuffle_partitions
 from cellwake.sources.bucketed import BucketedTable, per_key
 from cellwake.sources.partitions import in_partitions, read_manifest
 from cellwake.sources.schemas import FLOW_TOTALS, LOAD, TEXT, columns
@@ -36,13 +36,17 @@ def per_cohort_member(
 
     If the feed is stored by subscriber, the cohort comes to its buckets and the rows stay there.
     """
-    listings = cohort.groupBy(F.col("dev_no").alias("mdn")).agg(F.count("*").alias("listings"))
+    listings = _listings(cohort)
     if isinstance(feed, BucketedTable):
         # Stored, or Spark might keep the partitioning of this count and move the feed instead.
         listings = materialize(listings)
     return per_key(feed, lambda rows: job(lookup(rows, listings, ["mdn"], "inner")))
 
 
+def _listings(cohort: DataFrame) -> DataFrame:
+    return cohort.groupBy(F.col("dev_no").alias("mdn")).agg(F.count("*").alias("listings"))
+
+
 def listed_byte_sums() -> list[Column]:
     """Aggregates over ``join_cohort``: the bytes of each direction, null if all are null."""
     return [F.sum(F.col(name) * F.col("listings")).alias(name) for name in _DIRECTIONS]
@@ -64,20 +68,23 @@ def totals_by_load(flows: DataFrame, cohort: DataFrame) -> DataFrame:
 
     One shuffle serves both the sums and the layout: it brings a small load together and divides
     a large one by its share of the rows. Only hot subscribers' records are added up ahead of it.
+    Both the shares and those subscribers come from one sample, which only steers the layout.
     """
     partitions = shuffle_partitions(flows.sparkSession)
-    sizes = sorted(flows.groupBy(*LOAD.names).count().collect())
-    rows_per_task = sum(size for *_, size in sizes) / partitions
+    hot, sizes = hot_keys_and_sizes(flows, "mdn", LOAD.names)
+    rows_per_task = sum(sizes.values()) / partitions
     task, rows_before = F.when(F.lit(False), 0), 0
-    for *load, size in sizes:
+    for load, size in sorted(sizes.items()):
         first, tasks = int(rows_before / rows_per_task), math.ceil(size / rows_per_task)
         task = task.when(in_partitions([load]), first + F.pmod("spread", tasks))
         rows_before += size
+    task = task.otherwise(F.pmod(F.hash(*LOAD.names), partitions))
 
-    hot = hot_keys(flows, ["mdn"])
-    records = join_cohort(flows if hot is None else flows.where(~hot), cohort)
+    listings = _listings(cohort)
+    records = (flows if hot is None else flows.where(~hot)).join(listings, "mdn")
     if hot is not None:
-        added_up = cohort_totals(flows.where(hot), cohort, LOAD.names)
+        in_place = flows.where(hot).join(F.broadcast(listings.where(hot)), "mdn")
+        added_up = _flow_totals(in_place, LOAD.names)
         records = records.unionByName(added_up.withColumn("listings", F.lit(1)), True)
     dealt = records.withColumn("spread", F.hash(*FLOW_KEY)).withColumn("task", task)
     groups = dealt.repartitionById(partitions, "task").groupBy(*LOAD.names, "task", *FLOW_KEY)

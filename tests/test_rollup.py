@@ -2,7 +2,8 @@ from collections import Counter
 
 import pytest
 
-from cellwake.plans.traffic.rollup import Backfill, roll_up_load
+from cellwake.operators import skew
+from cellwake.plans.traffic.rollup import Backfill, roll_up_load, totals_by_load
 from cellwake.sources.partitions import date_spine
 from cellwake.sources.schemas import COHORT, FLOW_TOTALS, FLOWS
 from cellwake.sources.targets import CatalogTable
@@ -87,6 +88,25 @@ def test_a_large_load_is_written_by_several_tasks_and_a_small_one_by_one(scatter
     assert backfill.read().count() == len(rows)
 
 
+def test_one_sample_steers_a_backfill_even_if_the_cohort_is_not_broadcast(strained, monkeypatch):
+    keys = ["fleet"] * 300 + [None] * 100 + [f"u{n}" for n in range(100)]
+    rows = [
+        dict(mdn=key, download_bytes=1, datelabel="20170101", loadstamp=stamp)
+        for key in keys
+        for stamp in ("00", "06")
+    ]
+    listed = table(strained, COHORT, [("fleet",), ("fleet",), ("u7",), (None,)])
+    sample, sampled = skew._sample, []
+    monkeypatch.setattr(skew, "_sample", lambda feed: sampled.append(feed) or sample(feed))
+
+    totals = totals_by_load(table(strained, FLOWS, rows), listed)
+
+    assert len(sampled) == 1
+    assert bag(totals.select("loadstamp", "mdn", "download_bytes")) == bag(
+        [("00", "fleet", 600), ("00", "u7", 1), ("06", "fleet", 600), ("06", "u7", 1)]
+    )
+
+
 def test_date_ranges_include_both_ends_once(spark):
     ranges = [("20160228", "20160301"), ("20160229", "20160229"), ("20170105", "20170101")]
     assert bag(date_spine(spark, ranges)) == bag(
