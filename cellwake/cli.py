@@ -166,12 +166,19 @@ class Commands:
 
     def index_visitors(self) -> None:
         """Index which subscribers each station has seen, to spare restatements a scan."""
-        VisitorIndex.build(self._input("signals"), self.args.target)
+        signals = self._input("signals")
+        if self.args.delivery:
+            VisitorIndex(self.spark, self.args.target).add(self.args.delivery, signals)
+        else:
+            VisitorIndex.build(signals, self.args.target)
 
     def bucket(self) -> None:
         """Store a feed by subscriber, for fetches and for jobs that then shuffle no facts."""
         feed = self._input("signals" if self.args.signals else "flows")
-        store_by_subscriber(feed, self.args.target, buckets=self.args.buckets)
+        if self.args.delivery:
+            BucketedTable(self.spark, self.args.target).append(self.args.delivery, feed)
+        else:
+            store_by_subscriber(feed, self.args.target, buckets=self.args.buckets)
 
     def fetch(self) -> None:
         """Show or store one subscriber's rows from a feed that is stored by subscriber."""
@@ -294,7 +301,7 @@ class Commands:
         if address.startswith(_VERSIONED) or VersionedTable.exists_at(self.spark, address):
             return VersionedTable(self.spark, address.removeprefix(_VERSIONED), schema)
         if self._bucketed(address):
-            raise SystemExit(f"{address} is a bucketed table, which takes no further rows")
+            raise SystemExit(f"{address} is a bucketed table; add rows with bucket --delivery")
         if Files(self.spark).names(address):
             return FolderTable.existing(self.spark, address)
         return FolderTable(self.spark, address, schema)
@@ -377,10 +384,13 @@ def _parser() -> argparse.ArgumentParser:
         "--ignore-case", action="store_true", help="and trailing spaces, in all keys"
     )
     restate.add_argument("--index", metavar="FOLDER", help="as written by index-visitors")
-    command(Commands.index_visitors, signals="TABLE", target="FOLDER")
+    index = command(Commands.index_visitors, signals="TABLE", target="FOLDER")
 
     bucket = command(Commands.bucket, target="FOLDER")
-    bucket.add_argument("--buckets", type=int, metavar="N", help="by default from the feed's size")
+    layout = bucket.add_mutually_exclusive_group()
+    layout.add_argument("--buckets", type=int, metavar="N", help="by default from the feed's size")
+    for growing in (index, layout):
+        growing.add_argument("--delivery", metavar="NAME", help="add to the target, once per name")
     one_feed = bucket.add_mutually_exclusive_group(required=True)
     for feed in _FEEDS:
         one_feed.add_argument(f"--{feed}", metavar="TABLE")

@@ -27,7 +27,8 @@ class VisitorIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         self.visits = BucketedTable(spark, path)
-        self._source_rows = int(Files(spark).read_text(f"{path}/source-rows"))
+        first_rows = int(Files(spark).read_text(f"{path}/source-rows"))
+        self._source_rows = first_rows + sum(self.visits.deliveries.values())
 
     @classmethod
     def build(cls, signals: DataFrame, path: str, **layout: int) -> Self:
@@ -37,6 +38,23 @@ class VisitorIndex:
         Files(signals.sparkSession).write_text(f"{path}/source-rows", str(signals.count()))
         return cls(signals.sparkSession, path)
 
+    def add(self, delivery: str, signals: DataFrame) -> Self:
+        """Index the further ``signals`` of a ``delivery``, once per name, and open the index anew.
+
+        Neither earlier events nor earlier entries are read.
+        """
+        if delivery not in self.visits.deliveries:
+            self.visits.append(delivery, materialize(station_visits(signals)), signals.count())
+        return type(self)(self.visits.spark, self.visits.path)
+
+    def visits_at(self, stations: DataFrame) -> DataFrame:
+        """The ``station_visits`` of all deliveries, for a stored table of ``base_station``s."""
+        entries = self.visits.rows_of(stations)
+        if not self.visits.deliveries:
+            return entries
+        total = F.sum("event_count").alias("event_count")
+        return materialize(entries.groupBy(*_CELL, "mdn").agg(total))
+
     def require_current(self, signals: DataFrame) -> None:
         """Refuse to stand for a table that has gained or lost rows since it was indexed."""
         if (rows := signals.count()) != self._source_rows:
@@ -65,7 +83,7 @@ def affected_visits(
         visits = materialize(station_visits(thin_out(signals, changed, ["base_station"])))
     else:
         index.require_current(signals)
-        visits = index.visits.rows_of(changed)
+        visits = index.visits_at(changed)
     return _resolved_differently(visits, stations, corrected)
 
 

@@ -4,6 +4,9 @@ Ordinary keys are hashed into buckets, with one sorted file each. Joins, groupin
 the key then shuffle none of their rows. A fetch opens one bucket, where the row groups' ranges and
 Bloom filters rule out nearly all the rest. A hot key would make its bucket one huge task, so the
 rows of hot keys lie apart in as many files as it takes.
+
+A later delivery adds one file to each bucket and rewrites none. Every write has its own folder,
+and a marker file publishes it.
 """
 
 import json
@@ -19,33 +22,32 @@ from pyspark.sql.types import StructType
 
 from cellwake.operators.skew import hot_values, is_among, size_in_bytes
 from cellwake.sources.files import Files, literal_path
-from cellwake.sources.targets import scratch_database
+from cellwake.sources.targets import conform_by_name, scratch_database
 
 ROW_GROUP_BYTES = 8 * 2**20
 
 _MARKER = "buckets.json"
+_LATER_MARKERS = "deliveries"
 _BYTES_PER_BUCKET = 512 * 2**20
 _MOST_LITERAL_KEYS = 1000
 
 
 class BucketedTable:
-    """A finished table in the folder ``path``. Any session can open it, and nothing changes it."""
+    """The table in the folder ``path``, as it was when opened. Any session can open it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        layout = json.loads(Files(spark).read_text(f"{path}/{_MARKER}"))
+        self.spark, self.path, files = spark, path, Files(spark)
+        later = files.names(f"{path}/{_LATER_MARKERS}")
+        marker = f"{_LATER_MARKERS}/{later[-1]}" if later else _MARKER
+        self._layout = layout = json.loads(files.read_text(f"{path}/{marker}"))
         self.key: str = layout["order"][0]
-        self.hot_values: list = layout["hot"]
         self.schema = StructType.fromJson(layout["schema"])
-        self._folder = Files(spark).qualified(f"{path}/{layout['folder']}")
-        # Spark knows of buckets only through its catalog. The entry does not own the files.
-        self._name = _catalog_name(spark, self._folder)
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._name} ({self.schema.toDDL()}) USING parquet
-            CLUSTERED BY (`{self.key}`) SORTED BY (`{"`, `".join(layout["order"])}`)
-            INTO {layout["buckets"]} BUCKETS LOCATION {{location}}""",
-            location=f"{self._folder}/ordinary",
-        )
+        self.deliveries: dict[str, object] = layout["deliveries"]
+        # Each write's folder, and the keys that it holds apart. A key never ceases to be hot.
+        root = files.qualified(path)
+        self._writes = {f"{root}/{folder}": hot for folder, hot in layout["writes"]}
+        self.hot_values: list = layout["writes"][-1][1]
+        self._name = self._register()
 
     @classmethod
     def create(
@@ -62,33 +64,39 @@ class BucketedTable:
         ``buckets`` follows from the size of ``rows`` unless it is given; tables that are joined
         with each other should have the same number. The table appears only when it is complete.
         """
-        spark, files, order = rows.sparkSession, Files(rows.sparkSession), [key, *then_by]
+        spark = rows.sparkSession
         if cls.exists_at(spark, path):
             raise FileExistsError(path)
-        buckets = buckets or _bucket_count(rows)
-        folder, hot = files.new_folder(path, "write-"), hot_values(rows, F.col(key))
-        is_hot = is_among(F.col(key), hot)
-        options = {
-            "compression": "zstd",
-            "parquet.block.size": row_group_bytes,
-            f"parquet.bloom.filter.enabled#{key}": True,
-            "parquet.bloom.filter.adaptive.enabled": True,
-            # Parquet writes no Bloom filter for a column that has a dictionary.
-            f"parquet.enable.dictionary#{key}": False,
+        layout = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "order": [key, *then_by],
+            "buckets": buckets or _bucket_count(rows),
+            "row_group_bytes": row_group_bytes,
+            "deliveries": {},
         }
-        if hot:
-            apart = rows.where(is_hot).sortWithinPartitions(*order)
-            apart.write.options(**options).parquet(f"{folder}/hot")
-        writer = rows.where(~is_hot).repartition(buckets, key).write.options(**options)
-        name = _catalog_name(spark, files.qualified(folder))
-        writer = writer.option("path", files.qualified(f"{folder}/ordinary"))
-        writer.bucketBy(buckets, key).sortBy(*order).saveAsTable(name, format="parquet")
-
-        layout = {"folder": folder.rpartition("/")[2], "order": order, "buckets": buckets}
-        layout |= {"hot": hot, "schema": rows.schema.toNullable().jsonValue()}
-        files.write_text(f"{path}/{_MARKER}", json.dumps(layout))
+        layout["writes"] = [_write(rows, path, layout, [])]
+        Files(spark).write_text(f"{path}/{_MARKER}", json.dumps(layout))
         return cls(spark, path)
 
+    def append(self, delivery: str, rows: DataFrame, note: object = None) -> Self:
+        """Add a scan or a stored table once per ``delivery`` name, and open the table anew.
+
+        Readers see all of its rows or none, so a stopped append is simply run again. A ``note``
+        that JSON can hold is published with them, in ``deliveries``. No stored row is read.
+        """
+        latest, files = type(self)(self.spark, self.path), Files(self.spark)
+        if delivery in latest.deliveries:
+            return latest
+        layout = latest._layout
+        rows = conform_by_name(rows, self.schema)
+        layout["writes"].append(_write(rows, self.path, layout, latest.hot_values))
+        layout["deliveries"][delivery] = note
+        marker = f"{self.path}/{_LATER_MARKERS}/{len(layout['deliveries']):09}.json"
+        if files.exists(marker):
+            raise FileExistsError(f"another writer has published {marker}; run this one again")
+        files.write_text(marker, json.dumps(layout))
+        return type(self)(self.spark, self.path)
+
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
         """Whether a folder holds such a table."""
@@ -96,11 +104,17 @@ class BucketedTable:
 
     def parts(self) -> list[DataFrame]:
         """The bucketed rows and then, if there are any, those of the hot keys."""
-        ordinary = self.spark.table(self._name)
+        ordinary = self.spark.table(self._name).drop("_write")
         if not self.hot_values:
             return [ordinary]
-        hot = literal_path(f"{self._folder}/hot")
-        return [ordinary, self.spark.read.schema(self.schema).parquet(hot)]
+        folders = (literal_path(f"{folder}/hot") for folder, hot in self._writes.items() if hot)
+        apart = self.spark.read.schema(self.schema).parquet(*folders)
+        always_hot = self._layout["writes"][0][1]
+        if not (late := [value for value in self.hot_values if value not in always_hot]):
+            return [ordinary, apart]
+        # A key that turned hot with a delivery has its earlier rows in a bucket.
+        turned_hot = is_among(F.col(self.key), late)
+        return [ordinary.where(~turned_hot), apart.union(ordinary.where(turned_hot))]
 
     def read(self) -> DataFrame:
         """All rows. A job that should profit from the buckets goes through ``per_key`` instead."""
@@ -129,6 +143,25 @@ class BucketedTable:
         joined = self.parts()[0].join(wanted, self.key, "left_semi")
         return self.rows_with([value for (value,) in hot]).unionByName(joined)
 
+    def _register(self) -> str:
+        """Spark knows of buckets only through its catalog. The entry does not own the files.
+
+        Each write is a partition of it, and one task reads a bucket's files in all partitions.
+        """
+        *_, newest = self._writes
+        name = _catalog_name(self.spark, newest)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, _write int) USING parquet
+            PARTITIONED BY (_write)
+            CLUSTERED BY (`{self.key}`) SORTED BY (`{"`, `".join(self._layout["order"])}`)
+            INTO {self._layout["buckets"]} BUCKETS LOCATION {{location}}""",
+            location=newest,
+        )
+        folders = {f"at_{n}": f"{folder}/ordinary" for n, folder in enumerate(self._writes)}
+        places = (f"PARTITION (_write = {n}) LOCATION {{{at}}}" for n, at in enumerate(folders))
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(places)}", **folders)
+        return name
+
 
 def per_key(rows: DataFrame | BucketedTable, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``BucketedTable.per_key``, for jobs that take plain tables as well."""
@@ -140,6 +173,31 @@ def all_rows(rows: DataFrame | BucketedTable) -> DataFrame:
     return per_key(rows, lambda part: part)
 
 
+def _write(rows: DataFrame, path: str, layout: dict, hot_before: list) -> tuple[str, list]:
+    """Write rows to a new folder in ``path``. Returns its name, and the keys that lie apart."""
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    key, order, buckets = layout["order"][0], layout["order"], layout["buckets"]
+    folder = files.qualified(files.new_folder(path, "write-"))
+    hot = list(dict.fromkeys([*hot_before, *hot_values(rows, F.col(key))]))
+    is_hot = is_among(F.col(key), hot)
+    options = {
+        "compression": "zstd",
+        "parquet.block.size": layout["row_group_bytes"],
+        f"parquet.bloom.filter.enabled#{key}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        # Parquet writes no Bloom filter for a column that has a dictionary.
+        f"parquet.enable.dictionary#{key}": False,
+    }
+    if hot:
+        apart = rows.where(is_hot).sortWithinPartitions(*order)
+        apart.write.options(**options).parquet(f"{folder}/hot")
+    ordinary = f"{folder}/ordinary"
+    writer = rows.where(~is_hot).repartition(buckets, key).write.options(path=ordinary, **options)
+    writer = writer.bucketBy(buckets, key).sortBy(*order)
+    writer.saveAsTable(_catalog_name(spark, ordinary), format="parquet")
+    return folder.rpartition("/")[2], hot
+
+
 def _bucket_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))

@@ -12,6 +12,7 @@ from cellwake.plans.traffic.rollup import cohort_totals
 from cellwake.sources import bucketed
 from cellwake.sources.bucketed import BucketedTable
 from cellwake.sources.files import Files
+from cellwake.sources.partitions import split_at_load
 from cellwake.sources.schemas import SIGNALS, read_table, read_tables
 from cellwake.workspace import materialize
 from tests.support import Interrupted, bag, files_below, interrupt, measured, rows_scanned, table
@@ -112,6 +113,57 @@ def test_a_table_appears_only_when_complete_and_opens_without_its_catalog_entry(
         store_by_subscriber(signals, path)
 
 
+def test_deliveries_rewrite_nothing_and_profiles_still_need_no_shuffle(
+    spark, small_warehouse, tmp_path
+):
+    signals, *standing = read_tables(spark, small_warehouse, "signals", "stations", "categories")
+    first, second, third = split_at_load(signals, "20160727", "20160730")
+    opened = store_by_subscriber(first, f"{tmp_path}/a b", buckets=4)
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    opened.append("second", second.select(*reversed(second.columns)))
+    opened.append("empty", second.limit(0))
+    grown = opened.append("third", third)
+
+    assert list(grown.deliveries) == ["second", "empty", "third"]
+    assert all(path.stat().st_mtime_ns == time for path, time in written.items())
+    assert bag(opened.read()) == bag(first) and bag(grown.read()) == bag(signals)
+    assert shuffled(profiles(grown.parts()[0], *standing), "mdn") == 0
+    expected = bag(profiles(signals, *standing))
+    assert bag(grown.per_key(lambda rows: profiles(rows, *standing))) == expected
+
+
+def test_a_key_that_turns_hot_with_a_delivery_stays_in_one_part(strained, tmp_path):
+    def feed(start_time: str, *keys):
+        rows = [(key, start_time) for key in keys]
+        return table(strained, "mdn string, start_time string", rows)
+
+    stored = store_by_subscriber(feed("1", *["old"] * 50, "new", None, "a"), str(tmp_path))
+    stored = stored.append("2", feed("2", *["new", None] * 50, "old", "a"))
+
+    assert set(stored.hot_values) == {"old", "new", None}
+    assert bag(stored.parts()[0]) == bag([("a", "1"), ("a", "2")])
+    counts = stored.per_key(lambda rows: rows.groupBy("mdn").count())
+    assert bag(counts) == bag([("old", 51), ("new", 51), (None, 51), ("a", 2)])
+    assert bag(fetch_history(stored, "new", "a")) == bag(
+        [("a", "1", 1), ("a", "2", 2), ("new", "1", 1), *(("new", "2", n) for n in range(2, 52))]
+    )
+
+
+def test_a_stopped_or_repeated_delivery_lands_once(spark, tmp_path, monkeypatch):
+    feed = spark.range(20_000).selectExpr("md5(string(id % 2000)) mdn", "string(id) start_time")
+    stored = store_by_subscriber(feed, str(tmp_path), buckets=16)
+    interrupt(monkeypatch, Files, "rename")
+    with pytest.raises(Interrupted):
+        stored.append("again", feed)
+    assert BucketedTable(spark, str(tmp_path)).read().count() == 20_000
+
+    for _ in range(2):
+        grown = stored.append("again", feed)
+    assert grown.read().count() == 40_000
+    assert 20 <= rows_scanned(fetch_history(grown, feed.first().mdn)) < 40_000 / 8
+
+
 def test_an_empty_feed_has_no_histories(spark, tmp_path):
     stored = store_by_subscriber(table(spark, SIGNALS, []), str(tmp_path))
     assert fetch_history(stored, "anyone").isEmpty()

@@ -5,6 +5,7 @@ from cellwake.plans.ingest.database import trial_signal_table
 from cellwake.plans.ingest.extract import read_extract
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.quality.sql import MANIFEST_AUDIT_SQL
+from cellwake.plans.stations.corrections import VisitorIndex
 from cellwake.plans.traffic.sql import LOAD_TOTALS_SQL
 from cellwake.sources.schemas import COHORT, FLOW_TOTALS, LOAD, SIGNALS, read_table
 from cellwake.sources.targets import CatalogTable, DatabaseTable
@@ -167,6 +168,18 @@ def test_jobs_read_bucketed_feeds_and_keep_versioned_targets(
     assert bag(spark.read.parquet(f"{tmp_path}/fetched").drop("event_no")) == bag(expected)
 
 
+def test_a_bucketed_feed_and_its_index_take_each_delivery_once(spark, tmp_path):
+    row = dict(mdn="a", start_time="2016-07-26 08:00:00", base_station="A", sector="1")
+    table(spark, SIGNALS, [row]).write.parquet(f"{tmp_path}/load")
+    for command, target in (("bucket", "history"), ("index-visitors", "index")):
+        for options in ({}, {"delivery": "noon"}, {"delivery": "noon"}):
+            run(command, signals=tmp_path / "load", target=tmp_path / target, **options)
+    run("fetch", store=tmp_path / "history", mdn="a", out=tmp_path / "fetched")
+    fetched = spark.read.parquet(f"{tmp_path}/fetched")
+    assert bag(fetched.select("event_no")) == bag([(1,), (2,)])
+    VisitorIndex(spark, f"{tmp_path}/index").require_current(fetched)
+
+
 def test_deliveries_are_compacted_and_read_as_of_a_version(spark, tmp_path):
     row = dict(mdn="a", start_time="2016-07-26 08:00:00")
     table(spark, SIGNALS, [row]).write.parquet(f"{tmp_path}/load")

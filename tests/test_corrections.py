@@ -83,6 +83,21 @@ def test_the_index_answers_like_a_scan_from_a_few_of_its_entries(city, index):
         affected_visits(signals.union(signals.limit(1)), stations, corrected, index)
 
 
+def test_an_index_that_took_deliveries_answers_like_a_scan_of_them_all(city, tmp_path):
+    signals, stations, corrected, _ = city
+    is_early = signals["start_time"] < "2016-07-26 05"
+    first = VisitorIndex.build(signals.where(is_early), str(tmp_path), buckets=4)
+    with pytest.raises(ValueError, match="index covers 10000 rows"):
+        affected_visits(signals, stations, corrected, first)
+
+    for _ in range(2):
+        grown = first.add("rest of the day", signals.where(~is_early))
+
+    expected = bag(affected_visits(signals, stations, corrected))
+    assert len(expected) == 8
+    assert bag(affected_visits(signals, stations, corrected, grown)) == expected
+
+
 def test_one_corrected_station_reprofiles_and_rewrites_only_its_visitors(
     spark, city, index, tmp_path, monkeypatch
 ):
