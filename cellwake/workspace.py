@@ -43,6 +43,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A new path for one step of a job. Within ``keeping_only_result``, it goes with the others."""
+    interim = _interim_paths.get()
+    if interim is None:
+        return scratch_folder(spark, "stage")
+    interim.append(Files(spark).new_folder(scratch_root(spark), "interim-"))
+    return interim[-1]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from the written table.
 
@@ -50,11 +59,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's real size in place of an estimate.
     """
     spark = rows.sparkSession
-    reused, interim = _reused_paths.get(), _interim_paths.get()
-    if interim is not None:
-        interim.append(path := Files(spark).new_folder(scratch_root(spark), "interim-"))
-    else:
-        path = next(reused) if reused else scratch_folder(spark, "stage")
+    reused = _reused_paths.get() if _interim_paths.get() is None else None
+    path = next(reused) if reused else stage_folder(spark)
     rows.write.parquet(path, mode="overwrite" if reused else "error")
     return spark.read.schema(rows.schema).parquet(path)
 
