@@ -17,23 +17,29 @@ Where the first occurrence of a string is to stay, a suffix is only compared wit
 
 A passage of many short words can stay below the minimum length in bytes. To find those too, the
 same array is built over texts in which every word is spelled as a code of fixed width.
+
+Whole texts are shuffled once, into buckets by id. What each step finds is brought to them there.
 """
 
 import re
 from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from functools import cached_property
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.llm.arrays import eight_bytes, gram_hashes, minimizers, mix, offsets, ranges
+from cellwake.llm.arrays import eight_bytes, gram_hashes, minimizers, mix, offsets, ranges, slices
 from cellwake.llm.batches import arrow_schema, map_texts, text_column, transposed, utf8
-from cellwake.llm.corpus import join_documents, one_per_id
+from cellwake.llm.corpus import one_per_id
 from cellwake.llm.multikey import Strings
 from cellwake.llm.words import WHITE_SPACE, Words
+from cellwake.operators.colocation import join_in_place, settle
 from cellwake.workspace import keeping_only_result, materialize
 
 LEAST_BYTES = 400
@@ -67,25 +73,8 @@ def repeated_spans(
     ``bucket_size`` is about how many suffixes a task holds at once; it never affects the result.
     With ``keep_first``, a string's first occurrence by id and position covers nothing.
     """
-    if least_bytes < 8:
-        raise ValueError("least_bytes must be at least 8")
-    matcher = _Matcher(least_bytes, 8 * max(1, min(8, least_bytes // 48)), keep_first)
-    findings = materialize(_anchored_suffixes(docs, matcher))
-    everything, most_ranges, most_rows = findings, _MAX_RANGES, 2 * bucket_size
-    for mirrored in cycle([False, True]):
-        suffixes = findings.where("stop IS NULL")
-        count = suffixes.count()
-        if count < 2:
-            break
-        buckets = -(-count // bucket_size)
-        splitters = _sample_splitters(suffixes, count, min(buckets, most_ranges))
-        shards = -(-buckets // most_ranges)
-        findings = _sort_buckets(suffixes, splitters, shards, most_rows, matcher, mirrored)
-        findings = materialize(findings)
-        everything = everything.union(findings)
-        # A single uncut range has no boundary, so heading for that makes sure that the passes end.
-        most_ranges, most_rows = max(1, (len(splitters) + 1) // 2), 2 * most_rows
-    return _merge(everything.where("stop IS NOT NULL").select("doc_id", "start", "stop"))
+    matcher = _Matcher.of_bytes(least_bytes, keep_first)
+    return _search(_settled(docs.select("doc_id", "text")), matcher, bucket_size)
 
 
 @keeping_only_result
@@ -100,25 +89,8 @@ def repeated_passages(
     Words are runs of anything but ASCII white space, and compare by their 48-bit hashes. A span
     is still given in bytes of the text, from the start of a word to the end of one.
     """
-    if least_words < 2:
-        raise ValueError("least_words must be at least 2")
-
-    def encode(texts):
-        words = Words.of(texts)
-        spelled = mix(words.hashes()).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
-        return [[own.tobytes() for own in np.split(spelled, words.bounds[1:-1])]]
-
-    def locate(texts, batch):
-        spans = batch["spans"]
-        places = np.hstack([*map(_bytes_of_words, texts, spans.to_pylist())])
-        return batch["doc_id"].take(spans.value_parent_indices()), *places
-
-    codes = text_column(encode, "codes binary", "text")["codes"]
-    # Stored, or each task that reads the codes would need a second Python worker to make them.
-    coded = materialize(docs.select("doc_id", codes.alias("text")))
-    spans = _by_document(repeated_spans(coded, least_words * _CODE_BYTES, bucket_size, keep_first))
-    marked = spans.join(docs.select("doc_id", "text"), "doc_id")
-    return map_texts(marked, locate, "doc_id long, start long, stop long")
+    matcher = _Matcher.of_words(least_words, keep_first)
+    return _search(_settled(docs.select("doc_id", "text")), matcher, bucket_size)
 
 
 def cut_repeats(
@@ -138,13 +110,13 @@ def cut_repeats(
         bounds = (zip([0, *after], [*before, None]) for before, after in zip(starts, stops))
         return [[[text[slice(*piece)] for piece in own] for text, own in zip(texts, bounds)]]
 
-    docs = one_per_id(docs)
-    spans = repeated_spans(docs, least_bytes, bucket_size)
+    settled = _settled(one_per_id(docs))
+    spans = _search(settled, _Matcher.of_bytes(least_bytes), bucket_size)
     found = _by_document(spans)
     if least_words is not None:
-        wider = _merge(spans.union(repeated_passages(docs, least_words, bucket_size)))
+        wider = _merge(spans.union(_search(settled, _Matcher.of_words(least_words), bucket_size)))
         found = _by_document(wider).toDF("doc_id", "wider_spans").join(found, "doc_id", "left")
-    marked = join_documents(docs, materialize(found), "left")
+    marked = join_in_place(settled, materialize(found), "doc_id", "left")
     marked = marked.withColumns({name: F.ifnull(name, F.array()) for name in found.columns[1:]})
     pieces = text_column(cut, "pieces array<binary>", "document.text", "spans.start", "spans.stop")
     return marked.withColumn("pieces", pieces["pieces"])
@@ -158,17 +130,18 @@ def without_repeats(
     The first occurrence of every long string, or passage of ``least_words``, stays. Elsewhere the
     words that lie wholly in a repeat go, and a line break takes their place, so every word of the
     result is a word of its input. A document that loses all its words goes too, but null and empty
-    texts stay. A long text is searched in slices, and held whole only to be cut.
+    texts stay. A text of any length is searched to its end, a slice at a time.
     """
 
     def cut(texts, spans):
         return [list(map(_without_words, texts, spans))]
 
-    docs = one_per_id(docs)
-    spans = repeated_spans(docs, least_bytes, keep_first=True)
+    settled = _settled(one_per_id(docs))
+    spans = _search(settled, _Matcher.of_bytes(least_bytes, keep_first=True))
     if least_words is not None:
-        spans = _merge(spans.union(repeated_passages(docs, least_words, keep_first=True)))
-    marked = join_documents(docs, materialize(_by_document(spans)), "left")
+        passages = _search(settled, _Matcher.of_words(least_words, keep_first=True))
+        spans = _merge(spans.union(passages))
+    marked = join_in_place(settled, materialize(_by_document(spans)), "doc_id", "left")
     to_cut = F.when(F.isnotnull("spans"), F.col("document.text"))
     text = text_column(cut, "text binary", to_cut, "spans")["text"].cast("string")
     changed = F.col("document").withField("text", F.col("text"))
@@ -184,8 +157,27 @@ class _Matcher:
     """What tasks do to find repeats of ``length`` bytes from anchors of ``lead`` bytes."""
 
     length: int
-    lead: int
     keep_first: bool
+    in_codes: bool = False
+
+    @classmethod
+    def of_bytes(cls, least_bytes: int, keep_first: bool = False) -> "_Matcher":
+        """A matcher of the texts as they are."""
+        if least_bytes < 8:
+            raise ValueError("least_bytes must be at least 8")
+        return cls(least_bytes, keep_first)
+
+    @classmethod
+    def of_words(cls, least_words: int, keep_first: bool = False) -> "_Matcher":
+        """A matcher of the codes of their words."""
+        if least_words < 2:
+            raise ValueError("least_words must be at least 2")
+        return cls(least_words * _CODE_BYTES, keep_first, in_codes=True)
+
+    @cached_property
+    def lead(self) -> int:
+        """How many leading bytes of a suffix are hashed."""
+        return 8 * max(1, min(8, self.length // 48))
 
     def anchors(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each anchor's hash and text, and where its strings start, it lies and they stop."""
@@ -197,15 +189,15 @@ class _Matcher:
         places = np.column_stack([first, picked, last + self.length]) - bounds[owners, None]
         return hashes[picked].view(np.int64), owners, places
 
-    def suffixes(self, texts: list[bytes], batch: pa.RecordBatch) -> list:
+    def suffixes(self, texts: list[bytes], batch: pa.RecordBatch, skipped: int) -> list:
         """The suffixes at anchors that are not ``lone``. Copies among them become spans here."""
         hashes, owners, places = self.anchors(texts)
-        shared = ~np.isin(hashes, batch["lone"].flatten().to_numpy())
-        doc_ids, skipped = batch["doc_id"].to_pylist(), batch["skipped"].to_pylist()
-        seen, findings = {}, []
+        lone = np.sort(batch["lone"].flatten().to_numpy(), kind="stable")
+        shared = np.searchsorted(lone, hashes) == np.searchsorted(lone, hashes, "right")
+        doc_ids, seen, findings = batch["doc_id"].to_pylist(), {}, []
         for owner, (start, at, stop) in zip(owners[shared].tolist(), places[shared].tolist()):
             content = texts[owner][at:stop], texts[owner][start:at][::-1]
-            seen.setdefault(content, []).append((doc_ids[owner], skipped[owner] + at))
+            seen.setdefault(content, []).append((doc_ids[owner], skipped + at))
         for (suffix, behind), copies in seen.items():
             copies.sort()
             findings.append((*copies[0], None, suffix, behind))
@@ -292,28 +284,74 @@ def _with_nearest_earlier(homes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([np.arange(len(homes)), nearest])[:, nearest >= 0]
 
 
-def _anchored_suffixes(docs: DataFrame, matcher: _Matcher) -> DataFrame:
-    """The suffixes whose leading bytes hash like another's, and the spans seen on the way.
+def _settled(docs: DataFrame) -> DataFrame:
+    """Each whole row as ``document``, stored in buckets of its ``doc_id``."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    return settle(rows, "doc_id")
 
-    Texts are taken in slices that overlap by one byte less than a match, which bounds memory.
-    """
 
-    def list_anchors(texts, batch):
-        hashes, owners, _ = matcher.anchors(texts)
-        return hashes, batch["doc_id"].take(owners), batch["skipped"].take(owners)
+@keeping_only_result
+def _search(
+    settled: DataFrame, matcher: _Matcher, bucket_size: int = SUFFIXES_PER_BUCKET
+) -> DataFrame:
+    """The maximal runs of each text's bytes that lie in the matcher's repeats."""
+    texts = settled.select("doc_id", utf8("document.text").alias("text"))
+    findings = materialize(_anchored_suffixes(texts, matcher))
+    everything, most_ranges, most_rows = findings, _MAX_RANGES, 2 * bucket_size
+    for mirrored in cycle([False, True]):
+        suffixes = findings.where("stop IS NULL")
+        count = suffixes.count()
+        if count < 2:
+            break
+        buckets = -(-count // bucket_size)
+        splitters = _sample_splitters(suffixes, count, min(buckets, most_ranges))
+        shards = -(-buckets // most_ranges)
+        findings = _sort_buckets(suffixes, splitters, shards, most_rows, matcher, mirrored)
+        findings = materialize(findings)
+        everything = everything.union(findings)
+        # A single uncut range has no boundary, so heading for that makes sure that the passes end.
+        most_ranges, most_rows = max(1, (len(splitters) + 1) // 2), 2 * most_rows
+    spans = _merge(everything.where("stop IS NOT NULL").select("doc_id", "start", "stop"))
+    return _from_codes_to_bytes(texts, spans) if matcher.in_codes else spans
+
+
+def _anchored_suffixes(texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The suffixes whose leading bytes hash like another's, and the spans seen on the way."""
+
+    def list_anchors(pieces, batch, _):
+        hashes, owners, _ = matcher.anchors(pieces)
+        return hashes, batch["doc_id"].take(owners)
+
+    anchors = _map_slices(texts, matcher, list_anchors, "hash long, doc_id long")
+    counted = anchors.groupBy("hash").agg(F.count("*"), F.min("doc_id"))
+    lone = counted.toDF("hash", "count", "doc_id").where("count = 1")
+    lone = lone.groupBy("doc_id").agg(F.sort_array(F.collect_list("hash")).alias("lone"))
+    marked = join_in_place(texts, lone, "doc_id", "left")
+    return _map_slices(marked, matcher, matcher.suffixes, _FINDINGS)
+
+
+def _map_slices(
+    rows: DataFrame,
+    matcher: _Matcher,
+    work: Callable[[list[bytes], pa.RecordBatch, int], Sequence],
+    schema: str,
+) -> DataFrame:
+    """The columns that ``work`` makes from slices of texts, their rows and the bytes before them.
+
+    Slices overlap by one byte less than a match, and bound what is made of a long text at once.
+    """
+    fields, reach = arrow_schema(schema), _SLICE_BYTES + matcher.length - 1
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    last = F.length("text") - matcher.length
-    skipped = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_SLICE_BYTES))))
-    piece = F.substring("text", F.col("skipped") + 1, _SLICE_BYTES + matcher.length - 1)
-    pieces = texts.withColumn("skipped", skipped).withColumn("text", piece)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
+                texts = batch["text"][part].to_pylist()
+                texts = _in_codes(texts) if matcher.in_codes else texts
+                for skipped in range(0, max(map(len, texts)) - matcher.length + 1, _SLICE_BYTES):
+                    pieces = [text[skipped : skipped + reach] for text in texts]
+                    yield pa.record_batch(list(work(pieces, batch[part], skipped)), schema=fields)
 
-    anchors = map_texts(pieces, list_anchors, "hash long, doc_id long, skipped int", _SLICE_BYTES)
-    place = ["doc_id", "skipped"]
-    counted = anchors.groupBy("hash").agg(F.count("*"), *map(F.min, place))
-    lone = counted.toDF("hash", "count", *place).where("count = 1")
-    lone = lone.groupBy(*place).agg(F.collect_list("hash").alias("lone"))
-    return map_texts(pieces.join(lone, place, "left"), matcher.suffixes, _FINDINGS, _SLICE_BYTES)
+    return rows.mapInArrow(apply, schema)
 
 
 def _sample_splitters(suffixes: DataFrame, count: int, parts: int) -> list[tuple]:
@@ -391,6 +429,25 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(in_order.alias("spans"))
 
 
+def _in_codes(texts: list[bytes]) -> list[bytes]:
+    """Spell every word of some texts as a code of fixed width, with nothing between them."""
+    words = Words.of(texts)
+    spelled = mix(words.hashes()).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
+    return [spelled[start:stop] for start, stop in pairwise((words.bounds * _CODE_BYTES).tolist())]
+
+
+def _from_codes_to_bytes(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Turn spans of the codes of settled texts into spans of their bytes."""
+
+    def locate(texts, batch):
+        spans = batch["spans"]
+        places = np.hstack([*map(_bytes_of_words, texts, spans.to_pylist())])
+        return batch["doc_id"].take(spans.value_parent_indices()), *places
+
+    marked = join_in_place(texts, _by_document(spans), "doc_id", "inner")
+    return map_texts(marked, locate, "doc_id long, start long, stop long")
+
+
 def _bytes_of_words(text: bytes, spans: list[dict]) -> np.ndarray:
     """Where in a text the words start and stop whose whole codes lie in each span."""
     inside = _IS_IN_WORD[np.frombuffer(text, np.uint8)]
