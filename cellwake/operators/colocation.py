@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from cellwake.sources.targets import scratch_database
-from cellwake.workspace import stage_folder
+from cellwake.workspace import materialize, stage_folder
 
 BYTES_PER_BUCKET = 2**25
 
@@ -32,9 +32,11 @@ def settle(rows: DataFrame, key: str, bucket_bytes: int = BYTES_PER_BUCKET) -> D
 def join_in_place(settled: DataFrame, results: DataFrame, key: str, how: str) -> DataFrame:
     """Bring ``results``, at most one row per key, to the buckets of the rows from ``settle``.
 
-    Those rows are neither shuffled nor sorted, and a task holds the results of one bucket.
+    Those rows are neither shuffled nor sorted, and a task holds the results of one bucket. The
+    results are stored first: were they already in more partitions of ``key`` than there are
+    buckets, Spark would move the settled rows to them instead.
     """
-    return settled.join(results.hint("shuffle_hash"), key, how)
+    return settled.join(materialize(results).hint("shuffle_hash"), key, how)
 
 
 def _bytes_read(rows: DataFrame) -> int:

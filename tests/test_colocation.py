@@ -19,6 +19,14 @@ def test_a_join_in_place_shuffles_only_the_results_and_sorts_nothing(spark):
     assert bag(joined) == bag(rows.join(results, "id", "left"))
 
 
+def test_results_grouped_in_more_partitions_than_buckets_still_move_themselves(spark):
+    parts = 3 * spark.sparkContext.defaultParallelism
+    results = spark.range(500).repartition(parts, "id").groupBy("id").count()
+    joined = join_in_place(settle(wide_rows(spark), "id"), results, "id", "inner")
+    assert "Bucketed: true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 500
+
+
 def test_buckets_follow_the_size_of_the_sources(spark):
     rows, cores = wide_rows(spark), spark.sparkContext.defaultParallelism
     assert len(settle(rows, "id").inputFiles()) == cores
@@ -27,7 +35,7 @@ def test_buckets_follow_the_size_of_the_sources(spark):
     assert len(settle(rows.join(unsized, "id"), "id").inputFiles()) == cores
 
 
-def test_no_rows_can_be_settled(spark):
+def test_an_empty_table_joins_to_nothing(spark):
     assert join_in_place(settle(wide_rows(spark, 0), "id"), spark.range(5), "id", "left").isEmpty()
 
 
