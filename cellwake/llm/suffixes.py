@@ -116,7 +116,7 @@ def cut_repeats(
     if least_words is not None:
         wider = _merge(spans.union(_search(settled, _Matcher.of_words(least_words), bucket_size)))
         found = _by_document(wider).toDF("doc_id", "wider_spans").join(found, "doc_id", "left")
-    marked = join_in_place(settled, materialize(found), "doc_id", "left")
+    marked = join_in_place(settled, found, "doc_id", "left")
     marked = marked.withColumns({name: F.ifnull(name, F.array()) for name in found.columns[1:]})
     pieces = text_column(cut, "pieces array<binary>", "document.text", "spans.start", "spans.stop")
     return marked.withColumn("pieces", pieces["pieces"])
@@ -141,7 +141,7 @@ def without_repeats(
     if least_words is not None:
         passages = _search(settled, _Matcher.of_words(least_words, keep_first=True))
         spans = _merge(spans.union(passages))
-    marked = join_in_place(settled, materialize(_by_document(spans)), "doc_id", "left")
+    marked = join_in_place(settled, _by_document(spans), "doc_id", "left")
     to_cut = F.when(F.isnotnull("spans"), F.col("document.text"))
     text = text_column(cut, "text binary", to_cut, "spans")["text"].cast("string")
     changed = F.col("document").withField("text", F.col("text"))
