@@ -5,7 +5,7 @@ as one sorted table of paths. A path runs through a set's hashes to its size and
 every bucket divides down to single sets. A seeker meets the candidates on either side of its own
 path. They share the longest prefix with it, and so come from the deepest bucket that has any,
 however crowded that is. Every item is the root of a tree as well, so sets that share a rare item
-always meet. Sets stay one row per item throughout.
+always meet. Small sets are compared as arrays; large ones stay one row per item throughout.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from cellwake.operators.ranking import top_per_key
 from cellwake.operators.skew import lookup, salted_join
 from cellwake.operators.sweep import running
+from cellwake.sizing import small_tasks
 from cellwake.workspace import materialize
 
 _TREES = 16
 _LEAST_DEPTH = 4
 _SPARE_NEIGHBOURS = 3
+_MOST_ITEMS_IN_ARRAY = 1000
 
 
 def similar_sets(items: DataFrame, count: int) -> DataFrame:
@@ -44,15 +46,22 @@ def similar_sets(items: DataFrame, count: int) -> DataFrame:
     reach = count + _SPARE_NEIGHBOURS
     # Two hashes halve a crowd that is 70% alike, so trees deepen as candidates are added.
     depth = max(_LEAST_DEPTH, 2 * (sets.where("is_candidate").count() // reach).bit_length())
-    pairs = materialize(_meetings(materialize(_paths(members, depth)), reach))
-    similarities = materialize(_jaccard(pairs, members))
+    spark = items.sparkSession
+    # With its hashes, a path in a tree is as wide as several plain rows.
+    with small_tasks(spark, members.count() + sets.count() * _TREES * depth // _LEAST_DEPTH):
+        placed = _placed(materialize(_paths(members, depth)))
+    with small_tasks(spark, placed.count() + 2 * reach * placed.where("NOT is_candidate").count()):
+        pairs = materialize(_meetings(placed, reach))
+    similarities = _jaccard(pairs, members)
+
     numbered = lookup(owners, sets.drop("owner"), ["is_candidate", "content", "size"], "inner")
     # Of the candidates with one set, only the least few can ever be among the best.
     matches = top_per_key(numbered.where("is_candidate"), ["set"], ["owner"], count, "_rank")
     matches = matches.selectExpr("set AS candidate", "owner AS match")
-    scored = salted_join(similarities, matches, ["candidate"])
-    best = top_per_key(scored, ["seeker"], [F.desc("similarity"), "match"], count, "match_no")
-    best = materialize(best.selectExpr("seeker AS set", "match", "match_no", "similarity"))
+    with small_tasks(spark, similarities.count()):
+        scored = salted_join(similarities, matches, ["candidate"])
+        best = top_per_key(scored, ["seeker"], [F.desc("similarity"), "match"], count, "match_no")
+        best = materialize(best.selectExpr("seeker AS set", "match", "match_no", "similarity"))
     return lookup(numbered.select("owner", "set"), best, ["set"], "inner").drop("set")
 
 
@@ -69,11 +78,15 @@ def _paths(members: DataFrame, depth: int) -> DataFrame:
     return in_trees.drop("tree").unionByName(under_items, allowMissingColumns=True)
 
 
-def _meetings(paths: DataFrame, reach: int) -> DataFrame:
-    """The distinct pairs of a seeker and the ``reach`` candidates on each side of its paths."""
+def _placed(paths: DataFrame) -> DataFrame:
+    """Each path's ``place``: the number of candidates' paths up to it, in sorted order."""
     counted = paths.withColumn("place", F.col("is_candidate").cast("int"))
     placed = running(counted, ["root", "hashes", "size", "set"], sums=["place"]).drop("hashes")
-    placed = materialize(placed)
+    return materialize(placed)
+
+
+def _meetings(placed: DataFrame, reach: int) -> DataFrame:
+    """The distinct pairs of a seeker and the ``reach`` candidates on each side of its paths."""
     nearby = F.explode(F.sequence(F.col("place") - reach + 1, F.col("place") + reach))
     seekers = placed.where("NOT is_candidate").withColumn("place", nearby)
     seekers = seekers.selectExpr("root", "place", "set AS seeker", "size AS seeker_size")
@@ -84,7 +97,36 @@ def _meetings(paths: DataFrame, reach: int) -> DataFrame:
 
 
 def _jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair's exact similarity, by looking the smaller set's items up in the larger."""
+    """The exact similarity of each pair that shares an item, as a stored table."""
+    is_small = F.greatest("seeker_size", "candidate_size") <= _MOST_ITEMS_IN_ARRAY
+    in_arrays, in_rows = pairs.agg(
+        # Sixteen items in an array take about the room of a plain row.
+        F.sum(F.when(is_small, F.expr("1 + seeker_size DIV 16"))),
+        F.sum(F.when(~is_small, F.least("seeker_size", "candidate_size"))),
+    ).first()
+    with small_tasks(pairs.sparkSession, max(in_arrays or 0, in_rows or 0, members.count())):
+        shared = _shared_in_arrays(pairs.where(is_small), members)
+        if in_rows:
+            shared = shared.unionByName(_shared_in_rows(pairs.where(~is_small), members))
+        similarity = "shared / (seeker_size + candidate_size - shared) AS similarity"
+        similarities = materialize(shared.selectExpr("seeker", "candidate", similarity))
+    return similarities.where("similarity > 0")
+
+
+def _shared_in_arrays(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` items in one row, from arrays of the items' numbers."""
+    small = members.where(F.col("size") <= _MOST_ITEMS_IN_ARRAY).select("set", "item")
+    numbers = small.select("item").distinct().withColumn("number", F.monotonically_increasing_id())
+    numbered = lookup(small, materialize(numbers), ["item"], "inner")
+    arrays = materialize(numbered.groupBy("set").agg(F.collect_list("number").alias("items")))
+    sought = salted_join(pairs, arrays.toDF("seeker", "sought"), ["seeker"])
+    both = salted_join(sought, arrays.toDF("candidate", "offered"), ["candidate"])
+    shared = F.size(F.array_intersect("sought", "offered"))
+    return both.select(*pairs.columns, shared.alias("shared"))
+
+
+def _shared_in_rows(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` items by looking those of the smaller set up in the larger."""
     seeker, candidate = F.col("seeker"), F.col("candidate")
     seeker_is_smaller = F.col("seeker_size") <= F.col("candidate_size")
     smaller = F.when(seeker_is_smaller, seeker).otherwise(candidate)
@@ -94,5 +136,5 @@ def _jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return (
         salted_join(sought.withColumn("set", larger), contents, ["set", "item"], "left_semi")
         .groupBy("seeker", "candidate", "seeker_size", "candidate_size")
-        .agg(F.expr("count(*) / (seeker_size + candidate_size - count(*)) AS similarity"))
+        .agg(F.count("*").alias("shared"))
     )

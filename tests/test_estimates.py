@@ -4,13 +4,14 @@ from collections import defaultdict
 
 import pytest
 
+from cellwake.operators import similarity as set_search
 from cellwake.operators.similarity import similar_sets
 from cellwake.plans.sql import LOCATED_EVENTS
 from cellwake.plans.stations.queries import approx_rolling_station_visitors
 from cellwake.plans.subscribers.queries import lookalike_subscribers
 from cellwake.plans.traffic.audience import frequent_urls
 from cellwake.plans.traffic.queries import approx_frequent_urls, approx_site_reach
-from tests.support import bag, sql_rows, table
+from tests.support import bag, record_shuffles, sql_rows, table
 
 
 @pytest.fixture(params=["large_warehouse", "awkward_warehouse"])
@@ -117,3 +118,14 @@ def test_a_seeker_in_a_crowd_of_near_twins_gets_its_matches(strained, crowd):
     items = table(strained, "owner string, is_candidate boolean, item string", rows)
     found = bag(similar_sets(items, 5).select("owner", "similarity"))
     assert found == {("plain", 20 / 21): 5, ("special", 32 / 33): 5}
+
+
+def test_small_sets_are_compared_in_one_row_and_huge_ones_just_as_exactly(strained, monkeypatch):
+    sets = {f"{role}{n}": [*range(200), f"{role}{n}"] for role in "cs" for n in range(20)}
+    sets |= {"c-huge": range(1000, 2500), "s-huge": range(1500, 3000), "s-tiny": range(1000, 1003)}
+    rows = [(owner, owner[0] == "c", str(item)) for owner, held in sets.items() for item in held]
+    items = table(strained, "owner string, is_candidate boolean, item string", rows)
+    shuffled = record_shuffles(monkeypatch, set_search, "materialize", "candidate_size")
+    found = bag(similar_sets(items, 2).select("similarity"))
+    assert found == {(200 / 202,): 40, (0.5,): 1, (3 / 1500,): 1}
+    assert max(shuffled) < 10_000
