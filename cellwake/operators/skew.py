@@ -1,6 +1,6 @@
 """Finding keys that would overload one task, and joining around them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,14 +144,54 @@ def thin_out(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     """
     if fits_broadcast(wanted):
         return facts.join(wanted, list(on), "left_semi")
-    keys = facts.select(*on).union(wanted.select(*on)).schema
-    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys)).alias("_hash")
-    by_row = wanted.select(hashed).groupBy(F.expr(f"{_SIEVE_ROW} AS _row"))
-    sieve = F.broadcast(materialize(by_row.agg(F.expr(f"bit_or({_SIEVE_BITS}) AS _bits"))))
+    hashed, sieve = _sieve(facts, wanted, on)
+    sieve = F.broadcast(materialize(sieve))
     passes = F.expr(f"_row = {_SIEVE_ROW} AND _bits = (_bits | {_SIEVE_BITS})")
     return facts.select("*", hashed).join(sieve, passes).drop("_hash", "_row", "_bits")
 
 
+def sift(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide facts, without a shuffle, into those whose key may be ``wanted`` and all others.
+
+    Null is a value like any other. The Bloom filter is that of ``thin_out`` and depends only on
+    the wanted keys, so it divides all tables with the same types of key alike.
+    """
+    hashed, sieve = _sieve(facts, wanted, on)
+    in_row = F.expr(f"_row = {_SIEVE_ROW}")
+    probed = facts.select("*", hashed).join(F.broadcast(sieve), in_row, "left")
+    passes = F.expr(f"coalesce(_bits = (_bits | {_SIEVE_BITS}), false)")
+    likely, others = (probed.where(it).drop("_hash", "_row", "_bits") for it in (passes, ~passes))
+    return likely, others
+
+
+def screen(
+    facts: DataFrame,
+    listed: DataFrame,
+    on: Sequence[str],
+    how: str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """An exact ``left_semi`` or ``left_anti`` lookup that spares the facts a shuffle.
+
+    A list too long to broadcast travels as a Bloom filter. Only distinct keys are shuffled, to find
+    those that pass it by chance, and these few are given to ``store`` and looked up instead.
+    """
+    if fits_broadcast(listed):
+        return lookup(facts, listed, on, how)
+    listed = listed.dropna(subset=list(on))
+    likely, others = sift(facts, listed, on)
+    # Spark would move an anti-join ahead of the grouping, and so shuffle a key for every fact.
+    keys = likely.select(*on, F.lit(False).alias("_listed")).union(listed.select(*on, F.lit(True)))
+    keys = keys.groupBy(*on).agg(F.bool_or("_listed").alias("_listed"))
+    strays = store(keys.where("NOT _listed").select(*on))
+    lacks_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
+    if how == "left_semi":
+        return lookup(likely.where(~lacks_key), strays, on, "left_anti")
+    if not strays.where(lacks_key).isEmpty():
+        others = others.union(likely.where(lacks_key))
+    return lookup(likely, strays, on, "left_semi").unionByName(others)
+
+
 def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``copies``, the number of identical rows that each row stands for.
 
@@ -166,6 +206,14 @@ def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return single.where(~hot).unionByName(counted)
 
 
+def _sieve(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[Column, DataFrame]:
+    """The ``_hash`` of either table's key, and the Bloom filter of the ``wanted`` ones."""
+    keys = facts.select(*on).union(wanted.select(*on)).schema
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys)).alias("_hash")
+    by_row = wanted.select(hashed).groupBy(F.expr(f"{_SIEVE_ROW} AS _row"))
+    return hashed, by_row.agg(F.expr(f"bit_or({_SIEVE_BITS}) AS _bits"))
+
+
 def _sample(rows: DataFrame) -> DataFrame:
     _, fraction = _sampling(rows.sparkSession)
     return rows.sample(fraction, seed=0)

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from cellwake.functions.collation import lower_ascii
 from cellwake.functions.numbers import or_zero
 from cellwake.functions.text import non_empty
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import screen
 from cellwake.sources.files import Files
 from cellwake.sources.schemas import BIGINT, TEXT, TEXT_LIST, columns
 from cellwake.sources.targets import FolderTable, Partition
@@ -106,8 +106,12 @@ class Erasure:
         """Store what is about to be erased from a table, and return the partitions that have it."""
         table, erased = self.tables[name], self._erased(name)
         partition = F.array(*(F.ifnull(column, F.lit("")) for column in table.partition_by))
-        found = lookup(_keyed(table.read()), listed, [_KEY], "left_semi").groupBy(_datelabel(table))
-        erased.replace(found.agg(F.count("*"), F.count_distinct(_KEY), F.collect_set(partition)))
+        # Counted first, so that a key is matched once per partition and not once per row.
+        places = [column for column in table.partition_by if column not in ("mdn", "datelabel")]
+        counts = table.read().groupBy("mdn", _datelabel(table), *places)
+        found = _keyed(counts.agg(F.count("*").alias("_rows"))).join(listed, _KEY)
+        totals = F.sum("_rows"), F.count_distinct(_KEY), F.collect_set(partition)
+        erased.replace(found.groupBy("datelabel").agg(*totals))
         touched = erased.read().select(F.explode("partitions")).distinct()
         return sorted(values for (values,) in touched.collect())
 
@@ -117,8 +121,7 @@ class Erasure:
         table, files = self.tables[name], self._files
         if not files.exists(marker):
             folder = files.new_folder(self.progress, _STAGED)
-            kept = lookup(_keyed(table.read_partitions(partitions)), listed, [_KEY], "left_anti")
-            FolderTable(self._spark, folder, table.schema).append(kept.drop(_KEY))
+            self._stage(table.read_partitions(partitions), listed, folder)
             files.write_text(marker, folder.rpartition("/")[2])
         folder = f"{self.progress}/{files.read_text(marker)}"
         kept = self._spark.read.schema(table.schema).parquet(folder)
@@ -131,6 +134,21 @@ class Erasure:
             if staged.startswith(_STAGED):
                 files.discard(f"{self.progress}/{staged}")
 
+    def _stage(self, rows: DataFrame, listed: DataFrame, folder: str) -> None:
+        """Write the rows of the subscribers who are not listed to a folder."""
+        keys_folder = self._files.new_folder(self.progress, "keys-")
+
+        def store(keys: DataFrame) -> DataFrame:
+            stored = FolderTable(self._spark, keys_folder, keys.schema)
+            stored.append(keys)
+            return stored.read()
+
+        try:
+            kept = screen(_keyed(rows), listed, [_KEY], "left_anti", store)
+            FolderTable(self._spark, folder, rows.schema).append(kept.drop(_KEY))
+        finally:
+            self._files.discard(keys_folder)
+
     def _erased(self, name: str) -> FolderTable:
         return FolderTable(self._spark, f"{self.progress}/tables/{name}/erased", _ERASED)
 

@@ -10,6 +10,14 @@ from pyspark.sql import SparkSession
 # its old time when it is moved in, and must load all the same.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# Long subscriber keys make up most of a feed. Parquet's own dictionary of 1 MB is full after some
+# 15,000 of them, and Snappy cannot shorten the rest.
+DENSE_PARQUET = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(32 * 2**20),
+    "parquet.block.size": str(32 * 2**20),
+}
+
 # The folders that this process has named for itself. It never removes any other.
 _own_folders: set[str] = set()
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from cellwake.sources.files import Files, literal_path
+from cellwake.sizing import unsorted_writes
+from cellwake.sources.files import DENSE_PARQUET, Files, literal_path
 from cellwake.sources.schemas import TEXT, columns, widened
 from cellwake.workspace import scratch_folder
 
@@ -196,8 +197,9 @@ class FolderTable(Target):
                 nothing.write.parquet(folder, mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode=mode)
+        writer = rows.write.partitionBy(*self.partition_by).options(**DENSE_PARQUET)
+        with unsorted_writes(rows.sparkSession):
+            writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode=mode)
 
     def _widen(self, schema: StructType) -> None:
         self._files.write_text(f"{self.path}/{_WIDENINGS}/{len(schema):05}.json", schema.json())

@@ -11,7 +11,7 @@ from cellwake.sources import files
 from cellwake.sources.files import Files
 from cellwake.sources.schemas import COHORT, TABLES, read_table
 from cellwake.sources.targets import FolderTable
-from tests.support import Interrupted, bag, files_below, interrupt, table
+from tests.support import Interrupted, bag, files_below, interrupt, record_shuffles, table
 
 KEPT = [("stays", "01", "00"), ("stays", "01", "00"), (" ", "01", "00"), (None, "01", "00")]
 KEPT += [("stays", "01", "06"), ("leaver\t", None, "00"), ("STAYS", "03", "00")]
@@ -87,3 +87,25 @@ def test_a_repair_of_spellings_keeps_all_rows_and_a_second_changes_nothing(
 
     assert repair(awkward_warehouse, tmp_path / "once")["A0"] == "a0"
     assert repair(f"{tmp_path}/once", tmp_path / "twice") == {}
+
+
+def test_a_list_too_long_to_broadcast_moves_no_stored_row(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = session.range(20_000).selectExpr("md5(string(id % 4000)) AS mdn", "id AS payload")
+    feed = FolderTable(session, f"{tmp_path}/feed", rows.schema)
+    feed.append(rows)
+    erasure = Erasure({"feed": feed}, f"{tmp_path}/progress")
+    shuffled = record_shuffles(monkeypatch, FolderTable, "append", "payload")
+    erasure.run(session.range(3000).selectExpr("upper(md5(string(id)))"))
+
+    assert sum(shuffled) == 0 and erasure.leftovers() == []
+    assert bag(feed.read()) == bag(rows.where("payload % 4000 >= 3000"))
+    assert bag(erasure.report()) == bag([("feed", None, 15_000, 3000, 5000, 1000)])
+
+
+def test_a_stored_table_spells_out_each_of_many_long_keys_once(spark, tmp_path):
+    key = "sha2(string(if(id % 10 = 0, -1, id % 30011)), 256) AS mdn"
+    rows = spark.range(0, 300_000, 1, 1).selectExpr(key)
+    FolderTable(spark, str(tmp_path), rows.schema).append(rows)
+    assert sum(path.stat().st_size for path in files_below(tmp_path)) < 300_000 * 8

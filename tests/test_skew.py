@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cellwake.operators import skew
 from cellwake.operators.ranking import first_match_per_key, number_rows
 from cellwake.operators.sessions import assign_sessions
-from cellwake.operators.skew import fits_broadcast, hot_keys, lookup, thin_out
+from cellwake.operators.skew import fits_broadcast, hot_keys, lookup, screen, thin_out
 from cellwake.operators.timeline import First, Following, Latest, Previous, Timeline, Total
 from tests.support import bag, table
 
@@ -52,6 +53,15 @@ def test_a_crowded_sieve_loses_no_wanted_key_and_passes_few_others(strained):
     assert passed[True] == 5_000_000 and passed[False] < 60_000
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_screening_is_exact_even_if_every_key_passes_the_sieve(strained, monkeypatch, how):
+    monkeypatch.setattr(skew, "_SIEVE_ROW", "(_hash & 0)")
+    monkeypatch.setattr(skew, "_SIEVE_BITS", "1L")
+    facts = table(strained, "key int", zip([1, 1, None, None, 2, 3, 3]))
+    listed = table(strained, "key int", zip([1, 1, 2, None, 4]))
+    assert bag(screen(facts, listed, ["key"], how)) == bag(facts.join(listed, "key", how))
+
+
 def test_large_tables_are_not_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
