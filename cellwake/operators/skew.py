@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from cellwake.sizing import tasks_for
 from cellwake.workspace import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.cellwake.hotKeyRows"
@@ -192,6 +193,24 @@ def screen(
     return lookup(likely, strays, on, "left_semi").unionByName(others)
 
 
+def gather(
+    rows: DataFrame, key: str, job: Callable[[DataFrame], DataFrame], bulk: DataFrame
+) -> DataFrame:
+    """The result of a ``job`` that groups by ``key`` and more, with each key's rows side by side.
+
+    A long key then takes room once in a file or a later shuffle, and not once per row. Ordinary
+    keys are shuffled by the key alone, which serves the grouping too; hot ones are left to the
+    grouping to spread. They are found in ``bulk``, a cheaper table that holds most of the rows.
+    """
+    spark = rows.sparkSession
+    hot, sampled = hot_keys_and_sizes(bulk, key, [])
+    tasks = tasks_for(spark, sum(sampled.values()) / _sampling(bulk.sparkSession)[1])
+    layout = (tasks, key) if tasks > shuffle_partitions(spark) else (key,)
+    ordinary = rows if hot is None else rows.where(~hot)
+    result = job(ordinary.repartition(*layout)).sortWithinPartitions(key)
+    return result if hot is None else result.unionByName(job(rows.where(hot)))
+
+
 def fold_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``copies``, the number of identical rows that each row stands for.
 

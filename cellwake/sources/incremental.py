@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellwake.functions.times import date_of, day_key
+from cellwake.operators.skew import gather, is_among, sift
 from cellwake.sources.files import Files
 from cellwake.sources.schemas import INT, TEXT, columns
 from cellwake.sources.targets import FolderTable, Partition, Target
@@ -34,6 +35,10 @@ class Partitioning(NamedTuple):
         """The partitions in which ``rows`` fall."""
         return [tuple(row) for row in rows.select(self.value).distinct().collect()]
 
+    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """The ``rows`` that fall in some partitions."""
+        return rows.where(is_among(self.value, [value for (value,) in partitions]))
+
     def added_to(self, schema: StructType) -> StructType:
         """``schema`` with the partition column, if it does not have it already."""
         return schema if self.name in schema.names else columns(schema, **{self.name: TEXT})
@@ -114,6 +119,8 @@ class MergeTable:
     not be repeated after a stop. They are therefore first written to ``_merge/staged`` and the
     delivery is marked pending. From then on it only remains to copy the staged rows into place,
     which is safe to do again, and the next writer does so before anything else.
+
+    Merged rows lie side by side by ``clustered_by``, which suits a key column of long values.
     """
 
     def __init__(
@@ -123,10 +130,12 @@ class MergeTable:
         schema: StructType,
         keys: Sequence[str],
         partitioning: Partitioning,
+        clustered_by: str | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
         self.partitioning = partitioning
+        self._clustered_by = clustered_by
         self._values = [name for name in schema.names if name not in keys]
         self._table = FolderTable(spark, path, partitioning.added_to(schema), [partitioning.name])
         self._staged = FolderTable(spark, f"{self._table.path}/_merge/staged", schema)
@@ -171,16 +180,23 @@ class MergeTable:
         """Combine each key's stored row with any number of ``changes``.
 
         Columns are summed, unless ``aggregates`` has another way for them, such as a maximum. A
-        caller that knows the ``touched`` partitions saves the pass that finds them.
+        caller that knows the ``touched`` partitions saves the pass that finds them. Stored rows
+        that no change can meet are copied without a shuffle.
         """
         if not self.needs(delivery):
             return
         if touched is None:
             touched = self.partitioning.touched_by(changes)
         totals = {**{name: F.sum(name) for name in self._values}, **(aggregates or {})}
-        both = changes.unionByName(self.read(touched), allowMissingColumns=True)
-        merged = both.groupBy(*self.keys).agg(*(totals[name].alias(name) for name in self._values))
-        self.rewrite(delivery, touched, merged)
+
+        def merge(rows: DataFrame) -> DataFrame:
+            values = (totals[name].alias(name) for name in self._values)
+            return rows.groupBy(*self.keys).agg(*values)
+
+        met, settled = sift(self.read(touched), self._late(changes, touched), self.keys)
+        both, key = changes.unionByName(met, allowMissingColumns=True), self._clustered_by
+        merged = gather(both, key, merge, changes) if key else merge(both)
+        self.rewrite(delivery, touched, merged.unionByName(settled))
 
     def rewrite(self, delivery: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Apply a delivery that the table ``needs`` by making ``rows`` the content of partitions.
@@ -193,6 +209,10 @@ class MergeTable:
         self._files.write_text(f"{self._pending}/{marker}", listing)
         self._publish(marker)
 
+    def _late(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """The ``rows`` that fall in those of some partitions which the table already has."""
+        return self.partitioning.within(rows, self._table.folders(partitions))
+
     def _publish(self, marker: str) -> None:
         listing = self._files.read_text(f"{self._pending}/{marker}")
         rows = self._staged.read().withColumn(*self.partitioning)

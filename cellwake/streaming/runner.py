@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cellwake.sources.files import FILES_OF_ANY_AGE
+from cellwake.sources.files import DENSE_PARQUET, FILES_OF_ANY_AGE
 from cellwake.sources.partitions import split_at_load
 
 
@@ -71,7 +71,7 @@ def replay(
     for wave in zip(*(split_at_load(feed, *cuts) for feed in feeds)):
         streams = []
         for rows, folder in zip(wave, folders):
-            rows.write.parquet(folder, mode="append")
+            rows.write.options(**DENSE_PARQUET).parquet(folder, mode="append")
             streams.append(watch(rows.sparkSession, folder, rows.schema))
         catch_up(combine(*streams), table)
     return table.read()

@@ -53,7 +53,9 @@ class HourlyActivity:
         self.folder = folder
         key = columns(mdn=TEXT, hour_start=TEXT)
         schema = columns(key, self._TOTALS)
-        self._hours = MergeTable(spark, f"{folder}/hours", schema, key.names, by_day("hour_start"))
+        self._hours = MergeTable(
+            spark, f"{folder}/hours", schema, key.names, by_day("hour_start"), clustered_by="mdn"
+        )
 
     @classmethod
     def combine(cls, signals: DataFrame, flows: DataFrame) -> DataFrame:

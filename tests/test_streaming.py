@@ -11,6 +11,7 @@ from cellwake.plans.mobility.jobs import ProfileStore
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.sources import delimited
+from cellwake.sources.incremental import MergeTable
 from cellwake.sources.partitions import split_at_load
 from cellwake.sources.schemas import CATEGORIES, FLOWS, SIGNALS, STATIONS, read_table, read_tables
 from cellwake.sources.targets import FolderTable
@@ -21,7 +22,15 @@ from cellwake.streaming.runner import catch_up, watch
 from cellwake.streaming.stations import LastKnownStation, StationLoad
 from cellwake.streaming.traffic import CohortTraffic, HourlyActivity
 from cellwake.workspace import scratch_root
-from tests.support import Interrupted, assert_matches_sql, bag, files_below, interrupt, table
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    bag,
+    files_below,
+    interrupt,
+    record_shuffles,
+    table,
+)
 
 
 def die_before_the_commit(stream, maintained, monkeypatch):
@@ -213,3 +222,16 @@ def test_a_very_late_row_rewrites_only_its_day_and_takes_no_new_scratch(strained
     assert days_of(settled ^ files_below(tmp_path)) == {"19", "28"}
     assert set(scratch.glob("*/")) | set(scratch.glob("*/*/")) == staged
     assert bag(sessions.read().select("event_count", "station_count")) == {(1, 1): 20, (2, 2): 1}
+
+
+def busy_day(spark):
+    return sightings(spark, *(f"u{n} A 26 10:00:00" for n in range(300)))
+
+
+def test_a_late_row_shuffles_no_other_hour_of_its_day(strained, tmp_path, monkeypatch):
+    hours, no_flows = HourlyActivity(strained, str(tmp_path)), table(strained, FLOWS, [])
+    hours.apply("day", hours.combine(busy_day(strained), no_flows))
+    shuffled = record_shuffles(monkeypatch, MergeTable, "rewrite")
+    hours.apply("late", hours.combine(sightings(strained, "u1 B 26 10:30:00"), no_flows))
+    assert 0 < sum(shuffled) < 30
+    assert bag(hours.read().select("event_count")) == {(1,): 299, (2,): 1}
