@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellwake.operators.skew import hot_values, is_among, size_in_bytes
+from cellwake.sizing import tasks_for
 from cellwake.sources.files import Files, literal_path
 from cellwake.sources.targets import conform_by_name, scratch_database
 
@@ -199,10 +200,12 @@ def _write(rows: DataFrame, path: str, layout: dict, hot_before: list) -> tuple[
 
 
 def _bucket_count(rows: DataFrame) -> int:
+    """One task sorts a bucket, and compressed bytes alone say little of the memory that takes."""
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     by_size = math.ceil(size_in_bytes(rows) / _BYTES_PER_BUCKET)
-    return min(most, max(by_size, spark.sparkContext.defaultParallelism))
+    by_rows = tasks_for(spark, rows.count())
+    return min(most, max(by_size, by_rows, spark.sparkContext.defaultParallelism))
 
 
 def _catalog_name(spark: SparkSession, folder: str) -> str:

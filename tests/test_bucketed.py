@@ -9,6 +9,7 @@ from cellwake.plans.mobility.events import trajectories
 from cellwake.plans.mobility.profile import profiles
 from cellwake.plans.storage.history import fetch_history, store_by_subscriber
 from cellwake.plans.traffic.rollup import cohort_totals
+from cellwake.sizing import ROWS_PER_TASK_SETTING
 from cellwake.sources import bucketed
 from cellwake.sources.bucketed import BucketedTable
 from cellwake.sources.files import Files
@@ -167,3 +168,15 @@ def test_a_stopped_or_repeated_delivery_lands_once(spark, tmp_path, monkeypatch)
 def test_an_empty_feed_has_no_histories(spark, tmp_path):
     stored = store_by_subscriber(table(spark, SIGNALS, []), str(tmp_path))
     assert fetch_history(stored, "anyone").isEmpty()
+
+
+def fullest_bucket(stored) -> int:
+    return max(rows for _, rows in stored.parts()[0].groupBy(F.input_file_name()).count().collect())
+
+
+def test_buckets_stay_small_however_well_the_rows_compress(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "1000")
+    size = 3000 * spark.sparkContext.defaultParallelism
+    stored = store_by_subscriber(session.range(size).selectExpr("string(id) mdn"), str(tmp_path))
+    assert fullest_bucket(stored) < 1300 and stored.read().count() == size
