@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from cellwake.functions.collation import Collation, exact
 from cellwake.functions.times import is_valid_time
-from cellwake.operators.skew import set_aside, thin_out
+from cellwake.operators.skew import set_aside, sift, thin_out
 from cellwake.plans.ingest.loads import load_files
 from cellwake.plans.mobility.calendar import STUDY_DAYS, Calendar
 from cellwake.plans.mobility.digests import DIGESTS, digest_days, profiles_from_digests
 from cellwake.plans.mobility.events import TRACK, is_event
 from cellwake.plans.mobility.profile import FEATURES, PROFILES, profiles
+from cellwake.sizing import small_tasks
 from cellwake.sources import delimited
 from cellwake.sources.bucketed import BucketedTable, all_rows
-from cellwake.sources.incremental import (
-    ChangeTable,
-    DeliveryLog,
-    MergeTable,
-    by_day,
-    with_keys,
-    without_keys,
-)
+from cellwake.sources.files import DENSE_PARQUET
+from cellwake.sources.incremental import ChangeTable, DeliveryLog, MergeTable, by_day, with_keys
 from cellwake.sources.targets import Target, conform_by_name
 from cellwake.workspace import materialize, reusing_scratch
 
@@ -110,9 +105,11 @@ class ProfileStore:
         if self._digests.needs(delivery):
             self._events.add(delivery, signals.where(is_event()).select(*TRACK.names))
             self._digest(delivery)
-        history = thin_out(self._digests.read(), touched, ["mdn"])
-        fresh = profiles_from_digests(history, touched, self._categories, self._calendar)
-        self._profiles.add(delivery, with_keys(fresh, touched, ["mdn"]))
+        digests = self._digests.read()
+        with small_tasks(digests.sparkSession, digests.count()):
+            history = thin_out(digests, touched, ["mdn"])
+            fresh = profiles_from_digests(history, touched, self._categories, self._calendar)
+            self._profiles.add(delivery, with_keys(fresh, touched, ["mdn"]))
 
     def read(self) -> DataFrame:
         """The current profiles."""
@@ -129,9 +126,16 @@ class ProfileStore:
     def _digest(self, delivery: str) -> None:
         """Condense again the subscriber days on which a stored delivery has events."""
         day, days = ["mdn", "day_str"], self._events.partitions_of(delivery)
-        new = self._events.rows_of(delivery).withColumn(*self._events.partitioning)
-        events = self._events.read(days).withColumn(*self._events.partitioning)
-        affected = thin_out(events, new.select(*day).distinct(), day)
-        fresh = materialize(digest_days(affected, self._stations, self._categories))
-        others = without_keys(self._digests.read(days), fresh, day)
-        self._digests.rewrite(delivery, days, others.unionByName(fresh))
+        partitioning = self._events.partitioning
+        events = self._events.rows_of(delivery).withColumn(*partitioning)
+        settled = self._digests.read([])
+        if reopened := self._events.partitions_without(delivery, days):
+            late = partitioning.within(events, reopened)
+            earlier = self._events.read(reopened, without=delivery).withColumn(*partitioning)
+            # One sieve divides both tables, so a subscriber day is either condensed again or kept.
+            affected, _ = sift(earlier, late, day)
+            _, settled = sift(self._digests.read(reopened), late, day)
+            events = events.unionByName(materialize(affected, **DENSE_PARQUET))
+        with small_tasks(events.sparkSession, events.count()):
+            fresh = digest_days(events, self._stations, self._categories)
+            self._digests.rewrite(delivery, days, fresh.unionByName(settled))

@@ -94,6 +94,16 @@ class DeliveryLog:
         """The partitions in which a delivery has rows. Only folder names are read."""
         return [found[:-1] for found in self._table.folders(self._places(delivery))]
 
+    def partitions_without(self, delivery: str, among: Collection[Partition]) -> list[Partition]:
+        """Those of some partitions in which any other delivery has rows."""
+        own = set(self._table.folders([(*partition, delivery) for partition in among]).values())
+        files = Files(self._table.spark)
+        return [
+            partition
+            for partition, folder in self._table.folders(among).items()
+            if any(f"{folder}/{name}" not in own for name in files.names(folder))
+        ]
+
     def rows_of(self, delivery: str) -> DataFrame:
         """The stored rows of one delivery."""
         return self._table.read_partitions(self._places(delivery)).select(*self.schema.names)

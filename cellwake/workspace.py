@@ -52,16 +52,16 @@ def stage_folder(spark: SparkSession) -> str:
     return interim[-1]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins the
-    table's real size in place of an estimate.
+    table's real size in place of an estimate. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     reused = _reused_paths.get() if _interim_paths.get() is None else None
     path = next(reused) if reused else stage_folder(spark)
-    rows.write.parquet(path, mode="overwrite" if reused else "error")
+    rows.write.options(**options).parquet(path, mode="overwrite" if reused else "error")
     return spark.read.schema(rows.schema).parquet(path)
 
 

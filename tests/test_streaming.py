@@ -235,3 +235,14 @@ def test_a_late_row_shuffles_no_other_hour_of_its_day(strained, tmp_path, monkey
     hours.apply("late", hours.combine(sightings(strained, "u1 B 26 10:30:00"), no_flows))
     assert 0 < sum(shuffled) < 30
     assert bag(hours.read().select("event_count")) == {(1,): 299, (2,): 1}
+
+
+def test_a_late_event_shuffles_no_other_digest_of_its_day(strained, tmp_path, monkeypatch):
+    stations = table(strained, STATIONS, [(1, "A", "A1", 1), (2, "B", "B1", 2)])
+    categories = table(strained, CATEGORIES, [(1, 1, None), (2, 10, None)])
+    store = ProfileStore(strained, str(tmp_path), stations, categories)
+    store.apply("day", busy_day(strained))
+    shuffled = record_shuffles(monkeypatch, MergeTable, "rewrite", "mdn")
+    store.apply("late", sightings(strained, "u1 B 26 11:00:00"))
+    assert 0 < sum(shuffled) < 30
+    assert bag(store.read().select("wday_out_time")) == {(0,): 299, (11 * 3600,): 1}
