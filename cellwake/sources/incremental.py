@@ -117,6 +117,17 @@ class DeliveryLog:
             rows = rows.where(F.col("delivery") != without)
         return rows.select(*self.schema.names)
 
+    def near(
+        self, delivery: str, rows: DataFrame, keys: Sequence[str], touched: Collection[Partition]
+    ) -> DataFrame:
+        """Other deliveries' rows in the ``touched`` partitions that may have a key of ``rows``.
+
+        All that do are among them, and a few others. The keys must decide a row's partition.
+        """
+        reopened = self.partitions_without(delivery, touched)
+        late = self.partitioning.within(rows, reopened)
+        return sift(self.read(reopened, without=delivery), late, keys)[0]
+
     def _places(self, delivery: str) -> list[Partition]:
         partitions = self._table.partitions() if self.partitioning else [()]
         return [(*partition, delivery) for partition in partitions]

@@ -1,10 +1,12 @@
 """Append-only tables fed by streams: loaded files and de-duplicated events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellwake.operators.skew import gather
 from cellwake.plans.mobility.events import is_event
 from cellwake.sources.delimited import REJECTS, Layout, accepted_rows, rejected_rows
-from cellwake.sources.incremental import DeliveryLog, by_day, without_keys
+from cellwake.sources.incremental import DeliveryLog, by_day
 from cellwake.sources.schemas import EVENT, SIGNALS, TEXT, columns
 
 
@@ -32,6 +34,7 @@ class DistinctEvents:
     """Every signalling event once, however many loads apart its copies arrive.
 
     Copies share their time, so a batch is only compared with the stored days that it mentions.
+    Of those, only the events that it may repeat are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,9 +46,16 @@ class DistinctEvents:
         """Append the batch's new events, and quarantine rows without a key or a valid time."""
         self.quarantine.add(delivery, signals.where(~is_event()))
         events = signals.where(is_event()).select(*EVENT.names)
-        known = self._events.read(self._events.partitioning.touched_by(events), without=delivery)
-        self._events.add(delivery, without_keys(events.distinct(), known, EVENT.names))
+        days = self._events.partitioning.touched_by(events)
+        known = self._events.near(delivery, events, EVENT.names, days)
+        both = events.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
+        self._events.add(delivery, gather(both, "mdn", self._first_seen, signals))
 
     def read(self) -> DataFrame:
         """All distinct events."""
         return self._events.read()
+
+    @staticmethod
+    def _first_seen(copies: DataFrame) -> DataFrame:
+        events = copies.groupBy(*EVENT.names).agg(F.bool_and("is_new").alias("is_new"))
+        return events.where("is_new").drop("is_new")

@@ -11,7 +11,7 @@ from cellwake.plans.mobility.jobs import ProfileStore
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.traffic.daily import DailyTraffic
 from cellwake.sources import delimited
-from cellwake.sources.incremental import MergeTable
+from cellwake.sources.incremental import DeliveryLog, MergeTable
 from cellwake.sources.partitions import split_at_load
 from cellwake.sources.schemas import CATEGORIES, FLOWS, SIGNALS, STATIONS, read_table, read_tables
 from cellwake.sources.targets import FolderTable
@@ -246,3 +246,12 @@ def test_a_late_event_shuffles_no_other_digest_of_its_day(strained, tmp_path, mo
     store.apply("late", sightings(strained, "u1 B 26 11:00:00"))
     assert 0 < sum(shuffled) < 30
     assert bag(store.read().select("wday_out_time")) == {(0,): 299, (11 * 3600,): 1}
+
+
+def test_a_late_copy_shuffles_no_other_event_of_its_day(strained, tmp_path, monkeypatch):
+    distinct = DistinctEvents(strained, str(tmp_path))
+    distinct.apply("day", busy_day(strained))
+    shuffled = record_shuffles(monkeypatch, DeliveryLog, "add")
+    distinct.apply("late", sightings(strained, "u1 A 26 10:00:00", "u1 B 26 10:00:00"))
+    assert 0 < sum(shuffled) < 30
+    assert bag(distinct.read().select("base_station")) == {("A",): 300, ("B",): 1}
