@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import floor_moment, format_moment
+from cellwake.operators.skew import gather
 from cellwake.plans.mobility.events import is_event, located_events
 from cellwake.plans.stations.lookup import default_category, match_stations
 from cellwake.sources.incremental import ChangeTable, DeliveryLog, MergeTable, by_date_of, by_day
@@ -36,25 +37,16 @@ class StationLoad:
         """Count a batch of signalling rows in every window that holds them."""
         if not self._windows.needs(delivery):
             return
-        offsets = F.explode(F.lit(list(range(0, self._length, self._slide))))
-        start = floor_moment(F.col("moment"), self._slide) - F.col("offset")
-        sightings = (
-            located_events(signals)
-            .withColumn("offset", offsets)
-            .select(start.alias("moment"), "base_station", "mdn")
+        slot = floor_moment(F.col("moment"), self._slide).alias("moment")
+        events = located_events(signals).select(slot, "base_station", "mdn")
+        key, events = events.columns, events.withColumn("is_new", F.lit(True))
+        sightings = self._in_windows(events)
+        days = self._visits.partitioning.touched_by(
+            self._in_windows(events.select("moment", "is_new").distinct())
         )
-        days = self._visits.partitioning.touched_by(sightings)
-        counted = self._visits.read(days, without=delivery).where(F.col("subscribers") == 1)
-        visits = (
-            sightings.withColumn("is_new", F.lit(True))
-            .union(counted.select(*sightings.columns, F.lit(False)))
-            .groupBy(*sightings.columns)
-            .agg(
-                F.count_if("is_new").alias("event_count"),
-                F.bool_and("is_new").cast("long").alias("subscribers"),
-            )
-        )
-        self._visits.add(delivery, visits.where(F.col("event_count") > 0))
+        counted = self._visits.near(delivery, sightings, key, days).where("subscribers = 1")
+        both = events.union(counted.select(*key, F.lit(False)))
+        self._visits.add(delivery, gather(both, "mdn", self._new_visits, signals))
         window_start = format_moment(F.col("moment"))
         changes = self._visits.rows_of(delivery).withColumn("window_start", window_start)
         self._windows.accumulate(delivery, changes, touched=days)
@@ -63,6 +55,20 @@ class StationLoad:
         """The windows so far."""
         return self._windows.read()
 
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        """Repeat each new event for all its windows. A counted visit is in its own already."""
+        offsets = F.when(F.col("is_new"), F.lit(list(range(0, self._length, self._slide))))
+        repeated = rows.withColumn("offset", F.explode(offsets.otherwise(F.lit([0]))))
+        return repeated.withColumn("moment", F.col("moment") - F.col("offset")).drop("offset")
+
+    def _new_visits(self, rows: DataFrame) -> DataFrame:
+        visits = self._in_windows(rows).groupBy("moment", "base_station", "mdn")
+        visits = visits.agg(
+            F.count_if("is_new").alias("event_count"),
+            F.bool_and("is_new").cast("long").alias("subscribers"),
+        )
+        return visits.where(F.col("event_count") > 0)
+
 
 class LastKnownStation:
     """Each subscriber's latest event and its kind of place. A late, older event only counts."""

@@ -255,3 +255,12 @@ def test_a_late_copy_shuffles_no_other_event_of_its_day(strained, tmp_path, monk
     distinct.apply("late", sightings(strained, "u1 A 26 10:00:00", "u1 B 26 10:00:00"))
     assert 0 < sum(shuffled) < 30
     assert bag(distinct.read().select("base_station")) == {("A",): 300, ("B",): 1}
+
+
+def test_a_late_visitor_shuffles_no_other_visit_of_its_day(strained, tmp_path, monkeypatch):
+    load = StationLoad(strained, str(tmp_path))
+    load.apply("day", busy_day(strained))
+    shuffled = record_shuffles(monkeypatch, DeliveryLog, "add")
+    load.apply("late", sightings(strained, "u1 A 26 10:10:00", "new A 26 10:20:00"))
+    assert 0 < sum(shuffled) < 30
+    assert bag(load.read().select("event_count", "subscribers")) == {(302, 301): 2}
