@@ -169,6 +169,11 @@ class MergeTable:
         rows = self._table.read() if partitions is None else self._table.read_partitions(partitions)
         return rows.select(*self.schema.names)
 
+    def read_except(self, partitions: Collection[Partition], rows: DataFrame) -> DataFrame:
+        """The rows of some partitions that have no key of ``rows``. Few others are shuffled."""
+        met, settled = sift(self.read(partitions), rows, self.keys)
+        return settled.unionByName(without_keys(met, rows, self.keys))
+
     def partitions(self) -> list[Partition]:
         """The partitions that the table has so far."""
         return self._table.partitions()

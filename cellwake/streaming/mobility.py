@@ -15,6 +15,8 @@ from cellwake.plans.mobility.events import (
     is_event,
     valid_events,
 )
+from cellwake.sizing import small_tasks
+from cellwake.sources.files import DENSE_PARQUET
 from cellwake.sources.incremental import DeliveryLog, MergeTable, by_date_of, by_day, without_keys
 from cellwake.sources.schemas import BIGINT, TEXT, columns
 from cellwake.sources.targets import FolderTable
@@ -86,15 +88,16 @@ class PresenceSessions:
     def apply(self, delivery: str, signals: DataFrame) -> None:
         """Open, extend and join sessions with a batch of signalling rows."""
         if self._visits.needs(delivery):
-            events = materialize(valid_events(signals, "base_station"))
-            reopened = materialize(self._visits_near(events))
+            events = materialize(valid_events(signals, "base_station"), **DENSE_PARQUET)
+            reopened = materialize(self._visits_near(events), **DENSE_PARQUET)
             instants = events.withColumns({"end_moment": F.col("moment"), "events": F.lit(1)})
             intervals = reopened.unionByName(instants)
-            hot = busy_subscribers(intervals)
-            merged = assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
-            merged = materialize(merged.per_key(self._per_station))
+            with small_tasks(intervals.sparkSession, intervals.count()):
+                hot = busy_subscribers(intervals)
+                merged = assign_sessions(intervals, SUBSCRIBER, ["events"], self._max_gap, hot)
+                merged = materialize(merged.per_key(self._per_station), **DENSE_PARQUET)
             days = self._visits.partitioning.touched_by(reopened.unionByName(merged))
-            others = without_keys(self._visits.read(days), reopened, self._visits.keys)
+            others = self._visits.read_except(days, reopened)
             self._visits.rewrite(delivery, days, others.unionByName(merged))
         # Sessions follow from the visits alone, so writing them again after a stop does no harm.
         days = self._visits.partitions_of(delivery)
@@ -109,7 +112,7 @@ class PresenceSessions:
         """The stored visits of the sessions that some events may extend or fall in."""
         spans = events.groupBy(F.col("mdn").alias("owner"), date_of(F.col("moment")).alias("date"))
         bounds = F.min("moment").alias("first"), F.max("moment").alias("last")
-        spans = materialize(spans.agg(*bounds))
+        spans = materialize(spans.agg(*bounds), **DENSE_PARQUET)
         dates = sorted(row.date for row in spans.select("date").distinct().collect())
         if not dates:
             return self._visits.read([])

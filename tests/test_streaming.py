@@ -264,3 +264,12 @@ def test_a_late_visitor_shuffles_no_other_visit_of_its_day(strained, tmp_path, m
     load.apply("late", sightings(strained, "u1 A 26 10:10:00", "new A 26 10:20:00"))
     assert 0 < sum(shuffled) < 30
     assert bag(load.read().select("event_count", "subscribers")) == {(302, 301): 2}
+
+
+def test_a_late_event_moves_no_other_session_to_rewrite_its_day(strained, tmp_path, monkeypatch):
+    sessions = PresenceSessions(strained, str(tmp_path))
+    sessions.apply("day", busy_day(strained))
+    shuffled = record_shuffles(monkeypatch, MergeTable, "rewrite")
+    sessions.apply("late", sightings(strained, "u1 B 26 11:00:00"))
+    assert len(shuffled) == 1 and sum(shuffled) < 30
+    assert bag(sessions.read().select("event_count", "station_count")) == {(1, 1): 299, (2, 2): 1}
