@@ -38,12 +38,17 @@ def hot_keys(
     return is_among(key, hot) if hot else None
 
 
-def hot_values(rows: DataFrame, key: Column, sample: DataFrame | None = None) -> list:
-    """The values of ``key`` that are hot by the rule of ``hot_keys``. Null may be one of them."""
+def hot_values(
+    rows: DataFrame, key: Column, sample: DataFrame | None = None, partitions: int = 1
+) -> list:
+    """The values of ``key`` that are hot by the rule of ``hot_keys``. Null may be one of them.
+
+    Rows that are meant for more ``partitions`` than a shuffle has are judged by that number.
+    """
     sample = _sample(rows) if sample is None else sample
     counts = sample.groupBy(key.alias("key")).count()
     shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
-    return [row[0] for row in shares.where(_is_hot(rows.sparkSession)).collect()]
+    return [row[0] for row in shares.where(_is_hot(rows.sparkSession, partitions)).collect()]
 
 
 def hot_keys_and_sizes(
@@ -238,12 +243,13 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction, seed=0)
 
 
-def _is_hot(spark: SparkSession) -> Column:
+def _is_hot(spark: SparkSession, partitions: int = 1) -> Column:
     """Whether a key with this ``count`` and ``share`` of a sample's rows is hot."""
     least_rows, fraction = _sampling(spark)
+    partitions = max(partitions, shuffle_partitions(spark))
     return F.expr(
         f"""count >= {_LEAST_SAMPLED_ROWS} AND share >= 0.2
-        OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {shuffle_partitions(spark)}"""
+        OR count >= {round(least_rows * fraction)} AND share >= 0.5 / {partitions}"""
     )
 
 

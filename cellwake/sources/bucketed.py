@@ -179,7 +179,7 @@ def _write(rows: DataFrame, path: str, layout: dict, hot_before: list) -> tuple[
     spark, files = rows.sparkSession, Files(rows.sparkSession)
     key, order, buckets = layout["order"][0], layout["order"], layout["buckets"]
     folder = files.qualified(files.new_folder(path, "write-"))
-    hot = list(dict.fromkeys([*hot_before, *hot_values(rows, F.col(key))]))
+    hot = list(dict.fromkeys([*hot_before, *hot_values(rows, F.col(key), partitions=buckets)]))
     is_hot = is_among(F.col(key), hot)
     options = {
         "compression": "zstd",

@@ -180,3 +180,12 @@ def test_buckets_stay_small_however_well_the_rows_compress(spark, tmp_path):
     size = 3000 * spark.sparkContext.defaultParallelism
     stored = store_by_subscriber(session.range(size).selectExpr("string(id) mdn"), str(tmp_path))
     assert fullest_bucket(stored) < 1300 and stored.read().count() == size
+
+
+def test_a_key_that_would_overfill_a_bucket_is_stored_and_fetched_apart(scattered, tmp_path):
+    feed = scattered.range(30_000).selectExpr(
+        "if(id % 20 = 0, 'busy', string(id)) AS mdn", "string(id) AS start_time"
+    )
+    stored = store_by_subscriber(feed, str(tmp_path), buckets=30)
+    assert stored.hot_values == ["busy"] and fullest_bucket(stored) < 1300
+    assert bag(fetch_history(stored, "busy").select("event_no")) == bag(zip(range(1, 1501)))
