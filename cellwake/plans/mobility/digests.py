@@ -9,10 +9,10 @@ weights through the digests gives what carrying them through all events would.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwake.functions.times import date_of
+from cellwake.functions.times import day_key, to_moment
 from cellwake.operators.timeline import Latest
 from cellwake.plans.mobility.calendar import Calendar
-from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers, valid_events
+from cellwake.plans.mobility.events import SUBSCRIBER, busy_subscribers
 from cellwake.plans.mobility.places import carry_categories, category_weights, own_weight
 from cellwake.plans.mobility.profile import reduce_to_profiles
 from cellwake.plans.stations.lookup import default_category
@@ -30,9 +30,9 @@ DIGESTS = columns(
 
 
 def digest_days(signals: DataFrame, stations: DataFrame, categories: DataFrame) -> DataFrame:
-    """The ``DIGESTS`` of signalling rows, which must be all those of their subscriber days."""
-    events = valid_events(signals, "base_station", "sector")
-    events = events.withColumn("day_str", date_of(F.col("moment")).cast("string"))
+    """The ``DIGESTS`` of rows that pass ``is_event``: all those of their subscriber days."""
+    moment, day = to_moment("start_time").alias("moment"), day_key("start_time").alias("day_str")
+    events = signals.select("mdn", moment, "base_station", "sector", day)
     known_weight = F.when(F.isnotnull("carried"), own_weight(F.col("is_defaulted")))
     return (
         carry_categories(events, stations, busy_subscribers(signals), ["mdn", "day_str"])
@@ -74,9 +74,12 @@ def _first_and_last(events: DataFrame) -> DataFrame:
     move_sec = F.when(F.col("is_move"), F.col("sec"))
 
     def end(extreme, extreme_by, dwell: Column) -> Column:
+        # Spark aggregates plain values in a hash table, but would sort all events for a struct.
+        has_weight = extreme_by(F.isnotnull("weight"), "event_no")
+        weight = extreme_by(F.col("weight.bs_weight_mul"), "event_no").alias("bs_weight_mul")
         return F.struct(
             extreme("event_no").alias("event_no"),
-            extreme_by("weight", "event_no").alias("weight"),
+            F.when(has_weight, F.struct(weight)).alias("weight"),
             extreme(move_sec).alias("move_sec"),
             dwell.alias("dwell"),
         )

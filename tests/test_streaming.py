@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellwake.plans.mobility.digests import digest_days
 from cellwake.plans.mobility.jobs import ProfileStore
 from cellwake.plans.mobility.sql import PROFILES_SQL
 from cellwake.plans.traffic.daily import DailyTraffic
@@ -28,6 +29,7 @@ from tests.support import (
     bag,
     files_below,
     interrupt,
+    plan_nodes,
     record_shuffles,
     table,
 )
@@ -273,3 +275,11 @@ def test_a_late_event_moves_no_other_session_to_rewrite_its_day(strained, tmp_pa
     sessions.apply("late", sightings(strained, "u1 B 26 11:00:00"))
     assert len(shuffled) == 1 and sum(shuffled) < 30
     assert bag(sessions.read().select("event_count", "station_count")) == {(1, 1): 299, (2, 2): 1}
+
+
+def test_events_are_sorted_only_once_to_digest_their_days(spark):
+    stations = table(spark, STATIONS, [(1, "A", "A1", 1)])
+    digests = digest_days(busy_day(spark), stations, table(spark, CATEGORIES, [(1, 1, None)]))
+    sorts = [node for node in plan_nodes(digests) if node.nodeName() == "Sort"]
+    assert sum("mdn#" in node.output().toString() for node in sorts) == 1
+    assert bag(digests.select("day_str", "weight.bs_weight_mul")) == {("2016-07-26", 1): 300}
