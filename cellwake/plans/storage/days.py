@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions.times import day_key, is_valid_time
+from cellwake.sizing import small_tasks
 from cellwake.sources.schemas import LOAD, SIGNALS, TEXT, columns
 from cellwake.sources.versions import VersionedTable
 
@@ -24,4 +25,6 @@ class SignalDays(VersionedTable):
         """Add the rows of one or more loads, unless a delivery of that name already was."""
         day = F.when(is_valid_time("start_time"), day_key("start_time")).otherwise(UNKNOWN_DAY)
         load = F.md5(F.to_json(F.array(*LOAD.names)))
-        self.append(signals.withColumn("day_str", day), delivery=delivery, batch=load)
+        # A task with many loads and days has to sort its rows to write them, so it gets few.
+        with small_tasks(signals.sparkSession):
+            self.append(signals.withColumn("day_str", day), delivery=delivery, batch=load)

@@ -184,3 +184,16 @@ def test_a_target_gains_a_column_and_reads_old_and_new_files_together(spark, tmp
     assert target.read().columns == ["n", "key", "note", "size"]
     assert bag(target.read()) == bag([(1, "06", None, None), (2, "07", "x", None)])
     assert old_files < set(target.read().inputFiles())
+
+
+def test_a_large_delivery_is_filed_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = session.range(0, 400_000, 1, 4).selectExpr(
+        "sha2(string(id), 256) AS mdn", "'' AS start_time", "'' AS datelabel", "'' AS loadstamp"
+    )
+    rows.write.parquet(f"{tmp_path}/feed")
+    feed, store = session.read.parquet(f"{tmp_path}/feed"), SignalDays(session, f"{tmp_path}/days")
+    store.deliver("large", feed)
+    [part] = store.version().parts
+    assert part.rows == 400_000 and part.files > 1
