@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.operators.skew import lookup
+from cellwake.operators.skew import screen
 from cellwake.sources import delimited
 from cellwake.sources.partitions import date_spine
-from cellwake.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ def extract_cohort_days(
     spine = date_spine(feed.sparkSession, [(first_day, last_day)])
     days = sorted(row.datelabel for row in spine.collect())
     members = cohort.select(F.col("dev_no").alias("mdn")).distinct()
-    rows = materialize(lookup(feed.where(F.col("datelabel").isin(days)), members, ["mdn"], "semi"))
+    rows = screen(feed.where(F.col("datelabel").isin(days)), members, ["mdn"], "left_semi")
     counts = dict(rows.groupBy("datelabel").count().collect())
     delimited.export_days(rows, folder, delimited.SIGNALS, empty_days=days - counts.keys())
     report = {day: counts.get(day, 0) for day in days}

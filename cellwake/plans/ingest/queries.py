@@ -13,6 +13,7 @@ from cellwake.plans.ingest.loads import (
     transfer_through_files,
 )
 from cellwake.plans.traffic.rollup import cohort_totals
+from cellwake.sizing import small_tasks
 from cellwake.sources import delimited
 from cellwake.sources.inbox import unpack_inbox
 from cellwake.sources.partitions import split_at_load
@@ -104,7 +105,8 @@ def cohort_signal_extract(
     """Extract the cohort's signalling for some ranges of days into one folder of daily files."""
     known, guess, cohort = read_tables(spark, data_dir, "signals", "guess_signals", "cohort")
     feed = FolderTable.scratch(spark, "signal-feed", SIGNALS, LOAD.names)
-    feed.append(known.union(guess))
+    with small_tasks(spark):
+        feed.append(known.union(guess))
     folder = scratch_folder(spark, "cohort-extract")
     for first_day, last_day in ranges:
         extract_cohort_days(feed.read(), cohort, first_day, last_day, folder)

@@ -93,12 +93,15 @@ def rows_scanned(rows: DataFrame, column: str = "") -> int:
     return measured(rows, "Scan parquet", "numOutputRows", column)
 
 
-def record_shuffles(monkeypatch, owner, method: str, column: str = "") -> list[int]:
-    """A list that gains, per call, the rows shuffled to compute a method's last argument."""
+def record_shuffles(
+    monkeypatch, owner, method: str, column: str = "", argument: int = -1
+) -> list[int]:
+    """A list that gains, per call, the rows shuffled to compute an ``argument`` of a method."""
     original, counts = getattr(owner, method), []
 
     def recording(*args, **kwargs):
-        counts.append(measured(args[-1].select("*"), "Exchange", "shuffleRecordsWritten", column))
+        rows = args[argument].select("*")
+        counts.append(measured(rows, "Exchange", "shuffleRecordsWritten", column))
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, method, recording)
