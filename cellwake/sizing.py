@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK_SETTING = "spark.cellwake.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
-_OPEN_FILES_PER_TASK = 24
 _BYTES_PER_TASK = 16 * 2**20
 _BYTE_SETTINGS = (
     "spark.sql.files.maxPartitionBytes",
@@ -42,15 +41,6 @@ def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[No
     return _overriding(spark, sizes | {count: partitions})
 
 
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Meanwhile, a task that writes a few partitions keeps a file open for each and sorts nothing.
-
-    Beyond that number, or the session's own, Spark sorts the task's remaining rows as usual.
-    """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    return _overriding(spark, {name: int(spark.conf.get(name, str(_OPEN_FILES_PER_TASK)))})
-
-
 @contextmanager
 def _overriding(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """Change a session's settings for one step. Steps may overlap and end in any order."""

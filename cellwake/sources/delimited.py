@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from cellwake.functions.text import convert_field, non_empty, split_fields
 from cellwake.sources import schemas
-from cellwake.sizing import unsorted_writes
+from cellwake.sizing import small_tasks
 from cellwake.sources.files import FILES_OF_ANY_AGE, Files, literal_path
 from cellwake.sources.schemas import INT, TEXT, columns
 
@@ -180,7 +180,7 @@ def export_days(rows: DataFrame, folder: str, layout: Layout, empty_days: Collec
     """
     rows = rows.select(*layout.schema.names)
     by_day = _writer(rows.withColumn("day", F.col("datelabel")), layout).partitionBy("day")
-    with unsorted_writes(rows.sparkSession):
+    with small_tasks(rows.sparkSession):
         by_day.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
     for name in {f"day={day}" for day in empty_days} & set(Files(rows.sparkSession).names(folder)):
         _writer(rows.limit(0), layout).csv(f"{folder}/{name}", mode="overwrite")

@@ -4,6 +4,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import cached_property
 from itertools import pairwise
 from typing import Self
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from cellwake.sizing import unsorted_writes
+from cellwake.sizing import small_tasks
 from cellwake.sources.files import DENSE_PARQUET, Files, literal_path
 from cellwake.sources.schemas import TEXT, columns, widened
 from cellwake.workspace import scratch_folder
@@ -198,7 +199,8 @@ class FolderTable(Target):
 
     def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
         writer = rows.write.partitionBy(*self.partition_by).options(**DENSE_PARQUET)
-        with unsorted_writes(rows.sparkSession):
+        # Each task sorts its rows by partition before it writes them.
+        with small_tasks(rows.sparkSession) if self.partition_by else nullcontext():
             writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode=mode)
 
     def _widen(self, schema: StructType) -> None:
